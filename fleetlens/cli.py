@@ -1,6 +1,7 @@
 """The command line: ``python -m fleetlens``, or ``spark-submit fleetlens/__main__.py`` on a cluster."""
 
 import argparse
+import inspect
 import json
 import logging
 from collections.abc import Sequence
@@ -78,7 +79,11 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     options = dict(arguments.option)
     if arguments.start or arguments.end:
         options["period"] = Period(arguments.start or datetime.min, arguments.end)
-    result = QUERIES[arguments.query](spark, Snapshot(spark, arguments.source, arguments.as_of), **options)
+    query = QUERIES[arguments.query]
+    _, _, *accepted = inspect.signature(query).parameters
+    if unknown := options.keys() - accepted:
+        raise ValueError(f"{arguments.query} has no option {sorted(unknown)}; its options are {accepted}")
+    result = query(spark, Snapshot(spark, arguments.source, arguments.as_of), **options)
     if arguments.save is None:
         result.show(truncate=60)
     else:

@@ -28,19 +28,6 @@ def directory_depth(path: ColumnOrName) -> Column:
     return F.regexp_count(path, F.lit(r"[^\\/]+"))
 
 
-def enclosing_directories(path: ColumnOrName) -> Column:
-    """An array of the path and every beginning of it that ends before a separator, shortest first.
-
-    Beginnings that hold nothing but separators are left out.
-    """
-    steps = F.regexp_extract_all(path, F.lit(r"\A[\\/]*+[^\\/]+|\G(?!\A)[\\/][^\\/]*"), 0)
-    return F.aggregate(
-        steps,
-        F.array().cast("array<string>"),
-        lambda above, step: F.array_append(above, F.concat(or_empty(F.try_element_at(above, F.lit(-1))), step)),
-    )
-
-
 def generalised_directory(path: ColumnOrName) -> Column:
     """The path in lower case, with ``*`` for the segments that vary between users, versions and runs.
 

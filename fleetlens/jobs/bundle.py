@@ -109,7 +109,8 @@ class Bundle:
         chunking = {"period": period or default_period(snapshot), "row_cap": row_cap, "legacy_quotes": legacy_quotes}
         self._options = {unapproved_file_report: chunking, approval_events_report: {"legacy_quotes": legacy_quotes}}
         self._snapshot = snapshot
-        self.folder = Location(snapshot.spark, output).claim(snapshot.job("bundle", **chunking, keywords=self._keywords))
+        self.folder = Location(snapshot.spark, output)
+        self.folder.claim(snapshot.job("bundle", **chunking, keywords=self._keywords))
 
     def collect(self, parallel_reports: int = 4) -> list[Outcome]:
         """Write the reports that are still missing. One that fails is recorded and stops no other."""

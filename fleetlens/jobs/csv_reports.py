@@ -13,7 +13,13 @@ from fleetlens.period import Period
 from fleetlens.plans.agent_errors import error_context
 from fleetlens.plans.approvals import approval_events, approval_metrics, rule_approvals_daily
 from fleetlens.plans.enforcement import block_analysis
-from fleetlens.plans.unapproved import DEFAULT_ROW_CAP, VENDOR_COLUMNS, default_period, unapproved_candidates, unapproved_files
+from fleetlens.plans.unapproved import (
+    DEFAULT_ROW_CAP,
+    VENDOR_COLUMNS,
+    default_period,
+    unapproved_candidates,
+    unapproved_files,
+)
 from fleetlens.sinks.chunked import ChunkedExport
 from fleetlens.sinks.csv import in_literal_quotes, write_csv
 from fleetlens.sources.snapshot import Source, open_snapshot
@@ -37,14 +43,18 @@ _LEGACY_QUOTED = (
 )
 
 
-def approval_metrics_report(spark: SparkSession, source: Source, output: PathLike | None = None, *, days: int = 28) -> DataFrame:
+def approval_metrics_report(
+    spark: SparkSession, source: Source, output: PathLike | None = None, *, days: int = 28
+) -> DataFrame:
     """Export each live host's status and approval coverage, the least globally approved first."""
     metrics = checkpoint(approval_metrics(spark, source, days=days))
     _export(metrics.orderBy("global_ratio", "host_id"), output, headers.APPROVAL_METRICS)
     return metrics
 
 
-def rule_approvals_report(spark: SparkSession, source: Source, output: PathLike | None = None, *, days: int = 28) -> DataFrame:
+def rule_approvals_report(
+    spark: SparkSession, source: Source, output: PathLike | None = None, *, days: int = 28
+) -> DataFrame:
     """Export how many files each rule approved each day."""
     counts = checkpoint(rule_approvals_daily(spark, source, days=days))
     _export(counts.withColumn("day", F.date_format("day", "MM/dd/yyyy")), output, headers.RULE_APPROVALS)
@@ -117,7 +127,9 @@ def unapproved_file_report(
     folder = output_location(spark, output, "export")
     export = ChunkedExport(folder, UNAPPROVED_KEYWORD, halving, halving.plan(bins, row_cap))
     export.require_fit()
-    folder.claim(snapshot.job("unapproved_file_report", period=halving.period, row_cap=row_cap, legacy_quotes=legacy_quotes))
+    folder.claim(
+        snapshot.job("unapproved_file_report", period=halving.period, row_cap=row_cap, legacy_quotes=legacy_quotes)
+    )
     events = checkpoint(unapproved_files(spark, snapshot, period=halving.period))
     export.write(_styled(events, legacy_quotes), "event_time", _newest_first(), headers.UNAPPROVED_FILES)
     return events

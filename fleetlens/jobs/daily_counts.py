@@ -8,7 +8,10 @@ from fleetlens.storage.batch_tables import UpsertTable
 from fleetlens.storage.location import Location, PathLike
 
 _KEY = ("day", "host_id", "subtype")
-_SCHEMA = "day date, host_id bigint, subtype int, event_count bigint, last_received timestamp_ntz, first_load int, last_load int"
+_SCHEMA = (
+    "day date, host_id bigint, subtype int,"
+    " event_count bigint, last_received timestamp_ntz, first_load int, last_load int"
+)
 
 
 class DailyCounts:

@@ -19,6 +19,7 @@ from fleetlens.sources.snapshot import Source, open_snapshot
 from fleetlens.storage.location import PathLike
 from fleetlens.storage.scratch import materialize, output_location
 
+_CATALOGUE_COLUMNS = ("antibody_id", "file_hash", "company", "creation_date", "trust_value")
 _CANDIDATE_COLUMNS = ("event_id", "event_time", "host_id", "name", "param1")
 
 
@@ -45,7 +46,7 @@ def event_csv_export(spark: SparkSession, source: Source, output: PathLike | Non
 def fixed_width_export(spark: SparkSession, source: Source, output: PathLike | None = None) -> DataFrame:
     """Write the file catalogue as a fixed-width table, by file id, and return its numbered lines."""
     catalogue = open_snapshot(spark, source).table("antibodies")
-    lines = table_lines(catalogue.select("antibody_id", "file_hash", "company", "creation_date", "trust_value"), ["antibody_id"])
+    lines = table_lines(catalogue.select(*_CATALOGUE_COLUMNS), order=["antibody_id"])
     write_fixed_width(lines, output_location(spark, output, "catalogue"))
     return lines
 
@@ -67,13 +68,16 @@ def unapproved_chunk_export(
     """
     snapshot = open_snapshot(spark, source)
     halving = Halving(period or default_period(snapshot))
+    events = snapshot.events(halving.period)
     candidates = materialize(
-        select_candidates(snapshot.events(halving.period), snapshot, ["event_time", "host_id", "param1"], [names(snapshot)])
+        select_candidates(events, snapshot, ["event_time", "host_id", "param1"], [names(snapshot)])
     )
     row_cap = min(max(math.ceil(candidates.count() / min_chunks), 1), DEFAULT_ROW_CAP)
     folder = output_location(spark, output, "candidates")
     folder.claim(snapshot.job("unapproved_chunk_export", period=halving.period, row_cap=row_cap))
-    export = ChunkedExport(folder, "candidates", halving, halving.plan(halving.count_bins(candidates, "event_time"), row_cap))
+    export = ChunkedExport(
+        folder, "candidates", halving, halving.plan(halving.count_bins(candidates, "event_time"), row_cap)
+    )
     for _ in range(instalments):
         export.write(
             candidates,
@@ -87,8 +91,16 @@ def unapproved_chunk_export(
     contents = (
         export.read(_CANDIDATE_COLUMNS)
         .groupBy("chunk_name")
-        .agg(F.expr("count(*) AS rows"), F.expr("min(bigint(event_id)) AS min_event_id"), F.expr("max(bigint(event_id)) AS max_event_id"))
+        .agg(
+            F.expr("count(*) AS rows"),
+            F.expr("min(bigint(event_id)) AS min_event_id"),
+            F.expr("max(bigint(event_id)) AS max_event_id"),
+        )
     )
     return align(literal_frame(spark, statuses, "chunk_name string, status string"), "chunk_name", contents).selectExpr(
-        "chunk_name", "status", "if(status = 'written', coalesce(rows, 0), NULL) AS row_count", "min_event_id", "max_event_id"
+        "chunk_name",
+        "status",
+        "if(status = 'written', coalesce(rows, 0), NULL) AS row_count",
+        "min_event_id",
+        "max_event_id",
     )

@@ -51,7 +51,8 @@ def fleet_load_report(spark: SparkSession, source: Source, output: PathLike | No
 
 def _figures(section: str, rows: DataFrame) -> DataFrame:
     figures = (f"double({name}) AS {name}" for name in rows.columns if name != "row_no")
-    return rows.selectExpr(f"'{section}' AS section", "row_no", *figures).unpivot(["section", "row_no"], None, "measure", "figure")
+    labelled = rows.selectExpr(f"'{section}' AS section", "row_no", *figures)
+    return labelled.unpivot(["section", "row_no"], None, "measure", "figure")
 
 
 def _unrecorded(snapshot: Snapshot) -> list[str]:

@@ -47,19 +47,24 @@ def pruned_event_store(spark: SparkSession, source: Source, output: PathLike | N
     def destination(is_purged: Column) -> Column:
         return F.when(is_purged, "archived").otherwise("kept").alias("destination")
 
-    events = snapshot.events().select("*", destination(is_aged_event(snapshot)), F.expr("date(date_created) AS received_day"))
+    received_day = F.expr("date(date_created) AS received_day")
+    events = snapshot.events().select("*", destination(is_aged_event(snapshot)), received_day)
+    events = _store(events, folder, "agent_events", "destination", "received_day")
     boundary = F.lit(first_recent_event_id(snapshot)).cast("bigint")
     dependents = snapshot.side_table(*EVENT_DEPENDENTS).select("*", destination(F.col("event_id") < boundary))
+    dependents = _store(dependents, folder, "holder_rows", "destination")
     stored = [
-        _store(events, folder, "agent_events", "destination", "received_day").selectExpr(
-            "'agent_events' AS table_name", "destination", "event_id"
-        ),
-        _store(dependents, folder, "holder_rows", "destination").selectExpr("source_table AS table_name", "destination", "event_id"),
+        events.selectExpr("'agent_events' AS table_name", "destination", "event_id"),
+        dependents.selectExpr("source_table AS table_name", "destination", "event_id"),
     ]
     return (
         stack(stored)
         .groupBy("table_name", "destination")
-        .agg(F.expr("count(*) AS row_count"), F.expr("min(event_id) AS min_event_id"), F.expr("max(event_id) AS max_event_id"))
+        .agg(
+            F.expr("count(*) AS row_count"),
+            F.expr("min(event_id) AS min_event_id"),
+            F.expr("max(event_id) AS max_event_id"),
+        )
     )
 
 
@@ -69,11 +74,12 @@ def empty_group_marking(spark: SparkSession, source: Source, output: PathLike |
     folder = _job_folder(snapshot, output, "empty_group_marking")
     key, groups = "antibody_instance_group_id", snapshot.table("antibody_instance_groups")
     sizes = snapshot.table("antibody_instances").groupBy(key).agg(F.expr("count(*) AS instance_rows"))
+    emptied = F.when(F.col("marked"), instant(snapshot.as_of)).otherwise(F.col("date_zero_file_count"))
     updated = checkpoint(
         align(groups, key, sizes)
         .fillna(0, ["instance_rows"])
         .withColumn("marked", F.expr("instance_rows = 0 AND date_zero_file_count IS NULL"))
-        .withColumn("date_zero_file_count", F.coalesce("date_zero_file_count", F.when(F.col("marked"), instant(snapshot.as_of))))
+        .withColumn("date_zero_file_count", emptied)
     )
     _store(updated.select(groups.columns), folder, "antibody_instance_groups")
     return updated.select(key, "instance_rows", "date_zero_file_count", "marked")
@@ -87,7 +93,7 @@ def file_prevalence_refresh(spark: SparkSession, source: Source, output: PathLik
     snapshot = open_snapshot(spark, source)
     folder = _job_folder(snapshot, output, "file_prevalence_refresh")
     catalogue = snapshot.table("antibodies")
-    instances = snapshot.table("antibody_instances").select("host_id", "antibody_id", "pathname_id")
+    instances = snapshot.table("antibody_instances").select("host_id", "antibody_id")
     spread = (
         enrich(instances, Lookup(live_hosts(snapshot).select("host_id"), "host_id"), how="left_semi")
         .groupBy("antibody_id")
@@ -124,7 +130,8 @@ def inventory_queue_merge(spark: SparkSession, source: Source, output: PathLike
     is_placed = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in PLACE))
     is_usable = is_placed & F.expr("row_date IS NOT NULL")
 
-    set_aside = stack([instances.where(~is_placed).selectExpr("*", "'antibody_instances' AS source_table"), changes.where(~is_usable)])
+    unplaced = instances.where(~is_placed).selectExpr("*", "'antibody_instances' AS source_table")
+    set_aside = stack([unplaced, changes.where(~is_usable)])
     _store(set_aside.withColumn("reason", F.when(is_placed, "no_date").otherwise("no_place")), folder, "quarantine")
     return _store(merge_queue(instances.where(is_placed), changes.where(is_usable)), folder, "inventory")
 
@@ -137,7 +144,11 @@ def merge_queue(instances: DataFrame, changes: DataFrame) -> DataFrame:
     """
     puts = changes.selectExpr(*PLACE, "row_date AS put_at")
     removals = changes.dropna(subset=["other_pathname_id", "other_filename_id"]).selectExpr(
-        "host_id", "antibody_id", "other_pathname_id AS pathname_id", "other_filename_id AS filename_id", "row_date AS removed_at"
+        "host_id",
+        "antibody_id",
+        "other_pathname_id AS pathname_id",
+        "other_filename_id AS filename_id",
+        "row_date AS removed_at",
     )
     return (
         stack([instances.selectExpr(*PLACE, "date_created", "true AS existed"), puts, removals])
@@ -150,6 +161,8 @@ def merge_queue(instances: DataFrame, changes: DataFrame) -> DataFrame:
         )
         .where("last_removal IS NULL OR last_put >= last_removal")
         .selectExpr(
-            *PLACE, "CASE WHEN last_put IS NULL THEN 'kept' WHEN existed THEN 'updated' ELSE 'inserted' END AS status", "date_created"
+            *PLACE,
+            "CASE WHEN last_put IS NULL THEN 'kept' WHEN existed THEN 'updated' ELSE 'inserted' END AS status",
+            "date_created",
         )
     )

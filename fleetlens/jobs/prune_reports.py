@@ -1,12 +1,12 @@
 """The three text reports on what could be deleted. They are dry runs."""
 
 from collections.abc import Iterable
-from datetime import datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.jobs import headers
-from fleetlens.operators.frames import stack
+from fleetlens.operators.frames import literal_frame, stack
 from fleetlens.plans.dictionaries import orphan_space
 from fleetlens.plans.retention import (
     DELETED_INSTANCES,
@@ -60,13 +60,20 @@ def daily_prune_report(spark: SparkSession, source: Source, output: PathLike | N
         "antibodies": (funnel, everything, purgeable),
         "events_by_age": (by_age, *in_summary),
         "events_by_size": (stack([extent.selectExpr("row_count AS events"), by_size]), "events", to_delete),
-        **{table: (dependents.where(f"source_table = '{table}'"), "row_count", to_delete) for table in EVENT_DEPENDENTS},
+        **{name: (dependents.where(f"source_table = '{name}'"), "row_count", to_delete) for name in EVENT_DEPENDENTS},
         "tracked_hosts": (hosts, "hosts", "stale_hosts"),
     }
-    return stack(
-        rows.selectExpr(f"'{scope}' AS scope", f"coalesce(sum({total}), 0) AS total_rows", f"coalesce(sum({doomed}), 0) AS delete_rows")
+    parts = stack(
+        rows.selectExpr(f"'{scope}' AS scope", f"{total} AS total", f"{doomed} AS doomed")
         for scope, (rows, total, doomed) in scopes.items()
-    ).selectExpr("*", "total_rows - delete_rows AS keep_rows")
+    )
+    even_if_empty = literal_frame(spark, [(scope, 0, 0) for scope in scopes], "scope string, total long, doomed long")
+    return (
+        stack([parts, even_if_empty])
+        .groupBy("scope")
+        .agg(F.expr("sum(total) AS total_rows"), F.expr("sum(doomed) AS delete_rows"))
+        .selectExpr("*", "total_rows - delete_rows AS keep_rows")
+    )
 
 
 def file_purge_report(spark: SparkSession, source: Source, output: PathLike | None = None) -> DataFrame:
@@ -96,21 +103,21 @@ def _versions(rows: list[Row], snapshot: Snapshot) -> Content:
 
 
 def _deleted_instances(rows: list[Row], snapshot: Snapshot) -> Content:
-    settings = settings_of(snapshot)
-    origin = f"{NUMBER_SETTINGS['instance_seconds']} or {NUMBER_SETTINGS['event_seconds']}"
-    yield from _step("Records of deleted file instances", origin, settings.instance_seconds, "seconds", settings.instance_cutoff)
+    yield from _title("Records of deleted file instances")
+    yield from _period(snapshot, "instance", "seconds")
+    yield f"Where that setting is missing or negative, {NUMBER_SETTINGS['event_seconds']} stands in."
     yield from _profile(DELETED_INSTANCES, "date_deleted", rows)
 
 
 def _instance_groups(rows: list[Row], snapshot: Snapshot) -> Content:
-    settings = settings_of(snapshot)
-    yield from _step("Emptied install groups", NUMBER_SETTINGS["group_seconds"], settings.group_seconds, "seconds", settings.group_cutoff)
+    yield from _title("Emptied install groups")
+    yield from _period(snapshot, "group", "seconds")
     yield from _profile("antibody_instance_groups", "date_zero_file_count", rows)
 
 
 def _file_purge(rows: list[Row], snapshot: Snapshot) -> Content:
-    settings = settings_of(snapshot)
-    yield from _step("Files that are on no host", NUMBER_SETTINGS["file_days"], settings.file_days, "days", settings.file_cutoff)
+    yield from _title("Files that are on no host")
+    yield from _period(snapshot, "file", "days")
     yield ResultSet.of(sorted(rows, key=lambda row: FUNNEL_LABELS.index(row.label)), headers.FILE_PURGE_FUNNEL)
 
 
@@ -120,8 +127,8 @@ def _ledger(rows: list[Row], snapshot: Snapshot) -> Content:
 
 
 def _events_by_age(rows: list[Row], snapshot: Snapshot) -> Content:
-    settings = settings_of(snapshot)
-    yield from _step("Events, by age", NUMBER_SETTINGS["event_seconds"], settings.event_seconds, "seconds", settings.event_cutoff)
+    yield from _title("Events, by age")
+    yield from _period(snapshot, "event", "seconds")
     yield from _profile("events", "date_created", rows)
 
 
@@ -163,13 +170,14 @@ def _title(title: str) -> Content:
     return ["", title, "=" * len(title)]
 
 
-def _step(title: str, setting: str, period: int | None, unit: str, cutoff: datetime | None) -> Content:
-    yield from _title(title)
-    if period is None:
-        yield f"No period is defined ({setting}), so nothing would be deleted."
+def _period(snapshot: Snapshot, subject: str, unit: str) -> Content:
+    """State the period and cutoff that the settings have for a subject such as ``event``."""
+    settings, name = settings_of(snapshot), f"{subject}_{unit}"
+    if settings[name] is None:
+        yield f"No period is defined ({NUMBER_SETTINGS[name]}), so nothing would be deleted."
     else:
-        yield f"Period ({setting}): [{period}] {unit}"
-        yield f"Cutoff Date: [{shown(cutoff)}]"
+        yield f"Period ({NUMBER_SETTINGS[name]}): [{settings[name]}] {unit}"
+        yield f"Cutoff Date: [{shown(settings[f'{subject}_cutoff'])}]"
 
 
 def _actions(table: str, rows: Iterable[Row], action: str = "action") -> ResultSet:

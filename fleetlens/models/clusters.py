@@ -20,7 +20,7 @@ ACTIVITY_SHARES = {
 
 
 def host_activity_clusters(
-    spark: SparkSession, source: Source, *, clusters: int = 5, min_events: int = 20, restarts: int = 8
+    spark: SparkSession, source: Source, *, clusters: int = 5, min_events: int = 20, restarts: int = 5
 ) -> DataFrame:
     """Cluster the active hosts by their mix of new files, approvals, blocks and agent trouble.
 
@@ -45,7 +45,8 @@ def host_activity_clusters(
     assigned = _best_model(points, clusters, restarts).transform(points).drop("features")
     means = assigned.groupBy("cluster").agg(*(F.expr(f"avg({name}) AS mean_{name}") for name in ACTIVITY_SHARES))
     squares = " + ".join(f"pow({name} - mean_{name}, 2)" for name in ACTIVITY_SHARES)
-    return enrich(assigned, Lookup(means, "cluster")).selectExpr(*hosts.columns, "cluster", f"sqrt({squares}) AS distance")
+    with_means = enrich(assigned, Lookup(means, "cluster"))
+    return with_means.selectExpr(*hosts.columns, "cluster", f"sqrt({squares}) AS distance")
 
 
 def _best_model(points: DataFrame, clusters: int, restarts: int) -> KMeansModel:

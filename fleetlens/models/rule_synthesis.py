@@ -1,12 +1,14 @@
 """Learning new custom rules from the unapproved files that no rule covers yet."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.paths import directory_depth, enclosing_directories, generalised_directory
-from fleetlens.functions.text import fold, has_text
+from fleetlens.functions.paths import directory_depth, generalised_directory
+from fleetlens.functions.text import has_text
 from fleetlens.functions.times import instant
+from fleetlens.operators.frames import stack
 from fleetlens.operators.joins import Lookup, enrich
+from fleetlens.operators.trees import explode_directories
 from fleetlens.period import Period
 from fleetlens.plans.tuning import harmful_files
 from fleetlens.plans.unapproved import RuleMatcher
@@ -15,6 +17,11 @@ from fleetlens.sources.snapshot import Snapshot, Source, open_snapshot
 from fleetlens.storage.scratch import materialize
 
 _RULE = ("process", "directory")
+_ANY_PROCESS = ""
+
+# How many segments of a rule's folder must be spelled out. A rule for any process must name at least a vendor.
+_MIN_DEPTH_ANY_PROCESS = 3
+_MIN_DEPTH_ONE_PROCESS = 2
 
 
 def rule_set_synthesis(
@@ -23,72 +30,105 @@ def rule_set_synthesis(
     *,
     days: int = 28,
     held_out_days: int = 7,
-    max_rules: int = 50,
-    max_harmful_share: float = 0.02,
+    max_rules: int = 100,
+    max_harmful_share: float = 0.03,
     min_hosts: int = 3,
-    min_fixed_segments: int = 2,
 ) -> DataFrame:
-    """Propose the few rules, each a process and a folder, that would cover the most uncovered files safely.
+    """Propose the few folder and process rules that would safely cover the most uncovered files.
+
+    A rule is safe if it applies on ``min_hosts`` hosts and at most ``max_harmful_share`` of its files are
+    harmful. Folders are tried for any process first, and what they leave is tried process by process. Of
+    nested safe folders only the outermost counts. Each event thus belongs to one rule, and the largest rules
+    can be taken at once instead of by a greedy search.
 
-    A folder is safe for a process if the process writes below it on ``min_hosts`` hosts and at most
-    ``max_harmful_share`` of those files are harmful. Of nested safe folders only the outermost is proposed.
-    The proposals are then disjoint, so the ``max_rules`` largest are the best choice among them, with no
-    greedy search. They are learnt without the last ``held_out_days``, on which the ``held_out`` columns
-    show how they would have done. Both coverages are shares of all uncovered events, summed up to that rule.
+    The rules are learnt without the last ``held_out_days``, for which the ``held_out`` columns show how they
+    would have done. Both coverages are shares of all uncovered events, summed up to that rule.
     """
-    snapshot = open_snapshot(spark, source)
-    writes = materialize(_uncovered_writes(snapshot, days, held_out_days))
-    learnt = "FILTER (WHERE NOT is_held_out)"
-    folders = (
-        writes.where(has_text("process") & F.col("folder").rlike(r"\A[a-z]:\\"))
-        .withColumn("directory", F.explode(enclosing_directories("folder")))
-        .where(directory_depth(F.translate("directory", "*", "")) >= min_fixed_segments)
-        .groupBy(*_RULE)
-        .agg(
-            F.expr(f"sum(count) {learnt} AS covered_events"),
-            F.expr(f"count(DISTINCT host_id) {learnt} AS host_count"),
-            F.expr(f"count(DISTINCT file) {learnt} AS file_count"),
-            F.expr(f"count(DISTINCT if(is_harmful, file, NULL)) {learnt} AS harmful_files"),
-            F.expr("sum(if(is_held_out, count, 0)) AS held_out_events"),
-            F.expr("sum(if(is_held_out AND is_harmful, count, 0)) AS held_out_harmful_events"),
-        )
-    )
-    safe = materialize(
-        folders.where((F.col("host_count") >= min_hosts) & (F.col("harmful_files") <= max_harmful_share * F.col("file_count")))
-    )
+    writes = materialize(_uncovered_writes(open_snapshot(spark, source), days, held_out_days))
+    on_a_drive = writes.where(F.col("folder").rlike(r"\A[a-z]:\\"))
+    is_safe = (F.col("host_count") >= min_hosts) & (F.col("harmful_files") <= max_harmful_share * F.col("file_count"))
     best_first = [F.desc("covered_events"), *_RULE]
+
+    def best_rules(rows: DataFrame, min_depth: int) -> DataFrame:
+        safe = materialize(_evidence(rows, min_depth).where(is_safe))
+        return materialize(_outermost(safe).orderBy(*best_first).limit(max_rules))
+
+    by_folder = best_rules(on_a_drive.withColumn("process", F.lit(_ANY_PROCESS)), _MIN_DEPTH_ANY_PROCESS)
+    by_process = best_rules(_outside(on_a_drive, by_folder).where(has_text("process")), _MIN_DEPTH_ONE_PROCESS)
+
     so_far = Window.orderBy(*best_first)
-    totals = writes.selectExpr(f"sum(count) {learnt}", "sum(count) FILTER (WHERE is_held_out)").first()
+    learnt, held_out = writes.agg(F.sum("learnt"), F.sum("held_out")).first()
     return (
-        _outermost(safe)
+        stack([by_folder, by_process])
         .orderBy(*best_first)
         .limit(max_rules)
         .select(
             F.row_number().over(so_far).alias("rule_no"),
-            F.concat(F.lit("*\\"), "process").alias("procname"),
-            F.concat("directory", F.lit("\\*")).alias("path_pattern"),
-            *safe.columns[len(_RULE) :],
-            (F.sum("covered_events").over(so_far) / F.lit(totals[0]).cast("bigint")).alias("coverage"),
-            (F.sum("held_out_events").over(so_far) / F.lit(totals[1]).cast("bigint")).alias("held_out_coverage"),
+            F.concat(_as_glob("directory"), F.lit("\\*")).alias("path_pattern"),
+            F.when(has_text("process"), F.concat(F.lit("*\\"), _as_glob("process"))).otherwise("*").alias("procname"),
+            *by_folder.columns[len(_RULE) :],
+            (F.sum("covered_events").over(so_far) / (learnt or 1)).alias("coverage"),
+            (F.sum("held_out_events").over(so_far) / (held_out or 1)).alias("held_out_coverage"),
         )
     )
 
 
 def _uncovered_writes(snapshot: Snapshot, days: int, held_out_days: int) -> DataFrame:
     events = snapshot.events(Period.ending(snapshot.as_of, days))
-    uncovered = RuleMatcher(snapshot).winners(events, "event_time", lookups=[harmful_files(snapshot)]).where("rule_id IS NULL")
-    return uncovered.groupBy(
-        fold("process_name").alias("process"),
-        generalised_directory("path").alias("folder"),
-        "host_id",
-        file_or_null().alias("file"),
-        "is_harmful",
-        (F.col("event_time") >= instant(snapshot.days_ago(held_out_days))).alias("is_held_out"),
-    ).count()
+    judged = RuleMatcher(snapshot).winners(events, "event_time", lookups=[harmful_files(snapshot)])
+    is_held_out = F.col("event_time") >= instant(snapshot.days_ago(held_out_days))
+    return (
+        judged.where("rule_id IS NULL")
+        .groupBy(
+            F.lower("process_name").alias("process"),
+            generalised_directory("path").alias("folder"),
+            "host_id",
+            file_or_null().alias("file"),
+            "is_harmful",
+        )
+        .agg(F.count_if(~is_held_out).alias("learnt"), F.count_if(is_held_out).alias("held_out"))
+    )
+
+
+def _evidence(writes: DataFrame, min_depth: int) -> DataFrame:
+    """What a rule for each process and each folder above the writes would cover.
+
+    Hosts and files are reduced apart before they go up the tree, since each is far fewer than their pairs.
+    """
+    hosts = writes.where("learnt > 0 AND host_id IS NOT NULL").select("process", "folder", "host_id").distinct()
+    counts = [F.expr("sum(learnt) AS learnt"), F.expr("sum(held_out) AS held_out")]
+    files = writes.groupBy("process", "folder", "file", "is_harmful").agg(*counts)
+    return (
+        explode_directories(stack([hosts, files]), "folder", "directory")
+        .where(directory_depth(F.replace("directory", F.lit("*"))) >= min_depth)
+        .groupBy(*_RULE, "host_id", "file", "is_harmful")
+        .agg(*counts)
+        .groupBy(*_RULE)
+        .agg(
+            F.expr("sum(learnt) AS covered_events"),
+            F.expr("count(host_id) AS host_count"),
+            F.expr("count(file) FILTER (WHERE learnt > 0) AS file_count"),
+            F.expr("count(file) FILTER (WHERE learnt > 0 AND is_harmful) AS harmful_files"),
+            F.expr("sum(held_out) AS held_out_events"),
+            F.expr("sum(if(is_harmful, held_out, 0)) AS held_out_harmful_events"),
+        )
+    )
 
 
 def _outermost(rules: DataFrame) -> DataFrame:
     """The rules whose folder lies below that of no other rule for the same process."""
-    above = rules.select(*_RULE, F.explode(enclosing_directories("directory")).alias("above")).where("above != directory")
+    above = explode_directories(rules.select(*_RULE), "directory", "above").where("above != directory")
     outer = Lookup(rules.selectExpr("process", "directory AS above"), "process", "above")
     return rules.join(enrich(above, outer, how="left_semi"), list(_RULE), "left_anti")
+
+
+def _outside(writes: DataFrame, rules: DataFrame) -> DataFrame:
+    """The writes that lie below none of the rules' folders."""
+    above = explode_directories(writes.select("folder").distinct(), "folder", "directory")
+    covered = enrich(above, Lookup(rules.select("directory"), "directory"), how="left_semi")
+    return enrich(writes, Lookup(covered, "folder"), how="left_anti")
+
+
+def _as_glob(text: str) -> Column:
+    """Put the characters that rules treat as special, other than the star, in a class of their own."""
+    return F.regexp_replace(text, r"[\[%_]", "[$0]")

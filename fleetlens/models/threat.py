@@ -22,7 +22,18 @@ from fleetlens.storage.scratch import materialize, output_location
 
 log = logging.getLogger(__name__)
 
-FEATURES = ("is_unsigned", "lacks_company", "lacks_product", "publisher", "company", "product", "flags", "area", "folder", "extension")
+FEATURES = (
+    "is_unsigned",
+    "lacks_company",
+    "lacks_product",
+    "publisher",
+    "company",
+    "product",
+    "flags",
+    "area",
+    "folder",
+    "extension",
+)
 
 
 def file_features(snapshot: Snapshot) -> DataFrame:
@@ -31,12 +42,21 @@ def file_features(snapshot: Snapshot) -> DataFrame:
     Every fifth rated file is held out to measure the model.
     """
     catalogue = snapshot.table("antibodies").select(
-        "antibody_id", "threat", "publisher_id", "company", "product_name", "flags", "gen_flags", "pathname_id", "filename_id"
+        "antibody_id",
+        "threat",
+        "publisher_id",
+        "company",
+        "product_name",
+        "flags",
+        "gen_flags",
+        "pathname_id",
+        "filename_id",
     )
     directory = F.translate(generalised_directory("path"), "\\", "/")
+    split = F.expr("CASE WHEN threat IS NULL THEN 'unrated' WHEN antibody_id % 5 = 0 THEN 'test' ELSE 'train' END")
     return enrich(catalogue, names(snapshot), paths(snapshot)).select(
         "antibody_id",
-        F.expr("CASE WHEN threat IS NULL THEN 'unrated' WHEN antibody_id % 5 = 0 THEN 'test' ELSE 'train' END AS split"),
+        split.alias("split"),
         F.expr("double(threat > 0) AS label"),
         F.expr("publisher_id <=> 0 AS is_unsigned"),
         F.expr("company IS NULL AS lacks_company"),
@@ -75,11 +95,12 @@ class ThreatModel:
         """Add ``score``, the estimated chance that a file is harmful, to rows of :func:`file_features`."""
         if self.pipeline is None:
             return files.withColumn("score", F.lit(self.base_rate))
-        return self.pipeline.transform(files).select(*files.columns, vector_to_array(F.col("probability"))[1].alias("score"))
+        score = vector_to_array(F.col("probability"))[1]
+        return self.pipeline.transform(files).select(*files.columns, score.alias("score"))
 
     def quality(self, held_out: DataFrame) -> dict:
         """The numbers of held-out files and, if they have both classes, the area under the ROC curve."""
-        counts = held_out.selectExpr("count_if(label = 1) AS harmful_files", "count_if(label = 0) AS clean_files").first()
+        counts = held_out.selectExpr("count_if(label = 1) AS harmful", "count_if(label = 0) AS clean").first()
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
         return counts.asDict() | {"area_under_roc": evaluator.evaluate(self.score(held_out)) if all(counts) else None}
 

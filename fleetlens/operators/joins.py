@@ -66,8 +66,9 @@ def _shuffle_joins(facts: DataFrame, lookups: Sequence[Lookup], how: str) -> Dat
     hashes = facts.selectExpr(*(f"{lookup.key_hash} AS key_{no}" for no, lookup in enumerate(lookups)))
     hot_hashes = hashes.freqItems(hashes.columns, HOT_KEY_SHARE).first()
     salts = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The salt depends on the row alone, so a retried task sends every row where it went before.
-    facts = facts.withColumn("_row_salt", F.expr(f"pmod(hash(*), {salts})"))
+    # The partition's number parts even identical rows. Nothing depends on the order of rows, so a retried
+    # task sends each of them where it went before.
+    facts = facts.withColumn("_row_salt", F.expr(f"pmod(hash(spark_partition_id(), *), {salts})"))
     for lookup, hot in zip(lookups, hot_hashes):
         facts = _salted_join(facts, lookup, hot, salts, how)
     return facts.drop("_row_salt")

@@ -90,9 +90,9 @@ def unapproved_event_counts(spark: SparkSession, source: Source, *, days: int =
     written = (
         snapshot.events(Period(snapshot.days_ago(days)))
         .where(is_new_unapproved() & starts_with_any("param1", *WRITE_DISCOVERIES))
-        .select("event_id", "host_id", "antibody_id", "pathname_id")
+        .select("host_id", "antibody_id", "pathname_id")
     )
-    local_paths = snapshot.table("pathnames").where(~is_network("pathname")).selectExpr("pathname_id", "true AS is_local")
+    disks = snapshot.table("pathnames").select("pathname_id", (~is_network("pathname")).alias("is_local"))
     verdicts = files(
         signed_files(snapshot),
         F.expr("first_execution_date IS NOT NULL AS ran_anywhere"),
@@ -105,7 +105,7 @@ def unapproved_event_counts(spark: SparkSession, source: Source, *, days: int =
         .distinct()
     )
     return (
-        enrich(written, Lookup(local_paths, "pathname_id"), verdicts, Lookup(runs, "host_id", "antibody_id"))
+        enrich(written, Lookup(disks, "pathname_id"), verdicts, Lookup(runs, "host_id", "antibody_id"))
         .where("is_local AND is_vouched_for IS NOT TRUE AND (ran_anywhere OR ran_here)")
         .groupBy("host_id")
         .agg(F.expr("count(*) AS unapproved_events"))
@@ -145,7 +145,9 @@ def policy_coverage_rollup(spark: SparkSession, source: Source) -> DataFrame:
     The median and minimum over hosts show what the overall share hides when a few hosts are very large.
     """
     snapshot = open_snapshot(spark, source)
-    instances = snapshot.table("antibody_instances").select("host_id", "antibody_id", is_locally_approved().alias("is_local"))
+    instances = snapshot.table("antibody_instances").select(
+        "host_id", "antibody_id", is_locally_approved().alias("is_local")
+    )
     per_host = checkpoint(
         enrich(instances, files(snapshot.table("antibodies"), is_approved().alias("is_global")))
         .groupBy("host_id")

@@ -34,7 +34,8 @@ def host_delivery_lag(spark: SparkSession, source: Source, *, late_seconds: int
     """
     events = _deliveries(open_snapshot(spark, source)).where("host_id IS NOT NULL")
     piece = F.expr(f"event_id div {_IDS_PER_PIECE}")
-    swept = over_preceding(events.selectExpr("*", "event_time AS latest"), ["host_id"], ["event_id"], piece, latest=F.max)
+    timed = events.selectExpr("*", "event_time AS latest")
+    swept = over_preceding(timed, ["host_id"], ["event_id"], piece, latest=F.max)
     counts = swept.groupBy("host_id").agg(
         F.expr("count(*) AS event_count"),
         F.expr("count_if(lag < 0) AS ahead_events"),
@@ -77,10 +78,11 @@ def undelivered_events_timeline(spark: SparkSession, source: Source, *, days: in
     waits = (
         snapshot.events()
         .where(Period.after(period.start).contains("date_created") & F.expr("event_time < date_created"))
-        .select("host_id", "event_time", hours_before("event_time").alias("first"), hours_before("date_created").alias("stop"))
+        .withColumns({"first": hours_before("event_time"), "stop": hours_before("date_created")})
         .where("first < stop")
         .selectExpr("*", "explode(sequence(int(first div 24), int((stop - 1) div 24))) AS day_no")
-        .withColumn("hours", F.expr("shiftleft(1, least(stop - 24 * day_no, 24)) - shiftleft(1, greatest(first - 24 * day_no, 0))"))
+        .selectExpr("*", "greatest(first - 24 * day_no, 0) AS first_bit", "least(stop - 24 * day_no, 24) AS stop_bit")
+        .selectExpr("*", "shiftleft(1, stop_bit) - shiftleft(1, first_bit) AS hours")
     )
     events = waits.groupBy("day_no", "hours").agg(F.expr("count(*) AS events"), F.expr("min(event_time) AS oldest"))
     hosts = (

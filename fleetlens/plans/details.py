@@ -112,9 +112,11 @@ def with_details(events: DataFrame, snapshot: Snapshot, *lookups: Lookup) -> Dat
     """
     profiles = file_profiles(snapshot.spark, snapshot)
     origin = F.expr(f"struct({', '.join(f'{own} AS {root}' for root, own in _ROOT_COLUMNS.items())})")
+    # An instance that is listed many times goes through the joins once, and is repeated only at the end.
+    instances = snapshot.table("antibody_instances").groupBy(*PLACE, "local_state", "local_flags")
     described = enrich(
         events,
-        Lookup(snapshot.table("antibody_instances").select(*PLACE, "local_state", "local_flags"), *PLACE),
+        Lookup(instances.agg(F.expr("count(*) AS copies")), *PLACE),
         *lookups,
         files(profiles, origin.alias("installer"), role="root_"),
         files(profiles.where(has_text("file_hash")), origin.alias("process_file"), role="process_"),
@@ -134,8 +136,9 @@ def with_details(events: DataFrame, snapshot: Snapshot, *lookups: Lookup) -> Dat
                 "origin": F.coalesce("process_file", "installer"),
             }
         )
-        .selectExpr("* EXCEPT (process_file, installer, origin)", "origin.*")
+        .selectExpr("*", "origin.*")
         .fillna(PROFILE_DEFAULTS | _ROOT_DEFAULTS)
+        .selectExpr("*", "explode(sequence(1, coalesce(copies, 1))) AS copy_no")
     )
 
 

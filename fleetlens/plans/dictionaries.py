@@ -20,7 +20,9 @@ DICTIONARIES = {"pathnames": ("pathname_id", "pathname_ci"), "filenames": ("file
 
 def _entries(snapshot: Snapshot, dictionary: str) -> DataFrame:
     key, text = DICTIONARIES[dictionary]
-    return snapshot.table(dictionary).selectExpr(f"'{dictionary}' AS dictionary", f"{key} AS entry_id", f"{text} AS entry_text")
+    return snapshot.table(dictionary).selectExpr(
+        f"'{dictionary}' AS dictionary", f"{key} AS entry_id", f"{text} AS entry_text"
+    )
 
 
 def _uses(snapshot: Snapshot, dictionary: str, **extras: Mapping[str, Column]) -> DataFrame:
@@ -67,8 +69,9 @@ def orphan_space(spark: SparkSession, source: Source) -> DataFrame:
         )
         for dictionary in DICTIONARIES
     )
+    sizes = {kind: snapshot.decode(kind, "table_name").try_cast("bigint") for kind in ("total_kb", "used_kb")}
     return (
-        counts.withColumns({kind: snapshot.decode(kind, "table_name").try_cast("bigint") for kind in ("total_kb", "used_kb")})
+        counts.withColumns(sizes)
         .withColumn("orphaned_share", decimal_ratio("orphaned_rows", "rows_count", 9, 6))
         .withColumn("orphaned_kb", F.expr("bigint(used_kb * orphaned_share)"))
         .selectExpr(
@@ -107,7 +110,8 @@ def approx_orphan_share(spark: SparkSession, source: Source, *, sample_size: int
 def dictionary_holders(spark: SparkSession, source: Source) -> DataFrame:
     """Which tables keep entries alive, and how many each keeps alive alone and would free if it were emptied."""
     snapshot = open_snapshot(spark, source)
-    holder = {name: F.lit(name) for name in REFERRING_TABLES} | {"holder_rows": F.expr("'holder_rows.' || source_table")}
+    holder = {name: F.lit(name) for name in REFERRING_TABLES}
+    holder["holder_rows"] = F.expr("'holder_rows.' || source_table")
 
     def holders_by_entry(dictionary: str) -> DataFrame:
         existing = _entries(snapshot, dictionary).selectExpr("entry_id", "true AS is_entry")

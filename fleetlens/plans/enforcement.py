@@ -22,6 +22,17 @@ from fleetlens.plans.vocabulary import (
 )
 from fleetlens.sources.snapshot import Snapshot, Source, open_snapshot
 
+# The part of a file's profile by which blocks are told apart.
+_PROFILE_SHOWN = (
+    "file_hash",
+    "file_state",
+    "file_trust",
+    "file_flags",
+    "publisher",
+    "publisher_state",
+    "publisher_trust",
+)
+
 
 def enforcement_events(spark: SparkSession, source: Source) -> DataFrame:
     """Every block, prompt and termination in the log, with its outcome, category and acting process."""
@@ -59,11 +70,8 @@ def _classified(events: DataFrame, snapshot: Snapshot) -> DataFrame:
 def block_causes(spark: SparkSession, source: Source) -> DataFrame:
     """The likely cause of each enforcement event: where the file lay, or an approval that exists by now."""
     snapshot = open_snapshot(spark, source)
-    events = (
-        snapshot.events()
-        .where(ENFORCEMENT.test(snapshot))
-        .select("event_id", "antibody_id", "root_antibody_id", "process_antibody_id", "pathname_id", "process_pathname_id")
-    )
+    ids = ("antibody_id", "root_antibody_id", "process_antibody_id", "pathname_id", "process_pathname_id")
+    events = snapshot.events().where(ENFORCEMENT.test(snapshot)).select("event_id", *ids)
     described = enrich(events, *_approvals(snapshot), paths(snapshot, "process_"), paths(snapshot))
     return described.select("event_id", _cause().alias("cause"))
 
@@ -114,12 +122,12 @@ def block_analysis(
         .groupBy(F.expr("date(event_time) AS day"), "subtype", "username", *DETAIL_IDS)
         .count()
     )
-    profile = ("file_hash", "file_state", "file_trust", "file_flags", "publisher", "publisher_state", "publisher_trust")
-    described = enrich(counts, *_approvals(snapshot), *text_lookups(snapshot), files(file_profiles(spark, snapshot), *profile))
+    profiles = files(file_profiles(spark, snapshot), *_PROFILE_SHOWN)
+    described = enrich(counts, *_approvals(snapshot), *text_lookups(snapshot), profiles)
     rows = (
         _classified(described, snapshot)
         .withColumn("rule_name", _cause())
-        .fillna(dict.fromkeys(["path", "name", *profile], "") | PROFILE_DEFAULTS)
+        .fillna(dict.fromkeys(["path", "name", *_PROFILE_SHOWN], "") | PROFILE_DEFAULTS)
         .selectExpr(
             "day",
             "hostname AS computer_name",
@@ -132,7 +140,7 @@ def block_analysis(
             "rule_name",
             "path AS file_path",
             "name AS file_name_short",
-            *profile,
+            *_PROFILE_SHOWN,
             "count",
         )
     )
@@ -164,7 +172,9 @@ def top_blocked_files(
     return (
         top_per_group(per_file, ["policy"], order, top, "file_rank")
         .join(snapshot.table("antibodies").select("antibody_id", "file_hash"), "antibody_id", "left")
-        .select("policy", "file_rank", "antibody_id", "file_hash", "host_count", "block_count", "user_count", "last_blocked")
+        .select(
+            "policy", "file_rank", "antibody_id", "file_hash", "host_count", "block_count", "user_count", "last_blocked"
+        )
     )
 
 
@@ -173,8 +183,8 @@ def block_to_approval_delay(spark: SparkSession, source: Source) -> DataFrame:
     snapshot = open_snapshot(spark, source)
     key = ("host_id", "antibody_id")
     events = snapshot.events().where("host_id IS NOT NULL AND event_time IS NOT NULL AND antibody_id != 0")
-    blocks = events.where(EXECUTION_BLOCK.test(snapshot)).select("event_id", *key, "event_time")
-    approvals = events.where(ANY_APPROVAL.test(snapshot)).select("event_id", *key, "event_time")
+    blocks = events.where(EXECUTION_BLOCK.test(snapshot)).select(*key, "event_time")
+    approvals = events.where(ANY_APPROVAL.test(snapshot)).select(*key, "event_time")
 
     first_blocks = blocks.groupBy(*key).agg(F.expr("min(event_time) AS first_blocked"))
     answers = (

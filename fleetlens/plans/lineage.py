@@ -35,10 +35,12 @@ def installer_families(spark: SparkSession, source: Source) -> DataFrame:
     """
     snapshot = open_snapshot(spark, source)
     components = connected_components(_links(snapshot.events(), "antibody_id", "root_antibody_id"))
-    approved = snapshot.table("antibodies").where(is_approved()).selectExpr("antibody_id AS node", "true AS is_approved")
-    members = materialize(components.join(approved, "node", "left"))
+    states = snapshot.table("antibodies").select(F.expr("antibody_id AS node"), is_approved().alias("is_approved"))
+    members = materialize(components.join(states, "node", "left"))
     families = members.groupBy("component").agg(
-        F.expr("min(node) AS family_id"), F.expr("count(*) AS family_size"), F.expr("count_if(is_approved) AS approved_files")
+        F.expr("min(node) AS family_id"),
+        F.expr("count(*) AS family_size"),
+        F.expr("count_if(is_approved) AS approved_files"),
     )
     return enrich(members, Lookup(families, "component")).selectExpr(
         "node AS antibody_id", "family_id", "family_size", "approved_files"

@@ -78,9 +78,8 @@ def daily_throughput(spark: SparkSession, source: Source, *, days: int = 21) ->
     def daily(rows: DataFrame, time: str, *measures: str) -> DataFrame:
         return rows.where(period.contains(time)).groupBy(F.expr(f"date({time}) AS day")).agg(*map(F.expr, measures))
 
-    tasks = snapshot.table("task_executions").withColumn("on_files", starts_with_any("task_name", "ProcessFileInstances"))
     work = daily(
-        tasks,
+        snapshot.table("task_executions").withColumn("on_files", starts_with_any("task_name", "ProcessFileInstances")),
         "execution_time",
         "sum(coalesce(output_size, 0)) FILTER (WHERE on_files) AS fo_processed",
         "sum(coalesce(duration_ms, 0)) FILTER (WHERE on_files) AS fo_ms",

@@ -4,6 +4,8 @@ Tables are copied one after another from a server that keeps running, so rows ma
 at rows that are gone. The reports would show that only as blanks.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,10 +61,14 @@ def table_footprint(spark: SparkSession, source: Source) -> DataFrame:
     """
     snapshot = open_snapshot(spark, source)
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    rows = (snapshot.table(name).selectExpr(f"'{name}' AS table_name", "count(*) AS row_count") for name in TABLES)
-    files = (listing.load(snapshot.location(name).pattern).selectExpr(f"'{name}' AS table_name", "length") for name in TABLES)
+
+    def measure(name: str) -> DataFrame:
+        label = f"'{name}' AS table_name"
+        files = listing.load(snapshot.location(name).pattern).selectExpr(label, "length")
+        return stack([snapshot.table(name).selectExpr(label, "count(*) AS row_count"), files])
+
     return (
-        stack([stack(rows), stack(files)])
+        stack(map(measure, TABLES))
         .groupBy("table_name")
         .agg(
             F.expr("sum(row_count) AS row_count"),
@@ -73,34 +79,44 @@ def table_footprint(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+class _Link(NamedTuple):
+    """An id column, and the table whose key its name ends with."""
+
+    table: str
+    column: str
+    target: str
+
+
+_LINKS = [
+    _Link(table, column, target)
+    for table in REFERRING_TABLES
+    for column in TABLES[table].schema.names
+    for target, spec in TABLES.items()
+    if len(spec.key) == 1 and column.endswith(spec.key) and column not in TABLES[table].key
+]
+
+
 def dangling_reference_audit(spark: SparkSession, source: Source) -> DataFrame:
     """For every id column that points at another table, count its null, zero, matched and dangling rows.
 
     Each table is scanned once, and ids are counted before they are looked up, so a much-used id is one row.
     """
     snapshot = open_snapshot(spark, source)
-    targets = [(name, spec.key[0]) for name, spec in TABLES.items() if len(spec.key) == 1]
-    links = [
-        (table, column, target_no)
-        for table in REFERRING_TABLES
-        for column in TABLES[table].schema.names
-        for target_no, (_, key) in enumerate(targets)
-        if column.endswith(key) and column not in TABLES[table].key
-    ]
-
-    def values_of(table: str) -> DataFrame:
-        own = [f"{no}, {target_no}, {column}" for no, (name, column, target_no) in enumerate(links) if name == table]
-        return snapshot.table(table).selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (link_no, target_no, id)")
+
+    def ids_in(table: str) -> DataFrame:
+        columns = [f"{link_no}, {link.column}" for link_no, link in enumerate(_LINKS) if link.table == table]
+        return snapshot.table(table).selectExpr(f"stack({len(columns)}, {', '.join(columns)}) AS (link_no, id)")
 
     keys = stack(
-        snapshot.table(name).selectExpr(f"{target_no} AS target_no", f"{key} AS id", "true AS found")
-        for target_no, (name, key) in enumerate(targets)
+        snapshot.table(target).selectExpr(f"'{target}' AS target", f"{TABLES[target].key[0]} AS id", "true AS found")
+        for target in dict.fromkeys(link.target for link in _LINKS)
     )
     counts = (
-        stack(map(values_of, REFERRING_TABLES))
-        .groupBy("link_no", "target_no", "id")
+        stack(map(ids_in, REFERRING_TABLES))
+        .groupBy("link_no", "id")
         .count()
-        .join(keys, ["target_no", "id"], "left")
+        .withColumn("target", F.get(F.lit([link.target for link in _LINKS]), "link_no"))
+        .join(keys, ["id", "target"], "left")
         .groupBy("link_no")
         .agg(
             F.expr("sum(if(id IS NULL, count, 0)) AS null_rows"),
@@ -110,6 +126,6 @@ def dangling_reference_audit(spark: SparkSession, source: Source) -> DataFrame:
             F.expr("count_if(id != 0 AND found IS NULL) AS dangling_ids"),
         )
     )
-    labels = [(no, table, column) for no, (table, column, _) in enumerate(links)]
+    labels = [(link_no, link.table, link.column) for link_no, link in enumerate(_LINKS)]
     audited = literal_frame(spark, labels, "link_no int, table_name string, column_name string")
     return align(audited, "link_no", counts).drop("link_no").fillna(0)

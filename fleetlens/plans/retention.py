@@ -46,7 +46,7 @@ def is_aged_deletion(snapshot: Snapshot) -> Column:
 
 
 def retention_profile(rows: DataFrame, time: str, doomed: Column) -> DataFrame:
-    """Three sections from one scan: ``summary`` of kept and deleted rows, ``extremes`` of time, and ``daily`` counts."""
+    """From one scan: a ``summary`` of kept and deleted rows, the ``extremes`` of time, and ``daily`` counts."""
     days = rows.groupBy(F.expr(f"date({time}) AS day"), prune_action(doomed)).agg(
         F.expr("count(*) AS rows"), F.expr(f"min({time}) AS earliest"), F.expr(f"max({time}) AS latest")
     )
@@ -141,12 +141,9 @@ def _vanished_files(snapshot: Snapshot) -> DataFrame:
     The unset date counts as past the cutoff, though not as a real date of vanishing.
     """
     groups = "antibody_instance_groups"
-    holder_rows = stack(
-        [
-            snapshot.side_table(*(name for name in FILE_HOLDERS if name != groups)).select("antibody_id", "source_table"),
-            snapshot.table(groups).selectExpr("antibody_id", f"'{groups}' AS source_table"),
-        ]
-    )
+    side_rows = snapshot.side_table(*(name for name in FILE_HOLDERS if name != groups))
+    group_rows = snapshot.table(groups).selectExpr("antibody_id", f"'{groups}' AS source_table")
+    holder_rows = stack([side_rows.select(group_rows.columns), group_rows])
     holds = holder_rows.groupBy("antibody_id").agg(
         F.expr("true AS is_held"),
         *(F.expr(f"count_if(source_table = '{table}') AS {column}") for table, column in FILE_HOLDERS.items()),
@@ -182,7 +179,8 @@ def file_purge_ledger(spark: SparkSession, source: Source) -> DataFrame:
     report tool expects the column.
     """
     snapshot = open_snapshot(spark, source)
-    created = snapshot.table("antibodies").groupBy(F.expr("date(creation_date) AS day")).agg(F.expr("count(*) AS files_created"))
+    catalogue = snapshot.table("antibodies")
+    created = catalogue.groupBy(F.expr("date(creation_date) AS day")).agg(F.expr("count(*) AS files_created"))
     vanished = (
         _vanished_files(snapshot)
         .groupBy("day")

@@ -69,7 +69,7 @@ def retention_settings(spark: SparkSession, source: Source) -> DataFrame:
 def _cutoff(as_of: datetime, period: str, unit: timedelta) -> Column:
     """``as_of`` less a period. One that means "forever" stops at the edge of the calendar."""
     shortest, longest = -((datetime.max - as_of) // unit), (as_of - datetime.min) // unit
-    units = F.expr(f"CASE WHEN {period} < {shortest} THEN {shortest} WHEN {period} > {longest} THEN {longest} ELSE {period} END")
+    units = F.expr(f"nvl2({period}, least(greatest({period}, {shortest}), {longest}), NULL)")
     return instant(as_of) - F.lit(unit) * units
 
 

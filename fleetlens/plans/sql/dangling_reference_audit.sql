@@ -1,4 +1,21 @@
-WITH cells AS (
+WITH audited AS (
+    SELECT 'agent_events' AS table_name, unnest([
+        'host_id', 'rule_id', 'antibody_id', 'pathname_id', 'filename_id', 'root_antibody_id',
+        'process_antibody_id', 'process_pathname_id', 'process_filename_id'
+    ]) AS column_name
+    UNION ALL
+    SELECT 'antibody_instances',
+           unnest(['host_id', 'antibody_id', 'pathname_id', 'filename_id', 'antibody_instance_group_id'])
+    UNION ALL
+    SELECT 'antibodies', unnest(['publisher_id', 'pathname_id', 'filename_id'])
+    UNION ALL
+    SELECT 'antibody_instance_groups', unnest(['host_id', 'antibody_id', 'pathname_id', 'filename_id'])
+    UNION ALL
+    SELECT 'holder_rows', unnest([
+        'host_id', 'antibody_id', 'event_id', 'pathname_id', 'filename_id', 'other_pathname_id', 'other_filename_id'
+    ])
+),
+cells AS (
     SELECT 'agent_events' AS table_name, * FROM (SELECT COLUMNS('_id$') FROM (SELECT * EXCLUDE (event_id) FROM agent_events))
         UNPIVOT INCLUDE NULLS (id FOR column_name IN (COLUMNS(*)))
     UNION ALL
@@ -25,12 +42,13 @@ known AS (
     UNION ALL SELECT 'publisher_id', publisher_id FROM publishers
     UNION ALL SELECT 'event_id', event_id FROM agent_events
 )
-SELECT table_name, column_name,
-       count(*) FILTER (c.id IS NULL) AS null_rows,
+SELECT a.table_name, a.column_name,
+       count(c.column_name) FILTER (c.id IS NULL) AS null_rows,
        count(*) FILTER (c.id = 0) AS zero_rows,
        count(*) FILTER (c.id <> 0 AND k.id IS NOT NULL) AS matched_rows,
        count(*) FILTER (c.id <> 0 AND k.id IS NULL) AS dangling_rows,
        count(DISTINCT c.id) FILTER (c.id <> 0 AND k.id IS NULL) AS dangling_ids
-FROM cells c
+FROM audited a
+LEFT JOIN cells c ON c.table_name = a.table_name AND c.column_name = a.column_name
 LEFT JOIN known k ON k.id = c.id AND ends_with(c.column_name, k.key_name)
 GROUP BY ALL

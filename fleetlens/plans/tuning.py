@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.paths import directory_depth, enclosing_directories, generalised_directory, is_network
+from fleetlens.functions.paths import directory_depth, generalised_directory, is_network
 from fleetlens.functions.text import equals_any, fold, has_text, or_empty
 from fleetlens.operators.frames import align
 from fleetlens.operators.itemsets import frequent_itemsets
 from fleetlens.operators.joins import Lookup, enrich
 from fleetlens.operators.ordering import numbered
+from fleetlens.operators.trees import explode_directories
 from fleetlens.period import Period
 from fleetlens.plans.lookups import files
 from fleetlens.plans.vocabulary import EXECUTION_BLOCK, file_or_null, is_locally_approved, is_new_unapproved
@@ -25,12 +26,14 @@ def publisher_approval_impact(spark: SparkSession, source: Source, *, period: Pe
     state = or_empty("simple_state")
     open_files = snapshot.table("antibodies").where(~equals_any(state, "Approved", "Banned"))
     signers = files(open_files, "publisher_id")
-    instances = snapshot.table("antibody_instances").where(~is_locally_approved()).select("host_id", "antibody_id", "pathname_id")
+    instances = snapshot.table("antibody_instances").where(~is_locally_approved()).select("host_id", "antibody_id")
     blocks = snapshot.events(period or Period.ending(snapshot.as_of, days=14)).where(EXECUTION_BLOCK.test(snapshot))
     impact = align(
         snapshot.table("publishers").where(~equals_any(state, "Approved")).select("publisher_id", "publisher_name"),
         "publisher_id",
-        open_files.groupBy("publisher_id").agg(F.expr("count(*) AS open_files"), F.expr("count_if(threat > 0) AS harmful_files")),
+        open_files.groupBy("publisher_id").agg(
+            F.expr("count(*) AS open_files"), F.expr("count_if(threat > 0) AS harmful_files")
+        ),
         enrich(instances, signers, how="inner")
         .groupBy("publisher_id")
         .agg(F.expr("count(*) AS unapproved_instances"), F.expr("count(DISTINCT host_id) AS host_count")),
@@ -56,7 +59,9 @@ def harmful_files(snapshot: Snapshot) -> Lookup:
     return files(snapshot.table("antibodies").where("threat > 0 AND antibody_id != 0"), F.expr("true AS is_harmful"))
 
 
-def rule_suggestions(spark: SparkSession, source: Source, *, period: Period | None = None, min_hosts: int = 3) -> DataFrame:
+def rule_suggestions(
+    spark: SparkSession, source: Source, *, period: Period | None = None, min_hosts: int = 3
+) -> DataFrame:
     """Processes that keep writing unapproved files into the same kind of local directory on several hosts.
 
     Each row is a candidate for a custom rule. The period defaults to the last four weeks.
@@ -65,7 +70,7 @@ def rule_suggestions(spark: SparkSession, source: Source, *, period: Period | No
     writes = (
         snapshot.events(period or Period.ending(snapshot.as_of, days=28))
         .where(is_new_unapproved())
-        .select("event_id", "host_id", "antibody_id", "pathname_id", "process_filename_id")
+        .select("host_id", "antibody_id", "pathname_id", "process_filename_id")
     )
     directories = (
         snapshot.table("pathnames")
@@ -98,10 +103,9 @@ def directory_rollup(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("pathname_id", F.when(unapproved, F.col("host_id")).alias("unapproved_host"))
         .agg(F.expr("count(*) AS instances"), F.count_if(unapproved).alias("unapproved"))
     )
-    trees = snapshot.table("pathnames").select("pathname_id", F.lower("pathname_ci").alias("path"))
+    lowered = snapshot.table("pathnames").select("pathname_id", F.lower("pathname_ci").alias("path"))
     return (
-        enrich(per_path, Lookup(trees, "pathname_id"), how="inner")
-        .withColumn("directory", F.explode(enclosing_directories("path")))
+        explode_directories(enrich(per_path, Lookup(lowered, "pathname_id"), how="inner"), "path", "directory")
         .groupBy("directory")
         .agg(
             directory_depth("directory").alias("depth"),
@@ -141,9 +145,14 @@ def product_bundles(spark: SparkSession, source: Source, *, min_support: float =
     instances = (
         snapshot.table("antibody_instances")
         .where(~is_locally_approved() & F.expr("host_id IS NOT NULL"))
-        .selectExpr("host_id AS basket", "antibody_id", "pathname_id")
+        .selectExpr("host_id AS basket", "antibody_id")
     )
     products = files(snapshot.table("antibodies").where(has_text("product_name")), fold("product_name").alias("item"))
     return frequent_itemsets(enrich(instances, products, how="inner"), min_support, min_hosts, max_size=3).selectExpr(
-        "items[0] AS product_1", "items[1] AS product_2", "get(items, 2) AS product_3", "baskets AS host_count", "support", "lift"
+        "items[0] AS product_1",
+        "items[1] AS product_2",
+        "get(items, 2) AS product_3",
+        "baskets AS host_count",
+        "support",
+        "lift",
     )

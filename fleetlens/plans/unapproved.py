@@ -181,7 +181,7 @@ def unapproved_files(spark: SparkSession, source: Source, *, period: Period | No
         "custom_rule_policies": or_empty("policy"),
         "custom_rule_last_modified": F.col("date_modified"),
     }
-    # Existing exports judge the process by its name here, not by its path, and the labels must agree.
+    # The report tool's labels for this report test the process's name, not its path.
     cause = F.coalesce(F.expr("'Rule: ' || rule_name"), location_cause("path", "process_name"), F.lit("Unapproved"))
     labelled = materialize(
         winners.withColumns({**rule_columns, "rule_name": cause, "discovered_by": _discovered_by()})

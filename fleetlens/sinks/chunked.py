@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,13 +16,18 @@ from fleetlens.sinks.lines import line_writer
 from fleetlens.storage.location import Location
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, order=True)
 class Chunk:
-    name: str
+    start: datetime
+    end: datetime
     fits: bool
     first_bin: int
     end_bin: int
 
+    @property
+    def name(self) -> str:
+        return f"{self.start:%Y%m%d-%H%M%S}_{self.end:%Y%m%d-%H%M%S}"
+
 
 class ChunkedExport:
     """A folder with one CSV file for each window of a halving plan, named by the window's bounds.
@@ -38,10 +43,8 @@ class ChunkedExport:
         self._folder = folder
         self._keyword = keyword
         self._halving = halving
-        self.chunks = [
-            Chunk(f"{row.chunk_start:%Y%m%d-%H%M%S}_{row.chunk_end:%Y%m%d-%H%M%S}", row.fits, row.first_bin, row.end_bin)
-            for row in sorted(plan.collect(), key=lambda row: row.first_bin)
-        ]
+        windows = plan.select("chunk_start", "chunk_end", "fits", "first_bin", "end_bin")
+        self.chunks = sorted(Chunk(*window) for window in windows.collect())
 
     def require_fit(self) -> None:
         """Raise :class:`RowCapExceeded` if even the shortest windows cannot hold their rows."""

@@ -57,17 +57,17 @@ class Snapshot:
 
     def table(self, name: str) -> DataFrame:
         """A table's declared columns. Raises :class:`SnapshotError` naming whatever is wrong with it."""
-        return self._stored(name).drop(EVENT_DAY)
+        return _declared_only(self._stored(name), name)
 
     def events(self, period: Period | None = None) -> DataFrame:
         """The events that occurred in a period. Other days are not read if the log is stored by day."""
         events = self._stored("agent_events")
         if period is not None:
-            events = events.where(period.contains("event_time"))
             if EVENT_DAY in events.columns:
                 last = period.end or datetime.max
                 events = events.where(F.col(EVENT_DAY).between(period.start.date(), last.date()))
-        return events.drop(EVENT_DAY)
+            events = events.where(period.contains("event_time"))
+        return _declared_only(events, "agent_events")
 
     def side_table(self, *names: str) -> DataFrame:
         """The rows of these side tables, out of ``holder_rows``."""
@@ -114,10 +114,8 @@ class Snapshot:
         declared, location = TABLES[name].schema, self.location(name)
         if not location.exists():
             raise SnapshotError(f"table {name} is missing from {self.folder}")
-        stored = _stored_schema(self.spark, location.pattern, location.modified())
-        _check_columns(name, declared, stored)
-        columns = declared.names + [EVENT_DAY] if EVENT_DAY in stored.names else declared.names
-        return self.spark.read.schema(declared).parquet(location.pattern).selectExpr(*columns)
+        _check_columns(name, declared, _stored_schema(self.spark, location.pattern, location.modified()))
+        return self.spark.read.schema(declared).parquet(location.pattern)
 
 
 Source = PathLike | Snapshot
@@ -127,6 +125,12 @@ def open_snapshot(spark: SparkSession, source: Source) -> Snapshot:
     return source if isinstance(source, Snapshot) else Snapshot(spark, source)
 
 
+def _declared_only(table: DataFrame, name: str) -> DataFrame:
+    """Drop the partition columns, which Spark adds to any schema that it is given."""
+    partitions = set(table.columns) - set(TABLES[name].schema.names)
+    return table.drop(*partitions) if partitions else table
+
+
 @lru_cache(maxsize=256)
 def _stored_schema(spark: SparkSession, path: str, modified: int) -> StructType:
     """Reading a Parquet footer is a Spark job, so it is done once for each version of a table."""

@@ -13,24 +13,19 @@ from fleetlens.plans.vocabulary import NEW_UNAPPROVED_FILE, RULE_APPROVAL, is_ne
 from fleetlens.sources.snapshot import Snapshot, Source
 from fleetlens.storage.batch_tables import AppendTable, UpsertTable
 from fleetlens.storage.location import PathLike
-from fleetlens.streaming.monitor import BatchMonitor
+from fleetlens.streaming.monitor import AggregateMonitor, BatchMonitor
 
 # The number of hosts on which an unapproved file must turn up to raise an alert.
 ALERT_HOSTS = 5
 
 
-class RuleApprovals(BatchMonitor):
+class RuleApprovals(AggregateMonitor):
     """Keeps the daily number of approvals per kind of approval and rule."""
 
-    output_mode = "update"
+    schema = "day date, subtype string, rule_name string, event_count bigint"
+    key = ("day", "subtype", "rule_name")
 
-    def __init__(self, snapshot: Snapshot, folder: PathLike):
-        super().__init__(snapshot, folder)
-        self._counts = UpsertTable(
-            self.folder / "counts", "day date, subtype string, rule_name string, event_count bigint", key=["day", "subtype", "rule_name"]
-        )
-
-    def changes(self, events: DataFrame) -> DataFrame:
+    def aggregate(self, events: DataFrame) -> DataFrame:
         approvals = events.where(RULE_APPROVAL.test(self.snapshot) & F.expr("event_time IS NOT NULL"))
         return (
             enrich(approvals.select("event_time", "subtype", event_rule()), rule_names(self.snapshot))
@@ -42,12 +37,6 @@ class RuleApprovals(BatchMonitor):
             .agg(F.expr("count(*) AS event_count"))
         )
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._counts.upsert(batch_id, batch)
-
-    def result(self) -> DataFrame:
-        return self._counts.read()
-
 
 class RuleMatch(BatchMonitor):
     """Appends a verdict for each new unapproved file: the best custom rule that covers it, if any."""
@@ -61,7 +50,7 @@ class RuleMatch(BatchMonitor):
             " rule_id bigint, master_rule_id bigint, rule_name string",
         )
 
-    def changes(self, events: DataFrame) -> DataFrame:
+    def select(self, events: DataFrame) -> DataFrame:
         return events.where(NEW_UNAPPROVED_FILE.test(self.snapshot)).drop("param2", "param3")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -87,8 +76,9 @@ class FileSpread(BatchMonitor):
             key=["antibody_id"],
         )
 
-    def changes(self, events: DataFrame) -> DataFrame:
-        sightings = events.where(is_new_unapproved() & F.expr("antibody_id != 0")).select("antibody_id", "host_id", "event_time").dropna()
+    def select(self, events: DataFrame) -> DataFrame:
+        new_files = events.where(is_new_unapproved() & F.expr("antibody_id != 0"))
+        sightings = new_files.select("antibody_id", "host_id", "event_time").dropna()
         new_hosts = sightings.dropDuplicates(["antibody_id", "host_id"]).selectExpr("antibody_id", "1L AS host_count")
         return stack([sightings, new_hosts])
 
@@ -110,7 +100,10 @@ class FileSpread(BatchMonitor):
     def result(self) -> DataFrame:
         alerts = self._files.read().where(f"host_count >= {ALERT_HOSTS}")
         return alerts.selectExpr(
-            "antibody_id", "host_count", "earliest[0].event_time AS first_seen", f"earliest[{ALERT_HOSTS - 1}].event_time AS spread_at"
+            "antibody_id",
+            "host_count",
+            "earliest[0].event_time AS first_seen",
+            f"earliest[{ALERT_HOSTS - 1}].event_time AS spread_at",
         )
 
 

@@ -14,7 +14,7 @@ from fleetlens.plans.vocabulary import ENFORCEMENT_NOT_ALLOWED, EXECUTION_BLOCK,
 from fleetlens.sources.snapshot import Snapshot, Source
 from fleetlens.storage.batch_tables import AppendTable, UpsertTable
 from fleetlens.storage.location import PathLike
-from fleetlens.streaming.monitor import BatchMonitor, cached
+from fleetlens.streaming.monitor import AggregateMonitor, BatchMonitor, cached
 
 WINDOW_LENGTH = timedelta(hours=1)
 WINDOW_STEP = timedelta(minutes=15)
@@ -23,29 +23,23 @@ WINDOW_STEP = timedelta(minutes=15)
 SESSION_GAP = timedelta(minutes=30)
 
 
-class BlockCounts(BatchMonitor):
+class BlockCounts(AggregateMonitor):
     """Keeps the blocks and prompts of each policy, and the hosts they hit, in sliding windows.
 
     A host counts when it first shows up in a window. That makes the count exact without any state row
     holding a window's whole set of hosts.
     """
 
-    output_mode = "update"
+    schema = "window_start timestamp_ntz, policy string, event_count bigint, host_count bigint"
+    key = ("window_start", "policy")
 
-    def __init__(self, snapshot: Snapshot, folder: PathLike):
-        super().__init__(snapshot, folder)
-        self._windows = UpsertTable(
-            self.folder / "windows",
-            "window_start timestamp_ntz, policy string, event_count bigint, host_count bigint",
-            key=["window_start", "policy"],
-        )
-
-    def changes(self, events: DataFrame) -> DataFrame:
+    def aggregate(self, events: DataFrame) -> DataFrame:
         blocks = events.where(ENFORCEMENT_NOT_ALLOWED.test(self.snapshot) & F.expr("event_time IS NOT NULL"))
+        window_start = slot_start(slot("event_time", WINDOW_STEP) - F.col("steps_back"), WINDOW_STEP)
         in_windows = (
             enrich(blocks.select("host_id", "event_time"), policies(self.snapshot))
             .selectExpr("*", f"explode(sequence(0, {WINDOW_LENGTH // WINDOW_STEP - 1})) AS steps_back")
-            .select(slot_start(slot("event_time", WINDOW_STEP) - F.col("steps_back"), WINDOW_STEP).alias("window_start"), "policy", "host_id")
+            .select(window_start.alias("window_start"), "policy", "host_id")
         )
         new_hosts = in_windows.where("host_id IS NOT NULL").dropDuplicates()
         return (
@@ -54,12 +48,6 @@ class BlockCounts(BatchMonitor):
             .agg(F.expr("count(is_event) AS event_count"), F.expr("count_if(is_event IS NULL) AS host_count"))
         )
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._windows.upsert(batch_id, batch)
-
-    def result(self) -> DataFrame:
-        return self._windows.read()
-
 
 class BlockSessions(BatchMonitor):
     """Groups each host's execution blocks into sessions, so that one incident is one row.
@@ -72,15 +60,22 @@ class BlockSessions(BatchMonitor):
     def __init__(self, snapshot: Snapshot, folder: PathLike):
         super().__init__(snapshot, folder)
         span = "first_block timestamp_ntz, last_block timestamp_ntz, block_count bigint"
-        self._blocked_files = AppendTable(self.folder / "blocked_files", f"host_id bigint, slot bigint, file bigint, {span}")
+        self._blocked_files = AppendTable(
+            self.folder / "blocked_files", f"host_id bigint, slot bigint, file bigint, {span}"
+        )
         self._sessions = UpsertTable(
             self.folder / "sessions", f"host_id bigint, {span}, file_count bigint", key=["host_id", "first_block"]
         )
 
-    def changes(self, events: DataFrame) -> DataFrame:
+    def select(self, events: DataFrame) -> DataFrame:
         blocks = events.where(EXECUTION_BLOCK.test(self.snapshot)).dropna(subset=["host_id", "event_time"])
-        return blocks.select("host_id", slot("event_time", SESSION_GAP).alias("slot"), file_or_null().alias("file"), "event_time").selectExpr(
-            "host_id", "slot", "file", "event_time AS first_block", "event_time AS last_block", "1L AS block_count"
+        return blocks.select(
+            "host_id",
+            slot("event_time", SESSION_GAP).alias("slot"),
+            file_or_null().alias("file"),
+            F.expr("event_time AS first_block"),
+            F.expr("event_time AS last_block"),
+            F.expr("1L AS block_count"),
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -95,7 +90,11 @@ class BlockSessions(BatchMonitor):
         grown = (
             chain_spans(spans, "host_id", "first_block", "last_block", SESSION_GAP, "session")
             .groupBy("host_id", "session")
-            .agg(*joint_span, F.expr("count(slot) AS new_slots"), F.expr("collect_list(if(slot IS NULL, first_block, NULL)) AS replaces"))
+            .agg(
+                *joint_span,
+                F.expr("count(slot) AS new_slots"),
+                F.expr("collect_list(if(slot IS NULL, first_block, NULL)) AS replaces"),
+            )
             .where("new_slots > 0")
         )
         with cached(grown):

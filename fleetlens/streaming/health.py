@@ -8,26 +8,21 @@ from fleetlens.operators.intervals import mark_near, near_anchors, outer_anchors
 from fleetlens.plans.agent_errors import ERROR_RADIUS
 from fleetlens.plans.vocabulary import CACHE_CHECK_COMPLETE, DATABASE_ERROR, ERROR_CONTEXT, subtype_text
 from fleetlens.sources.snapshot import Snapshot, Source
-from fleetlens.storage.batch_tables import AppendTable, UpsertTable
+from fleetlens.storage.batch_tables import AppendTable
 from fleetlens.storage.location import PathLike
-from fleetlens.streaming.monitor import BatchMonitor
+from fleetlens.streaming.monitor import AggregateMonitor, BatchMonitor
 
 
-class AgentHealth(BatchMonitor):
+class AgentHealth(AggregateMonitor):
     """Keeps a row per host with its latest event, and whether it has recovered from its last database error."""
 
-    output_mode = "update"
+    schema = (
+        "host_id bigint, event_count bigint, last_event_id bigint, last_event_time timestamp_ntz,"
+        " last_error timestamp_ntz, last_check timestamp_ntz, health string"
+    )
+    key = ("host_id",)
 
-    def __init__(self, snapshot: Snapshot, folder: PathLike):
-        super().__init__(snapshot, folder)
-        self._hosts = UpsertTable(
-            self.folder / "hosts",
-            "host_id bigint, event_count bigint, last_event_id bigint, last_event_time timestamp_ntz,"
-            " last_error timestamp_ntz, last_check timestamp_ntz, health string",
-            key=["host_id"],
-        )
-
-    def changes(self, events: DataFrame) -> DataFrame:
+    def aggregate(self, events: DataFrame) -> DataFrame:
         time = F.col("event_time")
         return (
             events.dropna(subset=["host_id", "event_time"])
@@ -42,16 +37,10 @@ class AgentHealth(BatchMonitor):
                 "*",
                 "latest.event_id AS last_event_id",
                 "latest.event_time AS last_event_time",
-                "CASE WHEN last_error IS NULL THEN 'ok' WHEN last_check > last_error THEN 'recovered' ELSE 'failing' END AS health",
+                "if(last_error IS NULL, 'ok', if(last_check > last_error, 'recovered', 'failing')) AS health",
             )
         )
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._hosts.upsert(batch_id, batch)
-
-    def result(self) -> DataFrame:
-        return self._hosts.read()
-
 
 class ErrorContext(BatchMonitor):
     """Appends each restart, cache check and block near a database error, whichever of the two arrives first.
@@ -67,10 +56,12 @@ class ErrorContext(BatchMonitor):
         self._errors = AppendTable(self.folder / "errors", "host_id bigint, event_time timestamp_ntz")
         self._found = AppendTable(self.folder / "found", event)
 
-    def changes(self, events: DataFrame) -> DataFrame:
+    def select(self, events: DataFrame) -> DataFrame:
         relevant = events.where(ERROR_CONTEXT.test(self.snapshot)).dropna(subset=["host_id", "event_time"])
         is_error = DATABASE_ERROR.test(self.snapshot).alias("is_error")
-        return relevant.select("event_id", "host_id", "event_time", subtype_text(self.snapshot).alias("subtype"), is_error)
+        return relevant.select(
+            "event_id", "host_id", "event_time", subtype_text(self.snapshot).alias("subtype"), is_error
+        )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         nearness = {"key": "host_id", "time": "event_time", "radius": ERROR_RADIUS}
@@ -79,8 +70,8 @@ class ErrorContext(BatchMonitor):
 
         on_arrival = near_anchors(self._seen.read_batch(batch_id), self._errors.read(), **nearness)
         reached = near_anchors(self._seen.read(before=batch_id), self._errors.read_batch(batch_id), **nearness)
-        in_hindsight = mark_near(reached, self._errors.read(before=batch_id), **nearness, name="was_found").where("NOT was_found")
-        self._found.append(batch_id, stack([on_arrival, in_hindsight]))
+        earlier = mark_near(reached, self._errors.read(before=batch_id), **nearness, name="was_found")
+        self._found.append(batch_id, stack([on_arrival, earlier.where("NOT was_found")]))
 
     def result(self) -> DataFrame:
         return self._found.read()

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fleetlens.operators.frames import stack
-from fleetlens.sources.snapshot import EVENT_DAY, Snapshot, Source
-from fleetlens.storage.batch_tables import UpsertTable
+from fleetlens.sources.snapshot import EVENT_DAY, Source
 from fleetlens.storage.location import PathLike
-from fleetlens.streaming.monitor import BatchMonitor, Monitor
+from fleetlens.streaming.monitor import AggregateMonitor, Monitor
 
 
 class EventIngest(Monitor):
@@ -38,31 +37,30 @@ class EventIngest(Monitor):
         return (
             stack(reader.parquet(self._path(name)) for name in ("agent_events", "quarantine"))
             .groupBy(F.expr("date(event_time) AS day"), F.expr("coalesce(outcome, 'stored') AS outcome"))
-            .agg(F.expr("count(*) AS event_count"), F.expr("min(event_id) AS min_event_id"), F.expr("max(event_id) AS max_event_id"))
+            .agg(
+                F.expr("count(*) AS event_count"),
+                F.expr("min(event_id) AS min_event_id"),
+                F.expr("max(event_id) AS max_event_id"),
+            )
         )
 
     def _path(self, table: str) -> str:
         return str(self.folder / f"{table}.parquet")
 
 
-class ResendDedup(BatchMonitor):
+class ResendDedup(AggregateMonitor):
     """Keeps one row for each set of events that differ only in their id and time of receipt.
 
     The state holds a SHA-256 digest of an event in place of its text, which can run to thousands of characters.
     """
 
-    output_mode = "update"
+    schema = (
+        "event_id bigint, host_id bigint, event_time timestamp_ntz, subtype int, copies bigint,"
+        " first_received timestamp_ntz, last_received timestamp_ntz, digest binary"
+    )
+    key = ("digest",)
 
-    def __init__(self, snapshot: Snapshot, folder: PathLike):
-        super().__init__(snapshot, folder)
-        self._events = UpsertTable(
-            self.folder / "distinct_events",
-            "event_id bigint, host_id bigint, event_time timestamp_ntz, subtype int, copies bigint,"
-            " first_received timestamp_ntz, last_received timestamp_ntz, digest binary",
-            key=["digest"],
-        )
-
-    def changes(self, events: DataFrame) -> DataFrame:
+    def aggregate(self, events: DataFrame) -> DataFrame:
         content = (f"string({name})" for name in events.columns if name not in ("event_id", "date_created"))
         digest = F.expr(f"unhex(sha2(to_json(array({', '.join(content)})), 256)) AS digest")
         return events.groupBy(digest, "host_id", "event_time", "subtype").agg(
@@ -72,11 +70,8 @@ class ResendDedup(BatchMonitor):
             F.expr("max(date_created) AS last_received"),
         )
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._events.upsert(batch_id, batch)
-
     def result(self) -> DataFrame:
-        return self._events.read().drop("digest")
+        return super().result().drop("digest")
 
 
 def stream_event_ingest(spark: SparkSession, source: Source, output: PathLike | None = None) -> DataFrame:

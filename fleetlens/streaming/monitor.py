@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from fleetlens.functions.times import instant
 from fleetlens.sources.schemas import TABLES
 from fleetlens.sources.snapshot import Snapshot, Source, open_snapshot
+from fleetlens.storage.batch_tables import UpsertTable
 from fleetlens.storage.location import Location, PathLike
 from fleetlens.storage.scratch import output_location
 
@@ -86,9 +87,7 @@ class Monitor(ABC):
         waiting, inbox = monitor.folder / "replay", monitor.folder / "inbox"
         inbox.claim(snapshot.job("replay"))
         if not waiting.exists():
-            later = (F.when(F.col("date_created") >= instant(snapshot.days_ago(age)), 1).otherwise(0) for age in _REPLAY_CUTS)
-            with waiting.publishing() as draft:
-                snapshot.events().withColumn("delivery", sum(later)).write.partitionBy("delivery").parquet(str(draft))
+            _cut_into_deliveries(snapshot, waiting)
         deliveries = waiting.glob("delivery=*")
         for delivery in deliveries:
             delivery.rename_to(inbox / delivery.name.replace("=", "-"))
@@ -98,24 +97,49 @@ class Monitor(ABC):
         return monitor.result()
 
 
-class BatchMonitor(Monitor):
-    """A monitor that stores each micro-batch itself."""
+class AggregateMonitor(Monitor):
+    """A running aggregate in Spark's state. Each batch upserts the rows that it changed into a table."""
+
+    schema: str
+    key: tuple[str, ...]
+
+    def __init__(self, snapshot: Snapshot, folder: PathLike):
+        super().__init__(snapshot, folder)
+        self._table = UpsertTable(self.folder / "current", self.schema, self.key)
+
+    @abstractmethod
+    def aggregate(self, events: DataFrame) -> DataFrame:
+        """Aggregate the stream to the columns of ``schema``, with one row per ``key``."""
+
+    def writers(self, events: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"aggregate": self.aggregate(events).writeStream.outputMode("update").foreachBatch(self.store)}
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        if self._table.has(batch_id):
+            # Spark saves its state only while a batch is computed, so one that comes again must still run.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self._table.upsert(batch_id, batch)
+
+    def result(self) -> DataFrame:
+        return self._table.read()
 
-    output_mode = "append"
+
+class BatchMonitor(Monitor):
+    """A monitor that works each micro-batch into its tables with batch operators."""
 
     @abstractmethod
-    def changes(self, events: DataFrame) -> DataFrame:
-        """The streaming part of the work."""
+    def select(self, events: DataFrame) -> DataFrame:
+        """The part of the stream that the monitor needs."""
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one batch of :meth:`changes`. After a failure the same batch comes again, and must add nothing."""
+        """Work in one batch. After a failure the same batch comes again, and must then add nothing twice."""
 
     def writers(self, events: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"changes": self.changes(events).writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)}
+        return {"batches": self.select(events).writeStream.foreachBatch(self._store_cached)}
 
-    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark commits its state only if the batch is computed in full, even when it is stored already.
+    def _store_cached(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             self.store(batch, batch_id)
 
@@ -130,6 +154,13 @@ def cached(frame: DataFrame) -> Iterator[None]:
         frame.unpersist()
 
 
+def _cut_into_deliveries(snapshot: Snapshot, target: Location) -> None:
+    is_past_cut = (F.col("date_created") >= instant(snapshot.days_ago(age)) for age in _REPLAY_CUTS)
+    delivery = sum(F.when(test, 1).otherwise(0) for test in is_past_cut)
+    with target.publishing() as draft:
+        snapshot.events().withColumn("delivery", delivery).write.partitionBy("delivery").parquet(str(draft))
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session has no choice of its own for. A query keeps those it starts with."""

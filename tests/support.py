@@ -117,7 +117,7 @@ def sql_rows(folder: Path, sql: str) -> list[tuple]:
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     for got, wanted in zip(actual, expected):
         if got != wanted:
-            assert got == tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in wanted)
+            assert got == tuple(pytest.approx(cell, rel=1e-9) if isinstance(cell, float) else cell for cell in wanted)
     assert len(actual) == len(expected)
 
 
@@ -138,9 +138,9 @@ def file_texts(folder: Path, pattern: str) -> list[str]:
     return [file.read_bytes().decode() for file in sorted(folder.glob(pattern)) if not file.name.startswith(".")]
 
 
-def read_csv(folder: Path) -> tuple[list[str], list[list[str]]]:
+def read_csv(folder: Path, pattern: str = "*.csv") -> tuple[list[str], list[list[str]]]:
     """The header, which every file must have, and the records of all files in order."""
-    files = [list(csv.reader(io.StringIO(text, newline=""), strict=True)) for text in file_texts(folder, "*.csv")]
+    files = [list(csv.reader(io.StringIO(text, newline=""), strict=True)) for text in file_texts(folder, pattern)]
     assert all(records[0] == files[0][0] for records in files)
     return files[0][0], [record for records in files for record in records[1:]]
 

@@ -38,7 +38,9 @@ def host_activity_clusters(
         )
         .where(F.col("event_count") >= min_events)
     )
-    if hosts.isEmpty():
+    # Spark's k-means fails if it is asked for more clusters than there are distinct points.
+    clusters = hosts.select(*ACTIVITY_SHARES).distinct().limit(clusters).count()
+    if clusters < 2:
         return hosts.selectExpr("*", "0 AS cluster", "0D AS distance")
 
     points = hosts.withColumn("features", array_to_vector(F.array(*ACTIVITY_SHARES)))
@@ -51,6 +53,7 @@ def host_activity_clusters(
 
 def _best_model(points: DataFrame, clusters: int, restarts: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, maxIter=30, tol=2e-3, predictionCol="cluster").fit(points)
+        k_means = KMeans(k=clusters, initSteps=clusters, seed=seed, maxIter=30, tol=2e-3, predictionCol="cluster")
+        return k_means.fit(points)
 
     return min(in_parallel(points.sparkSession, fit, range(restarts)), key=lambda model: model.summary.trainingCost)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.paths import directory_depth, generalised_directory
+from fleetlens.functions.paths import directory_depth, full_path, generalised_directory
 from fleetlens.functions.text import has_text
 from fleetlens.functions.times import instant
 from fleetlens.operators.frames import stack
@@ -77,10 +77,13 @@ def _uncovered_writes(snapshot: Snapshot, days: int, held_out_days: int) -> Data
     events = snapshot.events(Period.ending(snapshot.as_of, days))
     judged = RuleMatcher(snapshot).winners(events, "event_time", lookups=[harmful_files(snapshot)])
     is_held_out = F.col("event_time") >= instant(snapshot.days_ago(held_out_days))
+    # A rule can name a process only if the agent reported its full path.
+    process = full_path("process_path", "process_name", "platform_code")
+    has_windows_path = process.endswith(F.concat(F.lit("\\"), "process_name"))
     return (
         judged.where("rule_id IS NULL")
         .groupBy(
-            F.lower("process_name").alias("process"),
+            F.when(has_windows_path, F.lower("process_name")).alias("process"),
             generalised_directory("path").alias("folder"),
             "host_id",
             file_or_null().alias("file"),

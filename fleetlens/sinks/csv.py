@@ -13,7 +13,7 @@ from fleetlens.functions import ColumnOrName
 from fleetlens.functions.cells import cell_text
 from fleetlens.operators.ordering import row_in_partition
 from fleetlens.sinks.lines import LINE_END, write_lines
-from fleetlens.sources.csv import csv_reader
+from fleetlens.sources.csv import read_records
 from fleetlens.storage.location import Location
 
 # Told to end records in CRLF, Spark's CSV writer also rewrites every LF inside a field. So records are
@@ -61,5 +61,4 @@ def write_csv(frame: DataFrame, target: Location, headers: Sequence[str] | None
 
 def read_export(export: Location, columns: Sequence[str]) -> DataFrame:
     """Read back a CSV export, or a folder of them, as text columns with the given names."""
-    schema = ", ".join(f"{name} string" for name in columns)
-    return csv_reader(export.spark, LINE_END).schema(schema).csv(export.pattern)
+    return read_records(export, columns, LINE_END)

@@ -1,22 +1,29 @@
 """Reading CSV files without changing a character of their fields."""
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import csv
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 
 from fleetlens.storage.location import Location
 
 _LONGEST_HEADER = 65_536
 
 
-def csv_reader(spark: SparkSession, line_end: str) -> DataFrameReader:
-    """A reader for files with a header, doubled quotes and line breaks inside quoted fields.
+def read_records(export: Location, columns: Sequence[str], line_end: str) -> DataFrame:
+    """The records below the header of a CSV file, or a folder of them, as text. Empty fields are null.
 
-    The line end must be given. Left to detect it, Spark turns each CRLF inside a field into LF.
+    The line end must be given. Left to detect it, Spark turns each CRLF inside a quoted field into LF.
     """
-    return spark.read.options(header=True, multiLine=True, escape='"', lineSep=line_end)
+    reader = export.spark.read.options(header=True, multiLine=True, escape='"', lineSep=line_end)
+    by_position = ", ".join(f"field_{position} string" for position in range(len(columns)))
+    return reader.schema(by_position).csv(export.pattern).toDF(*columns)
 
 
 def read_text_table(export: Location) -> DataFrame:
-    """A CSV file, or a folder of them with one header, as text columns. Empty fields are null."""
+    """A CSV export from elsewhere, whose column names and line end are taken from its header."""
     first_file = next(iter(export.glob("[^_.]*")), export)
-    header = first_file.read_start(_LONGEST_HEADER).split(b"\n")[0]
-    return csv_reader(export.spark, "\r\n" if header.endswith(b"\r") else "\n").csv(export.pattern)
+    header = first_file.read_start(_LONGEST_HEADER).split(b"\n")[0].decode("utf-8-sig")
+    if not header.strip():
+        raise ValueError(f"{export} has no header")
+    return read_records(export, next(csv.reader([header])), "\r\n" if header.endswith("\r") else "\n")

@@ -13,7 +13,8 @@ from fleetlens.operators.frames import stack
 from fleetlens.operators.joins import Lookup, enrich
 from fleetlens.storage.scratch import materialize
 
-# How many steps of a random walk are computed in one plan before they are written out.
+# How many levels of a search, and steps of a random walk, one plan may hold before they are written as one table.
+_SEARCH_LEVELS_PER_PLAN = 8
 _WALK_STEPS_PER_PLAN = 5
 
 
@@ -29,6 +30,8 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     inner_edges = materialize(enrich(edges, senders, how="left_semi"))
     levels = [materialize(seeds.selectExpr("node", "0 AS hops", "node AS seed"))]
     while not levels[-1].isEmpty():
+        if len(levels) > _SEARCH_LEVELS_PER_PLAN:
+            levels = [materialize(stack(levels[:-1])), levels[-1]]
         reached = _follow(inner_edges, levels[-1]).groupBy("node", "hops").agg(F.min("seed").alias("seed"))
         levels.append(materialize(reached.join(stack(levels), "node", "left_anti")))
     visited = stack(levels)

@@ -1,4 +1,4 @@
-"""Joins from a large table of facts to the tables that describe it."""
+"""Joins from a table of facts to the tables that describe it."""
 
 import re
 from collections.abc import Sequence
@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # A key with more than this share of the facts is spread over many tasks. At most 1 / share keys can be.
 HOT_KEY_SHARE = 0.002
 
+# Hot keys are looked for in a sample of about this much stored data. It decides where rows go, not which.
+_SAMPLE_BYTES = 32 * 2**20
+
 
 class Lookup:
     """A table to join, and the columns that it shares with the facts as its key."""
@@ -25,15 +28,19 @@ class Lookup:
 def enrich(facts: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
     """Join each lookup to the facts (``left``, ``inner``, ``left_semi`` or ``left_anti``).
 
-    A lookup that is measured to fit the session's broadcast limit is broadcast. The others are joined by
-    shuffle, after one pass over the facts has found the hot keys of them all. The facts of a hot key,
-    which is often the null key, are salted across partitions, and only that key's rows of the lookup are
-    copied to each. Select the needed columns of the facts first, since the salt is a hash of them all.
+    The result is that of plain joins. How it is reached depends on sizes:
+
+    * A lookup that fits the session's broadcast limit is broadcast.
+    * If the facts fit instead, their keys are broadcast to pick out the lookup's rows before any shuffle.
+    * Otherwise both are shuffled. The facts of a hot key, often the null key, are salted across partitions,
+      and only that key's rows of the lookup are copied to each. One pass finds the hot keys of all lookups.
+
+    Select the needed columns of the facts first, since the salt is a hash of them all.
     """
     small = [lookup for lookup in lookups if fits_broadcast(lookup.frame)]
     large = [lookup for lookup in lookups if lookup not in small]
     if large:
-        facts = _shuffle_joins(facts, large, how)
+        facts = _join_large(facts, large, how)
     for lookup in small:
         facts = facts.join(F.broadcast(lookup.frame), lookup.keys, how)
     return facts
@@ -45,9 +52,17 @@ def fits_broadcast(frame: DataFrame) -> bool:
     This bounds a frame that filters, aggregates or decorates its inputs. Spark's own estimate multiplies
     the sizes of joined tables, and so never broadcasts a lookup that was assembled from several.
     """
-    leaves = frame._jdf.queryExecution().withCachedData().collectLeaves()
-    stored = sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
-    return stored <= _broadcast_limit(frame.sparkSession)
+    return _input_bytes(frame) <= _broadcast_limit(frame.sparkSession)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _input_bytes(frame: DataFrame) -> int:
+    # PySpark offers no public way to the sizes that Spark already knows for a plan's inputs.
+    inputs = frame._jdf.queryExecution().withCachedData().collectLeaves()
+    return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -56,28 +71,46 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
-def _shuffle_joins(facts: DataFrame, lookups: Sequence[Lookup], how: str) -> DataFrame:
-    if facts.isStreaming or fits_broadcast(facts):
-        # A micro-batch is bounded by its trigger, and a small table cannot overload a task.
+def _join_large(facts: DataFrame, lookups: Sequence[Lookup], how: str) -> DataFrame:
+    joined = facts
+    if facts.isStreaming:
         for lookup in lookups:
-            facts = facts.join(lookup.frame, lookup.keys, how)
-        return facts
-
-    hashes = facts.selectExpr(*(f"{lookup.key_hash} AS key_{no}" for no, lookup in enumerate(lookups)))
-    hot_hashes = hashes.freqItems(hashes.columns, HOT_KEY_SHARE).first()
-    salts = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The partition's number parts even identical rows. Nothing depends on the order of rows, so a retried
-    # task sends each of them where it went before.
-    facts = facts.withColumn("_row_salt", F.expr(f"pmod(hash(spark_partition_id(), *), {salts})"))
-    for lookup, hot in zip(lookups, hot_hashes):
-        facts = _salted_join(facts, lookup, hot, salts, how)
-    return facts.drop("_row_salt")
-
-
-def _salted_join(facts: DataFrame, lookup: Lookup, hot: Sequence[int], salts: int, how: str) -> DataFrame:
+            joined = joined.join(lookup.frame, lookup.keys, how)
+    elif fits_broadcast(facts):
+        for lookup in lookups:
+            wanted = F.broadcast(facts.select(lookup.keys).distinct())
+            joined = joined.join(lookup.frame.join(wanted, lookup.keys, "left_semi"), lookup.keys, how)
+    else:
+        # The partition's number parts even identical rows. Nothing depends on the order of rows, so a
+        # retried task sends each of them where it went before.
+        joined = facts.withColumn("_row_hash", F.expr("hash(spark_partition_id(), *)"))
+        for lookup, hot in zip(lookups, _hot_key_hashes(facts, lookups)):
+            joined = _salted_join(joined, lookup, hot, how)
+    return joined.drop("_row_hash")
+
+
+def _hot_key_hashes(facts: DataFrame, lookups: Sequence[Lookup]) -> list[list[int]]:
+    """The hashes of each lookup's hot keys. A constant is counted along with them, to give the total."""
+    sample = facts.sample(_SAMPLE_BYTES / max(_input_bytes(facts), _SAMPLE_BYTES), seed=0)
+    hashes = ", ".join(lookup.key_hash for lookup in lookups)
+    commonest = (
+        sample.selectExpr(f"posexplode(array({hashes}, 0)) AS (lookup_no, key_hash)")
+        .groupBy("lookup_no", "key_hash")
+        .agg(F.expr("count(*) AS rows"))
+        .orderBy(F.desc("rows"))
+        .take(int(len(lookups) / HOT_KEY_SHARE) + 1)
+    )
+    hot = [key for key in commonest if key.rows > HOT_KEY_SHARE * commonest[0].rows]
+    return [[key.key_hash for key in hot if key.lookup_no == lookup_no] for lookup_no in range(len(lookups))]
+
+
+def _salted_join(facts: DataFrame, lookup: Lookup, hot: Sequence[int], how: str) -> DataFrame:
+    if not hot:
+        return facts.join(lookup.frame, lookup.keys, how)
     if facts.select(lookup.keys).dtypes != lookup.frame.select(lookup.keys).dtypes:
         raise TypeError(f"the key {lookup.keys} must have the same types on both sides")
-    is_hot = f"{lookup.key_hash} IN ({', '.join(f'{value}L' for value in hot)})" if hot else "false"
-    spread = facts.withColumn("_salt", F.expr(f"if({is_hot}, _row_salt, 0)"))
+    is_hot = f"{lookup.key_hash} IN ({', '.join(f'{value}L' for value in hot)})"
+    salts = 4 * shuffle_partitions(facts.sparkSession)
+    spread = facts.withColumn("_salt", F.expr(f"if({is_hot}, pmod(_row_hash, {salts}), 0)"))
     copied = lookup.frame.withColumn("_salt", F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))"))
     return spread.join(copied, [*lookup.keys, "_salt"], how).drop("_salt")

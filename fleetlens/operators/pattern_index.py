@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions import ColumnOrName
 from fleetlens.functions.patterns import is_like, prepare, required_words, words
-from fleetlens.operators.joins import Lookup, enrich
+from fleetlens.operators.joins import Lookup, enrich, fits_broadcast
 from fleetlens.storage.scratch import materialize
 
 
@@ -28,6 +28,9 @@ class PatternIndex:
         """
         self._fields = dict(fields)
         self._columns = patterns.columns
+        if fits_broadcast(patterns):
+            # So few patterns are indexed sooner in one task than through three shuffles.
+            patterns = patterns.coalesce(1)
         lowered = {name: F.lower(name) for name in fields}
         rarest = F.expr("min_by(_word, struct(_word = '', _sharers, -length(_word), _word)) AS _word")
         self._entries = materialize(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.frames import stack
-from fleetlens.operators.joins import Lookup, enrich
+from fleetlens.operators.joins import Lookup, enrich, shuffle_partitions
 from fleetlens.operators.ordering import over_preceding
 from fleetlens.storage.scratch import materialize
 
@@ -94,7 +94,7 @@ def _for_every_copy(pairs: DataFrame, owners: DataFrame, originals: DataFrame) -
     copies = materialize(copies.select("owner", "copy"))
     one_side = enrich(pairs, Lookup(_side(copies, "a"), "owner_a"))
     # One row can stand for a great many pairs, so deal the rows out before they are multiplied again.
-    partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(pairs.sparkSession)
     return (
         enrich(one_side.repartition(partitions, "copy_a", "owner_b"), Lookup(_side(copies, "b"), "owner_b"))
         .where("owner_a != owner_b OR copy_a < copy_b")

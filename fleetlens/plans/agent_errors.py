@@ -21,6 +21,7 @@ from fleetlens.plans.vocabulary import (
     UNSET_TIME,
 )
 from fleetlens.sources.snapshot import Source, open_snapshot
+from fleetlens.storage.scratch import materialize
 
 # How far from an error another event may lie and still be put down to it.
 ERROR_RADIUS = timedelta(days=1)
@@ -47,7 +48,8 @@ def error_context(
         .where(ERROR_CONTEXT.test(snapshot))
         .selectExpr("event_id", "event_time", "subtype", "param1", "param2", "param3 AS command_line", *DETAIL_IDS)
     )
-    nearby = near_anchors(events, errors, "host_id", "event_time", radius)
+    # Errors are rare. Once the few events near them are measured, the large tables need not be shuffled whole.
+    nearby = materialize(near_anchors(events, errors, "host_id", "event_time", radius))
     report = with_event_heading(with_details(nearby, snapshot, *text_lookups(snapshot)), snapshot).selectExpr(
         "event_id", "event_time", "day", "computer_name", "subtype", "param1", "param2", *DETAIL_COLUMNS, "command_line"
     )
@@ -66,17 +68,19 @@ def error_recovery_times(spark: SparkSession, source: Source, *, within: timedel
     """
     snapshot = open_snapshot(spark, source)
     events = snapshot.events().where("host_id IS NOT NULL AND event_time IS NOT NULL")
-    failed, restarted, checked = (kind.test(snapshot) for kind in (DATABASE_ERROR, AGENT_RESTART, CACHE_CHECK_COMPLETE))
-    moments = (
-        events.where(failed | restarted | checked)
+    kinds = (DATABASE_ERROR, AGENT_RESTART, CACHE_CHECK_COMPLETE, EXECUTION_BLOCK)
+    failed, restarted, checked, blocked = (kind.test(snapshot) for kind in kinds)
+    timeline = materialize(
+        events.where(failed | restarted | checked | blocked)
         .groupBy("host_id", "event_time")
         .agg(
             F.bool_or(failed).alias("failed"),
             F.min(F.when(restarted, F.col("event_time"))).alias("restarted_at"),
             F.min(F.when(checked, F.col("event_time"))).alias("recovered_at"),
+            F.count_if(blocked).alias("blocks"),
         )
     )
-    outages = _with_blocks_meanwhile(_outages(moments, within), events.where(EXECUTION_BLOCK.test(snapshot)))
+    outages = _with_blocks_meanwhile(_outages(timeline, within), timeline)
     errors = events.where(failed).selectExpr("event_id", "host_id", "event_time AS error_time")
     return enrich(errors, Lookup(outages, "host_id", "error_time")).select(
         *errors.columns,
@@ -87,8 +91,9 @@ def error_recovery_times(spark: SparkSession, source: Source, *, within: timedel
     )
 
 
-def _outages(moments: DataFrame, within: timedelta) -> DataFrame:
+def _outages(timeline: DataFrame, within: timedelta) -> DataFrame:
     """Sweep backward in time to give each moment of failure the next restart and recovery."""
+    moments = timeline.where("failed OR restarted_at IS NOT NULL OR recovered_at IS NOT NULL")
     piece = -slot("event_time", _TIMELINE_PIECE)
     swept = over_preceding(moments, ["host_id"], [F.desc("event_time")], piece, restarted_at=F.min, recovered_at=F.min)
     deadline = F.col("event_time") + within
@@ -100,13 +105,13 @@ def _outages(moments: DataFrame, within: timedelta) -> DataFrame:
     )
 
 
-def _with_blocks_meanwhile(outages: DataFrame, blocks: DataFrame) -> DataFrame:
+def _with_blocks_meanwhile(outages: DataFrame, timeline: DataFrame) -> DataFrame:
     """Read a running count of blocks at both ends of each outage, and take the difference.
 
     At equal times the end is read before the blocks and the start after them, which leaves both out.
     """
     readings = outages.selectExpr("*", "stack(2, outage_end, -1, error_time, 1) AS (event_time, side)")
-    counted = blocks.groupBy("host_id", "event_time").agg(F.expr("count(*) AS blocks"), F.expr("0 AS side"))
+    counted = timeline.where("blocks > 0").selectExpr("host_id", "event_time", "blocks", "0 AS side")
     piece = slot("event_time", _TIMELINE_PIECE)
     return (
         over_preceding(stack([readings, counted]), ["host_id"], ["event_time", "side"], piece, blocks=F.sum)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators.frames import align, literal_frame, stack
+from fleetlens.operators.joins import Lookup, enrich
 from fleetlens.sources.schemas import TABLES
 from fleetlens.sources.snapshot import Snapshot, Source, open_snapshot
 from fleetlens.storage.scratch import checkpoint
@@ -50,7 +51,7 @@ def _key_summary(snapshot: Snapshot, name: str) -> DataFrame:
 def _repeats_among_shared_keys(table: DataFrame, key: tuple[str, ...]) -> DataFrame:
     keyed = table.withColumn("_key", F.struct(*key))
     shared_keys = keyed.groupBy("_key").count().where("count > 1")
-    copies = keyed.join(shared_keys, "_key", "left_semi").groupBy(*table.columns).count()
+    copies = enrich(keyed, Lookup(shared_keys, "_key"), how="left_semi").groupBy(*table.columns).count()
     return copies.selectExpr("coalesce(sum(count - 1), 0)")
 
 

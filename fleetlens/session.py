@@ -10,18 +10,30 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# No result depends on these; they only make runs cheaper.
-DEFAULT_SETTINGS = {
-    "spark.app.name": "fleetlens",
+# No result depends on any of these; they only make runs cheaper.
+_STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_QUERY_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session with the default settings, overridden by ``settings``."""
-    return SparkSession.builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    """Start or join a session, with ``settings`` on top of those that the cluster gives."""
+    spark = SparkSession.builder.appName("fleetlens").config(map=_STARTUP_SETTINGS | dict(settings or {})).getOrCreate()
+    apply_defaults(spark, _QUERY_DEFAULTS)
+    return spark
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Make the settings that nobody has chosen for this session, and return their keys."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
 
 
 def in_parallel(

@@ -45,11 +45,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table has a measured size, on which later joins can decide to broadcast.
     """
     spark = frame.sparkSession
-    table = _application_folder(spark) / uuid4().hex
+    table = _application_folder(spark, str(shared_folder(spark))) / uuid4().hex
     frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(str(table))
     return spark.read.schema(frame.schema).parquet(table.pattern)
 
 
 @cache
-def _application_folder(spark: SparkSession) -> Location:
-    return shared_folder(spark).temporary_folder()
+def _application_folder(spark: SparkSession, parent: str) -> Location:
+    return Location(spark, parent).temporary_folder()

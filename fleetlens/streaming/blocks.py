@@ -14,7 +14,7 @@ from fleetlens.plans.vocabulary import ENFORCEMENT_NOT_ALLOWED, EXECUTION_BLOCK,
 from fleetlens.sources.snapshot import Snapshot, Source
 from fleetlens.storage.batch_tables import AppendTable, UpsertTable
 from fleetlens.storage.location import PathLike
-from fleetlens.streaming.monitor import AggregateMonitor, BatchMonitor, cached
+from fleetlens.streaming.monitor import BatchMonitor, cached
 
 WINDOW_LENGTH = timedelta(hours=1)
 WINDOW_STEP = timedelta(minutes=15)
@@ -23,30 +23,39 @@ WINDOW_STEP = timedelta(minutes=15)
 SESSION_GAP = timedelta(minutes=30)
 
 
-class BlockCounts(AggregateMonitor):
+class BlockCounts(BatchMonitor):
     """Keeps the blocks and prompts of each policy, and the hosts they hit, in sliding windows.
 
-    A host counts when it first shows up in a window. That makes the count exact without any state row
-    holding a window's whole set of hosts.
+    Spark's state remembers which hosts have shown up in which window, and a host counts the first time. So
+    the count is exact although no row holds a window's whole set of hosts.
     """
 
-    schema = "window_start timestamp_ntz, policy string, event_count bigint, host_count bigint"
-    key = ("window_start", "policy")
+    def __init__(self, snapshot: Snapshot, folder: PathLike):
+        super().__init__(snapshot, folder)
+        self._windows = UpsertTable(
+            self.folder / "windows",
+            "window_start timestamp_ntz, policy string, event_count bigint, host_count bigint",
+            key=["window_start", "policy"],
+        )
 
-    def aggregate(self, events: DataFrame) -> DataFrame:
-        blocks = events.where(ENFORCEMENT_NOT_ALLOWED.test(self.snapshot) & F.expr("event_time IS NOT NULL"))
+    def select(self, events: DataFrame) -> DataFrame:
         window_start = slot_start(slot("event_time", WINDOW_STEP) - F.col("steps_back"), WINDOW_STEP)
-        in_windows = (
-            enrich(blocks.select("host_id", "event_time"), policies(self.snapshot))
+        blocks = (
+            events.where(ENFORCEMENT_NOT_ALLOWED.test(self.snapshot) & F.expr("event_time IS NOT NULL"))
             .selectExpr("*", f"explode(sequence(0, {WINDOW_LENGTH // WINDOW_STEP - 1})) AS steps_back")
-            .select(window_start.alias("window_start"), "policy", "host_id")
-        )
-        new_hosts = in_windows.where("host_id IS NOT NULL").dropDuplicates()
-        return (
-            stack([in_windows.selectExpr("*", "true AS is_event"), new_hosts])
-            .groupBy("window_start", "policy")
-            .agg(F.expr("count(is_event) AS event_count"), F.expr("count_if(is_event IS NULL) AS host_count"))
+            .select(window_start.alias("window_start"), "host_id")
         )
+        new_hosts = blocks.where("host_id IS NOT NULL").dropDuplicates()
+        return stack([blocks.selectExpr("*", "1L AS event_count"), new_hosts.selectExpr("*", "1L AS host_count")])
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("event_count", "host_count")]
+        arrived = enrich(batch.groupBy("window_start", "host_id").agg(*sums), policies(self.snapshot))
+        known = self._windows.read(matching=batch.select("window_start").distinct())
+        self._windows.upsert(batch_id, stack([known, arrived]).groupBy("window_start", "policy").agg(*sums))
+
+    def result(self) -> DataFrame:
+        return self._windows.read()
 
 
 class BlockSessions(BatchMonitor):

@@ -26,7 +26,8 @@ class EventIngest(Monitor):
         )
         stored = judged.where("outcome IS NULL").drop("outcome").withColumn(EVENT_DAY, F.to_date("event_time"))
         writers = {
-            "agent_events": stored.writeStream.partitionBy(EVENT_DAY),
+            # Late events touch many days. Without the rebalance, every task would write a tiny file to each.
+            "agent_events": stored.hint("rebalance", EVENT_DAY).writeStream.partitionBy(EVENT_DAY),
             "quarantine": judged.where("outcome IS NOT NULL").writeStream,
         }
         return {name: writer.format("parquet").option("path", self._path(name)) for name, writer in writers.items()}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetlens.functions.times import instant
+from fleetlens.session import apply_defaults
 from fleetlens.sources.schemas import TABLES
 from fleetlens.sources.snapshot import Snapshot, Source, open_snapshot
 from fleetlens.storage.batch_tables import UpsertTable
@@ -27,7 +28,7 @@ _STATE_SETTINGS = {
 _REPLAY_CUTS = (28, 14)
 
 
-def event_stream(spark: SparkSession, inbox: PathLike, max_batch_bytes: int = 64 * 2**30) -> DataFrame:
+def event_stream(spark: SparkSession, inbox: PathLike, max_batch_bytes: int = 16 * 2**30) -> DataFrame:
     """The events in the Parquet files that are put into a folder, or any folder below it."""
     return (
         spark.readStream.schema(TABLES["agent_events"].schema)
@@ -163,12 +164,10 @@ def _cut_into_deliveries(snapshot: Snapshot, target: Location) -> None:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session has no choice of its own for. A query keeps those it starts with."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+    """Apply the state settings for the length of the block. A query keeps those that it starts with."""
+    applied = apply_defaults(spark, _STATE_SETTINGS)
     try:
         yield
     finally:
-        for key in unset:
+        for key in applied:
             spark.conf.unset(key)

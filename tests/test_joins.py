@@ -1,6 +1,9 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlens.operators.frames import literal_frame
 from fleetlens.operators.joins import Lookup, enrich, fits_broadcast
 from tests.support import plan_of, rows_of, session_settings
 
@@ -48,6 +51,15 @@ def test_only_lookups_within_the_limit_are_broadcast(spark, facts, labels):
         assert "Broadcast" not in plan_of(enrich(facts, Lookup(labels, "key")))
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_few_facts_pick_their_rows_out_of_a_large_lookup(spark, facts, labels, how):
+    few = literal_frame(spark, facts.take(9), "id bigint, key bigint")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1KB"}):
+        joined = enrich(few, Lookup(labels, "key"), how=how)
+        assert re.search("BroadcastHashJoin .* LeftSemi", plan_of(joined))
+        assert rows_of(joined) == rows_of(few.join(labels, "key", how))
+
+
 def test_keys_that_would_hash_differently_are_refused(without_broadcasts, facts, labels):
     with pytest.raises(TypeError, match="same types"):
         enrich(facts, Lookup(labels.selectExpr("int(key) AS key"), "key"))

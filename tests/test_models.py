@@ -124,6 +124,8 @@ def test_rules_steer_around_harmful_files(spark, snapshot_of):
         for folder, process, file in writes
         for host in (1, 2, 3)
     ]
+    # No rule can name a process whose path is unknown, so the last event stays uncovered.
+    rows = [row | {"process_pathname_id": 0} for row in rows] + [rows[6]]
     source = snapshot_of(
         agent_events=events(*rows, subtype=NEW_FILE, event_time=ago(days=10), filename_id=1, param1=""),
         pathnames=[{"pathname_id": no, "pathname_ci": folder} for no, folder in enumerate(folders)],
@@ -131,8 +133,8 @@ def test_rules_steer_around_harmful_files(spark, snapshot_of):
         antibodies=[{"antibody_id": 4, "threat": 2}],
     )
     assert rows_of(rule_set_synthesis(spark, source), "rule_no", "path_pattern", "procname", "coverage") == [
-        (1, r"c:\apps\clean[_][[]1]\*", "*", 0.4),
-        (2, r"c:\users\*", r"*\updater.exe", 0.6),
+        (1, r"c:\apps\clean[_][[]1]\*", "*", 6 / 16),
+        (2, r"c:\users\*", r"*\updater.exe", 9 / 16),
     ]
 
 

@@ -66,7 +66,8 @@ class ChunkedExport:
     ) -> None:
         """Write the missing chunks, or ``at_most`` so many of them, in one pass over the rows.
 
-        Each chunk is sorted and written by one task, whose work the row cap bounds.
+        Records are rendered where the rows lie. One task per chunk then only sorts and writes them, and the
+        row cap bounds its work.
         """
         if not (chunks := self.missing()[:at_most]):
             return
@@ -78,8 +79,11 @@ class ChunkedExport:
         binned = rows.where(self._halving.period.contains(time)).withColumn("bin", self._halving.bin_of(time))
         opens_file = F.row_number().over(Window.partitionBy("chunk").orderBy(*order)) == 1
         names = list(headers.values())
-        line = under_header(csv_record(rows, list(headers)), names, opens_file)
-        lines = enrich(binned, Lookup(bins, "bin"), how="inner").select("chunk", line.alias("line"))
+        lines = (
+            enrich(binned, Lookup(bins, "bin"), how="inner")
+            .withColumn("record", csv_record(rows, list(headers)))
+            .select("chunk", under_header(F.col("record"), names, opens_file).alias("line"))
+        )
 
         with self._folder.drafting() as draft:
             line_writer(lines).partitionBy("chunk").save(str(draft))

@@ -1,15 +1,14 @@
-"""Parquet tables that take their rows batch by batch, each batch exactly once.
+"""Parquet tables that one writer fills batch by batch, each batch exactly once.
 
 A batch is one folder, published by a rename and named after the batch. So the rows and the record that
 they were applied appear together, and a batch that is offered again after a restart is recognised.
+
+Every 16th folder also takes in the rows of the 15 before it, every 256th those of the 255 before it, and so
+on. Readers thus open few folders, and a row is rewritten only a few times however long the table lives.
 """
 
 import re
 from collections.abc import Sequence
-from functools import reduce
-from itertools import takewhile
-from operator import and_
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,45 +21,60 @@ from fleetlens.storage.location import Location
 BatchId = int | str
 
 
-class _Commit(NamedTuple):
-    number: int
-    is_full: bool
-    batch: str
-
-    @property
-    def name(self) -> str:
-        return f"{self.number:09d}-{'full' if self.is_full else 'rows'}-{self.batch}"
-
-
 class _BatchTable:
-    def __init__(self, folder: Location, schema: str):
+    def __init__(self, folder: Location, schema: str, merge_every: int = 16):
         self._folder = folder
-        self._schema = schema
         self._columns = StructType.fromDDL(schema).names
+        self._stored_schema = f"{schema}, is_live boolean, commit_no int"
+        self._merge_every = merge_every
+        self._known_batches: list[str] = []
 
     def batches(self) -> list[str]:
-        """The batches applied so far, in order."""
-        return [commit.batch for commit in self._commits()]
+        """The batches applied so far, in order. The first has the commit number 1."""
+        known = list(self._known_batches)
+        while newer := self._folder.glob(f"{len(known) + 1:09d}-*" if known else "[0-9]*"):
+            known += [folder.name.partition("-")[2] for folder in newer]
+        self._known_batches = known
+        return list(known)
 
     def has(self, batch: BatchId) -> bool:
         return str(batch) in self.batches()
 
-    def _commits(self, before: BatchId | None = None) -> list[_Commit]:
-        names = (folder.name.split("-", 2) for folder in self._folder.glob("[0-9]*"))
-        commits = (_Commit(int(number), kind == "full", batch) for number, kind, batch in names)
-        return list(takewhile(lambda commit: before is None or commit.batch != str(before), commits))
-
-    def _read(self, commits: Sequence[_Commit], schema: str) -> DataFrame:
+    def _commit(self, batch: BatchId, changes: DataFrame) -> None:
+        if not re.fullmatch(r"[\w.-]+", str(batch)):
+            raise ValueError(f"a batch id may hold only letters, digits, dots and dashes, unlike {batch!r}")
+        applied = self.batches()
+        if str(batch) in applied:
+            return
+        number = len(applied) + 1
+        changes = changes.withColumn("commit_no", F.lit(number))
+        if absorbed := self._folders(after=number - self._span(number), through=number - 1):
+            changes = self._merged(stack([self._read(absorbed), changes]))
+        with (self._folder / f"{number:09d}-{batch}").publishing() as draft:
+            changes.write.parquet(str(draft))
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        """What must be kept of the rows of several commits."""
+        return rows
+
+    def _span(self, number: int) -> int:
+        """How many commits the folder with this number holds."""
+        return 1 if number % self._merge_every else self._merge_every * self._span(number // self._merge_every)
+
+    def _folders(self, after: int = 0, through: int | None = None) -> list[Location]:
+        """The fewest folders that hold all commits in a range of numbers."""
+        batches, folders = self.batches(), []
+        number = len(batches) if through is None else through
+        while number > after:
+            folders.append(self._folder / f"{number:09d}-{batches[number - 1]}")
+            number -= self._span(number)
+        return folders
+
+    def _read(self, folders: Sequence[Location]) -> DataFrame:
         spark = self._folder.spark
-        if not commits:
-            return literal_frame(spark, [], schema)
-        return spark.read.schema(schema).parquet(*((self._folder / commit.name).pattern for commit in commits))
-
-    def _publish(self, commit: _Commit, rows: DataFrame) -> None:
-        if not re.fullmatch(r"[\w.-]+", commit.batch):
-            raise ValueError(f"a batch id may hold only letters, digits, dots and dashes: {commit.batch!r}")
-        with (self._folder / commit.name).publishing() as draft:
-            rows.write.parquet(str(draft))
+        if not folders:
+            return literal_frame(spark, [], self._stored_schema)
+        return spark.read.schema(self._stored_schema).parquet(*(folder.pattern for folder in folders))
 
 
 class AppendTable(_BatchTable):
@@ -68,59 +82,47 @@ class AppendTable(_BatchTable):
 
     def append(self, batch: BatchId, rows: DataFrame) -> None:
         """Add the rows, unless this batch has been applied already."""
-        applied = self.batches()
-        if str(batch) not in applied:
-            self._publish(_Commit(len(applied), False, str(batch)), rows.select(self._columns))
+        self._commit(batch, rows.selectExpr(*self._columns, "true AS is_live"))
 
     def read(self, before: BatchId | None = None) -> DataFrame:
-        """All rows, or those that were there before a batch."""
-        return self._read(self._commits(before), self._schema)
+        """All rows, or those that were there before a batch that has been applied."""
+        through = None if before is None else self.batches().index(str(before))
+        return self._read(self._folders(through=through)).selectExpr(*self._columns)
 
     def read_batch(self, batch: BatchId) -> DataFrame:
-        return self._read([commit for commit in self._commits() if commit.batch == str(batch)], self._schema)
+        """The rows that one batch brought."""
+        number = self.batches().index(str(batch)) + 1
+        rows = self._read(self._folders(after=number - 1, through=number))
+        return rows.where(f"commit_no = {number}").selectExpr(*self._columns)
 
 
 class UpsertTable(_BatchTable):
     """A table with one current row per key; null is a key value like any other.
 
-    A batch writes only the rows that it changes, and readers take the latest row of each key. Once in
-    ``full_every`` batches the whole table is written, so that readers can skip all earlier folders.
+    A batch writes only the rows that it changes, and readers take the latest row of each key.
     """
 
-    def __init__(self, folder: Location, schema: str, key: Sequence[str], full_every: int = 16):
-        super().__init__(folder, schema)
+    def __init__(self, folder: Location, schema: str, key: Sequence[str], merge_every: int = 16):
+        super().__init__(folder, schema, merge_every)
         self._key = list(key)
-        self._full_every = full_every
 
     def upsert(self, batch: BatchId, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """Insert or replace ``rows`` and delete the keys in ``removed``, unless the batch has been applied."""
-        commits = self._commits()
-        if any(commit.batch == str(batch) for commit in commits):
-            return
-        commit = _Commit(len(commits), len(commits) % self._full_every == 0, str(batch))
-        changes = rows.selectExpr(*self._columns, "true AS is_live")
+        """Delete the keys in ``removed``, then insert or replace ``rows``, unless the batch has been applied."""
+        changes = [rows.selectExpr(*self._columns, "true AS is_live")]
         if removed is not None:
-            changes = stack([changes, removed.selectExpr(*self._key, "false AS is_live")])
-        changes = changes.withColumn("commit_no", F.lit(commit.number))
-        if commit.is_full:
-            changes = self._latest(stack([self._history(commits), changes])) if commits else changes.where("is_live")
-        self._publish(commit, changes)
+            changes.append(removed.selectExpr(*self._key, "false AS is_live"))
+        self._commit(batch, stack(changes))
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, only those equal to one of its rows in its key columns."""
-        commits = self._commits()
-        history = self._history(commits)
+        """The current rows; with ``matching``, a frame of some key columns, only those equal to a row of it."""
+        folders = self._folders()
+        history = self._read(folders)
         if matching is not None:
             wanted = matching.toDF(*(f"_{name}" for name in matching.columns))
-            same_key = reduce(and_, (F.expr(f"{name} <=> _{name}") for name in matching.columns))
-            history = history.join(wanted, same_key, "left_semi")
-        current = history if not commits or commits[-1].is_full else self._latest(history)
-        return current.select(self._columns)
-
-    def _history(self, commits: Sequence[_Commit]) -> DataFrame:
-        last_full = max((place for place, commit in enumerate(commits) if commit.is_full), default=0)
-        return self._read(commits[last_full:], f"{self._schema}, is_live boolean, commit_no int")
-
-    def _latest(self, history: DataFrame) -> DataFrame:
-        newest = top_per_group(history, self._key, [F.desc("commit_no"), F.desc("is_live")], 1, "_age")
-        return newest.where("is_live").drop("_age")
+            same_key = " AND ".join(f"{name} <=> _{name}" for name in matching.columns)
+            history = history.join(wanted, F.expr(same_key), "left_semi")
+        latest = self._merged(history) if len(folders) > 1 else history
+        return latest.where("is_live").selectExpr(*self._columns)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return top_per_group(rows, self._key, [F.desc("commit_no"), F.desc("is_live")], 1, "_age").drop("_age")

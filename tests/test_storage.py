@@ -1,3 +1,4 @@
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -43,24 +44,27 @@ def test_a_cluster_must_name_its_shared_folder(master):
 
 
 def test_a_batch_is_appended_once(spark, tmp_path):
-    table = AppendTable(Location(spark, tmp_path / "odd [name]"), "id bigint")
-    assert table.read().count() == 0
-    for batch, first in [("b", 0), ("a", 2), ("b", 90)]:
+    table, reader = (AppendTable(Location(spark, tmp_path / "odd [name]"), "id bigint", merge_every=2) for _ in "ab")
+    assert reader.read().count() == 0
+    for batch, first in [("b", 0), ("a", 2), ("b", 90), ("c-1", 4)]:
         table.append(batch, spark.range(first, first + 2))
-    assert table.batches() == ["b", "a"]
-    assert rows_of(table.read()) == [(0,), (1,), (2,), (3,)]
-    assert rows_of(table.read(before="a")) == rows_of(table.read_batch("b")) == [(0,), (1,)]
-
-
-def test_upserts_and_removals_survive_a_full_rewrite(spark, tmp_path):
-    schema = "key string, value int"
-    table, expected = UpsertTable(Location(spark, tmp_path), schema, ["key"], full_every=3), {}
-    batches = [({"a": 1, None: 1}, []), ({"b": 2}, ["a"]), ({None: 3}, [None]), ({"c": 4}, ["b"]), ({"a": 5}, ["z"])]
-    for number, (rows, removed) in enumerate(batches):
-        table.upsert(
-            number, literal_frame(spark, rows.items(), schema), literal_frame(spark, zip(removed), "key string")
-        )
+        assert reader.has(batch)
+    assert reader.batches() == ["b", "a", "c-1"]
+    assert rows_of(reader.read()) == [(value,) for value in range(6)]
+    assert rows_of(reader.read(before="a")) == [(0,), (1,)]
+    assert rows_of(reader.read_batch("a")) == [(2,), (3,)]
+
+
+def test_upserts_and_removals_survive_the_merging_of_folders(spark, tmp_path):
+    schema, rng = "key string, value int", random.Random(9)
+    table, expected = UpsertTable(Location(spark, tmp_path), schema, ["key"], merge_every=2), {}
+    for batch in range(1, 12):
+        put, removed = (rng.sample([None, *"abcde"], 2) for _ in range(2))
+        rows = dict.fromkeys(put, batch)
+        keys = literal_frame(spark, zip(removed), "key string")
+        table.upsert(batch, literal_frame(spark, rows.items(), schema), removed=keys)
         expected = {key: value for key, value in expected.items() if key not in removed} | rows
         assert rows_of(table.read()) == in_order(expected.items())
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"000000003-full-3", "000000004-rows-4"}
-    assert rows_of(table.read(matching=literal_frame(spark, [(None,), ("b",)], "key string"))) == [(None, 3)]
+        assert rows_of(table.read(matching=keys)) == in_order(row for row in expected.items() if row[0] in removed)
+    folders = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert folders == {"000000008-8", "000000010-10", "000000011-11"}

@@ -77,6 +77,8 @@ def _collect(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     options = dict(arguments.option)
+    if arguments.output:
+        options["output"] = arguments.output
     if arguments.start or arguments.end:
         options["period"] = Period(arguments.start or datetime.min, arguments.end)
     query = QUERIES[arguments.query]
@@ -170,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     run.set_defaults(command=_run)
     run.add_argument("query", choices=QUERIES, metavar="QUERY", help="one of the names below")
+    run.add_argument("--output", help="where a job writes its export or tables")
     run.add_argument("--save", help="a new folder for the whole result as Parquet (default: show its first rows)")
     run.add_argument(
         "--option", type=_assignment, action="append", default=[], metavar="NAME=VALUE", help="a keyword argument"

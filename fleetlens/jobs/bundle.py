@@ -41,8 +41,8 @@ class Report:
     job: Callable[..., DataFrame]
     # The words that the report tool looks for in the name of the output.
     keyword: str
-    # The columns of a CSV report; a text report has none.
-    columns: Mapping[str, str] | None = None
+    # The headers of a CSV report; a text report has none.
+    headers: Mapping[str, str] | None = None
 
     @property
     def name(self) -> str:
@@ -50,7 +50,7 @@ class Report:
 
     @property
     def file_format(self) -> str:
-        return "csv" if self.columns else "rpt"
+        return "csv" if self.headers else "rpt"
 
 
 # The longest-running come first, so that the others fit in beside them.
@@ -126,7 +126,7 @@ class Bundle:
             status = "kept" if target.exists() else "written"
             if status == "written":
                 self._write(report, target)
-            row_count = read_export(target, list(report.columns)).count() if report.columns else None
+            row_count = read_export(target, report.headers).count() if report.headers else None
         except Exception as error:
             log.error("%s failed: %s", report.name, error_summary(error))
             log.debug("Trace of the failure of %s", report.name, exc_info=True)

@@ -151,4 +151,4 @@ def _styled(rows: DataFrame, legacy_quotes: bool) -> DataFrame:
 
 
 def _export(rows: DataFrame, output: PathLike | None, titles: Mapping[str, str]) -> None:
-    write_csv(rows.selectExpr(*titles), output_location(rows.sparkSession, output, "export"), list(titles.values()))
+    write_csv(rows, output_location(rows.sparkSession, output, "export"), titles)

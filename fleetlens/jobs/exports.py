@@ -20,7 +20,7 @@ from fleetlens.storage.location import PathLike
 from fleetlens.storage.scratch import materialize, output_location
 
 _CATALOGUE_COLUMNS = ("antibody_id", "file_hash", "company", "creation_date", "trust_value")
-_CANDIDATE_COLUMNS = ("event_id", "event_time", "host_id", "name", "param1")
+_CANDIDATE_HEADERS = {name: name for name in ("event_id", "event_time", "host_id", "name", "param1")}
 
 
 def event_csv_export(spark: SparkSession, source: Source, output: PathLike | None = None) -> DataFrame:
@@ -83,13 +83,13 @@ def unapproved_chunk_export(
             candidates,
             "event_time",
             order=["event_time", "event_id"],
-            headers={name: name for name in _CANDIDATE_COLUMNS},
+            headers=_CANDIDATE_HEADERS,
             at_most=math.ceil(len(export.chunks) / instalments),
         )
 
     statuses = [(chunk.name, "written" if chunk.fits else "too_large") for chunk in export.chunks]
     contents = (
-        export.read(_CANDIDATE_COLUMNS)
+        export.read(_CANDIDATE_HEADERS)
         .groupBy("chunk_name")
         .agg(
             F.expr("count(*) AS rows"),

@@ -78,11 +78,10 @@ class ChunkedExport:
         ).selectExpr("chunk", "explode(sequence(first_bin, end_bin - 1)) AS bin")
         binned = rows.where(self._halving.period.contains(time)).withColumn("bin", self._halving.bin_of(time))
         opens_file = F.row_number().over(Window.partitionBy("chunk").orderBy(*order)) == 1
-        names = list(headers.values())
         lines = (
             enrich(binned, Lookup(bins, "bin"), how="inner")
-            .withColumn("record", csv_record(rows, list(headers)))
-            .select("chunk", under_header(F.col("record"), names, opens_file).alias("line"))
+            .withColumn("record", csv_record(rows, headers))
+            .select("chunk", under_header(F.col("record"), headers.values(), opens_file).alias("line"))
         )
 
         with self._folder.drafting() as draft:
@@ -92,12 +91,12 @@ class ChunkedExport:
                     (part,) = parts
                     part.rename_to(self._file(chunk))
                 else:
-                    self._file(chunk).write_text(header_line(names))
+                    self._file(chunk).write_text(header_line(headers.values()))
 
-    def read(self, columns: Sequence[str]) -> DataFrame:
+    def read(self, headers: Mapping[str, str]) -> DataFrame:
         """The records written so far, as text, each with its ``chunk_name``."""
         name = F.regexp_extract("_metadata.file_name", r"(\d{8}-\d{6}_\d{8}-\d{6})\.csv$", 1)
-        return read_export(self._folder, columns).withColumn("chunk_name", name)
+        return read_export(self._folder, headers).withColumn("chunk_name", name)
 
     def _file(self, chunk: Chunk) -> Location:
         return self._folder / f"{self._keyword}_{chunk.name}.csv"

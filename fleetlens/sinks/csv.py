@@ -4,7 +4,7 @@ A field is quoted only if it holds a comma, a quote or a line break, and its quo
 empty text are both an empty field. Records end in CRLF, and every file begins with the header.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ _RECORD_OPTIONS = {
 }
 
 
-def csv_record(frame: DataFrame, columns: Sequence[str]) -> Column:
+def csv_record(frame: DataFrame, columns: Iterable[str]) -> Column:
     """These columns of a row as one record, without its line end."""
     schema = frame.schema
     return F.to_csv(F.struct(*(cell_text(schema[name]) for name in columns)), _RECORD_OPTIONS)
@@ -40,25 +40,28 @@ def in_literal_quotes(text: ColumnOrName) -> Column:
     return F.concat(F.lit('"'), text, F.lit('"'))
 
 
-def header_line(headers: Sequence[str]) -> str:
+def header_line(headers: Iterable[str]) -> str:
     def quoted(header: str) -> str:
         return '"' + header.replace('"', '""') + '"' if set(header) & set(',"\r\n') else header
 
     return ",".join(map(quoted, headers)) + LINE_END
 
 
-def under_header(record: Column, headers: Sequence[str], opens_file: Column) -> Column:
+def under_header(record: Column, headers: Iterable[str], opens_file: Column) -> Column:
     """The record, preceded by the header if it is the first of its file."""
     return F.concat(F.when(opens_file, header_line(headers)).otherwise(""), record)
 
 
-def write_csv(frame: DataFrame, target: Location, headers: Sequence[str] | None = None) -> None:
-    """Publish a folder of CSV files, written in parallel. Files in name order keep the frame's order."""
-    headers = headers or frame.columns
-    lines = frame.select(under_header(csv_record(frame, frame.columns), headers, row_in_partition() == 0))
-    write_lines(lines, target, "csv", if_empty=header_line(headers))
+def write_csv(frame: DataFrame, target: Location, headers: Mapping[str, str] | None = None) -> None:
+    """Publish a folder of CSV files, written in parallel. Files in name order keep the frame's order.
 
+    ``headers`` picks the columns and gives each its title; by default all are written under their names.
+    """
+    headers = headers or {name: name for name in frame.columns}
+    lines = frame.select(under_header(csv_record(frame, headers), headers.values(), row_in_partition() == 0))
+    write_lines(lines, target, "csv", if_empty=header_line(headers.values()))
 
-def read_export(export: Location, columns: Sequence[str]) -> DataFrame:
-    """Read back a CSV export, or a folder of them, as text columns with the given names."""
-    return read_records(export, columns, LINE_END)
+
+def read_export(export: Location, headers: Mapping[str, str]) -> DataFrame:
+    """Read back what was written with these ``headers``, as text under the original column names."""
+    return read_records(export, list(headers.values()), LINE_END).toDF(*headers)

@@ -13,12 +13,13 @@ def line_writer(lines: DataFrame) -> DataFrameWriter:
 
 
 def write_lines(lines: DataFrame, target: Location, extension: str, if_empty: str = "") -> None:
-    """Publish a folder with one file for each partition that has lines, numbered in their order."""
+    """Publish a folder with a file for each partition that has lines, named after the folder and numbered in order."""
+    stem = target.name.removesuffix(f".{extension}").lstrip("_.")
     with target.publishing() as draft, target.parent.drafting() as written:
         line_writer(lines).save(str(written))
         parts = [part for part in written.glob("part-*") if part.size() > 0]
         for part in parts:
             partition = int(part.name.split("-")[1])
-            part.rename_to(draft / f"part-{partition:07d}.{extension}")
+            part.rename_to(draft / f"{stem}_{partition:07d}.{extension}")
         if not parts:
-            (draft / f"part-{0:07d}.{extension}").write_text(if_empty)
+            (draft / f"{stem}_{0:07d}.{extension}").write_text(if_empty)

@@ -1,23 +1,24 @@
 """Reading CSV files without changing a character of their fields."""
 
 import csv
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetlens.storage.location import Location
 
 _LONGEST_HEADER = 65_536
 
 
-def read_records(export: Location, columns: Sequence[str], line_end: str) -> DataFrame:
-    """The records below the header of a CSV file, or a folder of them, as text. Empty fields are null.
+def read_records(export: Location, headers: Sequence[str], line_end: str) -> DataFrame:
+    """The records of a CSV file, or a folder of them, as text columns with these names. Empty fields are null.
 
     The line end must be given. Left to detect it, Spark turns each CRLF inside a quoted field into LF.
     """
     reader = export.spark.read.options(header=True, multiLine=True, escape='"', lineSep=line_end)
-    by_position = ", ".join(f"field_{position} string" for position in range(len(columns)))
-    return reader.schema(by_position).csv(export.pattern).toDF(*columns)
+    return reader.schema(StructType([StructField(name, StringType()) for name in headers])).csv(export.pattern)
 
 
 def read_text_table(export: Location) -> DataFrame:
@@ -26,4 +27,10 @@ def read_text_table(export: Location) -> DataFrame:
     header = first_file.read_start(_LONGEST_HEADER).split(b"\n")[0].decode("utf-8-sig")
     if not header.strip():
         raise ValueError(f"{export} has no header")
-    return read_records(export, next(csv.reader([header])), "\r\n" if header.endswith("\r") else "\n")
+    return read_records(export, _distinct(next(csv.reader([header]))), "\r\n" if header.endswith("\r") else "\n")
+
+
+def _distinct(names: Sequence[str]) -> list[str]:
+    """Tell repeated column names apart by their position, as Spark itself would."""
+    uses = Counter(name.lower() for name in names)
+    return [name if uses[name.lower()] == 1 else f"{name}{position}" for position, name in enumerate(names)]

@@ -3,6 +3,7 @@
 Nothing is held on an executor's own disk, so losing an executor costs only the tasks it was running.
 """
 
+import logging
 import re
 import tempfile
 from functools import cache
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.storage.location import Location, PathLike
 
+log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The cluster's checkpoint folder. Only a single-process session may do without naming one."""
@@ -30,7 +33,9 @@ def output_location(spark: SparkSession, output: PathLike | None, name: str) ->
     """The caller's output path, or else a new one in the shared folder that ends in ``name``."""
     if output is not None:
         return Location(spark, output)
-    return shared_folder(spark) / f"fleetlens-output-{uuid4().hex}" / name
+    location = shared_folder(spark) / f"fleetlens-output-{uuid4().hex}" / name
+    log.info("No output was given; writing to %s", location)
+    return location
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

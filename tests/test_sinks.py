@@ -24,10 +24,10 @@ def test_the_csv_dialect_byte_for_byte(spark, tmp_path):
         ("a\rb", None, None, None, None, None),
         ("", None, None, None, None, None),
     ]
+    frame = literal_frame(spark, rows, schema).coalesce(1)
+    headers = dict(zip(frame.columns, ["#A, B", *"cdefg"]))
     with session_settings(spark, {"spark.sql.ansi.enabled": "false"}):
-        write_csv(
-            literal_frame(spark, rows, schema).coalesce(1), Location(spark, tmp_path / "out"), ["#A, B", *"cdefg"]
-        )
+        write_csv(frame, Location(spark, tmp_path / "out"), headers)
     assert file_texts(tmp_path / "out", "*") == [
         '"#A, B",c,d,e,f,g\r\n'
         "#a\\ \t,1,0x01AB,2024-01-02 00:00:00.000,2024-01-02 03:04:05.678,0.0000000000\r\n"
@@ -36,8 +36,8 @@ def test_the_csv_dialect_byte_for_byte(spark, tmp_path):
         '"a\rb",,,,,\r\n'
         ",,,,,\r\n"
     ]
-    read_back = read_export(Location(spark, tmp_path / "out"), list("abcdef")).collect()
-    assert [row.a for row in read_back] == [row[0] or None for row in rows]
+    read_back = read_export(Location(spark, tmp_path / "out"), headers).collect()
+    assert [row.text for row in read_back] == [row[0] or None for row in rows]
 
 
 def test_every_file_has_the_header_and_the_files_keep_the_order(spark, tmp_path):

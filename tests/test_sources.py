@@ -96,6 +96,12 @@ def test_console_exports_are_copied_and_read_unchanged(spark, tmp_path, caplog,
     assert "absent.csv does not exist" in caplog.text
 
 
+def test_a_console_export_may_repeat_a_column_name(spark, tmp_path):
+    (tmp_path / "my_customrules.txt").write_text("Name,Policy,name\na,b,c\n")
+    tables = import_console_exports({"CustomRules": tmp_path / "my_customrules.txt"}, Location(spark, tmp_path / "in"))
+    assert tables["my_customrules.txt"].first().asDict() == {"Name0": "a", "Policy": "b", "name2": "c"}
+
+
 @pytest.mark.parametrize(("low", "high", "parts"), [(0, 100, 7), (-3, 0, 10), (5, 5, 3), (None, None, 2), (1, 9, 1)])
 def test_ranges_take_every_row_once_even_beyond_the_known_bounds(low, high, parts):
     hits = " + ".join(f"(({condition}) IS TRUE)::INT" for condition in range_predicates("id", low, high, parts))

@@ -17,8 +17,8 @@ from fleetlens.plans.unapproved import (
     DEFAULT_ROW_CAP,
     VENDOR_COLUMNS,
     default_period,
-    unapproved_candidates,
-    unapproved_files,
+    describe_candidates,
+    matched_candidates,
 )
 from fleetlens.sinks.chunked import ChunkedExport
 from fleetlens.sinks.csv import in_literal_quotes, write_csv
@@ -123,14 +123,13 @@ def unapproved_file_report(
     check_row_cap(row_cap)
     snapshot = open_snapshot(spark, source)
     halving = Halving(period or default_period(snapshot))
-    bins = halving.count_bins(unapproved_candidates(spark, snapshot, period=halving.period), "event_time")
+    candidates = matched_candidates(snapshot, halving.period)
     folder = output_location(spark, output, "export")
-    export = ChunkedExport(folder, UNAPPROVED_KEYWORD, halving, halving.plan(bins, row_cap))
+    export = ChunkedExport(folder, UNAPPROVED_KEYWORD, halving, halving.plan(candidates, "event_time", row_cap))
     export.require_fit()
-    folder.claim(
-        snapshot.job("unapproved_file_report", period=halving.period, row_cap=row_cap, legacy_quotes=legacy_quotes)
-    )
-    events = checkpoint(unapproved_files(spark, snapshot, period=halving.period))
+    arguments = {"period": halving.period, "row_cap": row_cap, "legacy_quotes": legacy_quotes}
+    folder.claim(snapshot.job("unapproved_file_report", **arguments))
+    events = checkpoint(describe_candidates(candidates, snapshot))
     export.write(_styled(events, legacy_quotes), "event_time", _newest_first(), headers.UNAPPROVED_FILES)
     return events
 

@@ -75,32 +75,23 @@ def unapproved_chunk_export(
     row_cap = min(max(math.ceil(candidates.count() / min_chunks), 1), DEFAULT_ROW_CAP)
     folder = output_location(spark, output, "candidates")
     folder.claim(snapshot.job("unapproved_chunk_export", period=halving.period, row_cap=row_cap))
-    export = ChunkedExport(
-        folder, "candidates", halving, halving.plan(halving.count_bins(candidates, "event_time"), row_cap)
-    )
-    for _ in range(instalments):
-        export.write(
-            candidates,
-            "event_time",
-            order=["event_time", "event_id"],
-            headers=_CANDIDATE_HEADERS,
-            at_most=math.ceil(len(export.chunks) / instalments),
-        )
+    export = ChunkedExport(folder, "candidates", halving, halving.plan(candidates, "event_time", row_cap))
+    instalment = math.ceil(len(export.chunks) / instalments)
+    while export.missing():
+        export.write(candidates, "event_time", ["event_time", "event_id"], _CANDIDATE_HEADERS, at_most=instalment)
+    return _chunk_contents(spark, export)
 
+
+def _chunk_contents(spark: SparkSession, export: ChunkedExport) -> DataFrame:
     statuses = [(chunk.name, "written" if chunk.fits else "too_large") for chunk in export.chunks]
     contents = (
         export.read(_CANDIDATE_HEADERS)
         .groupBy("chunk_name")
         .agg(
-            F.expr("count(*) AS rows"),
+            F.expr("count(*) AS row_count"),
             F.expr("min(bigint(event_id)) AS min_event_id"),
             F.expr("max(bigint(event_id)) AS max_event_id"),
         )
     )
-    return align(literal_frame(spark, statuses, "chunk_name string, status string"), "chunk_name", contents).selectExpr(
-        "chunk_name",
-        "status",
-        "if(status = 'written', coalesce(rows, 0), NULL) AS row_count",
-        "min_event_id",
-        "max_event_id",
-    )
+    chunks = align(literal_frame(spark, statuses, "chunk_name string, status string"), "chunk_name", contents)
+    return chunks.withColumn("row_count", F.expr("if(status = 'written', coalesce(row_count, 0), NULL)"))

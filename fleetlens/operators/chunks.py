@@ -56,18 +56,17 @@ class Halving:
         elapsed = steps_between(instant(self.period.start), time, timedelta.resolution)
         return quotient(elapsed.cast("decimal(19,0)") * 2**self.depth, F.lit(self._microseconds))
 
-    def count_bins(self, rows: DataFrame, time: str) -> DataFrame:
-        return rows.where(self.period.contains(time)).groupBy(self.bin_of(time).alias("bin")).count()
-
-    def plan(self, bin_counts: DataFrame, *row_caps: int) -> DataFrame:
+    def plan(self, rows: DataFrame, time: str, *row_caps: int) -> DataFrame:
         """For each cap, halve every window that exceeds it, and return the windows that remain.
 
         They tile the period, empty ones included. ``fits`` is false for a bin that is still too full.
         """
         for row_cap in row_caps:
             check_row_cap(row_cap)
+        bin_counts = rows.where(self.period.contains(time)).groupBy(self.bin_of(time).alias("bin")).count()
         each_cap = F.explode(F.lit(list(row_caps))).alias("row_cap")
         whole = bin_counts.selectExpr("0 AS depth", "0L AS place", "coalesce(sum(count), 0) AS row_count")
+        # A window is halved exactly if it is over the cap. Its halves come from it, so that empty ones exist too.
         halves = (
             bin_counts.selectExpr("*", f"explode(sequence(0, {self.depth})) AS depth")
             .where("depth > 0")

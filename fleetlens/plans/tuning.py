@@ -26,23 +26,27 @@ def publisher_approval_impact(spark: SparkSession, source: Source, *, period: Pe
     state = or_empty("simple_state")
     open_files = snapshot.table("antibodies").where(~equals_any(state, "Approved", "Banned"))
     signers = files(open_files, "publisher_id")
+    by_files = open_files.groupBy("publisher_id").agg(
+        F.expr("count(*) AS open_files"), F.expr("count_if(threat > 0) AS harmful_files")
+    )
     instances = snapshot.table("antibody_instances").where(~is_locally_approved()).select("host_id", "antibody_id")
-    blocks = snapshot.events(period or Period.ending(snapshot.as_of, days=14)).where(EXECUTION_BLOCK.test(snapshot))
-    impact = align(
-        snapshot.table("publishers").where(~equals_any(state, "Approved")).select("publisher_id", "publisher_name"),
-        "publisher_id",
-        open_files.groupBy("publisher_id").agg(
-            F.expr("count(*) AS open_files"), F.expr("count_if(threat > 0) AS harmful_files")
-        ),
+    by_instances = (
         enrich(instances, signers, how="inner")
         .groupBy("publisher_id")
-        .agg(F.expr("count(*) AS unapproved_instances"), F.expr("count(DISTINCT host_id) AS host_count")),
-        blocks.groupBy("antibody_id")
+        .agg(F.expr("count(*) AS unapproved_instances"), F.expr("count(DISTINCT host_id) AS host_count"))
+    )
+    by_blocks = (
+        snapshot.events(period or Period.ending(snapshot.as_of, days=14))
+        .where(EXECUTION_BLOCK.test(snapshot))
+        .groupBy("antibody_id")
         .count()
         .join(signers.frame, "antibody_id")
         .groupBy("publisher_id")
-        .agg(F.expr("sum(count) AS block_count")),
-    ).fillna(0)
+        .agg(F.expr("sum(count) AS block_count"))
+    )
+    pending = snapshot.table("publishers").where(~equals_any(state, "Approved"))
+    named = pending.select("publisher_id", "publisher_name")
+    impact = align(named, "publisher_id", by_files, by_instances, by_blocks).fillna(0)
     ranked = numbered(impact, [F.desc("block_count"), F.desc("unapproved_instances"), "publisher_id"], "impact_rank")
     return ranked.withColumn("impact_rank", F.expr("int(impact_rank)"))
 

@@ -36,6 +36,8 @@ PASSIVE_DISCOVERIES = (
     "DiscoveredBy[AnalysisType",
 )
 
+_PARAMS = ("param1", "param2", "param3")
+
 VENDOR_COLUMNS = ("publisher", "company", "product", "program_name", "root_publisher", "root_company", "root_product")
 
 
@@ -87,8 +89,8 @@ def time_chunk_plan(
     """The windows into which each row cap would divide an export of the candidates, to choose a cap by."""
     snapshot = open_snapshot(spark, source)
     halving = Halving(period or default_period(snapshot))
-    bins = halving.count_bins(unapproved_candidates(spark, snapshot, period=halving.period), "event_time")
-    return halving.plan(bins, *row_caps).selectExpr(
+    candidates = unapproved_candidates(spark, snapshot, period=halving.period)
+    return halving.plan(candidates, "event_time", *row_caps).selectExpr(
         "row_cap", "chunk_start", "chunk_end", "depth", "row_count AS candidate_count", "fits"
     )
 
@@ -170,9 +172,17 @@ def unapproved_files(spark: SparkSession, source: Source, *, period: Period | No
     A file that a rule covers is left out if it lies on a network share or has no known path.
     """
     snapshot = open_snapshot(spark, source)
-    params = ("param1", "param2", "param3")
-    events = snapshot.events(period or default_period(snapshot))
-    winners = RuleMatcher(snapshot).winners(events, "event_time", "subtype", *params, *DETAIL_IDS)
+    return describe_candidates(matched_candidates(snapshot, period or default_period(snapshot)), snapshot)
+
+
+def matched_candidates(snapshot: Snapshot, period: Period) -> DataFrame:
+    """Every candidate of a period with its best pattern, computed once and stored."""
+    columns = ("event_time", "subtype", *_PARAMS, *DETAIL_IDS)
+    return materialize(RuleMatcher(snapshot).winners(snapshot.events(period), *columns))
+
+
+def describe_candidates(candidates: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """Turn :func:`matched_candidates` into the rows of :func:`unapproved_files`."""
     rule_columns = {
         "custom_rule_name": or_empty("rule_name"),
         "custom_rule_process": or_empty(like_to_glob("process_pattern")),
@@ -183,15 +193,15 @@ def unapproved_files(spark: SparkSession, source: Source, *, period: Period | No
     }
     # The report tool's labels for this report test the process's name, not its path.
     cause = F.coalesce(F.expr("'Rule: ' || rule_name"), location_cause("path", "process_name"), F.lit("Unapproved"))
-    labelled = materialize(
-        winners.withColumns({**rule_columns, "rule_name": cause, "discovered_by": _discovered_by()})
+    labelled = (
+        candidates.withColumns({**rule_columns, "rule_name": cause, "discovered_by": _discovered_by()})
         .where(~has_text("custom_rule_name") | ~is_network("path"))
         .drop(*(name for name in PATTERN_COLUMNS if name != "rule_name"))
     )
     return (
         with_event_heading(with_details(labelled, snapshot), snapshot)
         .withColumns({name: on_one_line(name, " ") for name in VENDOR_COLUMNS})
-        .fillna("", list(params))
+        .fillna("", list(_PARAMS))
         .selectExpr(
             "event_id",
             "event_time",
@@ -203,7 +213,7 @@ def unapproved_files(spark: SparkSession, source: Source, *, period: Period | No
             "rule_name",
             "discovered_by",
             *DETAIL_COLUMNS,
-            *params,
+            *_PARAMS,
             *rule_columns,
         )
     )

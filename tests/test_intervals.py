@@ -18,9 +18,8 @@ def at(minutes: float) -> datetime:
 
 
 def plan(spark, period, times, row_cap):
-    halving = Halving(period)
-    bins = halving.count_bins(literal_frame(spark, zip(times), "time timestamp_ntz"), "time")
-    return rows_of(halving.plan(bins, row_cap), "chunk_start", "chunk_end", "row_count", "fits")
+    rows = literal_frame(spark, zip(times), "time timestamp_ntz")
+    return rows_of(Halving(period).plan(rows, "time", row_cap), "chunk_start", "chunk_end", "row_count", "fits")
 
 
 def test_rows_near_anchors_are_those_that_comparing_all_pairs_finds(spark):

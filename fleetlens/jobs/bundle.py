@@ -25,7 +25,7 @@ from fleetlens.operators.frames import literal_frame
 from fleetlens.period import Period
 from fleetlens.plans.unapproved import DEFAULT_ROW_CAP, default_period
 from fleetlens.session import in_parallel
-from fleetlens.sinks.csv import read_export
+from fleetlens.sinks.csv import read_export, write_csv
 from fleetlens.sinks.text_report import error_summary
 from fleetlens.sources.console import copy_console_exports
 from fleetlens.sources.schemas import TABLES
@@ -35,6 +35,8 @@ from fleetlens.storage.scratch import output_location
 
 log = logging.getLogger(__name__)
 
+SCHEMA_CHECK_TABLE = "validation_schema"
+
 
 @dataclass(frozen=True)
 class Report:
@@ -117,8 +119,17 @@ class Bundle:
         outcomes = in_parallel(self._snapshot.spark, self._attempt, REPORTS, parallel_reports)
         record = self.folder / "_attempts" / f"{datetime.now(UTC):%Y%m%d-%H%M%S-%f}.json"
         record.write_text(json.dumps([asdict(outcome) for outcome in outcomes], indent=2))
+        self._pass_on_schema_check()
         return outcomes
 
+    def _pass_on_schema_check(self) -> None:
+        """Export the server's check of its own schema as it is, if the snapshot has that optional table."""
+        table, target = self._snapshot.location(SCHEMA_CHECK_TABLE), self.folder / f"{SCHEMA_CHECK_TABLE}.csv"
+        if table.exists() and not target.exists():
+            findings = self._snapshot.spark.read.parquet(table.pattern)
+            titles = {f"column_{position}": title for position, title in enumerate(findings.columns)}
+            write_csv(findings.toDF(*titles), target, titles)
+
     def _attempt(self, report: Report) -> Outcome:
         name = f"{self._keywords[report.name]}_{self._snapshot.as_of:%Y%m%d_%H%M%S}.{report.file_format}"
         target = self.folder / name

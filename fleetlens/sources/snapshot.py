@@ -1,10 +1,13 @@
 """One server's tables, copied at one moment into a folder of Parquet tables."""
 
 import json
+import logging
 from collections import defaultdict
 from datetime import datetime, timedelta
 from functools import cached_property, lru_cache
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,6 +18,8 @@ from fleetlens.period import Period
 from fleetlens.sources.schemas import TABLES
 from fleetlens.storage.location import Location, PathLike
 
+log = logging.getLogger(__name__)
+
 # The file in which an extract records when it was taken, and the moment assumed for a folder without one.
 RECORD_FILE = "_snapshot.json"
 DEFAULT_AS_OF = datetime(2024, 1, 31)
@@ -102,6 +107,7 @@ class Snapshot:
     def _recorded_as_of(self) -> datetime:
         record = self.folder / RECORD_FILE
         if not record.exists():
+            log.info("%s does not record when it was taken; assuming %s", self.folder, DEFAULT_AS_OF)
             return DEFAULT_AS_OF
         return datetime.fromisoformat(json.loads(record.read_text())["as_of"])
 
@@ -114,7 +120,11 @@ class Snapshot:
         declared, location = TABLES[name].schema, self.location(name)
         if not location.exists():
             raise SnapshotError(f"table {name} is missing from {self.folder}")
-        _check_columns(name, declared, _stored_schema(self.spark, location.pattern, location.modified()))
+        try:
+            stored = _stored_schema(self.spark, location.pattern, location.modified())
+        except (AnalysisException, Py4JJavaError) as error:
+            raise SnapshotError(f"table {name} in {self.folder} cannot be read as Parquet") from error
+        _check_columns(name, declared, stored)
         return self.spark.read.schema(declared).parquet(location.pattern)
 
 

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Starting changes the session's settings for a moment, so monitors start one at a time.
+_starting = Lock()
+
 # A replay cuts the log into deliveries at these ages, in days, by time of receipt.
 _REPLAY_CUTS = (28, 14)
 
@@ -60,8 +64,8 @@ class Monitor(ABC):
         """Go on from the last checkpoint: every ``interval`` (like ``1 minute``), or until the inbox is done."""
         spark = self.snapshot.spark
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writers = self.writers(event_stream(spark, inbox))
-        with _state_on_disk(spark):
+        with _starting, _state_on_disk(spark):
+            writers = self.writers(event_stream(spark, inbox))
             return [
                 writer.option("checkpointLocation", str(self.folder / "checkpoints" / name)).trigger(**trigger).start()
                 for name, writer in writers.items()

@@ -3,6 +3,8 @@
 import json
 import shutil
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from fleetlens.cli import EXIT_BAD_REQUEST, EXIT_OK, EXIT_REPORT_FAILED, main
@@ -48,11 +50,13 @@ def test_a_partly_failed_bundle_is_finished_by_running_it_again(spark, small_fle
     assert not list(bundle.glob("*.rpt"))
 
     shutil.copyfile(small_fleet / "holder_rows.parquet", source / "holder_rows.parquet")
+    pq.write_table(pa.table({"Object, v1.0": ["index missing"]}), source / "validation_schema.parquet")
     written, tables = versions(bundle), versions(source)
     manifest = collect_report_bundle(spark, source, bundle).collect()
     assert [row.status for row in manifest] == ["ok"] * 10
     assert versions(bundle).items() > written.items() and versions(source) == tables
     assert len(list(bundle.glob("*_20240131_000000.rpt"))) == 4
+    assert read_csv(bundle / "validation_schema.csv") == (["Object, v1.0"], [["index missing"]])
     for row in manifest:
         if row.report in CSV_REPORTS:
             expected = len(sql_rows(source, expected_sql(CSV_REPORTS[row.report])))

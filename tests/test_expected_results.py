@@ -1,26 +1,63 @@
 """Every query that plain SQL can state, against that SQL on DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from fleetlens.expected import has_expected_sql
+from fleetlens.expected import expected_sql, has_expected_sql
 from fleetlens.queries import QUERIES
-from tests.support import assert_as_expected, session_settings
+from tests.support import assert_same_rows, rows_of, run_sql, session_settings
 
 STATED = [name for name in QUERIES if has_expected_sql(name)]
-STATED_BATCH = [name for name in STATED if not name.startswith("stream_")]
+
+
+def run_side_by_side(request, spark, folder):
+    """Run the queries of the selected tests that use a fixture, several at a time, to keep all cores busy."""
+
+    def run(name):
+        result = QUERIES[name](spark, folder)
+        return result.columns, rows_of(result)
+
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in (test.callspec.params["name"] for test in tests)}
+
+
+@pytest.fixture(scope="module")
+def on_fleet(request, spark, fleet):
+    return run_side_by_side(request, spark, fleet)
+
+
+@pytest.fixture(scope="module")
+def on_rough_fleet(request, spark, rough_fleet):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "Asia/Kathmandu"}
+    with session_settings(spark, settings):
+        return run_side_by_side(request, spark, rough_fleet)
+
+
+@pytest.fixture(scope="module")
+def on_empty_fleet(request, spark, empty_fleet):
+    return run_side_by_side(request, spark, empty_fleet)
+
+
+def assert_agrees(results, folder, name):
+    columns, rows = results[name].result()
+    expected_columns, expected_rows = run_sql(folder, expected_sql(name))
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)
+    return rows
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_a_fleet(spark, fleet, name):
-    assert assert_as_expected(QUERIES[name](spark, fleet), fleet, name) > 0
+def test_on_a_fleet(on_fleet, fleet, name):
+    assert assert_agrees(on_fleet, fleet, name), "an empty result proves nothing"
 
 
-@pytest.mark.parametrize("name", STATED_BATCH)
-def test_on_damaged_rows_with_shuffle_joins_in_another_time_zone(spark, rough_fleet, without_broadcasts, name):
-    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
-        assert_as_expected(QUERIES[name](spark, rough_fleet), rough_fleet, name)
+@pytest.mark.parametrize("name", [name for name in STATED if not name.startswith("stream_")])
+def test_on_damaged_rows_with_shuffle_joins_in_another_time_zone(on_rough_fleet, rough_fleet, name):
+    assert_agrees(on_rough_fleet, rough_fleet, name)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_fleet, name):
-    assert_as_expected(QUERIES[name](spark, empty_fleet), empty_fleet, name)
+def test_on_empty_tables(on_empty_fleet, empty_fleet, name):
+    assert_agrees(on_empty_fleet, empty_fleet, name)

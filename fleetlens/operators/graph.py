@@ -13,35 +13,62 @@ from fleetlens.operators.frames import stack
 from fleetlens.operators.joins import Lookup, enrich
 from fleetlens.storage.scratch import materialize
 
-# How many levels of a search, and steps of a random walk, one plan may hold before they are written as one table.
-_SEARCH_LEVELS_PER_PLAN = 8
+# How many passes of a search, and steps of a random walk, one plan may hold before they are written as one table.
+_SEARCH_PASSES_PER_PLAN = 6
 _WALK_STEPS_PER_PLAN = 5
 
 
-def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Breadth-first search from all ``seeds`` (one column, ``node``) at once, to any depth.
+def nearest_seeds(edges: DataFrame, seeds: DataFrame, shortcuts_after: int = 12) -> DataFrame:
+    """Search from all ``seeds`` (one column, ``node``) at once, to any depth.
 
     Returns ``node``, ``hops`` and ``seed``, the smallest of the seeds at that distance. Only nodes with
     edges of their own can pass anything on, so the search runs among them and reaches the rest in one
-    last step.
+    last step. If it is not over after ``shortcuts_after`` passes, it doubles its stride along chains.
     """
-    edges = materialize(edges.select("src", "dst").distinct())
+    edges = materialize(edges.select("src", "dst").distinct().withColumn("length", F.expr("1L")))
     senders = Lookup(edges.selectExpr("src AS dst").distinct(), "dst")
     inner_edges = materialize(enrich(edges, senders, how="left_semi"))
-    levels = [materialize(seeds.selectExpr("node", "0 AS hops", "node AS seed"))]
-    while not levels[-1].isEmpty():
-        if len(levels) > _SEARCH_LEVELS_PER_PLAN:
-            levels = [materialize(stack(levels[:-1])), levels[-1]]
-        reached = _follow(inner_edges, levels[-1]).groupBy("node", "hops").agg(F.min("seed").alias("seed"))
-        levels.append(materialize(reached.join(stack(levels), "node", "left_anti")))
-    visited = stack(levels)
-    nearest = stack([visited, _follow(edges, visited)]).groupBy("node")
-    return nearest.agg(F.min(F.struct("hops", "seed")).alias("best")).select("node", "best.*")
-
-
-def _follow(edges: DataFrame, visited: DataFrame) -> DataFrame:
-    leaving = enrich(edges, Lookup(visited.withColumnRenamed("node", "src"), "src"), how="inner")
-    return leaving.selectExpr("dst AS node", "hops + 1 AS hops", "seed")
+    frontier = visited = materialize(seeds.selectExpr("node", "struct(0L AS hops, node AS seed) AS route"))
+    for pass_no in count(1):
+        offers = _best_routes(_follow(inner_edges, frontier))
+        known = visited.toDF("known_node", "known_route")
+        frontier = materialize(offers.join(known, F.expr("node = known_node AND route >= known_route"), "left_anti"))
+        if frontier.isEmpty():
+            break
+        visited = stack([visited, frontier])
+        if pass_no % _SEARCH_PASSES_PER_PLAN == 0:
+            visited = materialize(_best_routes(visited))
+        if pass_no >= shortcuts_after:
+            inner_edges = materialize(_with_shortcuts(inner_edges, visited))
+    routes = _best_routes(stack([visited, _follow(edges, visited)]))
+    return routes.selectExpr("node", "int(route.hops) AS hops", "route.seed")
+
+
+def _follow(edges: DataFrame, routes: DataFrame) -> DataFrame:
+    leaving = enrich(edges, Lookup(routes.toDF("src", "route"), "src"), how="inner")
+    return leaving.selectExpr("dst AS node", "struct(route.hops + length AS hops, route.seed) AS route")
+
+
+def _best_routes(routes: DataFrame) -> DataFrame:
+    return routes.groupBy("node").agg(F.expr("min(route) AS route"))
+
+
+def _with_shortcuts(edges: DataFrame, visited: DataFrame) -> DataFrame:
+    """Let the edges of an unvisited node with only one way in start where that way does. No edge is added.
+
+    In a loop that no seed reaches, lengths would double for ever; beyond any real distance they are dropped.
+    """
+    only_ways_in = (
+        edges.groupBy(F.expr("dst AS node"))
+        .agg(F.expr("count(*) AS ways"), F.expr("min(src) AS origin"), F.expr("min(length) AS approach"))
+        .where("ways = 1")
+        .join(visited, "node", "left_anti")
+    )
+    return (
+        enrich(edges, Lookup(only_ways_in.withColumnRenamed("node", "src"), "src"))
+        .selectExpr("coalesce(origin, src) AS src", "dst", "length + coalesce(approach, 0) AS length")
+        .where(F.col("length") < 2**31)
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

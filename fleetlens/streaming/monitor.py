@@ -45,7 +45,8 @@ def event_stream(spark: SparkSession, inbox: PathLike, max_batch_bytes: int = 16
 class Monitor(ABC):
     """A streaming job whose tables and checkpoints lie in one folder.
 
-    The snapshot supplies everything but the events: hosts, names, rules and code lists.
+    The snapshot supplies everything but the events: hosts, names, rules and code lists. Restart the monitor
+    to move it to a newer one. Its state keeps the number of shuffle partitions that it first started with.
     """
 
     def __init__(self, snapshot: Snapshot, folder: PathLike):

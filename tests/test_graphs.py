@@ -68,6 +68,16 @@ def test_search_follows_loops_and_chains_and_prefers_the_smaller_seed(spark, wit
     assert rows_of(reached) == searched(ODD_GRAPH, seeds)
 
 
+def test_shortcuts_cover_a_long_chain_and_still_find_the_shortest_routes(spark):
+    # A chain with a bypass that is entered late but is shorter, a second seed's side entry, and a loop apart.
+    chain = [(node, node + 1) for node in range(600)]
+    bypass = [(0, 1000), (0, 1001), (1000, 1002), (1001, 1002), (1000, 1003), (1002, 1003), (1003, 5)]
+    edges = [*chain, *bypass, (-1, 300), (2000, 2001), (2001, 2002), (2002, 2000), (2002, 450)]
+    graph = literal_frame(spark, edges, "src bigint, dst bigint")
+    seeds = literal_frame(spark, zip([0, -1]), "node bigint")
+    assert rows_of(nearest_seeds(graph, seeds, shortcuts_after=1)) == searched(edges, [0, -1])
+
+
 def test_components_are_complete_for_a_long_chain(spark, without_broadcasts):
     edges = ODD_GRAPH + [(node, node + 1) for node in range(1000, 1100)]
     found = defaultdict(set)

@@ -1,12 +1,14 @@
 WITH cells AS (
-    SELECT line_no, unnest(range(5)) AS place, regexp_replace(coalesce(unnest(texts), 'NULL'), '[\r\n\t]', ' ', 'g') AS cell
+    SELECT line_no, unnest(range(5)) AS place,
+           regexp_replace(coalesce(unnest(texts), 'NULL'), '[\r\n\t]', ' ', 'g') AS cell
     FROM (
         SELECT 1 AS line_no, ['antibody_id', 'file_hash', 'company', 'creation_date', 'trust_value'] AS texts
         UNION ALL
         SELECT 2, ['', '', '', '', '']
         UNION ALL
         SELECT 2 + row_number() OVER (ORDER BY antibody_id),
-               [antibody_id::VARCHAR, file_hash, company, strftime(creation_date, '%Y-%m-%d %H:%M:%S.%g'), trust_value::VARCHAR]
+               [antibody_id::VARCHAR, file_hash, company, strftime(creation_date, '%Y-%m-%d %H:%M:%S.%g'),
+                   trust_value::VARCHAR]
         FROM antibodies
     )
 )

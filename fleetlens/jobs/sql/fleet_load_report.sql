@@ -8,7 +8,8 @@ UNION ALL
 SELECT 'queue_backlog', 1, * FROM queue_backlog UNPIVOT INCLUDE NULLS (figure FOR measure IN (COLUMNS(*)))
 UNION ALL
 SELECT 'daily_throughput', *
-FROM (SELECT (row_number() OVER (ORDER BY day DESC))::INT AS row_no, COLUMNS(* EXCLUDE (day))::DOUBLE FROM daily_throughput)
+FROM (SELECT (row_number() OVER (ORDER BY day DESC))::INT AS row_no, COLUMNS(* EXCLUDE (day))::DOUBLE
+    FROM daily_throughput)
     UNPIVOT INCLUDE NULLS (figure FOR measure IN (COLUMNS(* EXCLUDE (row_no))))
 UNION ALL
 SELECT 'performance_history', *

@@ -1,11 +1,13 @@
 -- uses: unapproved_candidates
 WITH RECURSIVE windows (row_cap, chunk_start, chunk_end) AS (
-    SELECT least(greatest((count(*) + 7) // 8, 1), 300000), TIMESTAMP '2024-01-24', TIMESTAMP '2024-01-31' FROM unapproved_candidates
+    SELECT least(greatest((count(*) + 7) // 8, 1), 300000), TIMESTAMP '2024-01-24', TIMESTAMP '2024-01-31'
+    FROM unapproved_candidates
     UNION ALL
     SELECT row_cap, unnest([chunk_start, middle]), unnest([middle, chunk_end])
     FROM (SELECT *, make_timestamp((epoch_us(chunk_start) + epoch_us(chunk_end)) // 2) AS middle FROM windows)
     WHERE chunk_end - chunk_start > INTERVAL 5 MINUTE
-      AND row_cap < (SELECT count(*) FROM unapproved_candidates WHERE event_time >= chunk_start AND event_time < chunk_end)
+      AND row_cap < (SELECT count(*)
+          FROM unapproved_candidates WHERE event_time >= chunk_start AND event_time < chunk_end)
 ),
 chunks AS (
     SELECT strftime(chunk_start, '%Y%m%d-%H%M%S_') || strftime(chunk_end, '%Y%m%d-%H%M%S') AS chunk_name,

@@ -16,7 +16,8 @@ weekdays AS (
     WINDOW policy AS (PARTITION BY policy_key)
 ),
 forecast AS (
-    SELECT *, mean_events + slope * (day_no - mean_day) AS events FROM (SELECT *, weekday + unnest([42, 49]) AS day_no FROM weekdays)
+    SELECT *, mean_events + slope * (day_no - mean_day) AS events
+    FROM (SELECT *, weekday + unnest([42, 49]) AS day_no FROM weekdays)
 )
 SELECT policy_key AS policy, DATE '2023-12-20' + day_no::INT AS day,
        CASE WHEN abs(events) <= 1e-9 THEN 0 ELSE events END AS forecast_events,

@@ -202,6 +202,34 @@ def rule_approvals_daily(spark: SparkSession, source: Source, *, days: int = 28)
     return counts.select("subtype", "rule_name", "event_count", "day")
 
 
+def rule_risk_audit(spark: SparkSession, source: Source, *, days: int = 28) -> DataFrame:
+    """The rules that lately approved files which are now rated harmful or banned, and on how many hosts.
+
+    Such a rule is too wide. Set beside ``approved_files``, the counts show whether that is its habit.
+    """
+    snapshot = open_snapshot(spark, source)
+    approvals = (
+        snapshot.events(Period.after(snapshot.days_ago(days)))
+        .where(CUSTOM_RULE_APPROVAL.test(snapshot) & F.expr("antibody_id != 0"))
+        .select(event_rule(), "antibody_id", "host_id", "event_time")
+        .where("rule_id IS NOT NULL")
+    )
+    risky = snapshot.table("antibodies").where(F.expr("threat > 0") | equals_any("simple_state", "Banned"))
+    per_rule = (
+        enrich(approvals, files(risky, F.expr("true AS is_risky")))
+        .groupBy("rule_id")
+        .agg(
+            F.expr("count(DISTINCT antibody_id) AS approved_files"),
+            F.expr("count(DISTINCT antibody_id) FILTER (WHERE is_risky) AS risky_files"),
+            F.expr("count(DISTINCT if(is_risky, host_id, NULL)) AS exposed_hosts"),
+            F.expr("max(event_time) FILTER (WHERE is_risky) AS last_risky_approval"),
+        )
+        .where("risky_files > 0")
+    )
+    named = per_rule.join(rule_names(snapshot).frame, "rule_id", "left")
+    return named.select("rule_id", "rule_name", *per_rule.columns[1:])
+
+
 def approval_events(spark: SparkSession, source: Source, *, days: int = 14) -> DataFrame:
     """The files that custom rules lately approved, in full detail, to check that the rules admit what they should."""
     snapshot = open_snapshot(spark, source)

@@ -193,6 +193,35 @@ def file_purge_ledger(spark: SparkSession, source: Source) -> DataFrame:
     return align(created, "day", vanished).fillna(0).selectExpr("*", "0L AS totals")
 
 
+def file_purge_fallout(spark: SparkSession, source: Source) -> DataFrame:
+    """For each table and column, the rows that name a purgeable file and would lose their description with it.
+
+    Any rows of ``antibody_instances`` are a warning: those files are dated as gone but still lie on hosts.
+    """
+    snapshot = open_snapshot(spark, source)
+    purgeable = _vanished_files(snapshot).where("is_purgeable").select("antibody_id")
+
+    def mentions_in(name: str, label: str) -> DataFrame:
+        table = snapshot.table(name)
+        pairs = [f"'{column}', {column}" for column in table.columns if column.endswith("antibody_id")]
+        ids = f"stack({len(pairs)}, {', '.join(pairs)}) AS (column_name, antibody_id)"
+        return table.selectExpr(f"{label} AS table_name", ids)
+
+    mentions = [
+        mentions_in("agent_events", "'agent_events'"),
+        mentions_in("antibody_instances", "'antibody_instances'"),
+        mentions_in("holder_rows", "source_table"),
+    ]
+    return (
+        stack(mentions)
+        .groupBy("table_name", "column_name", "antibody_id")
+        .count()
+        .join(purgeable, "antibody_id", "left_semi")
+        .groupBy("table_name", "column_name")
+        .agg(F.expr("sum(count) AS row_count"), F.expr("count(*) AS file_count"))
+    )
+
+
 def stale_tracked_hosts(spark: SparkSession, source: Source) -> DataFrame:
     """The hosts whose inventory would be dropped for being untracked, deleted or uninstalled for too long."""
     snapshot = open_snapshot(spark, source)

@@ -4,7 +4,8 @@ SELECT s.*, global_approval, global_td, global_rep, global_approval - global_td
        unapproved, total_files, coalesce(unapproved_events, 0) AS unapproved_events,
        ((((global_approval + local_initialization + local_rule) * 20000000000 + total_files) // (2 * total_files))
            * 0.0000000001)::DECIMAL(38, 10) AS whitelist_ratio,
-       (((global_approval * 20000000000 + total_files) // (2 * total_files)) * 0.0000000001)::DECIMAL(38, 10) AS global_ratio
+       (((global_approval * 20000000000 + total_files) // (2 * total_files)) * 0.0000000001)::DECIMAL(38, 10)
+           AS global_ratio
 FROM host_status s
 JOIN inventory_counts c ON c.host_id = s.host_id
 LEFT JOIN unapproved_event_counts u ON u.host_id = s.host_id

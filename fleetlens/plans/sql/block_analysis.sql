@@ -13,6 +13,7 @@ WITH described AS (
     WHERE event_time >= '2024-01-17' AND event_time < '2024-01-31' AND block_outcome <> 'Allowed'
 ),
 keyed AS (
-    SELECT *, [lower(rtrim(cell, ' ')) FOR cell IN list_value(UNPACK(COLUMNS(*)::VARCHAR))] AS description FROM described
+    SELECT *, [lower(rtrim(cell, ' ')) FOR cell IN list_value(UNPACK(COLUMNS(*)::VARCHAR))] AS description
+    FROM described
 )
 SELECT min(COLUMNS(* EXCLUDE (description))), count(*) AS event_count FROM keyed GROUP BY description

@@ -6,8 +6,10 @@ SELECT e.event_id,
             WHEN path IS NOT NULL AND starts_with(process_path, '\\') THEN 'Remote Writing Local'
             WHEN rtrim(f.state_source, ' ') <> '' THEN 'Approved: ' || f.state_source
             WHEN f.signer_key = 'approved' THEN 'Approved Publisher: ' || f.publisher_name
-            WHEN r.signer_key = 'approved' AND r.flag_text ILIKE 'installer%' THEN 'Approved Publisher: ' || r.publisher_name
-            WHEN p.signer_key = 'approved' AND p.flag_text ILIKE 'installer%' THEN 'Approved Publisher: ' || p.publisher_name
+            WHEN r.signer_key = 'approved' AND r.flag_text ILIKE 'installer%'
+                THEN 'Approved Publisher: ' || r.publisher_name
+            WHEN p.signer_key = 'approved' AND p.flag_text ILIKE 'installer%'
+                THEN 'Approved Publisher: ' || p.publisher_name
             ELSE 'Unapproved' END AS cause
 FROM named_events e
 LEFT JOIN signed_files f ON f.antibody_id = e.antibody_id

@@ -1,7 +1,8 @@
 -- uses: named_events
 WITH history AS (
     SELECT host_id, antibody_id, event_time, kind, starts_with(kind, 'execution block') AS is_block,
-           min(event_time) FILTER (starts_with(kind, 'execution block')) OVER (PARTITION BY host_id, antibody_id) AS first_blocked
+           min(event_time) FILTER (starts_with(kind, 'execution block'))
+               OVER (PARTITION BY host_id, antibody_id) AS first_blocked
     FROM named_events
     WHERE host_id IS NOT NULL AND event_time IS NOT NULL AND antibody_id <> 0
 ),

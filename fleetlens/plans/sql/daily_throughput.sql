@@ -12,7 +12,8 @@ counted AS (
            (SELECT nullif(count(*), 0) FROM holder_rows WHERE source_table = 'file_rules' AND row_date::DATE = day)
                AS file_rules_created,
            (SELECT nullif(count(*), 0) FROM agent_events WHERE date_created::DATE = day) AS event_total,
-           (SELECT CASE WHEN count(*) > 0 THEN count(DISTINCT host_id) END FROM agent_events WHERE date_created::DATE = day)
+           (SELECT CASE WHEN count(*) > 0 THEN count(DISTINCT host_id) END
+               FROM agent_events WHERE date_created::DATE = day)
                AS event_hosts,
            (SELECT sum(duration_ms)::BIGINT FROM task_executions WHERE execution_time::DATE = day) AS task_ms
     FROM days

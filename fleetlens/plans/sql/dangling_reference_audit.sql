@@ -16,7 +16,8 @@ WITH audited AS (
     ])
 ),
 cells AS (
-    SELECT 'agent_events' AS table_name, * FROM (SELECT COLUMNS('_id$') FROM (SELECT * EXCLUDE (event_id) FROM agent_events))
+    SELECT 'agent_events' AS table_name, *
+    FROM (SELECT COLUMNS('_id$') FROM (SELECT * EXCLUDE (event_id) FROM agent_events))
         UNPIVOT INCLUDE NULLS (id FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'antibody_instances', * FROM (SELECT COLUMNS('_id$') FROM antibody_instances)

@@ -5,6 +5,7 @@ FROM (
     UNION ALL BY NAME SELECT 'antibodies' AS holder, COLUMNS('name_id$') FROM antibodies
     UNION ALL BY NAME SELECT 'antibody_instances' AS holder, COLUMNS('name_id$') FROM antibody_instances
     UNION ALL BY NAME SELECT 'antibody_instance_groups' AS holder, COLUMNS('name_id$') FROM antibody_instance_groups
-    UNION ALL BY NAME SELECT 'holder_rows.' || source_table AS holder, row_date AS used_at, COLUMNS('name_id$') FROM holder_rows
+    UNION ALL BY NAME SELECT 'holder_rows.' || source_table AS holder, row_date AS used_at, COLUMNS('name_id$')
+        FROM holder_rows
 )
 UNPIVOT (entry_id FOR column_name IN (COLUMNS('name_id$')))

@@ -1,6 +1,7 @@
 WITH beginnings AS (
     SELECT pathname_id, left(path, size) AS directory
-    FROM (SELECT pathname_id, lower(pathname_ci) AS path, unnest(generate_series(1, length(lower(pathname_ci)))) AS size FROM pathnames)
+    FROM (SELECT pathname_id, lower(pathname_ci) AS path, unnest(generate_series(1, length(lower(pathname_ci)))) AS size
+        FROM pathnames)
     WHERE substr(path, size + 1, 1) IN ('', '\', '/')
 )
 SELECT directory, len(regexp_extract_all(directory, '[^\\/]+'))::INT AS depth, count(*) AS instance_count,

@@ -4,7 +4,8 @@ SELECT * FROM (
            CASE WHEN c.op_type <> m.exec_op_type THEN '' ELSE coalesce(x.entry_text, '') END AS execute_action,
            CASE WHEN c.op_type <> m.op_type THEN '' ELSE coalesce(w.entry_text, '') END AS write_action,
            coalesce(c.path_pattern, m.path_pattern) AS path, coalesce(c.procname, m.procname) AS process,
-           coalesce(m.user_names, '*') AS user_names, coalesce(m.policy_name, 'All Policies') AS policy, m.date_modified,
+           coalesce(m.user_names, '*') AS user_names, coalesce(m.policy_name, 'All Policies') AS policy,
+           m.date_modified,
            -(coalesce(m.priority_bucket, c.priority_bucket) * 100000000 + coalesce(m.group_priority, 0) * 100000
              + coalesce(m.priority, 0) + coalesce(c.priority, 0)) AS rule_rank
     FROM custom_rules m

@@ -1,7 +1,8 @@
 -- uses: named_events
 WITH aftermath AS (
     SELECT f.event_id, f.host_id, f.event_time AS error_time, e.event_time, e.kind,
-           min(e.event_time) FILTER (rtrim(e.kind, ' ') = 'cache check complete') OVER (PARTITION BY f.event_id) AS recovered_at
+           min(e.event_time) FILTER (rtrim(e.kind, ' ') = 'cache check complete')
+               OVER (PARTITION BY f.event_id) AS recovered_at
     FROM named_events f
     LEFT JOIN named_events e ON e.host_id = f.host_id
         AND e.event_time > f.event_time AND e.event_time < f.event_time + INTERVAL 24 HOUR

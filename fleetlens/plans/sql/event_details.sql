@@ -6,8 +6,10 @@ SELECT e.event_id, coalesce(process_name, '') AS process_short,
        CASE WHEN path IS NOT NULL AND rtrim(name, ' ') <> ''
             THEN regexp_replace(path || separator || name, '[\t\n\r]', '', 'g') ELSE '' END AS file_name_full,
        f.file_prevalence, f.file_state, f.file_state_reason, f.file_first_execution,
-       CASE WHEN coalesce(i.local_flags, 0) = 0 THEN '' WHEN i.local_flags & 16384 = 0 THEN 'No' ELSE 'Yes' END AS executed,
-       CASE WHEN i.local_state <> 0 THEN coalesce(s.entry_text, i.local_state::VARCHAR) ELSE 'Deleted' END AS local_state,
+       CASE WHEN coalesce(i.local_flags, 0) = 0 THEN '' WHEN i.local_flags & 16384 = 0 THEN 'No'
+            ELSE 'Yes' END AS executed,
+       CASE WHEN i.local_state <> 0 THEN coalesce(s.entry_text, i.local_state::VARCHAR)
+            ELSE 'Deleted' END AS local_state,
        coalesce(f.file_trust, -1) AS file_trust, f.file_flags, f.publisher,
        coalesce(f.publisher_state, 'Unapproved') AS publisher_state, coalesce(f.publisher_trust, '') AS publisher_trust,
        f.company, f.product, f.program_name, f.file_hash,

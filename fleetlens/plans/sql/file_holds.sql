@@ -1,5 +1,5 @@
 -- uses: retention_settings
-SELECT creation_date::DATE AS created, date_zero_file_count::DATE AS vanished,
+SELECT a.antibody_id, creation_date::DATE AS created, date_zero_file_count::DATE AS vanished,
        date_zero_file_count > '1900-01-01' AS is_dated,
        date_zero_file_count < (SELECT file_cutoff FROM retention_settings) AS is_past_cutoff,
        count(h.antibody_id) FILTER (source_table = 'file_rules') AS by_rules,

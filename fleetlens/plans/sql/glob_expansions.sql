@@ -13,7 +13,8 @@ WITH folders (macro_name, folder, legacy_folder) AS (VALUES
         'c:\documents and settings\%\local settings\temporary internet files')
 ),
 globs AS (
-    SELECT glob_text, translate(glob_text, '*?', '%_') || CASE WHEN ends_with(glob_text, '\') THEN '%' ELSE '' END AS opened
+    SELECT glob_text, translate(glob_text, '*?', '%_') || CASE WHEN ends_with(glob_text, '\') THEN '%'
+         ELSE '' END AS opened
     FROM (SELECT path_pattern AS glob_text FROM custom_rules UNION SELECT procname FROM custom_rules UNION SELECT '')
 ),
 placed AS (
@@ -23,7 +24,8 @@ placed AS (
                 WHEN macro_name IS NULL THEN replace(opened, '\\', '\')
                 ELSE replace(regexp_replace(opened, macro_name, replace(folder || '\', '\', '\\'), 'gi'), '\\', '\')
            END AS modern,
-           replace(regexp_replace(opened, macro_name, replace(legacy_folder || '\', '\', '\\'), 'gi'), '\\', '\') AS older
+           replace(regexp_replace(opened, macro_name, replace(legacy_folder || '\', '\', '\\'), 'gi'), '\\', '\')
+               AS older
     FROM globs
     LEFT JOIN folders ON starts_with(lower(opened), lower(macro_name))
 )

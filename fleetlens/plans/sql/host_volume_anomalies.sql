@@ -5,5 +5,6 @@ WITH counts AS (
     GROUP BY ALL
 ),
 usual AS (SELECT *, (median(event_count) OVER (PARTITION BY host_id))::BIGINT AS usual_count FROM counts),
-spread AS (SELECT *, (median(abs(event_count - usual_count)) OVER (PARTITION BY host_id))::BIGINT AS deviation FROM usual)
+spread AS (SELECT *, (median(abs(event_count - usual_count)) OVER (PARTITION BY host_id))::BIGINT AS deviation
+    FROM usual)
 SELECT *, (event_count - usual_count) / greatest(deviation, 1) AS score FROM spread WHERE score >= 10

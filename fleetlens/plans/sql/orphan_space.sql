@@ -1,6 +1,7 @@
 -- uses: orphan_entries, code_texts
 WITH sizes AS (
-    SELECT kind, code, try_cast(entry_text AS BIGINT) AS kb FROM code_texts WHERE regexp_full_match(entry_text, '\s*[-+]?[0-9]+\s*')
+    SELECT kind, code, try_cast(entry_text AS BIGINT) AS kb
+    FROM code_texts WHERE regexp_full_match(entry_text, '\s*[-+]?[0-9]+\s*')
 ),
 measured AS (
     SELECT table_name,

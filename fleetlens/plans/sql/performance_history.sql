@@ -5,7 +5,8 @@ SELECT (row_number() OVER (
                     ab_rows_m NULLS FIRST, sql_latency_ms NULLS FIRST
        ))::INT AS sample_no,
        * REPLACE (
-           CASE WHEN (SELECT starts_with(schema_version, '7.2.') FROM retention_settings) THEN sql_latency_ms END AS sql_latency_ms
+           CASE WHEN (SELECT starts_with(schema_version, '7.2.') FROM retention_settings)
+                THEN sql_latency_ms END AS sql_latency_ms
        )
 FROM (SELECT unnest(performance), execution_time AS date_created FROM task_executions WHERE performance IS NOT NULL)
 QUALIFY sample_no <= 21

@@ -3,7 +3,8 @@ WITH per_host AS (
     SELECT h.host_id, policy_name, platform_name,
            lower(rtrim(policy_name, ' ')) AS policy_key, lower(rtrim(platform_name, ' ')) AS platform_key,
            count(*) AS files, count(*) FILTER (state_key = 'approved') AS approved,
-           count(*) FILTER (state_key = 'approved' OR (state_key IS NOT NULL AND local_state IN (1, 4, 7, 8, 11, 12))) AS covered
+           count(*) FILTER (state_key = 'approved' OR (state_key IS NOT NULL AND local_state IN (1, 4, 7, 8, 11, 12)))
+               AS covered
     FROM hostmain h
     JOIN antibody_instances i ON i.host_id = h.host_id
     LEFT JOIN signed_files f ON f.antibody_id = i.antibody_id

@@ -15,7 +15,8 @@ triples AS (
     SELECT p.* REPLACE (c.product AS product_3, by_chance * c.own_support AS by_chance)
     FROM pairs p JOIN baskets c ON c.host_id = p.host_id AND product_2 < c.product
 )
-SELECT product_1, product_2, product_3, count(*) AS host_count, count(*) / hosts AS support, count(*) / hosts / by_chance AS lift
+SELECT product_1, product_2, product_3, count(*) AS host_count, count(*) / hosts AS support,
+       count(*) / hosts / by_chance AS lift
 FROM (SELECT * FROM pairs UNION ALL SELECT * FROM triples)
 GROUP BY product_1, product_2, product_3, hosts, by_chance
 HAVING count(*) >= 3 AND 100 * count(*) >= hosts

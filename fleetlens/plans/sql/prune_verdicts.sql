@@ -1,6 +1,7 @@
 -- uses: retention_settings
 -- Every row of the three tables that are pruned by age, with the time it is judged by.
-SELECT 'date_deleted' AS time_name, row_date AS moment, row_date < (SELECT instance_cutoff FROM retention_settings) AS doomed
+SELECT 'date_deleted' AS time_name, row_date AS moment,
+       row_date < (SELECT instance_cutoff FROM retention_settings) AS doomed
 FROM holder_rows
 WHERE source_table = 'antibody_instances_deleted'
 UNION ALL

@@ -1,7 +1,9 @@
 -- uses: signed_files, named_events
-WITH undecided AS (SELECT antibody_id, publisher_id AS signer, threat FROM signed_files WHERE coalesce(state_key, '') NOT IN ('approved', 'banned')),
+WITH undecided AS (SELECT antibody_id, publisher_id AS signer, threat
+    FROM signed_files WHERE coalesce(state_key, '') NOT IN ('approved', 'banned')),
 instances AS (
-    SELECT signer, host_id FROM antibody_instances JOIN undecided USING (antibody_id) WHERE local_state NOT IN (1, 4, 7, 8, 11, 12)
+    SELECT signer, host_id
+    FROM antibody_instances JOIN undecided USING (antibody_id) WHERE local_state NOT IN (1, 4, 7, 8, 11, 12)
 ),
 blocks AS (
     SELECT signer FROM named_events JOIN undecided USING (antibody_id)
@@ -17,4 +19,5 @@ impact AS (
     FROM publishers
     WHERE lower(rtrim(simple_state, ' ')) IS DISTINCT FROM 'approved'
 )
-SELECT *, (row_number() OVER (ORDER BY block_count DESC, unapproved_instances DESC, publisher_id))::INT AS impact_rank FROM impact
+SELECT *, (row_number() OVER (ORDER BY block_count DESC, unapproved_instances DESC, publisher_id))::INT AS impact_rank
+FROM impact

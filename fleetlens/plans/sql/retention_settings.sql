@@ -5,7 +5,8 @@ WITH stored AS (
                FILTER (regexp_full_match(entry_text, '\s*[-+]?[0-9]+\s*'))) AS numbers
     FROM code_texts
 )
-SELECT TIMESTAMP '2024-01-31' AS as_of, texts['DBSchemaVersion'] AS schema_version, texts['ServerVersion'] AS server_version,
+SELECT TIMESTAMP '2024-01-31' AS as_of, texts['DBSchemaVersion'] AS schema_version,
+       texts['ServerVersion'] AS server_version,
        numbers['task_chunk_size.DailyPruneTask'] AS chunk_size,
        numbers['setting.PurgeEventLogPeriod'] AS event_seconds, as_of - to_seconds(event_seconds) AS event_cutoff,
        CASE WHEN numbers['setting.PurgeFileInstancePeriod'] >= 0 THEN numbers['setting.PurgeFileInstancePeriod']

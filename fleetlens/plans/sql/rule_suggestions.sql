@@ -4,7 +4,8 @@ SELECT lower(rtrim(e.process_name, ' ')) AS process_name,
            CASE WHEN place = 3 AND segments[1] = 'c:' AND segments[2] IN ('users', 'documents and settings') THEN '*'
                 WHEN length(regexp_replace(segment, '[^0-9]', '', 'g')) >= 3 THEN '*' ELSE segment END
        ), '\') AS directory_pattern,
-       count(DISTINCT host_id) AS host_count, count(*) AS event_count, count(DISTINCT nullif(antibody_id, 0)) AS file_count,
+       count(DISTINCT host_id) AS host_count, count(*) AS event_count,
+       count(DISTINCT nullif(antibody_id, 0)) AS file_count,
        count(DISTINCT nullif(antibody_id, 0)) FILTER (threat > 0) AS harmful_files
 FROM (SELECT *, string_split(lower(path), '\') AS segments FROM named_events) e
 LEFT JOIN antibodies USING (antibody_id)

@@ -155,7 +155,7 @@ def rule_shadowing(spark: SparkSession, source: Source, *, period: Period | None
             F.expr("min_by(winner, struct(-count, winner)) FILTER (WHERE winner != master_rule_id) AS beaten_by"),
         )
     )
-    masters = effective_rules(spark, snapshot).select("master_rule_id", "rule_name").distinct()
+    masters = _masters_in_force(snapshot)
     return masters.join(records, "master_rule_id", "left").selectExpr(
         "master_rule_id",
         "rule_name",
@@ -166,6 +166,29 @@ def rule_shadowing(spark: SparkSession, source: Source, *, period: Period | None
     )
 
 
+def rule_removal_impact(spark: SparkSession, source: Source, *, period: Period | None = None) -> DataFrame:
+    """For each master rule, the events that no other rule covers, and their hosts.
+
+    A rule with none can be removed without uncovering anything, even if it wins many events. That holds for
+    one rule at a time, since two rules may each be the other's stand-in.
+    """
+    snapshot = open_snapshot(spark, source)
+    exposed = (
+        RuleMatcher(snapshot)
+        .matches(snapshot.events(period or default_period(snapshot)))
+        .groupBy("event_id", "host_id")
+        .agg(F.expr("min(master_rule_id) AS master_rule_id"), F.expr("max(master_rule_id) AS other_id"))
+        .where("master_rule_id = other_id")
+        .groupBy("master_rule_id")
+        .agg(F.expr("count(*) AS uncovered_events"), F.expr("count(DISTINCT host_id) AS affected_hosts"))
+    )
+    return _masters_in_force(snapshot).join(exposed, "master_rule_id", "left").fillna(0)
+
+
+def _masters_in_force(snapshot: Snapshot) -> DataFrame:
+    return effective_rules(snapshot.spark, snapshot).select("master_rule_id", "rule_name").distinct()
+
+
 def unapproved_files(spark: SparkSession, source: Source, *, period: Period | None = None) -> DataFrame:
     """The candidates in full detail, each labelled with the rule that covers it or else its likely cause.
 

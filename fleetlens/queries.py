@@ -29,6 +29,7 @@ from fleetlens.plans.approvals import (
     inventory_counts,
     policy_coverage_rollup,
     rule_approvals_daily,
+    rule_risk_audit,
     unapproved_event_counts,
 )
 from fleetlens.plans.delivery import (
@@ -69,6 +70,7 @@ from fleetlens.plans.retention import (
     event_age_retention,
     event_log_extent,
     event_size_retention,
+    file_purge_fallout,
     file_purge_funnel,
     file_purge_ledger,
     instance_group_retention,
@@ -85,6 +87,7 @@ from fleetlens.plans.tuning import (
 )
 from fleetlens.plans.unapproved import (
     best_rule_match,
+    rule_removal_impact,
     rule_shadowing,
     time_chunk_plan,
     unapproved_candidates,
@@ -128,6 +131,7 @@ QUERIES = {
         approval_metrics,
         policy_coverage_rollup,
         rule_approvals_daily,
+        rule_risk_audit,
         approval_events,
         host_delivery_lag,
         approx_arrival_lag,
@@ -169,6 +173,7 @@ QUERIES = {
         dependent_event_retention,
         file_purge_funnel,
         file_purge_ledger,
+        file_purge_fallout,
         stale_tracked_hosts,
         effective_rules,
         rule_macro_expansion,
@@ -184,6 +189,7 @@ QUERIES = {
         time_chunk_plan,
         best_rule_match,
         rule_shadowing,
+        rule_removal_impact,
         unapproved_files,
         stream_rule_approvals,
         stream_rule_match,

@@ -10,6 +10,7 @@ from fleetlens.plans.retention import (
     deleted_instance_retention,
     dependent_event_retention,
     event_size_retention,
+    file_purge_fallout,
     file_purge_funnel,
     file_purge_ledger,
     instance_group_retention,
@@ -75,10 +76,12 @@ def test_held_files_are_not_purged_and_the_ledger_counts_their_holders(spark, sn
             for no, date in enumerate(vanished)
         ],
         holder_rows=[{"source_table": "file_rules", "antibody_id": file} for file in (0, 0, None)],
+        antibody_instances=[{"antibody_id": file} for file in (0, 1, 1)],
         server_lookups=standard_lookups(PurgeAntibodiesPeriodDays=10),
     )
     assert [count for _, count in rows_of(file_purge_funnel(spark, source))] == [3, 2, 5]
     assert rows_of(file_purge_ledger(spark, source)) == [(ago(days=20).date(), 5, 2, 1, 2, 0, 0, 0, 0)]
+    assert rows_of(file_purge_fallout(spark, source)) == [("antibody_instances", "antibody_id", 2, 1)]
 
 
 def test_undated_deletions_are_stale_and_a_missing_setting_switches_its_test_off(spark, snapshot_of):

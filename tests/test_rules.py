@@ -4,7 +4,13 @@ import pytest
 
 from fleetlens.operators.chunks import RowCapExceeded
 from fleetlens.plans.rules import compiled_rule_patterns, effective_rules, rule_macro_expansion
-from fleetlens.plans.unapproved import best_rule_match, rule_shadowing, unapproved_candidates, unapproved_files
+from fleetlens.plans.unapproved import (
+    best_rule_match,
+    rule_removal_impact,
+    rule_shadowing,
+    unapproved_candidates,
+    unapproved_files,
+)
 from tests.support import NEW_FILE, ago, allow_rule, by_key, events, rows_of
 
 WRITTEN = "DiscoveredBy[Kernel:Write] FileCreated[1]"
@@ -125,6 +131,8 @@ def test_the_best_ranked_matching_rule_wins(spark, snapshot_of):
     }
     verdicts = rule_shadowing(spark, source).where("master_rule_id IN (2, 3, 7)").drop("rule_name")
     assert rows_of(verdicts) == [(2, 2, 0, "shadowed", 3), (3, 2, 1, "deciding", 4), (7, 0, 0, "idle", None)]
+    needed = by_key(rule_removal_impact(spark, source), "master_rule_id", "uncovered_events")
+    assert needed == {1: 1, 2: 0, 3: 0, 4: 0, 5: 1, 6: 1, 7: 0}
 
 
 def test_candidates_and_how_they_were_discovered(spark, snapshot_of):

@@ -136,6 +136,7 @@ class Bundle:
         try:
             status = "kept" if target.exists() else "written"
             if status == "written":
+                log.info("Running %s", report.name)
                 self._write(report, target)
             row_count = read_export(target, report.headers).count() if report.headers else None
         except Exception as error:

@@ -1,5 +1,6 @@
 """Exports of plain tables, in the formats that the report tool imports."""
 
+import logging
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from fleetlens.sources.snapshot import Source, open_snapshot
 from fleetlens.storage.location import PathLike
 from fleetlens.storage.scratch import materialize, output_location
 
+log = logging.getLogger(__name__)
+
 _CATALOGUE_COLUMNS = ("antibody_id", "file_hash", "company", "creation_date", "trust_value")
 _CANDIDATE_HEADERS = {name: name for name in ("event_id", "event_time", "host_id", "name", "param1")}
 
@@ -79,6 +82,8 @@ def unapproved_chunk_export(
     instalment = math.ceil(len(export.chunks) / instalments)
     while export.missing():
         export.write(candidates, "event_time", ["event_time", "event_id"], _CANDIDATE_HEADERS, at_most=instalment)
+    for name in export.too_large():
+        log.error("The window %s has more than %d candidates and was not exported", name, row_cap)
     return _chunk_contents(spark, export)
 
 

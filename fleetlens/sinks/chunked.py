@@ -46,9 +46,13 @@ class ChunkedExport:
         windows = plan.select("chunk_start", "chunk_end", "fits", "first_bin", "end_bin")
         self.chunks = sorted(Chunk(*window) for window in windows.collect())
 
+    def too_large(self) -> list[str]:
+        """The names of the windows that are over the cap although they cannot be halved again."""
+        return [chunk.name for chunk in self.chunks if not chunk.fits]
+
     def require_fit(self) -> None:
-        """Raise :class:`RowCapExceeded` if even the shortest windows cannot hold their rows."""
-        if names := [chunk.name for chunk in self.chunks if not chunk.fits]:
+        """Raise :class:`RowCapExceeded` unless every row has a chunk to go to."""
+        if names := self.too_large():
             raise RowCapExceeded(f"{len(names)} of the shortest windows exceed the row cap, first {names[0]}")
 
     def missing(self) -> list[Chunk]:

@@ -76,7 +76,8 @@ def shown(value: object) -> str:
 
 def error_summary(error: Exception) -> str:
     """An exception without the stack trace or query plan that Spark appends."""
-    return f"{type(error).__name__}: {str(error).strip().partition(chr(10))[0]}"
+    first_line, _, _ = str(error).strip().partition("\n")
+    return f"{type(error).__name__}: {first_line}"
 
 
 def write_text_report(

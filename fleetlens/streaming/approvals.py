@@ -13,7 +13,7 @@ from fleetlens.plans.vocabulary import NEW_UNAPPROVED_FILE, RULE_APPROVAL, is_ne
 from fleetlens.sources.snapshot import Snapshot, Source
 from fleetlens.storage.batch_tables import AppendTable, UpsertTable
 from fleetlens.storage.location import PathLike
-from fleetlens.streaming.monitor import AggregateMonitor, BatchMonitor
+from fleetlens.streaming.monitor import AggregateMonitor, BatchMonitor, first_arrivals
 
 # The number of hosts on which an unapproved file must turn up to raise an alert.
 ALERT_HOSTS = 5
@@ -79,8 +79,8 @@ class FileSpread(BatchMonitor):
     def select(self, events: DataFrame) -> DataFrame:
         new_files = events.where(is_new_unapproved() & F.expr("antibody_id != 0"))
         sightings = new_files.select("antibody_id", "host_id", "event_time").dropna()
-        new_hosts = sightings.dropDuplicates(["antibody_id", "host_id"]).selectExpr("antibody_id", "1L AS host_count")
-        return stack([sightings, new_hosts])
+        new_hosts = first_arrivals(sightings.select("antibody_id", "host_id"))
+        return stack([sightings, new_hosts.selectExpr("antibody_id", "1L AS host_count")])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         known = self._files.read(matching=batch.select("antibody_id").distinct())

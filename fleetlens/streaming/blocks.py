@@ -14,7 +14,7 @@ from fleetlens.plans.vocabulary import ENFORCEMENT_NOT_ALLOWED, EXECUTION_BLOCK,
 from fleetlens.sources.snapshot import Snapshot, Source
 from fleetlens.storage.batch_tables import AppendTable, UpsertTable
 from fleetlens.storage.location import PathLike
-from fleetlens.streaming.monitor import BatchMonitor, cached
+from fleetlens.streaming.monitor import BatchMonitor, cached, first_arrivals
 
 WINDOW_LENGTH = timedelta(hours=1)
 WINDOW_STEP = timedelta(minutes=15)
@@ -45,7 +45,7 @@ class BlockCounts(BatchMonitor):
             .selectExpr("*", f"explode(sequence(0, {WINDOW_LENGTH // WINDOW_STEP - 1})) AS steps_back")
             .select(window_start.alias("window_start"), "host_id")
         )
-        new_hosts = blocks.where("host_id IS NOT NULL").dropDuplicates()
+        new_hosts = first_arrivals(blocks.where("host_id IS NOT NULL"))
         return stack([blocks.selectExpr("*", "1L AS event_count"), new_hosts.selectExpr("*", "1L AS host_count")])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

@@ -144,13 +144,24 @@ class BatchMonitor(Monitor):
         """Work in one batch. After a failure the same batch comes again, and must then add nothing twice."""
 
     def writers(self, events: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"batches": self.select(events).writeStream.foreachBatch(self._store_cached)}
+        return {"batches": self.select(events).writeStream.outputMode("update").foreachBatch(self._store_cached)}
 
     def _store_cached(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             self.store(batch, batch_id)
 
 
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch in which it first appears.
+
+    ``dropDuplicates`` would send every copy of a row to one task. An aggregate combines copies before the
+    shuffle, and as the current time is fixed for each batch, a row is new while it has seen only one.
+    """
+    stamped = rows.withColumn("batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*rows.columns).agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+    return seen.where("is_new").drop("is_new")
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[None]:
     """Compute a frame in full and hold it for the length of the block, leaving no files behind per batch."""

@@ -52,15 +52,15 @@ def fits_broadcast(frame: DataFrame) -> bool:
     This bounds a frame that filters, aggregates or decorates its inputs. Spark's own estimate multiplies
     the sizes of joined tables, and so never broadcasts a lookup that was assembled from several.
     """
-    return _input_bytes(frame) <= _broadcast_limit(frame.sparkSession)
+    return input_bytes(frame) <= _broadcast_limit(frame.sparkSession)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _input_bytes(frame: DataFrame) -> int:
-    # PySpark offers no public way to the sizes that Spark already knows for a plan's inputs.
+def input_bytes(frame: DataFrame) -> int:
+    """The stored size of all that a frame reads. Spark knows it already, but PySpark has no public way to ask."""
     inputs = frame._jdf.queryExecution().withCachedData().collectLeaves()
     return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
 
@@ -91,7 +91,7 @@ def _join_large(facts: DataFrame, lookups: Sequence[Lookup], how: str) -> DataFr
 
 def _hot_key_hashes(facts: DataFrame, lookups: Sequence[Lookup]) -> list[list[int]]:
     """The hashes of each lookup's hot keys. A constant is counted along with them, to give the total."""
-    sample = facts.sample(_SAMPLE_BYTES / max(_input_bytes(facts), _SAMPLE_BYTES), seed=0)
+    sample = facts.sample(_SAMPLE_BYTES / max(input_bytes(facts), _SAMPLE_BYTES), seed=0)
     hashes = ", ".join(lookup.key_hash for lookup in lookups)
     commonest = (
         sample.selectExpr(f"posexplode(array({hashes}, 0)) AS (lookup_no, key_hash)")

@@ -93,10 +93,13 @@ class Location:
         with target.publishing() as draft:
             file_util.copy(self._files, self._path, draft._files, draft._path, False, self._files.getConf())
 
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
     def rename_to(self, target: "Location") -> None:
         if target.exists():
             raise FileExistsError(f"{target} already exists")
-        self._files.mkdirs(target.parent._path)
+        target.parent.make_folder()
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
 
@@ -121,7 +124,7 @@ class Location:
     def temporary_folder(self) -> Self:
         """Make a new folder in this one that goes away when the application ends."""
         folder = self / f"fleetlens-{uuid4().hex}"
-        folder._files.mkdirs(folder._path)
+        folder.make_folder()
         folder._files.deleteOnExit(folder._path)
         return folder
 

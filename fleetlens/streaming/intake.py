@@ -77,7 +77,8 @@ class ResendDedup(AggregateMonitor):
 
 def stream_event_ingest(spark: SparkSession, source: Source, output: PathLike | None = None) -> DataFrame:
     """Replay the log into an event table divided by day, and count what was stored and what was set aside."""
-    return EventIngest.replay(spark, source, output)
+    # In order of receipt, each batch writes mostly to its own days, which keeps the files few and large.
+    return EventIngest.replay(spark, source, output, by_receipt=True)
 
 
 def stream_resend_dedup(spark: SparkSession, source: Source, output: PathLike | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetlens.functions.times import instant
+from fleetlens.operators.joins import input_bytes
 from fleetlens.session import apply_defaults
 from fleetlens.sources.schemas import TABLES
 from fleetlens.sources.snapshot import Snapshot, Source, open_snapshot
@@ -29,16 +30,18 @@ _STATE_SETTINGS = {
 # Starting changes the session's settings for a moment, so monitors start one at a time.
 _starting = Lock()
 
-# A replay cuts the log into deliveries at these ages, in days, by time of receipt.
+MAX_BATCH_BYTES = 16 * 2**30
+
+# A replay in order of receipt cuts the log into deliveries at these ages, in days.
 _REPLAY_CUTS = (28, 14)
 
 
-def event_stream(spark: SparkSession, inbox: PathLike, max_batch_bytes: int = 16 * 2**30) -> DataFrame:
-    """The events in the Parquet files that are put into a folder, or any folder below it."""
+def event_stream(inbox: Location, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """The events in the Parquet files that are put into a folder, or any folder below it, however old they are."""
     return (
-        spark.readStream.schema(TABLES["agent_events"].schema)
-        .options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes)
-        .parquet(str(inbox))
+        inbox.spark.readStream.schema(TABLES["agent_events"].schema)
+        .options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes, maxFileAge="36500d")
+        .parquet(inbox.pattern)
     )
 
 
@@ -61,20 +64,22 @@ class Monitor(ABC):
     def result(self) -> DataFrame:
         """What the monitor has stored so far."""
 
-    def start(self, inbox: PathLike, interval: str | None = None) -> list[StreamingQuery]:
+    def start(
+        self, inbox: PathLike, interval: str | None = None, max_batch_bytes: int = MAX_BATCH_BYTES
+    ) -> list[StreamingQuery]:
         """Go on from the last checkpoint: every ``interval`` (like ``1 minute``), or until the inbox is done."""
         spark = self.snapshot.spark
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         with _starting, _state_on_disk(spark):
-            writers = self.writers(event_stream(spark, inbox))
+            writers = self.writers(event_stream(Location(spark, inbox), max_batch_bytes))
             return [
                 writer.option("checkpointLocation", str(self.folder / "checkpoints" / name)).trigger(**trigger).start()
                 for name, writer in writers.items()
             ]
 
-    def catch_up(self, inbox: PathLike) -> None:
+    def catch_up(self, inbox: PathLike, max_batch_bytes: int = MAX_BATCH_BYTES) -> None:
         """Take in everything that has arrived since the last run, and stop."""
-        queries = self.start(inbox)
+        queries = self.start(inbox, max_batch_bytes=max_batch_bytes)
         try:
             for query in queries:
                 query.awaitTermination()
@@ -83,25 +88,37 @@ class Monitor(ABC):
                 query.stop()
 
     @classmethod
-    def replay(cls, spark: SparkSession, source: Source, output: PathLike | None = None) -> DataFrame:
-        """Feed a snapshot's log to the monitor in the order of receipt, and return the monitor's result.
+    def replay(
+        cls, spark: SparkSession, source: Source, output: PathLike | None = None, *, by_receipt: bool = False
+    ) -> DataFrame:
+        """Fill a monitor with the history in a snapshot's log, in several batches, and return its result.
 
-        This fills a new monitor with history. The stream stops and resumes between deliveries, and can
-        afterwards go on with whatever is put into the ``inbox`` of its folder.
+        A log of many files is streamed from where it lies. One with too few, or any log if ``by_receipt`` is
+        set, is first copied into deliveries by time of receipt, and the stream stops and resumes between them.
         """
         snapshot = open_snapshot(spark, source)
         monitor = cls(snapshot, output_location(spark, output, cls.__name__))
-        waiting, inbox = monitor.folder / "replay", monitor.folder / "inbox"
-        inbox.claim(snapshot.job("replay"))
+        log = snapshot.events()
+        in_place = not by_receipt and len(log.inputFiles()) > len(_REPLAY_CUTS)
+        staging = (monitor.folder / "replay").claim(snapshot.job("replay", in_place=in_place))
+        if in_place:
+            monitor.catch_up(snapshot.location("agent_events"), min(MAX_BATCH_BYTES, input_bytes(log) * 2 // 5))
+        else:
+            monitor._take_deliveries(staging)
+        return monitor.result()
+
+    def _take_deliveries(self, staging: Location) -> None:
+        waiting, inbox = staging / "waiting", staging / "inbox"
         if not waiting.exists():
-            _cut_into_deliveries(snapshot, waiting)
+            _cut_into_deliveries(self.snapshot, waiting)
+        inbox.make_folder()
         deliveries = waiting.glob("delivery=*")
         for delivery in deliveries:
-            delivery.rename_to(inbox / delivery.name.replace("=", "-"))
-            monitor.catch_up(inbox)
+            delivery.rename_to(inbox / delivery.name)
+            self.catch_up(inbox)
         if not deliveries:
-            monitor.catch_up(inbox)
-        return monitor.result()
+            # The log is empty, or an earlier replay was stopped after it had made its last delivery.
+            self.catch_up(inbox)
 
 
 class AggregateMonitor(Monitor):

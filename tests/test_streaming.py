@@ -1,5 +1,6 @@
 """Monitors give the same result whatever the order of arrival, and whenever they fail."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from fleetlens.cli import MONITORS
 from fleetlens.sources.snapshot import Snapshot
+from fleetlens.streaming.approvals import stream_file_spread
 from fleetlens.streaming.blocks import BlockSessions
 from fleetlens.streaming.intake import EventIngest, ResendDedup
 from tests.support import BLOCK, ago, arrow_table, assert_as_expected, events, rows_of, session_settings
@@ -73,6 +75,27 @@ def test_ingested_events_are_stored_whole_and_once(spark, rough_fleet, tmp_path,
     assert rows_of(stored.union(quarantine.drop("outcome"))) == rows_of(Snapshot(spark, rough_fleet).events())
 
 
+def test_a_log_of_many_files_is_replayed_in_batches_from_where_it_lies(spark, rough_fleet, tmp_path):
+    log, folder = tmp_path / "source" / "agent_events.parquet", tmp_path / "monitor"
+    log.mkdir(parents=True)
+    for rows in shuffled_thirds(rough_fleet):
+        deliver(log, rows)
+    for _ in range(2):
+        assert_as_expected(stream_file_spread(spark, log.parent, folder), rough_fleet, "stream_file_spread")
+    assert len(list(folder.glob("checkpoints/*/commits/[0-9]"))) == 3
+    assert not list((folder / "replay").rglob("*.parquet"))
+
+
+def test_a_file_with_an_old_date_is_not_overlooked(spark, empty_fleet, tmp_path, inbox):
+    monitor = ResendDedup(Snapshot(spark, empty_fleet), tmp_path / "monitor")
+    deliver(inbox, events({}))
+    monitor.catch_up(inbox)
+    deliver(inbox, events({"event_id": 2}))
+    os.utime(inbox / "1.parquet", (10**9, 10**9))
+    monitor.catch_up(inbox)
+    assert rows_of(monitor.result(), "copies") == [(2,)]
+
+
 def test_a_late_block_joins_two_sessions(spark, empty_fleet, tmp_path, inbox):
     monitor = BlockSessions(Snapshot(spark, empty_fleet), tmp_path / "monitor")
     blocks = [(90, 1), (30, 1), (-0.01, 0), (60, 2)]

@@ -12,10 +12,12 @@ from pyspark.sql import SparkSession
 
 from fleetlens.jobs.bundle import Bundle
 from fleetlens.jobs.daily_counts import DailyCounts
+from fleetlens.operators.chunks import RowCapExceeded
 from fleetlens.period import Period
 from fleetlens.plans.unapproved import DEFAULT_PERIOD_DAYS, DEFAULT_ROW_CAP
 from fleetlens.queries import QUERIES
 from fleetlens.session import build_session
+from fleetlens.sinks.text_report import IncompleteReport
 from fleetlens.sources.console import copy_console_exports
 from fleetlens.sources.database import Database, extract_snapshot
 from fleetlens.sources.schemas import TABLES
@@ -50,6 +52,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.DEBUG if arguments.verbose else logging.INFO)
     try:
         return arguments.command(build_session(), arguments)
+    except (IncompleteReport, RowCapExceeded) as error:
+        log.error("%s", error, exc_info=arguments.verbose)
+        return EXIT_REPORT_FAILED
     except (ValueError, FileExistsError) as error:
         log.error("%s", error, exc_info=arguments.verbose)
         return EXIT_BAD_REQUEST
@@ -63,6 +68,7 @@ def _collect(spark: SparkSession, arguments: argparse.Namespace) -> int:
         arguments.output,
         period=Period(arguments.start or end - timedelta(days=DEFAULT_PERIOD_DAYS), end),
         row_cap=arguments.row_cap,
+        limit=arguments.limit,
         legacy_quotes=arguments.legacy_quotes,
         keywords=dict(arguments.keyword),
     )
@@ -157,6 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     collect.add_argument("--computers-export", help="the console's Computers list, to copy into the bundle")
     collect.add_argument("--custom-rules-export", help="the console's Custom Rules list, likewise")
     collect.add_argument("--row-cap", type=int, default=DEFAULT_ROW_CAP, help="unapproved files per chunk")
+    collect.add_argument("--limit", type=int, help="cut the approval and error events to so many rows")
     collect.add_argument("--legacy-quotes", action="store_true", help="put extra quotes around free text")
     collect.add_argument("--parallel-reports", type=int, default=4, help="how many reports run at a time")
     collect.add_argument(

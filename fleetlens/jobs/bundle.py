@@ -88,8 +88,8 @@ OUTCOME_SCHEMA = "report string, file_format string, status string, row_count bi
 class Bundle:
     """A folder of reports that belongs to one snapshot and period, and refuses any other.
 
-    ``period`` and ``row_cap`` are those of the unapproved file report. ``keywords`` replaces the words in
-    the output names of the reports that it names.
+    ``period`` and ``row_cap`` are those of the unapproved file report. ``limit`` cuts the approval events and
+    the database errors to so many rows. ``keywords`` replaces the words in the output names of some reports.
     """
 
     def __init__(
@@ -99,6 +99,7 @@ class Bundle:
         *,
         period: Period | None = None,
         row_cap: int = DEFAULT_ROW_CAP,
+        limit: int | None = None,
         legacy_quotes: bool = False,
         keywords: Mapping[str, str] | None = None,
     ):
@@ -106,13 +107,19 @@ class Bundle:
         self._keywords = {report.name: report.keyword for report in REPORTS} | dict(keywords or {})
         if len(self._keywords) > len(REPORTS):
             raise ValueError(f"keywords can only be given for {[report.name for report in REPORTS]}")
+        if len(set(self._keywords.values())) < len(REPORTS):
+            raise ValueError("no two reports may have the same keyword")
         if not any(snapshot.location(name).exists() for name in TABLES):
             raise SnapshotError(f"there is no snapshot at {snapshot.folder}")
         chunking = {"period": period or default_period(snapshot), "row_cap": row_cap, "legacy_quotes": legacy_quotes}
-        self._options = {unapproved_file_report: chunking, approval_events_report: {"legacy_quotes": legacy_quotes}}
+        self._options = {
+            unapproved_file_report: chunking,
+            approval_events_report: {"limit": limit, "legacy_quotes": legacy_quotes},
+            database_error_report: {"limit": limit},
+        }
         self._snapshot = snapshot
         self.folder = Location(snapshot.spark, output)
-        self.folder.claim(snapshot.job("bundle", **chunking, keywords=self._keywords))
+        self.folder.claim(snapshot.job("bundle", **chunking, limit=limit, keywords=self._keywords))
 
     def collect(self, parallel_reports: int = 4) -> list[Outcome]:
         """Write the reports that are still missing. One that fails is recorded and stops no other."""

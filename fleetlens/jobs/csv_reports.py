@@ -29,7 +29,7 @@ from fleetlens.storage.scratch import checkpoint, output_location
 # The words by which the report tool knows a chunk of the unapproved file report.
 UNAPPROVED_KEYWORD = "Unapproved Files"
 
-# The free-text columns that older versions of the report tool expect inside an extra pair of quotes.
+# The free-text columns that the legacy style of export puts inside an extra pair of quotes.
 _LEGACY_QUOTED = (
     "process_full",
     "file_path",
@@ -86,7 +86,7 @@ def approval_events_report(
 ) -> DataFrame:
     """Export the files that custom rules approved, newest first.
 
-    All rows are exported unless a ``limit`` is given, such as the 300,000 that the report tool is sized for.
+    All rows are exported unless a ``limit`` is given, such as the customary 300,000.
     """
     events = _first_rows(approval_events(spark, source, days=days), _newest_first(), limit)
     _export(_styled(events.orderBy(*_newest_first()), legacy_quotes), output, headers.APPROVAL_EVENTS)

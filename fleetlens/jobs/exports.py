@@ -65,7 +65,7 @@ def unapproved_chunk_export(
 ) -> DataFrame:
     """Export the bare candidates of a period in time chunks, and describe each chunk as it reads back.
 
-    No chunk gets more than its share of ``min_chunks``, nor more than the report tool takes. The job stops
+    No chunk gets more than its share of ``min_chunks``, nor more than the default row cap. The job stops
     and resumes between ``instalments``, each of which publishes its chunks, so a failure loses only one.
     A window that stays too full is reported as ``too_large`` and gets no file.
     """

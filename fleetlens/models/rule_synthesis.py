@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.paths import directory_depth, full_path, generalised_directory
-from fleetlens.functions.text import has_text
+from fleetlens.functions.text import has_text, starts_with_any
 from fleetlens.functions.times import instant
 from fleetlens.operators.frames import stack
 from fleetlens.operators.joins import Lookup, enrich
@@ -19,6 +19,9 @@ from fleetlens.storage.scratch import materialize
 _RULE = ("process", "directory")
 _ANY_PROCESS = ""
 
+# A rule for any process in these folders would let users approve whatever they like.
+_USER_WRITABLE = ("c:\\users\\", "c:\\documents and settings\\", "c:\\windows\\temp")
+
 # How many segments of a rule's folder must be spelled out. A rule for any process must name at least a vendor.
 _MIN_DEPTH_ANY_PROCESS = 3
 _MIN_DEPTH_ONE_PROCESS = 2
@@ -31,15 +34,15 @@ def rule_set_synthesis(
     days: int = 28,
     held_out_days: int = 7,
     max_rules: int = 100,
-    max_harmful_share: float = 0.03,
+    max_harmful_share: float = 0.05,
     min_hosts: int = 3,
 ) -> DataFrame:
     """Propose the few folder and process rules that would safely cover the most uncovered files.
 
     A rule is safe if it applies on ``min_hosts`` hosts and at most ``max_harmful_share`` of its files are
-    harmful. Folders are tried for any process first, and what they leave is tried process by process. Of
-    nested safe folders only the outermost counts. Each event thus belongs to one rule, and the largest rules
-    can be taken at once instead of by a greedy search.
+    harmful. Folders outside the users' own are tried for any process first, and what they leave is tried
+    process by process. Of nested safe folders only the outermost counts. Each event thus belongs to one rule,
+    and the largest rules can be taken at once instead of by a greedy search.
 
     The rules are learnt without the last ``held_out_days``, for which the ``held_out`` columns show how they
     would have done. Both coverages are shares of all uncovered events, summed up to that rule.
@@ -53,7 +56,8 @@ def rule_set_synthesis(
         safe = materialize(_evidence(rows, min_depth).where(is_safe))
         return materialize(_outermost(safe).orderBy(*best_first).limit(max_rules))
 
-    by_folder = best_rules(on_a_drive.withColumn("process", F.lit(_ANY_PROCESS)), _MIN_DEPTH_ANY_PROCESS)
+    protected = on_a_drive.where(~starts_with_any("folder", *_USER_WRITABLE))
+    by_folder = best_rules(protected.withColumn("process", F.lit(_ANY_PROCESS)), _MIN_DEPTH_ANY_PROCESS)
     by_process = best_rules(_outside(on_a_drive, by_folder).where(has_text("process")), _MIN_DEPTH_ONE_PROCESS)
 
     so_far = Window.orderBy(*best_first)

@@ -38,7 +38,7 @@ def error_context(
 ) -> DataFrame:
     """The errors of the last days, with the restarts, cache checks and blocks near them on the same host.
 
-    An agent that has lost its database forgets its approvals, so such blocks are no fault of the policy.
+    Blocks that gather around an error point at the agent rather than at the policy.
     """
     snapshot = open_snapshot(spark, source)
     since = snapshot.days_ago(days)

@@ -15,7 +15,7 @@ from fleetlens.plans.vocabulary import file_or_null
 from fleetlens.sources.snapshot import Snapshot, Source, open_snapshot
 
 # The number of consecutive event ids of one host that a task puts in order.
-_IDS_PER_PIECE = 2**20
+_IDS_PER_PIECE = 2**16
 
 # 2 ** 14 registers give a distinct count a standard error of 0.8 percent.
 _SKETCH_BITS = 14

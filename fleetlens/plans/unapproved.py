@@ -22,7 +22,7 @@ from fleetlens.storage.scratch import materialize
 
 DEFAULT_PERIOD_DAYS = 7
 
-# The most candidates that the report tool takes in one file.
+# The most candidates in one file of an export.
 DEFAULT_ROW_CAP = 300_000
 
 # File types that are not worth a rule.

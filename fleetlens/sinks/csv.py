@@ -36,7 +36,7 @@ def csv_record(frame: DataFrame, columns: Iterable[str]) -> Column:
 
 
 def in_literal_quotes(text: ColumnOrName) -> Column:
-    """Text with a pair of quotes as part of its value, which older versions of the report tool expect."""
+    """Text with a pair of quotes as part of its value, as in the legacy style of export."""
     return F.concat(F.lit('"'), text, F.lit('"'))
 
 

@@ -75,7 +75,13 @@ def test_an_empty_server_gives_a_whole_bundle_of_headers(spark, empty_fleet, tmp
 
 @pytest.mark.parametrize(
     "mistake",
-    [["--start", "2024-02-01"], ["--row-cap", "0"], ["--source", "/nowhere"], ["--keyword", "no_such_report=x"]],
+    [
+        ["--start", "2024-02-01"],
+        ["--row-cap", "0"],
+        ["--source", "/nowhere"],
+        ["--keyword", "no_such_report=x"],
+        ["--keyword", "fleet_load_report=Daily Prune"],
+    ],
 )
 def test_bad_requests_are_refused_before_anything_is_written(spark, small_fleet, tmp_path, mistake):
     assert run("collect", "--source", small_fleet, "--output", tmp_path / "bundle", *mistake) == EXIT_BAD_REQUEST
@@ -87,6 +93,7 @@ def test_one_query_runs_with_options(spark, small_fleet, tmp_path):
     assert run("run", "top_blocked_files", "--source", small_fleet, *options) == EXIT_OK
     assert {row.file_rank for row in spark.read.parquet(str(tmp_path / "top")).collect()} == {1}
     assert run("run", "host_status", "--source", small_fleet, "--option", "top=1") == EXIT_BAD_REQUEST
+    assert run("run", "unapproved_candidates", "--source", small_fleet, "--option", "row_cap=1") == EXIT_REPORT_FAILED
 
 
 def test_arriving_files_feed_a_monitor_and_the_daily_counts(spark, small_fleet, tmp_path):

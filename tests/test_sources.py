@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from fleetlens.cli import EXIT_OK, main
 from fleetlens.period import Period
 from fleetlens.plans.quality import dangling_reference_audit, snapshot_load_validation, table_footprint
 from fleetlens.sources.console import import_console_exports
@@ -130,8 +131,9 @@ def test_an_extract_is_an_exact_copy_and_can_be_resumed(spark, rough_fleet, tmp_
     with pytest.raises(Exception, match=last.upper()):
         extract_snapshot(spark, database, tmp_path / "copy", as_of=datetime(2030, 1, 1))
     load(last)
-    copy = extract_snapshot(spark, database, tmp_path / "copy")
+    assert main(["extract", "--url", database.url, "--output", str(tmp_path / "copy")]) == EXIT_OK
 
+    copy = Snapshot(spark, tmp_path / "copy")
     assert copy.as_of == datetime(2030, 1, 1)
     assert database.read(spark, "agent_events").rdd.getNumPartitions() == 2
     for name in TABLES:

@@ -28,7 +28,10 @@ def inbox(tmp_path):
 
 
 def deliver(inbox, rows):
-    pq.write_table(arrow_table("agent_events", rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+    """Put a whole file into the inbox at once."""
+    target = inbox / f"{len(list(inbox.iterdir()))}.parquet"
+    pq.write_table(arrow_table("agent_events", rows), inbox / "_arriving")
+    (inbox / "_arriving").rename(target)
 
 
 def shuffled_thirds(folder):
@@ -86,6 +89,18 @@ def test_a_log_of_many_files_is_replayed_in_batches_from_where_it_lies(spark, ro
     assert not list((folder / "replay").rglob("*.parquet"))
 
 
+def test_a_running_monitor_keeps_its_table_current(spark, empty_fleet, tmp_path, inbox):
+    monitor = ResendDedup(Snapshot(spark, empty_fleet), tmp_path / "monitor")
+    (query,) = monitor.start(inbox, interval="100 milliseconds")
+    try:
+        for copies in (1, 2):
+            deliver(inbox, events({"event_id": copies}))
+            query.processAllAvailable()
+            assert rows_of(monitor.result(), "copies") == [(copies,)]
+    finally:
+        query.stop()
+
+
 def test_a_file_with_an_old_date_is_not_overlooked(spark, empty_fleet, tmp_path, inbox):
     monitor = ResendDedup(Snapshot(spark, empty_fleet), tmp_path / "monitor")
     deliver(inbox, events({}))

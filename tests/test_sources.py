@@ -23,7 +23,8 @@ def test_extra_columns_are_ignored_and_faults_are_named(spark, tmp_path):
     pq.write_table(names.append_column("extra", pa.array([1])), tmp_path / "filenames.parquet")
     pq.write_table(arrow_table("pathnames", []).drop_columns("pathname"), tmp_path / "pathnames.parquet")
     pq.write_table(pa.table({"publisher_id": ["1"]}), tmp_path / "publishers.parquet")
-    (tmp_path / "antibodies.parquet").write_text("not Parquet, on purpose")
+    # A corrupt file, made up for the test.
+    (tmp_path / "antibodies.parquet").write_text("not Parquet")
     snapshot = Snapshot(spark, tmp_path)
     assert rows_of(snapshot.table("filenames")) == [(1, None)]
     faults = {

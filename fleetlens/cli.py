@@ -82,16 +82,19 @@ def _collect(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    snapshot = Snapshot(spark, arguments.source, arguments.as_of)
     options = dict(arguments.option)
     if arguments.output:
         options["output"] = arguments.output
-    if arguments.start or arguments.end:
-        options["period"] = Period(arguments.start or datetime.min, arguments.end)
+    if arguments.start:
+        options["period"] = Period(arguments.start, arguments.end or snapshot.as_of)
+    elif arguments.end:
+        raise ValueError("a period with an --end also needs a --start")
     query = QUERIES[arguments.query]
     _, _, *accepted = inspect.signature(query).parameters
     if unknown := options.keys() - accepted:
         raise ValueError(f"{arguments.query} has no option {sorted(unknown)}; its options are {accepted}")
-    result = query(spark, Snapshot(spark, arguments.source, arguments.as_of), **options)
+    result = query(spark, snapshot, **options)
     if arguments.save is None:
         result.show(truncate=60)
     else:

@@ -1,6 +1,6 @@
 """The six reports that are one table each and are exported as CSV. Each returns its rows, typed."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from fleetlens.sinks.chunked import ChunkedExport
 from fleetlens.sinks.csv import in_literal_quotes, write_csv
 from fleetlens.sources.snapshot import Source, open_snapshot
 from fleetlens.storage.location import PathLike
-from fleetlens.storage.scratch import checkpoint, output_location
+from fleetlens.storage.scratch import checkpoint, new_output, output_location
 
 # The words by which the report tool knows a chunk of the unapproved file report.
 UNAPPROVED_KEYWORD = "Unapproved Files"
@@ -47,8 +47,9 @@ def approval_metrics_report(
     spark: SparkSession, source: Source, output: PathLike | None = None, *, days: int = 28
 ) -> DataFrame:
     """Export each live host's status and approval coverage, the least globally approved first."""
+    target = new_output(spark, output, "export")
     metrics = checkpoint(approval_metrics(spark, source, days=days))
-    _export(metrics.orderBy("global_ratio", "host_id"), output, headers.APPROVAL_METRICS)
+    write_csv(metrics.orderBy("global_ratio", "host_id"), target, headers.APPROVAL_METRICS)
     return metrics
 
 
@@ -56,8 +57,9 @@ def rule_approvals_report(
     spark: SparkSession, source: Source, output: PathLike | None = None, *, days: int = 28
 ) -> DataFrame:
     """Export how many files each rule approved each day."""
+    target = new_output(spark, output, "export")
     counts = checkpoint(rule_approvals_daily(spark, source, days=days))
-    _export(counts.withColumn("day", F.date_format("day", "MM/dd/yyyy")), output, headers.RULE_APPROVALS)
+    write_csv(counts.withColumn("day", F.date_format("day", "MM/dd/yyyy")), target, headers.RULE_APPROVALS)
     return counts
 
 
@@ -70,8 +72,9 @@ def block_analysis_report(
     include_allowed: bool = False,
 ) -> DataFrame:
     """Export the daily counts of enforcement events by outcome, cause and file."""
+    target = new_output(spark, output, "export")
     blocks = checkpoint(block_analysis(spark, source, period=period, include_allowed=include_allowed))
-    _export(blocks, output, headers.BLOCK_ANALYSIS)
+    write_csv(blocks, target, headers.BLOCK_ANALYSIS)
     return blocks
 
 
@@ -88,8 +91,9 @@ def approval_events_report(
 
     All rows are exported unless a ``limit`` is given, such as the customary 300,000.
     """
+    target = new_output(spark, output, "export")
     events = _first_rows(approval_events(spark, source, days=days), _newest_first(), limit)
-    _export(_styled(events.orderBy(*_newest_first()), legacy_quotes), output, headers.APPROVAL_EVENTS)
+    write_csv(_styled(events.orderBy(*_newest_first()), legacy_quotes), target, headers.APPROVAL_EVENTS)
     return events
 
 
@@ -100,9 +104,10 @@ def database_error_report(
 
     All rows are exported unless a ``limit`` is given, which loses the computers late in the alphabet.
     """
+    target = new_output(spark, output, "export")
     order = [fold("computer_name"), "event_time", "event_id", "local_state", "executed"]
     events = _first_rows(error_context(spark, source, days=days), order, limit)
-    _export(events.orderBy(*order), output, headers.ERROR_CONTEXT)
+    write_csv(events.orderBy(*order), target, headers.ERROR_CONTEXT)
     return events
 
 
@@ -147,7 +152,3 @@ def _styled(rows: DataFrame, legacy_quotes: bool) -> DataFrame:
     if not legacy_quotes:
         return rows
     return rows.withColumns({name: in_literal_quotes(name) for name in _LEGACY_QUOTED if name in rows.columns})
-
-
-def _export(rows: DataFrame, output: PathLike | None, titles: Mapping[str, str]) -> None:
-    write_csv(rows, output_location(rows.sparkSession, output, "export"), titles)

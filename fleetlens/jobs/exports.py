@@ -18,7 +18,7 @@ from fleetlens.sinks.csv import csv_record, in_literal_quotes, write_csv
 from fleetlens.sinks.fixed_width import table_lines, write_fixed_width
 from fleetlens.sources.snapshot import Source, open_snapshot
 from fleetlens.storage.location import PathLike
-from fleetlens.storage.scratch import materialize, output_location
+from fleetlens.storage.scratch import materialize, new_output, output_location
 
 log = logging.getLogger(__name__)
 
@@ -42,15 +42,16 @@ def event_csv_export(spark: SparkSession, source: Source, output: PathLike | Non
             in_literal_quotes(or_empty("param3")).alias("param3"),
         )
     )
-    write_csv(events, output_location(spark, output, "events"))
+    write_csv(events, new_output(spark, output, "events"))
     return events.select("event_id", csv_record(events, events.columns).alias("record"))
 
 
 def fixed_width_export(spark: SparkSession, source: Source, output: PathLike | None = None) -> DataFrame:
     """Write the file catalogue as a fixed-width table, by file id, and return its numbered lines."""
+    target = new_output(spark, output, "catalogue")
     catalogue = open_snapshot(spark, source).table("antibodies")
     lines = table_lines(catalogue.select(*_CATALOGUE_COLUMNS), order=["antibody_id"])
-    write_fixed_width(lines, output_location(spark, output, "catalogue"))
+    write_fixed_width(lines, target)
     return lines
 
 

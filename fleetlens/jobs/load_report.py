@@ -19,7 +19,7 @@ from fleetlens.plans.load import (
 from fleetlens.sinks.text_report import Content, ResultSet, Section, write_text_report
 from fleetlens.sources.snapshot import Snapshot, Source, open_snapshot
 from fleetlens.storage.location import PathLike
-from fleetlens.storage.scratch import output_location
+from fleetlens.storage.scratch import new_output
 
 
 def fleet_load_report(spark: SparkSession, source: Source, output: PathLike | None = None) -> DataFrame:
@@ -35,7 +35,7 @@ def fleet_load_report(spark: SparkSession, source: Source, output: PathLike | No
         Section(daily_throughput, _throughput_table),
         Section(performance_history, _history_table),
     ]
-    target = output_location(spark, output, "report.rpt")
+    target = new_output(spark, output, "report.rpt")
     sync, averages, backlog, throughput, history = write_text_report(snapshot, target, sections)
     # The throughput has one row per day of its three weeks.
     days_back = F.row_number().over(Window.orderBy(F.desc("day")))

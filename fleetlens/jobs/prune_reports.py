@@ -26,7 +26,7 @@ from fleetlens.plans.settings import NUMBER_SETTINGS, VERSION_SETTINGS, retentio
 from fleetlens.sinks.text_report import Content, ResultSet, Section, shown, write_text_report
 from fleetlens.sources.snapshot import Snapshot, Source, open_snapshot
 from fleetlens.storage.location import PathLike
-from fleetlens.storage.scratch import output_location
+from fleetlens.storage.scratch import new_output
 
 
 def daily_prune_report(spark: SparkSession, source: Source, output: PathLike | None = None) -> DataFrame:
@@ -47,7 +47,7 @@ def daily_prune_report(spark: SparkSession, source: Source, output: PathLike | N
         Section(dependent_event_retention, _event_dependents),
         Section(stale_host_count, _stale_hosts),
     ]
-    target = output_location(spark, output, "report.rpt")
+    target = new_output(spark, output, "report.rpt")
     _, deletions, groups, funnel, _, by_age, extent, by_size, dependents, hosts = write_text_report(
         open_snapshot(spark, source), target, sections, timed=True
     )
@@ -78,14 +78,14 @@ def daily_prune_report(spark: SparkSession, source: Source, output: PathLike | N
 
 def file_purge_report(spark: SparkSession, source: Source, output: PathLike | None = None) -> DataFrame:
     """Write how many catalogued files are on no host any more, and how many of them a purge could remove."""
-    target = output_location(spark, output, "report.rpt")
+    target = new_output(spark, output, "report.rpt")
     (funnel,) = write_text_report(open_snapshot(spark, source), target, [Section(file_purge_funnel, _file_purge)])
     return funnel
 
 
 def dictionary_pruning_report(spark: SparkSession, source: Source, output: PathLike | None = None) -> DataFrame:
     """Write how many path and file names nothing refers to, and the space that removing them would free."""
-    target = output_location(spark, output, "report.rpt")
+    target = new_output(spark, output, "report.rpt")
     (space,) = write_text_report(open_snapshot(spark, source), target, [Section(orphan_space, _orphans)])
     return space
 

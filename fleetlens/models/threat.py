@@ -18,7 +18,7 @@ from fleetlens.operators.joins import enrich
 from fleetlens.plans.lookups import file_flags, names, paths
 from fleetlens.sources.snapshot import Snapshot, Source, open_snapshot
 from fleetlens.storage.location import Location, PathLike
-from fleetlens.storage.scratch import materialize, output_location
+from fleetlens.storage.scratch import materialize, new_output
 
 log = logging.getLogger(__name__)
 
@@ -119,10 +119,10 @@ class ThreatModel:
 
 def file_threat_scores(spark: SparkSession, source: Source, output: PathLike | None = None) -> DataFrame:
     """Score every file's chance of being harmful, and save the model with its held-out quality to ``output``."""
+    folder = new_output(spark, output, "threat_model")
     files = materialize(file_features(open_snapshot(spark, source)))
     model = ThreatModel.train(files.where("split = 'train'"))
     quality = model.quality(files.where("split = 'test'"))
-    folder = output_location(spark, output, "threat_model")
     model.save(folder, quality)
     log.info("Saved the threat model to %s; on held-out files: %s", folder, quality)
     return model.score(files).select("antibody_id", "split", "score")

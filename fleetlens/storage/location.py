@@ -63,6 +63,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def require_absent(self) -> None:
+        if self.exists():
+            raise FileExistsError(f"{self} already exists")
+
     def size(self) -> int:
         return self._files.getFileStatus(self._path).getLen()
 
@@ -97,8 +101,7 @@ class Location:
         self._files.mkdirs(self._path)
 
     def rename_to(self, target: "Location") -> None:
-        if target.exists():
-            raise FileExistsError(f"{target} already exists")
+        target.require_absent()
         target.parent.make_folder()
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
@@ -115,8 +118,7 @@ class Location:
     @contextmanager
     def publishing(self) -> Iterator[Self]:
         """Give a hidden path to write to, and rename it to this one if the block succeeds."""
-        if self.exists():
-            raise FileExistsError(f"{self} already exists")
+        self.require_absent()
         with self.parent.drafting() as draft:
             yield draft
             draft.rename_to(self)

@@ -38,6 +38,13 @@ def output_location(spark: SparkSession, output: PathLike | None, name: str) ->
     return location
 
 
+def new_output(spark: SparkSession, output: PathLike | None, name: str) -> Location:
+    """Like :func:`output_location`, for a job that cannot resume: a path in use is refused before any work."""
+    location = output_location(spark, output, name)
+    location.require_absent()
+    return location
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once, keeping its partitions and their order."""
     shared_folder(frame.sparkSession)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fleetlens.operators.frames import stack
 from fleetlens.sources.snapshot import EVENT_DAY, Source
-from fleetlens.storage.location import PathLike
+from fleetlens.storage.location import Location, PathLike
 from fleetlens.streaming.monitor import AggregateMonitor, Monitor
 
 
@@ -30,13 +30,15 @@ class EventIngest(Monitor):
             "agent_events": stored.hint("rebalance", EVENT_DAY).writeStream.partitionBy(EVENT_DAY),
             "quarantine": judged.where("outcome IS NOT NULL").writeStream,
         }
-        return {name: writer.format("parquet").option("path", self._path(name)) for name, writer in writers.items()}
+        return {
+            name: writer.format("parquet").option("path", str(self._table(name))) for name, writer in writers.items()
+        }
 
     def result(self) -> DataFrame:
         """The number and range of ids of the stored and the quarantined events, per day and outcome."""
         reader = self.snapshot.spark.read.schema("event_id bigint, event_time timestamp_ntz, outcome string")
         return (
-            stack(reader.parquet(self._path(name)) for name in ("agent_events", "quarantine"))
+            stack(reader.parquet(self._table(name).pattern) for name in ("agent_events", "quarantine"))
             .groupBy(F.expr("date(event_time) AS day"), F.expr("coalesce(outcome, 'stored') AS outcome"))
             .agg(
                 F.expr("count(*) AS event_count"),
@@ -45,8 +47,8 @@ class EventIngest(Monitor):
             )
         )
 
-    def _path(self, table: str) -> str:
-        return str(self.folder / f"{table}.parquet")
+    def _table(self, name: str) -> Location:
+        return self.folder / f"{name}.parquet"
 
 
 class ResendDedup(AggregateMonitor):

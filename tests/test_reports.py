@@ -92,6 +92,14 @@ def test_unapproved_files_fail_rather_than_truncate(spark, snapshot_of, output):
     assert not output.exists()
 
 
+@pytest.mark.parametrize("report", [approval_metrics_report, daily_prune_report])
+def test_an_output_in_use_is_refused_before_the_source_is_read(spark, tmp_path, output, report):
+    output.write_text("mine")
+    with pytest.raises(FileExistsError):
+        report(spark, tmp_path / "no snapshot", output)
+    assert output.read_text() == "mine"
+
+
 def test_the_load_report_has_its_five_tables_in_order(spark, small_fleet, output):
     fleet_load_report(spark, small_fleet, output)
     lines = output.read_bytes().decode().split("\r\n")

@@ -58,7 +58,9 @@ def write_csv(frame: DataFrame, target: Location, headers: Mapping[str, str] | N
     ``headers`` picks the columns and gives each its title; by default all are written under their names.
     """
     headers = headers or {name: name for name in frame.columns}
-    lines = frame.select(under_header(csv_record(frame, headers), headers.values(), row_in_partition() == 0))
+    # The explode keeps Spark from numbering in-memory rows while it plans, before they are dealt to partitions.
+    records = frame.select(F.explode(F.array(csv_record(frame, headers))).alias("record"))
+    lines = records.select(under_header(F.col("record"), headers.values(), row_in_partition() == 0))
     write_lines(lines, target, "csv", if_empty=header_line(headers.values()))
 
 

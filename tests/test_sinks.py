@@ -47,6 +47,11 @@ def test_every_file_has_the_header_and_the_files_keep_the_order(spark, tmp_path)
     assert read_csv(tmp_path / "out") == (["id"], [[str(value)] for value in range(15, 120)])
 
 
+def test_rows_made_in_the_application_also_get_a_header_in_every_file(spark, tmp_path):
+    write_csv(literal_frame(spark, zip("abc"), "letter string"), Location(spark, tmp_path / "out"))
+    assert read_csv(tmp_path / "out") == (["letter"], [["a"], ["b"], ["c"]])
+
+
 def test_an_empty_export_still_has_its_header(spark, tmp_path):
     write_csv(spark.range(0), Location(spark, tmp_path / "out"))
     assert file_texts(tmp_path / "out", "*") == ["id\r\n"]

@@ -153,62 +153,71 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fleetlens", description="Health checks for an allow-listing fleet.")
     parser.add_argument("--verbose", action="store_true", help="log the full trace of every failure")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    _define_collect(commands.add_parser("collect", help="write or finish the bundle of ten reports"))
+    _define_run(commands.add_parser("run", help="run one query or job"))
+    _define_extract(commands.add_parser("extract", help="copy the live database into a snapshot"))
+    _define_watch(commands.add_parser("watch", help="keep a monitor's table current as event files arrive"))
+    _define_count(commands.add_parser("count", help="merge a load of events into a table of daily counts"))
+    return parser
+
 
-    reporting = argparse.ArgumentParser(add_help=False)
-    reporting.add_argument("--source", required=True, help="the snapshot folder")
-    reporting.add_argument("--as-of", type=_moment, help="the time to look back from (default: the snapshot's)")
-    reporting.add_argument("--start", type=_moment, help="the start of the period, included")
-    reporting.add_argument("--end", type=_moment, help="the end of the period, excluded")
-
-    collect = commands.add_parser("collect", parents=[reporting], help="write or finish the bundle of ten reports")
-    collect.set_defaults(command=_collect)
-    collect.add_argument("--output", required=True, help="the bundle's folder")
-    collect.add_argument("--computers-export", help="the console's Computers list, to copy into the bundle")
-    collect.add_argument("--custom-rules-export", help="the console's Custom Rules list, likewise")
-    collect.add_argument("--row-cap", type=int, default=DEFAULT_ROW_CAP, help="unapproved files per chunk")
-    collect.add_argument("--limit", type=int, help="cut the approval and error events to so many rows")
-    collect.add_argument("--legacy-quotes", action="store_true", help="put extra quotes around free text")
-    collect.add_argument("--parallel-reports", type=int, default=4, help="how many reports run at a time")
-    collect.add_argument(
+def _define_source_and_period(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--source", required=True, help="the snapshot folder")
+    parser.add_argument("--as-of", type=_moment, help="the time to look back from (default: the snapshot's)")
+    parser.add_argument("--start", type=_moment, help="the start of the period, included")
+    parser.add_argument("--end", type=_moment, help="the end of the period, excluded")
+
+
+def _define_collect(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(command=_collect)
+    _define_source_and_period(parser)
+    parser.add_argument("--output", required=True, help="the bundle's folder")
+    parser.add_argument("--computers-export", help="the console's Computers list, to copy into the bundle")
+    parser.add_argument("--custom-rules-export", help="the console's Custom Rules list, likewise")
+    parser.add_argument("--row-cap", type=int, default=DEFAULT_ROW_CAP, help="unapproved files per chunk")
+    parser.add_argument("--limit", type=int, help="cut the approval and error events to so many rows")
+    parser.add_argument("--legacy-quotes", action="store_true", help="put extra quotes around free text")
+    parser.add_argument("--parallel-reports", type=int, default=4, help="how many reports run at a time")
+    parser.add_argument(
         "--keyword", type=_assignment, action="append", default=[], metavar="REPORT=WORDS", help="rename an output"
     )
 
-    run = commands.add_parser(
-        "run",
-        parents=[reporting],
-        help="run one query or job",
-        formatter_class=argparse.RawDescriptionHelpFormatter,
-        epilog="\n".join(f"{name}: {query.__doc__.splitlines()[0]}" for name, query in sorted(QUERIES.items())),
-    )
-    run.set_defaults(command=_run)
-    run.add_argument("query", choices=QUERIES, metavar="QUERY", help="one of the names below")
-    run.add_argument("--output", help="where a job writes its export or tables")
-    run.add_argument("--save", help="a new folder for the whole result as Parquet (default: show its first rows)")
-    run.add_argument(
+
+def _define_run(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(command=_run)
+    parser.formatter_class = argparse.RawDescriptionHelpFormatter
+    parser.epilog = "\n".join(f"{name}: {query.__doc__.splitlines()[0]}" for name, query in sorted(QUERIES.items()))
+    parser.add_argument("query", choices=QUERIES, metavar="QUERY", help="one of the names below")
+    _define_source_and_period(parser)
+    parser.add_argument("--output", help="where a job writes its export or tables")
+    parser.add_argument("--save", help="a new folder for the whole result as Parquet (default: show its first rows)")
+    parser.add_argument(
         "--option", type=_assignment, action="append", default=[], metavar="NAME=VALUE", help="a keyword argument"
     )
 
-    extract = commands.add_parser("extract", help="copy the live database into a snapshot")
-    extract.set_defaults(command=_extract)
-    extract.add_argument("--url", required=True, help="the JDBC URL")
-    extract.add_argument("--output", required=True, help="the snapshot's folder")
-    extract.add_argument("--properties", type=Path, help="a JSON file of JDBC properties, such as the login")
-    extract.add_argument("--table-prefix", default="", help="what stands before each table's name, such as a schema")
-    extract.add_argument("--max-connections", type=int, default=Database.max_connections)
-    extract.add_argument("--timeout", type=int, default=Database.statement_timeout_seconds, help="seconds per query")
-    extract.add_argument("--as-of", type=_moment, help="the time on the server's clock (default: now, in UTC)")
-
-    watch = commands.add_parser("watch", help="keep a monitor's table current as event files arrive")
-    watch.set_defaults(command=_watch)
-    watch.add_argument("monitor", choices=MONITORS)
-    watch.add_argument("--source", required=True, help="the snapshot with the hosts, names and rules")
-    watch.add_argument("--inbox", required=True, help="the folder in which Parquet files of events arrive")
-    watch.add_argument("--output", required=True, help="the monitor's folder")
-    watch.add_argument("--every", help="keep running at this interval, like '1 minute' (default: catch up and stop)")
-
-    count = commands.add_parser("count", help="merge a load of events into a table of daily counts")
-    count.set_defaults(command=_count)
-    count.add_argument("--load", required=True, type=int, help="the load's number; a repeated one changes nothing")
-    count.add_argument("--events", required=True, help="the load's Parquet files")
-    count.add_argument("--output", required=True, help="the table's folder")
-    return parser
+
+def _define_extract(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(command=_extract)
+    parser.add_argument("--url", required=True, help="the JDBC URL")
+    parser.add_argument("--output", required=True, help="the snapshot's folder")
+    parser.add_argument("--properties", type=Path, help="a JSON file of JDBC properties, such as the login")
+    parser.add_argument("--table-prefix", default="", help="what stands before each table's name, such as a schema")
+    parser.add_argument("--max-connections", type=int, default=Database.max_connections, help="open at a time")
+    parser.add_argument("--timeout", type=int, default=Database.statement_timeout_seconds, help="seconds per query")
+    parser.add_argument("--as-of", type=_moment, help="the time on the server's clock (default: now, in UTC)")
+
+
+def _define_watch(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(command=_watch)
+    parser.add_argument("monitor", choices=MONITORS)
+    parser.add_argument("--source", required=True, help="the snapshot with the hosts, names and rules")
+    parser.add_argument("--inbox", required=True, help="the folder in which Parquet files of events arrive")
+    parser.add_argument("--output", required=True, help="the monitor's folder")
+    parser.add_argument("--every", help="keep running at this interval, like '1 minute' (default: catch up and stop)")
+
+
+def _define_count(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(command=_count)
+    parser.add_argument("--load", required=True, type=int, help="the load's number; a repeated one changes nothing")
+    parser.add_argument("--events", required=True, help="the load's Parquet files")
+    parser.add_argument("--output", required=True, help="the table's folder")

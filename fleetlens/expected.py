@@ -16,6 +16,7 @@ def _statements() -> dict[str, str]:
 
 
 def has_expected_sql(name: str) -> bool:
+    """Whether plain SQL states this query's result."""
     return name in _statements()
 
 

@@ -16,10 +16,12 @@ def full_path(directory: ColumnOrName, name: ColumnOrName, platform: ColumnOrNam
 
 
 def is_network(path: ColumnOrName) -> Column:
+    """Whether the path names a network share."""
     return as_column(path).startswith("\\\\")
 
 
 def is_logon_share(path: ColumnOrName) -> Column:
+    """Whether the path lies in one of the domain shares from which logon scripts run."""
     return contains_any(path, "\\netlogon", "\\sysvol\\")
 
 

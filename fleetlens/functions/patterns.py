@@ -20,6 +20,7 @@ def glob_to_like(glob: ColumnOrName) -> Column:
 
 
 def like_to_glob(pattern: ColumnOrName) -> Column:
+    """A pattern as users write it. A literal underscore comes back as a question mark."""
     return F.translate(pattern, "%_", "*?")
 
 

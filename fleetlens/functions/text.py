@@ -26,25 +26,30 @@ def has_text(text: ColumnOrName) -> Column:
 
 
 def equals_any(text: ColumnOrName, *values: str) -> Column:
+    """Whether the text is one of the values, but for case and trailing spaces."""
     return fold(text).isin([value.lower() for value in values])
 
 
 def starts_with_any(text: ColumnOrName, *prefixes: str) -> Column:
+    """Whether the text starts with one of the prefixes, in any case."""
     lowered = F.lower(text)
     return reduce(or_, (lowered.startswith(prefix.lower()) for prefix in prefixes))
 
 
 def ends_with_any(text: ColumnOrName, *suffixes: str) -> Column:
+    """Whether the text ends in one of the suffixes, in any case."""
     lowered = F.lower(text)
     return reduce(or_, (lowered.endswith(suffix.lower()) for suffix in suffixes))
 
 
 def contains_any(text: ColumnOrName, *fragments: str) -> Column:
+    """Whether the text holds one of the fragments, in any case."""
     lowered = F.lower(text)
     return reduce(or_, (lowered.contains(fragment.lower()) for fragment in fragments))
 
 
 def or_empty(text: ColumnOrName) -> Column:
+    """The text, or empty text for null."""
     return F.coalesce(text, F.lit(""))
 
 

@@ -40,6 +40,8 @@ SCHEMA_CHECK_TABLE = "validation_schema"
 
 @dataclass(frozen=True)
 class Report:
+    """One of the bundle's reports: the job that writes it, and how its output is named and read back."""
+
     job: Callable[..., DataFrame]
     # The words that the report tool looks for in the name of the output.
     keyword: str

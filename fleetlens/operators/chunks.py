@@ -19,6 +19,7 @@ class RowCapExceeded(RuntimeError):
 
 
 def check_row_cap(row_cap: int) -> None:
+    """Refuse a cap that no row could meet."""
     if row_cap < 1:
         raise ValueError(f"the row cap must be at least 1, not {row_cap}")
 

@@ -12,6 +12,7 @@ from fleetlens.sources.snapshot import Snapshot, Source, open_snapshot
 
 
 def live_hosts(snapshot: Snapshot) -> DataFrame:
+    """The hosts that have not been deleted."""
     return snapshot.table("hostmain").where("deleted = 0")
 
 

@@ -53,4 +53,5 @@ def file_flags() -> Column:
 
 
 def is_installer(snapshot: Snapshot) -> Column:
+    """Whether a file's flags mark it as an installer, which passes its approval on to what it writes."""
     return starts_with_any(snapshot.decode("file_flags", file_flags()), "Installer")

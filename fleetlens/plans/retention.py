@@ -41,6 +41,7 @@ def is_aged_event(snapshot: Snapshot) -> Column:
 
 
 def is_aged_deletion(snapshot: Snapshot) -> Column:
+    """Whether a row of ``holder_rows`` records a deleted instance and is past its period."""
     aged = F.col("row_date") < instant(settings_of(snapshot).instance_cutoff)
     return (F.col("source_table") == DELETED_INSTANCES) & aged
 

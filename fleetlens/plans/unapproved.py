@@ -42,6 +42,7 @@ VENDOR_COLUMNS = ("publisher", "company", "product", "program_name", "root_publi
 
 
 def default_period(snapshot: Snapshot) -> Period:
+    """The week before the snapshot was taken."""
     return Period.ending(snapshot.as_of, DEFAULT_PERIOD_DAYS)
 
 

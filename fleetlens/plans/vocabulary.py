@@ -28,7 +28,7 @@ UNSET_TIME = datetime(1900, 1, 1)
 
 @dataclass(frozen=True)
 class EventKind:
-    """A family of events, known by their subtype text because the numbers vary between servers.
+    """A family of events, known by their subtype text, since several numbers can share one.
 
     A text belongs if it equals, starts with or contains one of the given texts, in any case, unless it also
     contains ``without``.
@@ -83,18 +83,22 @@ ERROR_CONTEXT = EventKind(
 
 
 def subtype_text(snapshot: Snapshot) -> Column:
+    """An event's subtype in words, or null if the server has none for it."""
     return snapshot.decode("event_subtype", "subtype")
 
 
 def is_new_unapproved() -> Column:
+    """Whether an event reports a new unapproved file, going by its number and not its text."""
     return F.expr(f"subtype = {NEW_UNAPPROVED_SUBTYPE}")
 
 
 def is_locally_approved() -> Column:
+    """Whether an instance is approved on its host; null if its state is unknown."""
     return F.expr(f"local_state IN {LOCALLY_APPROVED_STATES}")
 
 
 def is_approved(state: str = "simple_state") -> Column:
+    """Whether a file or publisher is approved for the whole fleet; null if its state is unknown."""
     return equals_any(state, "Approved")
 
 

@@ -18,6 +18,8 @@ from fleetlens.storage.location import Location
 
 @dataclass(frozen=True, order=True)
 class Chunk:
+    """One window of a plan, with the range of bins that it spans."""
+
     start: datetime
     end: datetime
     fits: bool

@@ -41,6 +41,7 @@ def in_literal_quotes(text: ColumnOrName) -> Column:
 
 
 def header_line(headers: Iterable[str]) -> str:
+    """The first line of a file, with its line end."""
     def quoted(header: str) -> str:
         return '"' + header.replace('"', '""') + '"' if set(header) & set(',"\r\n') else header
 

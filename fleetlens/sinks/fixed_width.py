@@ -17,10 +17,12 @@ NULL_CELL = "NULL"
 
 
 def padded(cells: Sequence[str], widths: Sequence[int]) -> str:
+    """One line of a table. Every cell is padded, the last one too."""
     return " ".join(cell.ljust(width) for cell, width in zip(cells, widths, strict=True))
 
 
 def heading(names: Sequence[str], widths: Sequence[int]) -> list[str]:
+    """The line of column names and the line of dashes below it."""
     return [padded(names, widths), " ".join("-" * width for width in widths)]
 
 

@@ -24,6 +24,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ResultSet:
+    """One small table of a text report."""
+
     headers: Sequence[str]
     rows: Sequence[Sequence]
 

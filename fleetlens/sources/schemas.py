@@ -17,6 +17,8 @@ TIME = T.TimestampNTZType()
 
 @dataclass(frozen=True)
 class TableSpec:
+    """A table's columns, and those that identify a row if any do."""
+
     schema: T.StructType
     key: tuple[str, ...] = ()
 

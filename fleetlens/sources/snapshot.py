@@ -132,6 +132,7 @@ Source = PathLike | Snapshot
 
 
 def open_snapshot(spark: SparkSession, source: Source) -> Snapshot:
+    """The snapshot in a folder, or the one given if it is open already."""
     return source if isinstance(source, Snapshot) else Snapshot(spark, source)
 
 

@@ -1,7 +1,8 @@
 """The Spark session that the command line uses, and running several Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -37,6 +38,17 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str
     return unset
 
 
+@contextmanager
+def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Like :func:`apply_defaults`, until the block ends."""
+    applied = apply_defaults(spark, defaults)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
+
+
 def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], workers: int = 8
 ) -> list[Result]:

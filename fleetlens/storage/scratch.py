@@ -11,10 +11,13 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens.session import temporary_defaults
 from fleetlens.storage.location import Location, PathLike
 
 log = logging.getLogger(__name__)
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The cluster's checkpoint folder. Only a single-process session may do without naming one."""
@@ -54,11 +57,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once, as a Parquet table that lasts until the application ends.
 
-    Unlike a checkpoint, the table has a measured size, on which later joins can decide to broadcast.
+    Unlike a checkpoint, the table has a measured size, on which later joins can decide to broadcast. Nothing
+    needs the shuffles that led to it again, so their files are released at once.
     """
     spark = frame.sparkSession
     table = _application_folder(spark, str(shared_folder(spark))) / uuid4().hex
-    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(str(table))
+    with temporary_defaults(spark, _RELEASE_SHUFFLES):
+        frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(str(table))
     return spark.read.schema(frame.schema).parquet(table.pattern)
 
 

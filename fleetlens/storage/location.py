@@ -88,8 +88,12 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Publish a new UTF-8 file."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Publish a new file."""
         with self.publishing() as draft, closing(draft._files.create(draft._path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def copy_to(self, target: "Location") -> None:
         """Publish a byte-for-byte copy of this file or folder."""

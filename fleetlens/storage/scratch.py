@@ -6,6 +6,7 @@ Nothing is held on an executor's own disk, so losing an executor costs only the
 import logging
 import re
 import tempfile
+from collections.abc import Sequence
 from functools import cache
 from uuid import uuid4
 
@@ -54,16 +55,17 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a frame once, as a Parquet table that lasts until the application ends.
 
     Unlike a checkpoint, the table has a measured size, on which later joins can decide to broadcast. Nothing
-    needs the shuffles that led to it again, so their files are released at once.
+    needs the shuffles that led to it again, so their files are released at once. Partition columns come last.
     """
     spark = frame.sparkSession
     table = _application_folder(spark, str(shared_folder(spark))) / uuid4().hex
     with temporary_defaults(spark, _RELEASE_SHUFFLES):
-        frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(str(table))
+        writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.parquet(str(table), partitionBy=list(partition_by) or None)
     return spark.read.schema(frame.schema).parquet(table.pattern)
 
 

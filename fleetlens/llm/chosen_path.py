@@ -78,13 +78,17 @@ class ChosenPathJoin:
         return kept.dropDuplicates(["key"]).select("row.*")
 
     def runs_needed(self, depth: int) -> int:
-        """The fewest runs that reach the target recall if all buckets lie at this depth."""
+        """The fewest runs that reach the target recall if all buckets lie at this depth.
+
+        A run's first split is drawn once for all pairs, so its luck does not average out over a corpus. Only the
+        children that it is sure to have are counted.
+        """
         whole, extra = divmod(1 / self.threshold, 1)
         shared_tokens = np.arange(TOKENS + 1)
         together = np.where(shared_tokens >= self._least_agreement, 1.0, 0.0)
-        for _ in range(depth):
+        for one_more in [extra] * (depth - 1) + [0]:
             parted = 1 - together * shared_tokens / TOKENS
-            together = 1 - parted**whole * (1 - extra + extra * parted)
+            together = 1 - parted**whole * (1 - one_more + one_more * parted)
         return next(runs for runs in count(1) if self._agreement_chances @ (1 - together) ** runs <= 1 - self.recall)
 
     @property

@@ -9,6 +9,7 @@ from fleetlens.operators.joins import Lookup, enrich
 from fleetlens.period import Period
 from fleetlens.plans.lookups import policies
 from fleetlens.sources.snapshot import Source, open_snapshot
+from fleetlens.storage.scratch import materialize
 
 
 def task_duration_model(spark: SparkSession, source: Source) -> DataFrame:
@@ -28,7 +29,7 @@ def task_duration_model(spark: SparkSession, source: Source) -> DataFrame:
         F.expr(f"if({fittable}, regr_slope(duration_ms, output_size), NULL) AS ms_per_row"),
     )
     return (
-        enrich(runs, Lookup(lines, "task"))
+        enrich(runs, Lookup(materialize(lines), "task"))
         .groupBy("task")
         .agg(
             F.expr("count(*) AS run_count"),

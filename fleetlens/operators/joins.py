@@ -1,16 +1,19 @@
 """Joins from a table of facts to the tables that describe it."""
 
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A key with more than this share of the facts is spread over many tasks. At most 1 / share keys can be.
-HOT_KEY_SHARE = 0.002
+from fleetlens.storage.scratch import materialize
 
-# Hot keys are looked for in a sample of about this much stored data. It decides where rows go, not which.
-_SAMPLE_BYTES = 32 * 2**20
+# Hot keys are looked for in a sample of the stored data. It decides where rows go, not which. It grows with the
+# number of partitions, so that even a key with only one task's worth of rows shows up in it many times.
+_MIN_SAMPLE_BYTES = 32 * 2**20
+_SAMPLE_BYTES_PER_PARTITION = 64 * 2**10
+_MIN_SIGHTINGS = 16
 
 
 class Lookup:
@@ -24,6 +27,19 @@ class Lookup:
     def key_hash(self) -> str:
         return f"xxhash64({', '.join(self.keys)})"
 
+    def join(self, left: DataFrame, right: DataFrame, how: str, *more_keys: str) -> DataFrame:
+        """Join two frames that both have the key."""
+        return left.join(right, [*self.keys, *more_keys], how)
+
+
+class NullSafeLookup(Lookup):
+    """A lookup in whose key a null matches a null."""
+
+    def join(self, left: DataFrame, right: DataFrame, how: str, *more_keys: str) -> DataFrame:
+        theirs = {key: f"_their_{key}" for key in (*self.keys, *more_keys)}
+        same_key = F.expr(" AND ".join(f"{key} <=> {their_key}" for key, their_key in theirs.items()))
+        return left.join(right.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
+
 
 def enrich(facts: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
     """Join each lookup to the facts (``left``, ``inner``, ``left_semi`` or ``left_anti``).
@@ -32,20 +48,37 @@ def enrich(facts: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
 
     * A lookup that fits the session's broadcast limit is broadcast.
     * If the facts fit instead, their keys are broadcast to pick out the lookup's rows before any shuffle.
-    * Otherwise both are shuffled. The facts of a hot key, often the null key, are salted across partitions,
-      and only that key's rows of the lookup are copied to each. One pass finds the hot keys of all lookups.
+    * Otherwise both are shuffled. A key is hot if it has over a quarter of the rows that a task would get from an
+      even deal; often it is the null key. Its facts are salted into pieces below that size, and only that key's
+      rows of the lookup are copied to each. One pass finds the hot keys of all lookups. Facts that come out of an
+      aggregate or a window are stored first, so that this pass does not compute them again.
 
-    Select the needed columns of the facts first, since the salt is a hash of them all.
+    Select the needed columns of the facts first, since the salt is a hash of them all. Store a lookup that is much
+    smaller or larger than the data it is made from, so that its own size is the one that counts.
     """
     small = [lookup for lookup in lookups if fits_broadcast(lookup.frame)]
     large = [lookup for lookup in lookups if lookup not in small]
     if large:
         facts = _join_large(facts, large, how)
     for lookup in small:
-        facts = facts.join(F.broadcast(lookup.frame), lookup.keys, how)
+        facts = lookup.join(facts, F.broadcast(lookup.frame), how)
     return facts
 
 
+def combined(facts: DataFrame, *lookups: Lookup) -> list[Lookup]:
+    """Lookups that add to the facts what these would in left joins, in fewer shuffles of the facts.
+
+    Those too large to broadcast are joined to the distinct combinations of their keys, which makes them one. That
+    pays where combinations recur, like the file, path and name of a process.
+    """
+    large = [lookup for lookup in lookups if not fits_broadcast(lookup.frame)]
+    if len(large) < 2 or fits_broadcast(facts):
+        return list(lookups)
+    keys = list(dict.fromkeys(key for lookup in large for key in lookup.keys))
+    described = materialize(enrich(materialize(facts.select(keys).distinct()), *large))
+    return [NullSafeLookup(described, *keys), *(lookup for lookup in lookups if lookup not in large)]
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether all the data that a frame reads is within ``spark.sql.autoBroadcastJoinThreshold``.
 
@@ -76,12 +109,14 @@ def _join_large(facts: DataFrame, lookups: Sequence[Lookup], how: str) -> DataFr
     joined = facts
     if facts.isStreaming:
         for lookup in lookups:
-            joined = joined.join(lookup.frame, lookup.keys, how)
+            joined = lookup.join(joined, lookup.frame, how)
     elif fits_broadcast(facts):
         for lookup in lookups:
             wanted = F.broadcast(facts.select(lookup.keys).distinct())
-            joined = joined.join(lookup.frame.join(wanted, lookup.keys, "left_semi"), lookup.keys, how)
+            joined = lookup.join(joined, lookup.join(lookup.frame, wanted, "left_semi"), how)
     else:
+        if _regroups(facts):
+            facts = materialize(facts)
         # The partition's number parts even identical rows. Nothing depends on the order of rows, so a
         # retried task sends each of them where it went before.
         joined = facts.withColumn("_row_hash", F.expr("hash(spark_partition_id(), *)"))
@@ -90,28 +125,48 @@ def _join_large(facts: DataFrame, lookups: Sequence[Lookup], how: str) -> DataFr
     return joined.drop("_row_hash")
 
 
-def _hot_key_hashes(facts: DataFrame, lookups: Sequence[Lookup]) -> list[list[int]]:
-    """The hashes of each lookup's hot keys. A constant is counted along with them, to give the total."""
-    sample = facts.sample(_SAMPLE_BYTES / max(input_bytes(facts), _SAMPLE_BYTES), seed=0)
-    hashes = ", ".join(lookup.key_hash for lookup in lookups)
+def _regroups(frame: DataFrame) -> bool:
+    plan = frame._jdf.queryExecution().analyzed()
+    patterns = getattr(frame.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")
+    return plan.containsPattern(patterns.AGGREGATE()) or plan.containsPattern(patterns.WINDOW())
+
+
+def _hot_key_hashes(facts: DataFrame, lookups: Sequence[Lookup]) -> list[dict[int, list[int]]]:
+    """The hashes of each lookup's hot keys, by the power of two of salts that they need.
+
+    A constant is counted along with the keys, to give the total.
+    """
+    partitions = shuffle_partitions(facts.sparkSession)
+    sample_bytes = max(_MIN_SAMPLE_BYTES, partitions * _SAMPLE_BYTES_PER_PARTITION)
+    sample = facts.sample(sample_bytes / max(input_bytes(facts), sample_bytes), seed=0)
+    hashes, pieces = ", ".join(lookup.key_hash for lookup in lookups), 4 * partitions
     commonest = (
         sample.selectExpr(f"posexplode(array({hashes}, 0)) AS (lookup_no, key_hash)")
         .groupBy("lookup_no", "key_hash")
         .agg(F.expr("count(*) AS rows"))
+        .where(f"rows >= {_MIN_SIGHTINGS}")
         .orderBy(F.desc("rows"))
-        .take(int(len(lookups) / HOT_KEY_SHARE) + 1)
+        .take(len(lookups) * pieces + 1)
     )
-    hot = [key for key in commonest if key.rows > HOT_KEY_SHARE * commonest[0].rows]
-    return [[key.key_hash for key in hot if key.lookup_no == lookup_no] for lookup_no in range(len(lookups))]
+    hot = [defaultdict(list) for _ in lookups]
+    for key in commonest:
+        salts = 2 ** (key.rows * pieces // commonest[0].rows).bit_length()
+        if salts > 1 and key.lookup_no < len(lookups):
+            # Salted pieces land on partitions at random, so they are made smaller than they strictly must be.
+            hot[key.lookup_no][2 * salts].append(key.key_hash)
+    return hot
 
 
-def _salted_join(facts: DataFrame, lookup: Lookup, hot: Sequence[int], how: str) -> DataFrame:
+def _salted_join(facts: DataFrame, lookup: Lookup, hot: Mapping[int, Sequence[int]], how: str) -> DataFrame:
     if not hot:
-        return facts.join(lookup.frame, lookup.keys, how)
+        return lookup.join(facts, lookup.frame, how)
     if facts.select(lookup.keys).dtypes != lookup.frame.select(lookup.keys).dtypes:
         raise TypeError(f"the key {lookup.keys} must have the same types on both sides")
-    is_hot = f"{lookup.key_hash} IN ({', '.join(f'{value}L' for value in hot)})"
-    salts = 4 * shuffle_partitions(facts.sparkSession)
-    spread = facts.withColumn("_salt", F.expr(f"if({is_hot}, pmod(_row_hash, {salts}), 0)"))
-    copied = lookup.frame.withColumn("_salt", F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))"))
-    return spread.join(copied, [*lookup.keys, "_salt"], how).drop("_salt")
+    cases = " ".join(
+        f"WHEN {lookup.key_hash} IN ({', '.join(f'{value}L' for value in hashes)}) THEN {count}"
+        for count, hashes in hot.items()
+    )
+    salts = f"CASE {cases} ELSE 1 END"
+    spread = facts.withColumn("_salt", F.expr(f"pmod(_row_hash, {salts})"))
+    copied = lookup.frame.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
+    return lookup.join(spread, copied, how, "_salt").drop("_salt")

@@ -6,7 +6,9 @@ Nothing is held on an executor's own disk, so losing an executor costs only the
 import logging
 import re
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -19,6 +21,8 @@ log = logging.getLogger(__name__)
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_scope: ContextVar[Location | None] = ContextVar("scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The cluster's checkpoint folder. Only a single-process session may do without naming one."""
@@ -56,19 +60,34 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute a frame once, as a Parquet table that lasts until the application ends.
+    """Compute a frame once, as a Parquet table that lasts until the application or the :func:`scratch_scope` ends.
 
     Unlike a checkpoint, the table has a measured size, on which later joins can decide to broadcast. Nothing
     needs the shuffles that led to it again, so their files are released at once. Partition columns come last.
     """
     spark = frame.sparkSession
-    table = _application_folder(spark, str(shared_folder(spark))) / uuid4().hex
+    table = _scratch_folder(spark) / uuid4().hex
     with temporary_defaults(spark, _RELEASE_SHUFFLES):
         writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         writer.parquet(str(table), partitionBy=list(partition_by) or None)
     return spark.read.schema(frame.schema).parquet(table.pattern)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Discard the tables that this thread materializes in the block when it ends, so that a stream leaves none."""
+    with _scratch_folder(spark).drafting() as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
+def _scratch_folder(spark: SparkSession) -> Location:
+    return _scope.get() or _application_folder(spark, str(shared_folder(spark)))
+
+
 @cache
 def _application_folder(spark: SparkSession, parent: str) -> Location:
     return Location(spark, parent).temporary_folder()

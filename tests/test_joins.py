@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.operators.frames import literal_frame
-from fleetlens.operators.joins import Lookup, enrich, fits_broadcast
+from fleetlens.operators.joins import Lookup, combined, enrich, fits_broadcast
 from tests.support import plan_of, rows_of, session_settings
 
 
@@ -63,3 +63,25 @@ def test_a_few_facts_pick_their_rows_out_of_a_large_lookup(spark, facts, labels,
 def test_keys_that_would_hash_differently_are_refused(without_broadcasts, facts, labels):
     with pytest.raises(TypeError, match="same types"):
         enrich(facts, Lookup(labels.selectExpr("int(key) AS key"), "key"))
+
+
+@pytest.mark.parametrize("partitions, salted", [("8", False), ("1000", True)])
+def test_a_key_is_hot_if_it_is_large_for_a_task(spark, without_broadcasts, labels, partitions, salted):
+    facts = spark.range(100_000).selectExpr("if(id % 1000 = 0, 7, id) AS key")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        assert ("_salt" in plan_of(enrich(facts, Lookup(labels, "key")))) == salted
+
+
+def test_an_aggregate_is_not_computed_again_to_find_its_hot_keys(without_broadcasts, facts, labels):
+    counts = facts.groupBy("key", F.expr("id % 100 AS shard")).count()
+    joined = enrich(counts, Lookup(labels, "key"))
+    assert "Aggregate" not in plan_of(joined)
+    assert rows_of(joined) == rows_of(counts.join(labels, "key", "left"))
+
+
+def test_combined_lookups_add_what_each_would(without_broadcasts, facts, labels):
+    facts = facts.selectExpr("*", "nullif(id % 5, 0) AS other")
+    lookups = Lookup(labels, "key"), Lookup(labels.toDF("other", "other_label"), "other")
+    (both,) = combined(facts, *lookups)
+    columns = ("id", "key", "other", "label", "other_label")
+    assert rows_of(enrich(facts, both), *columns) == rows_of(enrich(facts, *lookups), *columns)

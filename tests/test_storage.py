@@ -7,7 +7,7 @@ import pytest
 from fleetlens.operators.frames import literal_frame
 from fleetlens.storage.batch_tables import AppendTable, UpsertTable
 from fleetlens.storage.location import FolderInUseError, Location
-from fleetlens.storage.scratch import materialize, shared_folder
+from fleetlens.storage.scratch import materialize, scratch_scope, shared_folder
 from tests.support import in_order, rows_of
 
 
@@ -68,3 +68,11 @@ def test_upserts_and_removals_survive_the_merging_of_folders(spark, tmp_path):
         assert rows_of(table.read(matching=keys)) == in_order(row for row in expected.items() if row[0] in removed)
     folders = {Path(file).parent.name for file in table.read().inputFiles()}
     assert folders == {"000000008-8", "000000010-10", "000000011-11"}
+
+
+def test_tables_of_a_scope_go_with_it_and_others_stay(spark):
+    lasting = materialize(spark.range(3))
+    with scratch_scope(spark):
+        file, *_ = materialize(lasting).inputFiles()
+        assert Location(spark, file).exists()
+    assert not Location(spark, file).exists() and lasting.count() == 3

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators.frames import align, literal_frame, stack
 from fleetlens.operators.joins import Lookup, enrich
+from fleetlens.session import in_parallel
 from fleetlens.sources.schemas import TABLES
 from fleetlens.sources.snapshot import Snapshot, Source, open_snapshot
 from fleetlens.storage.scratch import checkpoint
@@ -20,12 +21,13 @@ REFERRING_TABLES = ("agent_events", "antibody_instances", "antibodies", "antibod
 
 
 def snapshot_load_validation(spark: SparkSession, source: Source) -> DataFrame:
-    """Load every table against its schema, and count its rows, repeated rows, nulls and faulty keys.
+    """Check every file of every table against its schema, and count rows, repeated rows, nulls and faulty keys.
 
     Rows with different keys cannot repeat. So the wide, keyed tables shuffle only their keys, and are
     compared row by row only where a key turns out to be faulty.
     """
     snapshot = open_snapshot(spark, source)
+    in_parallel(spark, snapshot.check_files, TABLES)
     summary = checkpoint(stack(_key_summary(snapshot, name) for name in TABLES))
     for (name,) in summary.where("key_faults > 0").select("table_name").collect():
         repeats = _repeats_among_shared_keys(snapshot.table(name), TABLES[name].key)

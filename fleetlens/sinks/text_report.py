@@ -107,7 +107,7 @@ def write_text_report(
     items = [item for content in contents for item in content]
     if timed:
         items = [ResultSet(["Start Time"], [[started]]), *items, ResultSet(["End Time"], [[_now()]])]
-    lines = [f"Collected from [{snapshot.folder}] at {started:%Y-%m-%d %H:%M:%S}, as of {snapshot.as_of}"]
+    lines = [f"Collected from [{snapshot}] at {started:%Y-%m-%d %H:%M:%S}, as of {snapshot.as_of}"]
     for item in items:
         lines += item.lines() if isinstance(item, ResultSet) else [item]
 

@@ -1,16 +1,18 @@
-"""One server's tables, copied at one moment into a folder of Parquet tables."""
+"""One server's tables, copied at one moment into a folder of Parquet tables or into a catalog."""
 
 import json
-import logging
+import os
 from collections import defaultdict
+from copy import copy
 from datetime import datetime, timedelta
 from functools import cached_property, lru_cache
+from typing import Self
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from fleetlens.functions import ColumnOrName, as_column
 from fleetlens.functions.text import text_map
@@ -18,11 +20,9 @@ from fleetlens.period import Period
 from fleetlens.sources.schemas import TABLES
 from fleetlens.storage.location import Location, PathLike
 
-log = logging.getLogger(__name__)
-
-# The file in which an extract records when it was taken, and the moment assumed for a folder without one.
+# The file in which a snapshot records when it was taken, and the variable that may say so for one that does not.
 RECORD_FILE = "_snapshot.json"
-DEFAULT_AS_OF = datetime(2024, 1, 31)
+AS_OF_VARIABLE = "FLEETLENS_AS_OF"
 
 # An event table may be stored in one folder per day of occurrence, under this partition column.
 EVENT_DAY = "event_day"
@@ -32,6 +32,15 @@ ENGLISH_LOCALE = 1033
 # Code lists enumerate the server's own states and event types, and do not grow with the fleet.
 MAX_CODES = 100_000
 
+# Arbitrary values of each type, which stand for a column that a file does not have.
+_ABSENCE_MARKS = {
+    "bigint": "-8613570942358117429L",
+    "int": "-2086135709",
+    "double": "-8.6135709e301",
+    "string": "'fleetlens: this file has no such column'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '8613-05-07 09:42:35.811742'",
+}
+
 
 class SnapshotError(ValueError):
     """A table is missing or does not have the declared columns."""
@@ -41,7 +50,8 @@ class Snapshot:
     """Gives each table with its declared schema, and the moment ``as_of`` that reports look back from.
 
     Every query takes either a folder or an open snapshot. Opening it once lets several queries share the
-    schema checks and code lists, and is the way to choose ``as_of``.
+    schema checks and code lists, and is the way to choose ``as_of``. Otherwise that is the time which the folder
+    records, or else the one in ``FLEETLENS_AS_OF``. It is never guessed, since purge cutoffs depend on it.
     """
 
     def __init__(self, spark: SparkSession, folder: PathLike, as_of: datetime | None = None):
@@ -50,23 +60,65 @@ class Snapshot:
         self.as_of = as_of or self._recorded_as_of()
         self._stored_tables: dict[str, DataFrame] = {}
 
+    def __str__(self) -> str:
+        return str(self.folder)
+
     def days_ago(self, days: int) -> datetime:
         return self.as_of - timedelta(days=days)
 
     def job(self, name: str, **arguments: object) -> dict[str, object]:
         """What identifies a job on this snapshot, for claiming its output folder."""
-        return {"job": name, "source": self.folder.uri, "as_of": self.as_of, **arguments}
+        return {"job": name, "source": self._origin, "as_of": self.as_of, **arguments}
+
+    @property
+    def _origin(self) -> str:
+        """Where the tables lie, in words that are the same however the snapshot was opened."""
+        return self.folder.uri
 
     def location(self, name: str) -> Location:
         return self.folder / f"{name}.parquet"
 
+    def has(self, name: str) -> bool:
+        return self.location(name).exists()
+
+    def undeclared(self, name: str) -> DataFrame:
+        """A table that has no declared schema, as it is."""
+        return self.spark.read.parquet(self.location(name).pattern)
+
+    def replacing(self, name: str, rows: DataFrame) -> Self:
+        """This snapshot as it would be with other rows in one table."""
+        changed = copy(self)
+        changed._stored_tables = self._stored_tables | {name: rows}
+        return changed
+
+    def check_files(self, name: str) -> None:
+        """Raise :class:`SnapshotError` if any file of a table lacks a column or holds one that cannot be read.
+
+        Opening a table checks one file, and Spark would read a column that another lacks as null. Here every column
+        gets a default that no server stores, and the executors scan for it.
+        """
+        table, declared = self.table(name), TABLES[name].schema
+        if len(table.inputFiles()) < 2:
+            return
+        marks = {field.name: _absence_mark(field.dataType) for field in declared}
+        fields = [StructField(f.name, f.dataType, metadata={"EXISTS_DEFAULT": marks[f.name]}) for f in declared]
+        lacking = " ".join(f"WHEN {column} = {mark} THEN '{column}'" for column, mark in marks.items())
+        rows = self.spark.read.schema(StructType(fields)).parquet(self.location(name).pattern)
+        try:
+            fault = rows.selectExpr(f"CASE {lacking} END AS column", "_metadata.file_path").dropna().first()
+        except (PySparkException, Py4JJavaError) as error:
+            reason = next((line for line in str(error).splitlines() if "FAILED_READ_FILE" in line), "")
+            raise SnapshotError(f"a file of table {name} does not have the declared types. {reason}") from error
+        if fault is not None:
+            raise SnapshotError(f"column {name}.{fault.column} is missing from {fault.file_path}")
+
     def table(self, name: str) -> DataFrame:
         """A table's declared columns. Raises :class:`SnapshotError` naming whatever is wrong with it."""
-        return _declared_only(self._stored(name), name)
+        return _declared_only(self.stored(name), name)
 
     def events(self, period: Period | None = None) -> DataFrame:
         """The events that occurred in a period. Other days are not read if the log is stored by day."""
-        events = self._stored("agent_events")
+        events = self.stored("agent_events")
         if period is not None:
             if EVENT_DAY in events.columns:
                 last = period.end or datetime.max
@@ -106,12 +158,13 @@ class Snapshot:
 
     def _recorded_as_of(self) -> datetime:
         record = self.folder / RECORD_FILE
-        if not record.exists():
-            log.info("%s does not record when it was taken; assuming %s", self.folder, DEFAULT_AS_OF)
-            return DEFAULT_AS_OF
-        return datetime.fromisoformat(json.loads(record.read_text())["as_of"])
+        moment = json.loads(record.read_text())["as_of"] if record.exists() else os.environ.get(AS_OF_VARIABLE)
+        if not moment:
+            raise SnapshotError(f"{self.folder} does not record when it was taken; give as_of or set {AS_OF_VARIABLE}")
+        return datetime.fromisoformat(moment)
 
-    def _stored(self, name: str) -> DataFrame:
+    def stored(self, name: str) -> DataFrame:
+        """Like :meth:`table`, but with any partition columns and with Spark's file metadata."""
         if name not in self._stored_tables:
             self._stored_tables[name] = self._read(name)
         return self._stored_tables[name]
@@ -128,6 +181,47 @@ class Snapshot:
         return self.spark.read.schema(declared).parquet(location.pattern)
 
 
+class CatalogSnapshot(Snapshot):
+    """A snapshot whose tables are tables or views of the session's catalog, and are read from there.
+
+    ``prefix`` stands before each table's name, like ``warehouse.fleet.`` or ``src_``.
+    """
+
+    def __init__(self, spark: SparkSession, prefix: str, as_of: datetime):
+        if as_of is None:
+            raise SnapshotError("a catalog does not record when its tables were copied; give as_of")
+        self.spark = spark
+        self.as_of = as_of
+        self._prefix = prefix
+        self._stored_tables = {}
+
+    def __str__(self) -> str:
+        return f"catalog tables {self._prefix}*"
+
+    @property
+    def _origin(self) -> str:
+        return str(self)
+
+    def location(self, name: str) -> Location:
+        raise SnapshotError(f"this job works on the files of {name}, and so needs a snapshot folder")
+
+    def has(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self._prefix + name)
+
+    def undeclared(self, name: str) -> DataFrame:
+        return self.spark.table(self._prefix + name)
+
+    def check_files(self, name: str) -> None:
+        """The catalog answers for the files behind its schemas."""
+
+    def _read(self, name: str) -> DataFrame:
+        if not self.has(name):
+            raise SnapshotError(f"table {self._prefix}{name} is missing from the catalog")
+        table, declared = self.undeclared(name), TABLES[name].schema
+        _check_columns(self._prefix + name, declared, table.schema)
+        return table.select(declared.names)
+
+
 Source = PathLike | Snapshot
 
 
@@ -136,6 +230,17 @@ def open_snapshot(spark: SparkSession, source: Source) -> Snapshot:
     return source if isinstance(source, Snapshot) else Snapshot(spark, source)
 
 
+def record_as_of(folder: Location, as_of: datetime) -> None:
+    """Note in a new snapshot's folder when it was taken."""
+    (folder / RECORD_FILE).write_text(json.dumps({"as_of": as_of.isoformat()}))
+
+
+def _absence_mark(kind: DataType) -> str:
+    if isinstance(kind, StructType):
+        return f"named_struct({', '.join(f'{field.name!r}, {_absence_mark(field.dataType)}' for field in kind)})"
+    return _ABSENCE_MARKS[kind.simpleString()]
+
+
 def _declared_only(table: DataFrame, name: str) -> DataFrame:
     """Drop the partition columns, which Spark adds to any schema that it is given."""
     partitions = set(table.columns) - set(TABLES[name].schema.names)

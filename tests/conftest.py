@@ -1,4 +1,3 @@
-import os
 import random
 from collections.abc import Callable, Iterator
 from itertools import count
@@ -10,7 +9,15 @@ from pyspark.sql import SparkSession
 
 from fleetlens.session import build_session
 from fleetlens.sources.schemas import TABLES
-from tests.support import session_settings, write_snapshot
+from fleetlens.sources.snapshot import AS_OF_VARIABLE
+from tests.support import AS_OF, sample_folder, session_settings, write_snapshot
+
+
+@pytest.fixture(scope="session", autouse=True)
+def snapshot_time() -> Iterator[None]:
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(AS_OF_VARIABLE, AS_OF.isoformat())
+        yield
 
 
 @pytest.fixture(scope="session")
@@ -31,13 +38,13 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def fleet() -> Path:
     """A snapshot of 200 hosts."""
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_fleet() -> Path:
     """A snapshot of 20 hosts."""
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")

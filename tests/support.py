@@ -2,6 +2,7 @@
 
 import csv
 import io
+import os
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -16,7 +17,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from fleetlens.expected import expected_sql
 from fleetlens.sources.schemas import TABLES
-from fleetlens.sources.snapshot import DEFAULT_AS_OF
+
+# When the sample snapshots were taken, and those that the tests build.
+AS_OF = datetime(2024, 1, 31)
 
 NEW_FILE, RULE_APPROVED, BLOCK, PROMPT_ALLOWED, ERROR, RESTART, CHECK_DONE = 1003, 11, 21, 22, 31, 32, 33
 
@@ -30,9 +33,25 @@ SUBTYPES = {
     CHECK_DONE: "Cache check complete",
 }
 
+# The query that gives the rows of each CSV report.
+CSV_REPORTS = {
+    "approval_metrics_report": "approval_metrics",
+    "rule_approvals_report": "rule_approvals_daily",
+    "approval_events_report": "approval_events",
+    "block_analysis_report": "block_analysis",
+    "database_error_report": "error_context",
+    "unapproved_file_report": "unapproved_files",
+}
+
+
+def sample_folder(scale: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / scale
+
 
 def ago(**span: float) -> datetime:
-    return DEFAULT_AS_OF - timedelta(**span)
+    return AS_OF - timedelta(**span)
 
 
 def lookups(kind: str, entries: dict) -> list[dict]:
@@ -103,9 +122,9 @@ def by_key(frame: DataFrame, key: str, value: str) -> dict:
 
 def run_sql(folder: Path, sql: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as database:
-        for name in TABLES:
-            table = folder / f"{name}.parquet"
-            database.execute(f"CREATE VIEW {name} AS FROM '{table / '**/*.parquet' if table.is_dir() else table}'")
+        for table in (table for table in folder.glob("*.parquet") if table.stem in TABLES):
+            files = table / "**/*.parquet" if table.is_dir() else table
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
         result = database.execute(sql)
         return [column[0] for column in result.description], in_order(result.fetchall())
 

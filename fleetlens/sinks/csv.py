@@ -67,4 +67,4 @@ def write_csv(frame: DataFrame, target: Location, headers: Mapping[str, str] | N
 
 def read_export(export: Location, headers: Mapping[str, str]) -> DataFrame:
     """Read back what was written with these ``headers``, as text under the original column names."""
-    return read_records(export, list(headers.values()), LINE_END).toDF(*headers)
+    return read_records([export], list(headers.values()), LINE_END).toDF(*headers)

@@ -1,7 +1,7 @@
 """The two lists that only the server's console can export, and that travel with a report bundle."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -19,10 +19,18 @@ def bundle_name(kind: str, file_name: str) -> str:
     return file_name if kind.lower() in file_name.lower() else f"{kind}_{file_name}"
 
 
-def copy_console_exports(exports: Mapping[str, PathLike | None], bundle: Location) -> list[Location]:
-    """Copy the export of each kind into the bundle, unchanged. A missing one is only warned about."""
-    if unknown := set(exports) - set(CONSOLE_KINDS):
+def check_console_kinds(kinds: Iterable[str]) -> None:
+    """Refuse any kind of export that the console does not have."""
+    if unknown := set(kinds) - set(CONSOLE_KINDS):
         raise ValueError(f"unknown console exports {sorted(unknown)}; the kinds are {CONSOLE_KINDS}")
+
+
+def copy_console_exports(exports: Mapping[str, PathLike | None], bundle: Location) -> list[Location]:
+    """Copy the export of each kind into the bundle, unchanged. A missing one is only warned about.
+
+    If the bundle already has other content under that name, neither silently wins: it is an error.
+    """
+    check_console_kinds(exports)
     copies = []
     for kind in CONSOLE_KINDS:
         if exports.get(kind) is None:
@@ -33,6 +41,8 @@ def copy_console_exports(exports: Mapping[str, PathLike | None], bundle: Locatio
             copies.append(bundle / bundle_name(kind, export.name))
             if not copies[-1].exists():
                 export.copy_to(copies[-1])
+            elif not export.has_same_content(copies[-1]):
+                raise FileExistsError(f"{copies[-1]} differs from {export}; remove it to take in the new export")
     return copies
 
 

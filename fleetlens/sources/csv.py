@@ -1,33 +1,60 @@
 """Reading CSV files without changing a character of their fields."""
 
+import codecs
 import csv
+import re
 from collections import Counter
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetlens.storage.location import Location
 
-_LONGEST_HEADER = 65_536
+# A whole record and its line end. A field is quoted only if it begins with a quote.
+_FIELD = rb'(?:"[^"]*+")*+(?!")[^,\r\n]*+'
+_RECORD = re.compile(rb"(%b(?:,%b)*+)(\r\n|\n|\r(?=.))" % (_FIELD, _FIELD), re.DOTALL)
 
 
-def read_records(export: Location, headers: Sequence[str], line_end: str) -> DataFrame:
-    """The records of a CSV file, or a folder of them, as text columns with these names. Empty fields are null.
+def read_records(exports: Sequence[Location], headers: Sequence[str], line_end: str) -> DataFrame:
+    """The records of CSV files, or folders of them, as text columns with these names. Empty fields are null.
 
-    The line end must be given. Left to detect it, Spark turns each CRLF inside a quoted field into LF.
+    A record with another number of fields is an error. The line end must be given: left to detect it, Spark turns
+    each CRLF inside a quoted field into LF.
     """
-    reader = export.spark.read.options(header=True, multiLine=True, escape='"', lineSep=line_end)
-    return reader.schema(StructType([StructField(name, StringType()) for name in headers])).csv(export.pattern)
+    reader = exports[0].spark.read.options(header=True, multiLine=True, escape='"', lineSep=line_end, mode="FAILFAST")
+    schema = StructType([StructField(name, StringType()) for name in headers])
+    return reader.schema(schema).csv([export.pattern for export in exports])
+
+
+def read_header(file: Location) -> tuple[list[str], str]:
+    """The fields of a file's first record, however long it is, and its line end. A byte order mark is skipped."""
+    size = 4096
+    while True:
+        start = file.read_start(size)
+        is_whole = len(start) < size
+        record = _RECORD.match(start.removeprefix(codecs.BOM_UTF8) + b"\n" * is_whole)
+        if record is not None and record[1].strip():
+            return next(csv.reader([record[1].decode()])), record[2].decode()
+        if record is not None or is_whole:
+            raise ValueError(f"{file} has no header")
+        size *= 4
 
 
 def read_text_table(export: Location) -> DataFrame:
-    """A CSV export from elsewhere, whose column names and line end are taken from its header."""
-    first_file = next(iter(export.glob("[^_.]*")), export)
-    header = first_file.read_start(_LONGEST_HEADER).split(b"\n")[0].decode("utf-8-sig")
-    if not header.strip():
-        raise ValueError(f"{export} has no header")
-    return read_records(export, _distinct(next(csv.reader([header]))), "\r\n" if header.endswith("\r") else "\n")
+    """A CSV export from elsewhere, whose column names and line end are taken from its header.
+
+    It is read through once, so that a record which does not fit the header is an error now rather than later.
+    """
+    names, line_end = read_header(next(iter(export.glob("[^_.]*")), export))
+    table = read_records([export], _distinct(names), line_end)
+    try:
+        table.write.format("noop").mode("append").save()
+    except (PySparkException, Py4JJavaError) as error:
+        raise ValueError(f"{export} has a record without the {len(names)} fields or line end of its header") from error
+    return table
 
 
 def _distinct(names: Sequence[str]) -> list[str]:

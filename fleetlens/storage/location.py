@@ -86,6 +86,19 @@ class Location:
         with closing(self._files.open(self._path)) as stream:
             return stream.readNBytes(size)
 
+    def has_same_content(self, other: "Location") -> bool:
+        """Whether two files have the same bytes, or two folders the same entries."""
+        if self._files.isFile(self._path) and other._files.isFile(other._path):
+            streams = getattr(self.spark._jvm, "org.apache.commons.io.IOUtils")
+            with closing(self._files.open(self._path)) as mine, closing(other._files.open(other._path)) as theirs:
+                return streams.contentEquals(mine, theirs)
+        names = [entry.name for entry in self.glob("*")]
+        return (
+            self._files.isDirectory(self._path) == other._files.isDirectory(other._path)
+            and names == [entry.name for entry in other.glob("*")]
+            and all((self / name).has_same_content(other / name) for name in names)
+        )
+
     def write_text(self, text: str) -> None:
         """Publish a new UTF-8 file."""
         self.write_bytes(text.encode())

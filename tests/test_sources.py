@@ -13,7 +13,7 @@ from fleetlens.plans.quality import dangling_reference_audit, snapshot_load_vali
 from fleetlens.sources.console import import_console_exports
 from fleetlens.sources.database import Database, extract_snapshot, range_predicates
 from fleetlens.sources.schemas import PERFORMANCE_SAMPLE, TABLES
-from fleetlens.sources.snapshot import Snapshot, SnapshotError
+from fleetlens.sources.snapshot import AS_OF_VARIABLE, Snapshot, SnapshotError
 from fleetlens.storage.location import Location
 from tests.support import ago, arrow_table, events, plan_of, rows_of, sql_rows
 
@@ -139,3 +139,60 @@ def test_an_extract_is_an_exact_copy_and_can_be_resumed(spark, rough_fleet, tmp_
     assert database.read(spark, "agent_events").rdd.getNumPartitions() == 2
     for name in TABLES:
         assert sorted(copy.table(name).collect(), key=repr) == sorted(original.table(name).collect(), key=repr)
+
+
+@pytest.mark.parametrize(
+    "name, column",
+    [
+        ("agent_events", "subtype"),
+        ("agent_events", "event_time"),
+        ("pathnames", "pathname"),
+        ("task_executions", "performance"),
+    ],
+)
+def test_a_fault_in_any_file_of_a_table_is_named(spark, snapshot_of, name, column):
+    source, rows = snapshot_of(), arrow_table(name, [{}])
+    table = source / f"{name}.parquet"
+    table.unlink()
+    table.mkdir()
+    for part in "ab":
+        pq.write_table(rows, table / f"{part}.parquet")
+    Snapshot(spark, source).check_files(name)
+    pq.write_table(rows.drop_columns(column), table / "c.parquet")
+    with pytest.raises(SnapshotError, match=rf"{name}.{column} is missing from .*c\.parquet"):
+        snapshot_load_validation(spark, source)
+    pq.write_table(rows.drop_columns(column).append_column(column, pa.array([0.5])), table / "c.parquet")
+    with pytest.raises(SnapshotError, match=rf"{name} does not have the declared types.*c\.parquet"):
+        snapshot_load_validation(spark, source)
+
+
+def test_the_time_of_a_snapshot_is_never_guessed(spark, small_fleet, monkeypatch):
+    monkeypatch.delenv(AS_OF_VARIABLE)
+    with pytest.raises(SnapshotError, match="does not record when it was taken"):
+        Snapshot(spark, small_fleet)
+    assert Snapshot(spark, small_fleet, ago(days=3)).as_of == ago(days=3)
+
+
+def import_computers(spark, folder, content):
+    (folder / "computers.csv").write_bytes(content)
+    return import_console_exports({"Computers": folder / "computers.csv"}, Location(spark, folder / "bundle"))
+
+
+@pytest.mark.parametrize("title", ["Last\r\nPoll", 'say "hi"', "x" * 100_000], ids=["line break", "quotes", "long"])
+def test_a_header_is_one_whole_record(spark, tmp_path, title):
+    header = '\N{BYTE ORDER MARK}"id\n","{}",policy\r\n'.format(title.replace('"', '""'))
+    (table,) = import_computers(spark, tmp_path, header.encode() + b"1,a,b\r\n").values()
+    assert table.columns == ["id\n", title, "policy"] and rows_of(table) == [("1", "a", "b")]
+
+
+@pytest.mark.parametrize("records", [b"1,a\n2,b\n3,c\n", b"1,a\r\n2\r\n"])
+def test_records_that_do_not_fit_the_header_are_an_error(spark, tmp_path, records):
+    with pytest.raises(ValueError, match="computers.csv has a record without the 2 fields"):
+        import_computers(spark, tmp_path, b"id,name\r\n" + records)
+
+
+def test_a_corrected_export_is_not_silently_ignored(spark, tmp_path):
+    for _ in range(2):
+        import_computers(spark, tmp_path, b"id\r\n1\r\n")
+    with pytest.raises(FileExistsError, match="differs"):
+        import_computers(spark, tmp_path, b"id\r\n2\r\n")

@@ -2,20 +2,18 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.times import instant, seconds_between, steps_between
 from fleetlens.operators.frames import align, stack
-from fleetlens.operators.joins import enrich
+from fleetlens.operators.joins import Lookup, enrich
 from fleetlens.operators.ordering import exact_median, over_preceding
 from fleetlens.period import Period
 from fleetlens.plans.lookups import policies
 from fleetlens.plans.vocabulary import file_or_null
 from fleetlens.sources.snapshot import Snapshot, Source, open_snapshot
-
-# The number of consecutive event ids of one host that a task puts in order.
-_IDS_PER_PIECE = 2**16
+from fleetlens.storage.scratch import materialize
 
 # 2 ** 14 registers give a distinct count a standard error of 0.8 percent.
 _SKETCH_BITS = 14
@@ -27,24 +25,41 @@ def _deliveries(snapshot: Snapshot) -> DataFrame:
     return timed.select("event_id", "host_id", "event_time", seconds_between("event_time", "date_created").alias("lag"))
 
 
-def host_delivery_lag(spark: SparkSession, source: Source, *, late_seconds: int = 3600) -> DataFrame:
+def host_delivery_lag(
+    spark: SparkSession, source: Source, *, late_seconds: int = 3600, piece_rows: int = 2**20
+) -> DataFrame:
     """Per host, how long its events take to arrive, to find hosts that are late or whose clocks are wrong.
 
-    An event is out of order if it occurred before one of the same host that has a lower id.
+    An event is out of order if it occurred before one of the same host that has a lower id. The log is read once.
+    A host with up to ``piece_rows`` events is then worked out in one task, and a busier one in pieces of that size.
     """
-    events = _deliveries(open_snapshot(spark, source)).where("host_id IS NOT NULL")
-    piece = F.expr(f"event_id div {_IDS_PER_PIECE}")
-    timed = events.selectExpr("*", "event_time AS latest")
-    swept = over_preceding(timed, ["host_id"], ["event_id"], piece, latest=F.max)
-    counts = swept.groupBy("host_id").agg(
-        F.expr("count(*) AS event_count"),
-        F.expr("count_if(lag < 0) AS ahead_events"),
-        F.count_if(F.col("lag") > late_seconds).alias("late_events"),
-        F.expr("count_if(event_time < latest) AS out_of_order_events"),
-        F.expr("max(lag) AS max_lag"),
+    events = materialize(_deliveries(open_snapshot(spark, source)).where("host_id IS NOT NULL"))
+    counts = materialize(
+        events.groupBy("host_id").agg(
+            F.expr("count(*) AS event_count"),
+            F.expr("count_if(lag < 0) AS ahead_events"),
+            F.count_if(F.col("lag") > late_seconds).alias("late_events"),
+            F.expr("max(lag) AS max_lag"),
+            F.expr(f"(double(max(event_id)) - min(event_id) + 1) * {piece_rows} / count(*) AS ids_per_piece"),
+        )
+    )
+    busy_hosts = materialize(counts.where(F.col("event_count") > piece_rows).select("host_id", "ids_per_piece"))
+    usual, busy = (enrich(events, Lookup(busy_hosts, "host_id"), how=how) for how in ("left_anti", "inner"))
+    out_of_order = F.expr("count_if(event_time < latest) AS out_of_order_events")
+
+    so_far = Window.partitionBy("host_id").orderBy("event_id").rowsBetween(Window.unboundedPreceding, -1)
+    whole = (
+        usual.withColumn("latest", F.max("event_time").over(so_far))
+        .groupBy("host_id")
+        .agg(out_of_order, F.expr("median(lag) AS median_lag"))
+    )
+    piece = F.expr("floor(event_id / ids_per_piece)")
+    swept = over_preceding(busy.selectExpr("*", "event_time AS latest"), ["host_id"], ["event_id"], piece, latest=F.max)
+    medians = exact_median(busy, "host_id", "lag", bucket_width=10, name="median_lag")
+    in_pieces = align(swept.groupBy("host_id").agg(out_of_order), "host_id", medians)
+    return align(counts, "host_id", stack([whole, in_pieces])).select(
+        "host_id", "event_count", "ahead_events", "late_events", "out_of_order_events", "median_lag", "max_lag"
     )
-    medians = exact_median(events, "host_id", "lag", bucket_width=10, name="median_lag")
-    return align(counts, "host_id", medians).select(*counts.columns[:-1], "median_lag", "max_lag")
 
 
 def approx_arrival_lag(spark: SparkSession, source: Source) -> DataFrame:

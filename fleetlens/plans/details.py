@@ -1,21 +1,27 @@
 """Describing an event in full: its paths, its file, that file's state on the host, and what brought it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.numbers import has_mask
 from fleetlens.functions.paths import full_path
 from fleetlens.functions.text import has_text, on_one_line, or_empty
-from fleetlens.operators.joins import Lookup, enrich
+from fleetlens.operators.joins import Lookup, combined, enrich, fits_broadcast
 from fleetlens.plans.lookups import file_flags, files, hosts, names, paths, signed_files
 from fleetlens.plans.vocabulary import HAS_RUN_MASK, PROGRAM_MASK, subtype_text
 from fleetlens.sources.snapshot import Snapshot, Source, open_snapshot
+from fleetlens.storage.scratch import materialize
+
+FILE_IDS = ("antibody_id", "pathname_id", "filename_id")
+PROCESS_IDS = tuple(f"process_{name}" for name in FILE_IDS)
 
 # What identifies one copy of a file.
-PLACE = ("host_id", "antibody_id", "pathname_id", "filename_id")
+PLACE = ("host_id", *FILE_IDS)
 
 # The ids from which an event's details are looked up.
-DETAIL_IDS = (*PLACE, "root_antibody_id", "process_antibody_id", "process_pathname_id", "process_filename_id")
+DETAIL_IDS = (*PLACE, "root_antibody_id", *PROCESS_IDS)
 
 # The columns that describe what brought a file, and the profile column behind each.
 _ROOT_COLUMNS = {
@@ -60,14 +66,18 @@ _ROOT_DEFAULTS = {root: PROFILE_DEFAULTS[own] for root, own in _ROOT_COLUMNS.ite
 
 def file_profiles(spark: SparkSession, source: Source) -> DataFrame:
     """One row per catalogued file with its prevalence, state, trust, decoded flags and vendor."""
-    snapshot = open_snapshot(spark, source)
+    return describe_files(open_snapshot(spark, source))
+
+
+def describe_files(snapshot: Snapshot, *extras: Column) -> DataFrame:
+    """The rows of :func:`file_profiles`, with further columns computed from the catalogue and the publishers."""
     decoded = signed_files(snapshot).withColumns(
         {
             "file_flags": snapshot.label("file_flags", file_flags()),
             "program_name": F.when(has_mask("gen_flags", PROGRAM_MASK), F.col("product_name")),
         }
     )
-    return decoded.selectExpr(
+    shown = (
         "antibody_id",
         "usage_counter AS file_prevalence",
         "simple_state AS file_state",
@@ -82,7 +92,8 @@ def file_profiles(spark: SparkSession, source: Source) -> DataFrame:
         "product_name AS product",
         "program_name",
         "file_hash",
-    ).fillna(PROFILE_DEFAULTS)
+    )
+    return decoded.select(*map(F.expr, shown), *extras).fillna(PROFILE_DEFAULTS)
 
 
 def event_details(spark: SparkSession, source: Source) -> DataFrame:
@@ -111,17 +122,14 @@ def with_details(events: DataFrame, snapshot: Snapshot, *lookups: Lookup) -> Dat
     installer otherwise.
     """
     profiles = file_profiles(snapshot.spark, snapshot)
-    origin = F.expr(f"struct({', '.join(f'{own} AS {root}' for root, own in _ROOT_COLUMNS.items())})")
-    # An instance that is listed many times goes through the joins once, and is repeated only at the end.
-    instances = snapshot.table("antibody_instances").groupBy(*PLACE, "local_state", "local_flags")
-    described = enrich(
-        events,
-        Lookup(instances.agg(F.expr("count(*) AS copies")), *PLACE),
-        *lookups,
-        files(profiles, origin.alias("installer"), role="root_"),
-        files(profiles.where(has_text("file_hash")), origin.alias("process_file"), role="process_"),
-        Lookup(profiles, "antibody_id"),
-    )
+    hashed = files(profiles.where(has_text("file_hash")), F.expr("antibody_id AS hashed_process_id"), role="process_")
+    shown = (F.col(own).alias(root) for root, own in _ROOT_COLUMNS.items())
+    lookups = (*lookups, hashed, Lookup(profiles, "antibody_id"))
+    of_process, of_file = (combined(events, *_keyed_by(ids, lookups)) for ids in (PROCESS_IDS, FILE_IDS))
+    # The joins that add the least come first, so that the rows stay narrow through most of the shuffles.
+    placed = enrich(events, _instances(snapshot, events), *_keyed_by(["host_id"], lookups), *of_process)
+    attributed = placed.withColumn("root_antibody_id", F.coalesce("hashed_process_id", "root_antibody_id"))
+    described = enrich(attributed.drop("hashed_process_id"), files(profiles, *shown, role="root_"), *of_file)
     executed = F.when(has_mask("local_flags", HAS_RUN_MASK), "Yes").when(F.expr("local_flags != 0"), "No")
     return (
         described.withColumns(
@@ -133,15 +141,30 @@ def with_details(events: DataFrame, snapshot: Snapshot, *lookups: Lookup) -> Dat
                 "file_name_full": on_one_line(full_path("path", "name", "platform_code")),
                 "executed": or_empty(executed),
                 "local_state": F.coalesce(snapshot.label("local_state", F.nullifzero("local_state")), F.lit("Deleted")),
-                "origin": F.coalesce("process_file", "installer"),
             }
         )
-        .selectExpr("*", "origin.*")
         .fillna(PROFILE_DEFAULTS | _ROOT_DEFAULTS)
         .selectExpr("*", "explode(sequence(1, coalesce(copies, 1))) AS copy_no")
     )
 
 
+def _keyed_by(ids: Sequence[str], lookups: Sequence[Lookup]) -> list[Lookup]:
+    return [lookup for lookup in lookups if lookup.keys[0] in ids]
+
+
+def _instances(snapshot: Snapshot, events: DataFrame) -> Lookup:
+    """The inventory, cut down to the events' places before any shuffle if their hashes fit a broadcast.
+
+    An instance that is listed many times goes through the joins once, with its number of ``copies``.
+    """
+    instances = snapshot.table("antibody_instances")
+    if not fits_broadcast(instances):
+        places = materialize(events.select(F.hash(*PLACE).alias("place_hash")).distinct())
+        if fits_broadcast(places):
+            instances = instances.join(F.broadcast(places), F.hash(*PLACE) == F.col("place_hash"), "left_semi")
+    return Lookup(instances.groupBy(*PLACE, "local_state", "local_flags").agg(F.expr("count(*) AS copies")), *PLACE)
+
+
 def with_event_heading(events: DataFrame, snapshot: Snapshot) -> DataFrame:
     """Add the columns with which the event reports begin: when, where, who and what."""
     renamed = {"hostname": "computer_name", "policy_name": "policy", "username": "user_name"}

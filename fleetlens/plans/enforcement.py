@@ -10,7 +10,7 @@ from fleetlens.operators.grouping import collapse
 from fleetlens.operators.joins import Lookup, enrich
 from fleetlens.operators.ordering import top_per_group
 from fleetlens.period import Period
-from fleetlens.plans.details import DETAIL_IDS, PROFILE_DEFAULTS, file_profiles, text_lookups
+from fleetlens.plans.details import DETAIL_IDS, PROFILE_DEFAULTS, describe_files, text_lookups
 from fleetlens.plans.lookups import files, hosts, is_installer, names, paths, policies, signed_files
 from fleetlens.plans.vocabulary import (
     ANY_APPROVAL,
@@ -72,7 +72,8 @@ def block_causes(spark: SparkSession, source: Source) -> DataFrame:
     snapshot = open_snapshot(spark, source)
     ids = ("antibody_id", "root_antibody_id", "process_antibody_id", "pathname_id", "process_pathname_id")
     events = snapshot.events().where(ENFORCEMENT.test(snapshot)).select("event_id", *ids)
-    described = enrich(events, *_approvals(snapshot), paths(snapshot, "process_"), paths(snapshot))
+    approved = files(signed_files(snapshot).select("antibody_id", _own_approval()).dropna(), "approval")
+    described = enrich(events, approved, *_installer_approvals(snapshot), paths(snapshot, "process_"), paths(snapshot))
     return described.select("event_id", _cause().alias("cause"))
 
 
@@ -85,20 +86,21 @@ def location_cause(path: str, process: str) -> Column:
     )
 
 
-def _approvals(snapshot: Snapshot) -> list[Lookup]:
-    """The approval that each file would explain a block by, for only those files that have one.
-
-    It is a struct so that an approved publisher without a name still counts as found.
-    """
-    catalogue = signed_files(snapshot)
+def _own_approval() -> Column:
+    """The ``approval`` by which a signed file would explain a block, or null."""
     by_source = F.when(has_text("state_source"), F.expr("struct('Approved: ' || state_source AS label)"))
-    by_signer = F.when(is_approved("signer_state"), F.expr("struct('Approved Publisher: ' || publisher_name AS label)"))
-    approved = catalogue.withColumn("approval", F.coalesce(by_source, by_signer)).where("approval IS NOT NULL")
-    installers = catalogue.where(is_installer(snapshot) & is_approved("signer_state"))
-    return [
-        files(approved, "approval"),
-        *(files(installers, by_signer.alias(f"{role}approval"), role=role) for role in ("root_", "process_")),
-    ]
+    return F.coalesce(by_source, _signer_approval()).alias("approval")
+
+
+def _signer_approval() -> Column:
+    """A struct, so that an approved publisher without a name still counts as found."""
+    return F.when(is_approved("signer_state"), F.expr("struct('Approved Publisher: ' || publisher_name AS label)"))
+
+
+def _installer_approvals(snapshot: Snapshot) -> list[Lookup]:
+    """The approvals that the root file and the process pass on, for only those files that do."""
+    installers = signed_files(snapshot).where(is_installer(snapshot) & is_approved("signer_state"))
+    return [files(installers, _signer_approval().alias(f"{role}approval"), role=role) for role in ("root_", "process_")]
 
 
 def _cause() -> Column:
@@ -122,8 +124,8 @@ def block_analysis(
         .groupBy(F.expr("date(event_time) AS day"), "subtype", "username", *DETAIL_IDS)
         .count()
     )
-    profiles = files(file_profiles(spark, snapshot), *_PROFILE_SHOWN)
-    described = enrich(counts, *_approvals(snapshot), *text_lookups(snapshot), profiles)
+    profiles = files(describe_files(snapshot, _own_approval()), *_PROFILE_SHOWN, "approval")
+    described = enrich(counts, *_installer_approvals(snapshot), *text_lookups(snapshot), profiles)
     rows = (
         _classified(described, snapshot)
         .withColumn("rule_name", _cause())

@@ -43,3 +43,8 @@ def to_millisecond_text(time: ColumnOrName) -> Column:
     """A time or date as ``yyyy-MM-dd HH:mm:ss.SSS``, with finer fractions cut off."""
     text = as_column(time).cast("timestamp_ntz").cast("string")
     return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 3), 3, "0"))
+
+
+def day_number(time: ColumnOrName) -> Column:
+    """The number of the day of a time or date, counted from the start of the calendar."""
+    return slot(as_column(time).cast("timestamp_ntz"), timedelta(days=1))

@@ -18,7 +18,7 @@ from fleetlens.plans.unapproved import (
     VENDOR_COLUMNS,
     default_period,
     describe_candidates,
-    matched_candidates,
+    stored_candidates,
 )
 from fleetlens.sinks.chunked import ChunkedExport
 from fleetlens.sinks.csv import in_literal_quotes, write_csv
@@ -128,7 +128,7 @@ def unapproved_file_report(
     check_row_cap(row_cap)
     snapshot = open_snapshot(spark, source)
     halving = Halving(period or default_period(snapshot))
-    candidates = matched_candidates(snapshot, halving.period)
+    candidates = stored_candidates(snapshot, halving.period)
     folder = output_location(spark, output, "export")
     export = ChunkedExport(folder, UNAPPROVED_KEYWORD, halving, halving.plan(candidates, "event_time", row_cap))
     export.require_fit()

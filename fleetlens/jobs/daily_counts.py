@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions.times import day_number
 from fleetlens.operators.frames import stack
 from fleetlens.storage.batch_tables import UpsertTable
 from fleetlens.storage.location import Location, PathLike
+from fleetlens.storage.scratch import materialize, scratch_scope
 
 _KEY = ("day", "host_id", "subtype")
 _SCHEMA = (
@@ -18,7 +20,7 @@ class DailyCounts:
     """Events per day of occurrence, host and subtype. A late event corrects the day on which it occurred."""
 
     def __init__(self, spark: SparkSession, folder: PathLike):
-        self._table = UpsertTable(Location(spark, folder), _SCHEMA, _KEY)
+        self._table = UpsertTable(Location(spark, folder), _SCHEMA, _KEY, part=day_number("day"))
 
     def merge(self, load: int, events: DataFrame) -> bool:
         """Add a numbered load of events, rewriting only the rows it touches. False if it was applied before."""
@@ -30,17 +32,19 @@ class DailyCounts:
             F.lit(load).alias("first_load"),
             F.lit(load).alias("last_load"),
         )
-        merged = (
-            stack([self._table.read(matching=arrived.select(*_KEY)), arrived])
-            .groupBy(*_KEY)
-            .agg(
-                F.expr("sum(event_count) AS event_count"),
-                F.expr("max(last_received) AS last_received"),
-                F.expr("min(first_load) AS first_load"),
-                F.expr("max(last_load) AS last_load"),
+        with scratch_scope(events.sparkSession):
+            arrived = materialize(arrived)
+            merged = (
+                stack([self._table.read(matching=arrived.select(*_KEY)), arrived])
+                .groupBy(*_KEY)
+                .agg(
+                    F.expr("sum(event_count) AS event_count"),
+                    F.expr("max(last_received) AS last_received"),
+                    F.expr("min(first_load) AS first_load"),
+                    F.expr("max(last_load) AS last_load"),
+                )
             )
-        )
-        self._table.upsert(load, merged)
+            self._table.upsert(load, merged)
         return True
 
     def applied_loads(self) -> list[int]:

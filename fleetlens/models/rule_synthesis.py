@@ -1,26 +1,32 @@
 """Learning new custom rules from the unapproved files that no rule covers yet."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.paths import directory_depth, full_path, generalised_directory
-from fleetlens.functions.text import has_text, starts_with_any
+from fleetlens.functions.text import has_text
 from fleetlens.functions.times import instant
 from fleetlens.operators.frames import stack
 from fleetlens.operators.joins import Lookup, enrich
+from fleetlens.operators.ordering import numbered, over_preceding
 from fleetlens.operators.trees import explode_directories
 from fleetlens.period import Period
 from fleetlens.plans.tuning import harmful_files
-from fleetlens.plans.unapproved import RuleMatcher
+from fleetlens.plans.unapproved import RuleMatcher, named_candidates
 from fleetlens.plans.vocabulary import file_or_null
 from fleetlens.sources.snapshot import Snapshot, Source, open_snapshot
 from fleetlens.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _RULE = ("process", "directory")
-_ANY_PROCESS = ""
+_ANY_PROCESS = "*"
+_RULES_PER_PIECE = 2**16
 
-# A rule for any process in these folders would let users approve whatever they like.
-_USER_WRITABLE = ("c:\\users\\", "c:\\documents and settings\\", "c:\\windows\\temp")
+# The folders that ordinary users can write to.
+_USER_WRITABLE = ("c:\\users\\", "c:\\documents and settings\\", "c:\\programdata\\", "c:\\windows\\temp")
 
 # How many segments of a rule's folder must be spelled out. A rule for any process must name at least a vendor.
 _MIN_DEPTH_ANY_PROCESS = 3
@@ -33,61 +39,76 @@ def rule_set_synthesis(
     *,
     days: int = 28,
     held_out_days: int = 7,
-    max_rules: int = 100,
+    target_coverage: float = 0.8,
     max_harmful_share: float = 0.05,
     min_hosts: int = 3,
 ) -> DataFrame:
-    """Propose the few folder and process rules that would safely cover the most uncovered files.
+    """Propose the fewest safe folder and process rules that would cover ``target_coverage`` of the uncovered files.
+
+    If all safe rules together fall short of that, all are returned and a warning says so. A rule is safe if it
+    applies on ``min_hosts`` hosts, at most ``max_harmful_share`` of its files are harmful, and users cannot write to
+    both its folder and its process's, or they could get anything approved by renaming a program.
 
-    A rule is safe if it applies on ``min_hosts`` hosts and at most ``max_harmful_share`` of its files are
-    harmful. Folders outside the users' own are tried for any process first, and what they leave is tried
-    process by process. Of nested safe folders only the outermost counts. Each event thus belongs to one rule,
-    and the largest rules can be taken at once instead of by a greedy search.
+    Protected folders are tried for any process first, and what they leave is tried for each process path. Of nested
+    safe folders only the outermost counts. Each event thus belongs to one rule, and the largest rules can be taken
+    at once instead of by a greedy search.
 
     The rules are learnt without the last ``held_out_days``, for which the ``held_out`` columns show how they
-    would have done. Both coverages are shares of all uncovered events, summed up to that rule.
+    would have done. Both coverages are shares of all uncovered events, summed up to that rule. That includes the
+    ``ineligible_events``: those without a path on a Windows drive or share, which no rule can name.
     """
     writes = materialize(_uncovered_writes(open_snapshot(spark, source), days, held_out_days))
-    on_a_drive = writes.where(F.col("folder").rlike(r"\A[a-z]:\\"))
-    is_safe = (F.col("host_count") >= min_hosts) & (F.col("harmful_files") <= max_harmful_share * F.col("file_count"))
-    best_first = [F.desc("covered_events"), *_RULE]
+    is_eligible = F.col("folder").rlike(r"\A(?:[a-z]:|\\)\\").eqNullSafe(True)
+    sums = (F.sum(column) for column in ("learnt", "held_out", F.when(~is_eligible, F.col("learnt"))))
+    learnt, held_out, ineligible = writes.agg(*map(F.zeroifnull, sums)).first()
+    is_safe = (
+        (F.col("host_count") >= min_hosts)
+        & (F.col("harmful_files") <= max_harmful_share * F.col("file_count"))
+        & ~(_is_user_writable(F.concat("directory", F.lit("\\"))) & _is_user_writable(F.col("process")))
+    )
 
-    def best_rules(rows: DataFrame, min_depth: int) -> DataFrame:
-        safe = materialize(_evidence(rows, min_depth).where(is_safe))
-        return materialize(_outermost(safe).orderBy(*best_first).limit(max_rules))
+    def safe_rules(rows: DataFrame, min_depth: int) -> DataFrame:
+        return materialize(_outermost(materialize(_evidence(rows, min_depth).where(is_safe))))
 
-    protected = on_a_drive.where(~starts_with_any("folder", *_USER_WRITABLE))
-    by_folder = best_rules(protected.withColumn("process", F.lit(_ANY_PROCESS)), _MIN_DEPTH_ANY_PROCESS)
-    by_process = best_rules(_outside(on_a_drive, by_folder).where(has_text("process")), _MIN_DEPTH_ONE_PROCESS)
+    eligible = writes.where(is_eligible)
+    by_folder = safe_rules(eligible.withColumn("process", F.lit(_ANY_PROCESS)), _MIN_DEPTH_ANY_PROCESS)
+    by_process = safe_rules(_outside(eligible, by_folder).where(has_text("process")), _MIN_DEPTH_ONE_PROCESS)
+    rules = numbered(stack([by_folder, by_process]), [F.desc("covered_events"), *_RULE], "rule_no")
+    if (reachable := rules.agg(F.zeroifnull(F.sum("covered_events"))).first()[0]) < target_coverage * learnt:
+        log.warning("Safe rules cover only %d of %d events, of which %d are ineligible", reachable, learnt, ineligible)
 
-    so_far = Window.orderBy(*best_first)
-    learnt, held_out = writes.agg(F.sum("learnt"), F.sum("held_out")).first()
+    running = rules.withColumns({"before": F.col("covered_events"), "held_out_before": F.col("held_out_events")})
+    piece = F.expr(f"rule_no div {_RULES_PER_PIECE}")
     return (
-        stack([by_folder, by_process])
-        .orderBy(*best_first)
-        .limit(max_rules)
+        over_preceding(running, [], ["rule_no"], piece, before=F.sum, held_out_before=F.sum)
+        .fillna(0, ["before", "held_out_before"])
+        .where(F.col("before") < target_coverage * learnt)
         .select(
-            F.row_number().over(so_far).alias("rule_no"),
+            F.col("rule_no").cast("int"),
             F.concat(_as_glob("directory"), F.lit("\\*")).alias("path_pattern"),
-            F.when(has_text("process"), F.concat(F.lit("*\\"), _as_glob("process"))).otherwise("*").alias("procname"),
+            _as_glob("process").alias("procname"),
             *by_folder.columns[len(_RULE) :],
-            (F.sum("covered_events").over(so_far) / (learnt or 1)).alias("coverage"),
-            (F.sum("held_out_events").over(so_far) / (held_out or 1)).alias("held_out_coverage"),
+            (F.expr("before + covered_events") / (learnt or 1)).alias("coverage"),
+            (F.expr("held_out_before + held_out_events") / (held_out or 1)).alias("held_out_coverage"),
+            F.lit(ineligible).cast("bigint").alias("ineligible_events"),
         )
     )
 
 
 def _uncovered_writes(snapshot: Snapshot, days: int, held_out_days: int) -> DataFrame:
     events = snapshot.events(Period.ending(snapshot.as_of, days))
-    judged = RuleMatcher(snapshot).winners(events, "event_time", lookups=[harmful_files(snapshot)])
+    candidates = materialize(named_candidates(events, snapshot, ["event_time"], [harmful_files(snapshot)]))
     is_held_out = F.col("event_time") >= instant(snapshot.days_ago(held_out_days))
     # A rule can name a process only if the agent reported its full path.
-    process = full_path("process_path", "process_name", "platform_code")
-    has_windows_path = process.endswith(F.concat(F.lit("\\"), "process_name"))
+    ending = F.concat(F.lit("\\"), "process_name")
+    has_windows_path = full_path("process_path", "process_name", "platform_code").endswith(ending)
+    process = F.concat(generalised_directory("process_path"), F.lower(ending))
     return (
-        judged.where("rule_id IS NULL")
+        RuleMatcher(snapshot)
+        .with_best_pattern(candidates)
+        .where("rule_id IS NULL")
         .groupBy(
-            F.when(has_windows_path, F.lower("process_name")).alias("process"),
+            F.when(has_windows_path & has_text("process_path"), process).alias("process"),
             generalised_directory("path").alias("folder"),
             "host_id",
             file_or_null().alias("file"),
@@ -97,6 +118,12 @@ def _uncovered_writes(snapshot: Snapshot, days: int, held_out_days: int) -> Data
     )
 
 
+def _is_user_writable(pattern: Column) -> Column:
+    """Whether a path that begins with this pattern might lie in a place that users can write to."""
+    fixed = F.substring_index(pattern, "*", 1)
+    return F.exists(F.lit(list(_USER_WRITABLE)), lambda place: fixed.startswith(place) | place.startswith(fixed))
+
+
 def _evidence(writes: DataFrame, min_depth: int) -> DataFrame:
     """What a rule for each process and each folder above the writes would cover.
 

@@ -31,7 +31,7 @@ class PatternIndex:
         if fits_broadcast(patterns):
             # So few patterns are indexed sooner in one task than through three shuffles.
             patterns = patterns.coalesce(1)
-        lowered = {name: F.lower(name) for name in fields}
+        lowered = {name: _caseless(name) for name in fields}
         rarest = F.expr("min_by(_word, struct(_word = '', _sharers, -length(_word), _word)) AS _word")
         self._entries = materialize(
             patterns.withColumn("_word", F.explode(required_words(*lowered.values())))
@@ -45,22 +45,30 @@ class PatternIndex:
 
     def matches(self, rows: DataFrame, condition: Column) -> DataFrame:
         """Every pair of a row and a pattern that matches it and meets ``condition``, with ``precedence``."""
-        compared = self._compare(rows, condition)
+        compared = self._compare(rows, condition, "inner")
         return compared.where("_matches").select(*rows.columns, *self._columns, "precedence")
 
-    def best_match(self, rows: DataFrame, condition: Column) -> DataFrame:
-        """Each of the distinct rows once, with the columns of its best match or nulls."""
-        winners = (
-            self._compare(rows, condition)
+    def best_precedence(self, rows: DataFrame, key: Sequence[str], condition: Column) -> DataFrame:
+        """Each row's ``key`` and the ``precedence`` of its best match, or null. No text reaches the shuffle."""
+        return (
+            self._compare(rows, condition, "left")
             .where("_word = '' OR _matches")
-            .groupBy(*rows.columns)
+            .groupBy(*key)
             .agg(F.expr("min(if(_matches, precedence, NULL)) AS precedence"))
         )
+
+    def with_pattern(self, rows: DataFrame) -> DataFrame:
+        """Replace ``precedence`` by the columns of that pattern."""
         patterns = Lookup(self._entries.select("precedence", *self._columns), "precedence")
-        return enrich(winners, patterns).drop("precedence")
+        return enrich(rows, patterns).drop("precedence")
 
-    def _compare(self, rows: DataFrame, condition: Column) -> DataFrame:
-        texts = {f"_{name}_text": F.lower(text) for name, text in self._fields.items()}
+    def _compare(self, rows: DataFrame, condition: Column, how: str) -> DataFrame:
+        texts = {f"_{name}_text": _caseless(text) for name, text in self._fields.items()}
         probes = rows.withColumns(texts).withColumn("_word", F.explode(words(*map(F.col, texts))))
         matches = reduce(and_, (is_like(F.col(f"_{name}_text"), F.col(f"_{name}")) for name in self._fields))
-        return enrich(probes, Lookup(self._entries, "_word")).withColumn("_matches", matches & condition)
+        return enrich(probes, Lookup(self._entries, "_word"), how=how).withColumn("_matches", matches & condition)
+
+
+def _caseless(text: ColumnOrName) -> Column:
+    """Lower case with only one sigma. Which one ``lower`` writes depends on what follows, and a wildcard hides that."""
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))

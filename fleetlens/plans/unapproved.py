@@ -38,6 +38,8 @@ PASSIVE_DISCOVERIES = (
 
 _PARAMS = ("param1", "param2", "param3")
 
+_MATCHED_ON = ("event_id", "path", "name", "process_path", "process_name", "platform_code", "username", "policy_name")
+
 VENDOR_COLUMNS = ("publisher", "company", "product", "program_name", "root_publisher", "root_company", "root_product")
 
 
@@ -113,20 +115,27 @@ class RuleMatcher:
         )
         self._policy_applies = equals_any("policy", ALL_POLICIES) | (fold("policy") == fold("policy_name"))
 
-    def winners(self, events: DataFrame, *columns: str, lookups: Sequence[Lookup] = ()) -> DataFrame:
-        """The candidates among the events, each with its names and its best pattern, if any.
+    def winners(self, events: DataFrame, *ids: str) -> DataFrame:
+        """The ``event_id`` and best pattern, if any, of each candidate among the events, with further ids or times."""
+        candidates = named_candidates(events, self._snapshot, ids)
+        best = self._index.best_precedence(candidates, ["event_id", *ids], self._policy_applies)
+        return self._index.with_pattern(best)
 
-        ``columns`` of the events, and those that further ``lookups`` add, are carried along.
-        """
-        return self._index.best_match(self._candidates(events, columns, lookups), self._policy_applies)
+    def with_best_pattern(self, candidates: DataFrame) -> DataFrame:
+        """Add the best pattern, if any, to stored :func:`named_candidates`. They are read twice."""
+        best = self._index.best_precedence(candidates.select(*_MATCHED_ON), ["event_id"], self._policy_applies)
+        return candidates.join(self._index.with_pattern(best.where("precedence IS NOT NULL")), "event_id", "left")
 
     def matches(self, events: DataFrame) -> DataFrame:
         """Every pair of a candidate and a pattern that covers it; the lowest ``precedence`` wins."""
-        return self._index.matches(self._candidates(events, (), ()), self._policy_applies)
+        return self._index.matches(named_candidates(events, self._snapshot), self._policy_applies)
+
 
-    def _candidates(self, events: DataFrame, columns: Sequence[str], lookups: Sequence[Lookup]) -> DataFrame:
-        lookups = [*lookups, *text_lookups(self._snapshot)]
-        return select_candidates(events, self._snapshot, ["username", *columns], lookups)
+def named_candidates(
+    events: DataFrame, snapshot: Snapshot, columns: Sequence[str] = (), lookups: Sequence[Lookup] = ()
+) -> DataFrame:
+    """The candidates with all that rules are matched on, further ``columns`` and what further ``lookups`` add."""
+    return select_candidates(events, snapshot, ["username", *columns], [*lookups, *text_lookups(snapshot)])
 
 
 def best_rule_match(spark: SparkSession, source: Source, *, period: Period | None = None) -> DataFrame:
@@ -196,17 +205,17 @@ def unapproved_files(spark: SparkSession, source: Source, *, period: Period | No
     A file that a rule covers is left out if it lies on a network share or has no known path.
     """
     snapshot = open_snapshot(spark, source)
-    return describe_candidates(matched_candidates(snapshot, period or default_period(snapshot)), snapshot)
+    return describe_candidates(stored_candidates(snapshot, period or default_period(snapshot)), snapshot)
 
 
-def matched_candidates(snapshot: Snapshot, period: Period) -> DataFrame:
-    """Every candidate of a period with its best pattern, computed once and stored."""
+def stored_candidates(snapshot: Snapshot, period: Period) -> DataFrame:
+    """Every candidate of a period with its names, computed once and stored."""
     columns = ("event_time", "subtype", *_PARAMS, *DETAIL_IDS)
-    return materialize(RuleMatcher(snapshot).winners(snapshot.events(period), *columns))
+    return materialize(named_candidates(snapshot.events(period), snapshot, columns))
 
 
 def describe_candidates(candidates: DataFrame, snapshot: Snapshot) -> DataFrame:
-    """Turn :func:`matched_candidates` into the rows of :func:`unapproved_files`."""
+    """Turn :func:`stored_candidates` into the rows of :func:`unapproved_files`."""
     rule_columns = {
         "custom_rule_name": or_empty("rule_name"),
         "custom_rule_process": or_empty(like_to_glob("process_pattern")),
@@ -218,7 +227,9 @@ def describe_candidates(candidates: DataFrame, snapshot: Snapshot) -> DataFrame:
     # The report tool's labels for this report test the process's name, not its path.
     cause = F.coalesce(F.expr("'Rule: ' || rule_name"), location_cause("path", "process_name"), F.lit("Unapproved"))
     labelled = (
-        candidates.withColumns({**rule_columns, "rule_name": cause, "discovered_by": _discovered_by()})
+        RuleMatcher(snapshot)
+        .with_best_pattern(candidates)
+        .withColumns({**rule_columns, "rule_name": cause, "discovered_by": _discovered_by()})
         .where(~has_text("custom_rule_name") | ~is_network("path"))
         .drop(*(name for name in PATTERN_COLUMNS if name != "rule_name"))
     )

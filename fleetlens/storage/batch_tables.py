@@ -5,12 +5,14 @@ they were applied appear together, and a batch that is offered again after a res
 
 Every 16th folder also takes in the rows of the 15 before it, every 256th those of the 255 before it, and so
 on. Readers thus open few folders, and a row is rewritten only a few times however long the table lives.
+
+A table may be divided into numbered parts, such as days, so that a batch need read only those that it touches.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,8 +24,10 @@ BatchId = int | str
 
 
 class _BatchTable:
-    def __init__(self, folder: Location, schema: str, merge_every: int = 16):
+    def __init__(self, folder: Location, schema: str, merge_every: int = 16, part: Column | None = None):
+        """``part`` numbers the part of a row. It must have few values, as the days of a calendar do."""
         self._folder = folder
+        self._part = None if part is None else F.coalesce(part.cast("bigint"), F.lit(-1)).alias("part")
         self._columns = StructType.fromDDL(schema).names
         self._stored_schema = f"{schema}, is_live boolean, commit_no int"
         self._merge_every = merge_every
@@ -40,6 +44,10 @@ class _BatchTable:
     def has(self, batch: BatchId) -> bool:
         return str(batch) in self.batches()
 
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts in which these rows would lie."""
+        return {row.part for row in rows.select(self._part).distinct().collect()}
+
     def _commit(self, batch: BatchId, changes: DataFrame) -> None:
         if not re.fullmatch(r"[\w.-]+", str(batch)):
             raise ValueError(f"a batch id may hold only letters, digits, dots and dashes, unlike {batch!r}")
@@ -51,7 +59,10 @@ class _BatchTable:
         if absorbed := self._folders(after=number - self._span(number), through=number - 1):
             changes = self._merged(stack([self._read(absorbed), changes]))
         with (self._folder / f"{number:09d}-{batch}").publishing() as draft:
-            changes.write.parquet(str(draft))
+            if self._part is None:
+                changes.write.parquet(str(draft))
+            else:
+                changes.select("*", self._part).hint("rebalance", "part").write.partitionBy("part").parquet(str(draft))
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         """What must be kept of the rows of several commits."""
@@ -70,11 +81,15 @@ class _BatchTable:
             number -= self._span(number)
         return folders
 
-    def _read(self, folders: Sequence[Location]) -> DataFrame:
+    def _read(self, folders: Sequence[Location], parts: Collection[int] | None = None) -> DataFrame:
         spark = self._folder.spark
+        if parts is not None:
+            wanted = f"part={{{','.join(map(str, parts))}}}"
+            folders = [part for folder in folders for part in folder.glob(wanted)]
         if not folders:
             return literal_frame(spark, [], self._stored_schema)
-        return spark.read.schema(self._stored_schema).parquet(*(folder.pattern for folder in folders))
+        reader = spark.read.schema(self._stored_schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(folder.pattern for folder in folders))
 
 
 class AppendTable(_BatchTable):
@@ -84,10 +99,10 @@ class AppendTable(_BatchTable):
         """Add the rows, unless this batch has been applied already."""
         self._commit(batch, rows.selectExpr(*self._columns, "true AS is_live"))
 
-    def read(self, before: BatchId | None = None) -> DataFrame:
-        """All rows, or those that were there before a batch that has been applied."""
+    def read(self, before: BatchId | None = None, parts: Collection[int] | None = None) -> DataFrame:
+        """All rows, or those that were there before a batch that has been applied; of all parts, or of some."""
         through = None if before is None else self.batches().index(str(before))
-        return self._read(self._folders(through=through)).selectExpr(*self._columns)
+        return self._read(self._folders(through=through), parts).selectExpr(*self._columns)
 
     def read_batch(self, batch: BatchId) -> DataFrame:
         """The rows that one batch brought."""
@@ -102,8 +117,11 @@ class UpsertTable(_BatchTable):
     A batch writes only the rows that it changes, and readers take the latest row of each key.
     """
 
-    def __init__(self, folder: Location, schema: str, key: Sequence[str], merge_every: int = 16):
-        super().__init__(folder, schema, merge_every)
+    def __init__(
+        self, folder: Location, schema: str, key: Sequence[str], merge_every: int = 16, part: Column | None = None
+    ):
+        """The ``part`` of a row must follow from its key."""
+        super().__init__(folder, schema, merge_every, part)
         self._key = list(key)
 
     def upsert(self, batch: BatchId, rows: DataFrame, removed: DataFrame | None = None) -> None:
@@ -114,9 +132,12 @@ class UpsertTable(_BatchTable):
         self._commit(batch, stack(changes))
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, a frame of some key columns, only those equal to a row of it."""
+        """The current rows; with ``matching``, a frame of some key columns, only those equal to a row of it.
+
+        Only the parts that ``matching`` touches are read.
+        """
         folders = self._folders()
-        history = self._read(folders)
+        history = self._read(folders, None if matching is None or self._part is None else self.parts_of(matching))
         if matching is not None:
             wanted = matching.toDF(*(f"_{name}" for name in matching.columns))
             same_key = " AND ".join(f"{name} <=> _{name}" for name in matching.columns)

@@ -18,6 +18,10 @@ from fleetlens.streaming.monitor import AggregateMonitor, BatchMonitor, first_ar
 # The number of hosts on which an unapproved file must turn up to raise an alert.
 ALERT_HOSTS = 5
 
+# Files get their ids as they turn up, so those of one batch mostly lie in a few ranges of ids.
+_IDS_PER_PART = 2**16
+_FILE_PARTS = 1024
+
 
 class RuleApprovals(AggregateMonitor):
     """Keeps the daily number of approvals per kind of approval and rule."""
@@ -54,7 +58,7 @@ class RuleMatch(BatchMonitor):
         return events.where(NEW_UNAPPROVED_FILE.test(self.snapshot)).drop("param2", "param3")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        winners = self._matcher.winners(batch, "event_time")
+        winners = self._matcher.winners(batch, "host_id", "event_time")
         self._verdicts.append(batch_id, winners.withColumn("covered", F.expr("rule_id IS NOT NULL")))
 
     def result(self) -> DataFrame:
@@ -74,6 +78,7 @@ class FileSpread(BatchMonitor):
             self.folder / "files",
             "antibody_id bigint, host_count bigint, earliest array<struct<event_time timestamp_ntz, host_id bigint>>",
             key=["antibody_id"],
+            part=F.expr(f"pmod(antibody_id div {_IDS_PER_PART}, {_FILE_PARTS})"),
         )
 
     def select(self, events: DataFrame) -> DataFrame:

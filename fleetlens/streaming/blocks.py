@@ -5,16 +5,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.times import slot, slot_start
+from fleetlens.functions.times import day_number, slot, slot_start
 from fleetlens.operators.frames import stack
 from fleetlens.operators.intervals import chain_spans
-from fleetlens.operators.joins import enrich
+from fleetlens.operators.joins import Lookup, enrich
 from fleetlens.plans.lookups import policies
 from fleetlens.plans.vocabulary import ENFORCEMENT_NOT_ALLOWED, EXECUTION_BLOCK, file_or_null
 from fleetlens.sources.snapshot import Snapshot, Source
 from fleetlens.storage.batch_tables import AppendTable, UpsertTable
 from fleetlens.storage.location import PathLike
-from fleetlens.streaming.monitor import BatchMonitor, cached, first_arrivals
+from fleetlens.storage.scratch import materialize
+from fleetlens.streaming.monitor import BatchMonitor, first_arrivals
 
 WINDOW_LENGTH = timedelta(hours=1)
 WINDOW_STEP = timedelta(minutes=15)
@@ -36,6 +37,7 @@ class BlockCounts(BatchMonitor):
             self.folder / "windows",
             "window_start timestamp_ntz, policy string, event_count bigint, host_count bigint",
             key=["window_start", "policy"],
+            part=day_number("window_start"),
         )
 
     def select(self, events: DataFrame) -> DataFrame:
@@ -63,17 +65,23 @@ class BlockSessions(BatchMonitor):
 
     Blocks in the same slot of :data:`SESSION_GAP` always share a session, so a batch is reduced to slots
     before it is chained with the stored sessions. Only sessions that gain a block are rewritten; a late
-    block may join two of them into one.
+    block may join two of them into one. A session is filed under every day that it spans, so a batch finds it
+    by reading only its own days.
     """
 
     def __init__(self, snapshot: Snapshot, folder: PathLike):
         super().__init__(snapshot, folder)
         span = "first_block timestamp_ntz, last_block timestamp_ntz, block_count bigint"
         self._blocked_files = AppendTable(
-            self.folder / "blocked_files", f"host_id bigint, slot bigint, file bigint, {span}"
+            self.folder / "blocked_files",
+            f"host_id bigint, slot bigint, file bigint, {span}",
+            part=day_number("first_block"),
         )
         self._sessions = UpsertTable(
-            self.folder / "sessions", f"host_id bigint, {span}, file_count bigint", key=["host_id", "first_block"]
+            self.folder / "sessions",
+            f"host_id bigint, {span}, file_count bigint, day bigint",
+            key=["host_id", "first_block", "day"],
+            part=F.col("day"),
         )
 
     def select(self, events: DataFrame) -> DataFrame:
@@ -94,33 +102,40 @@ class BlockSessions(BatchMonitor):
             F.expr("sum(block_count) AS block_count"),
         ]
         self._blocked_files.append(batch_id, batch.groupBy("host_id", "slot", "file").agg(*joint_span))
-        slots = self._blocked_files.read_batch(batch_id).groupBy("host_id", "slot").agg(*joint_span)
-        spans = stack([slots, self._sessions.read(matching=slots.select("host_id").distinct())])
-        grown = (
+        slots = materialize(batch.groupBy("host_id", "slot").agg(*joint_span))
+        nearby = self._sessions.read(matching=_by_day(slots, SESSION_GAP).select("host_id", "day").distinct())
+        spans = stack([slots, nearby.drop("day").distinct()])
+        grown = materialize(
             chain_spans(spans, "host_id", "first_block", "last_block", SESSION_GAP, "session")
             .groupBy("host_id", "session")
             .agg(
                 *joint_span,
                 F.expr("count(slot) AS new_slots"),
-                F.expr("collect_list(if(slot IS NULL, first_block, NULL)) AS replaces"),
+                F.expr("collect_list(if(slot IS NULL, struct(first_block, last_block), NULL)) AS replaces"),
             )
             .where("new_slots > 0")
         )
-        with cached(grown):
-            replaced = grown.selectExpr("host_id", "explode(replaces) AS first_block")
-            self._sessions.upsert(batch_id, self._with_file_counts(grown.drop("replaces")), removed=replaced)
+        sessions, replaced = grown.drop("replaces"), grown.selectExpr("host_id", "inline(replaces)")
+        self._sessions.upsert(batch_id, _by_day(self._with_file_counts(sessions)), removed=_by_day(replaced))
 
     def _with_file_counts(self, sessions: DataFrame) -> DataFrame:
         slots = F.explode(F.sequence(slot("first_block", SESSION_GAP), slot("last_block", SESSION_GAP)))
+        session_of_slot = Lookup(materialize(sessions.withColumn("slot", slots)), "host_id", "slot")
+        files = self._blocked_files.read(parts=self._sessions.parts_of(_by_day(sessions)))
         return (
-            sessions.withColumn("slot", slots)
-            .join(self._blocked_files.read().select("host_id", "slot", "file"), ["host_id", "slot"])
+            enrich(files.select("host_id", "slot", "file"), session_of_slot, how="inner")
             .groupBy(*sessions.columns)
             .agg(F.expr("count(DISTINCT file) AS file_count"))
         )
 
     def result(self) -> DataFrame:
-        return self._sessions.read()
+        return self._sessions.read().where(F.col("day") == day_number("first_block")).drop("day")
+
+
+def _by_day(spans: DataFrame, margin: timedelta = timedelta()) -> DataFrame:
+    """A row for each ``day`` that a span, widened by the margin, touches."""
+    first, last = day_number(F.col("first_block") - margin), day_number(F.col("last_block") + margin)
+    return spans.withColumn("day", F.explode(F.sequence(first, last)))
 
 
 def stream_block_counts(spark: SparkSession, source: Source, output: PathLike | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions.times import slot
 from fleetlens.operators.frames import stack
 from fleetlens.operators.intervals import mark_near, near_anchors, outer_anchors
 from fleetlens.plans.agent_errors import ERROR_RADIUS
@@ -47,13 +48,15 @@ class ErrorContext(BatchMonitor):
 
     A stream-stream join would pair every error with every event near it, and keep both sides in state for
     good. Here the past lies in tables, and an event is written by the batch that first brings an error near it.
+    The tables are divided by day, and a batch reads only the days next to its own.
     """
 
     def __init__(self, snapshot: Snapshot, folder: PathLike):
         super().__init__(snapshot, folder)
         event = "event_id bigint, host_id bigint, event_time timestamp_ntz, subtype string"
-        self._seen = AppendTable(self.folder / "seen", event)
-        self._errors = AppendTable(self.folder / "errors", "host_id bigint, event_time timestamp_ntz")
+        day = slot("event_time", ERROR_RADIUS)
+        self._seen = AppendTable(self.folder / "seen", event, part=day)
+        self._errors = AppendTable(self.folder / "errors", "host_id bigint, event_time timestamp_ntz", part=day)
         self._found = AppendTable(self.folder / "found", event)
 
     def select(self, events: DataFrame) -> DataFrame:
@@ -68,15 +71,21 @@ class ErrorContext(BatchMonitor):
         self._seen.append(batch_id, batch)
         self._errors.append(batch_id, outer_anchors(batch.where("is_error"), **nearness))
 
-        on_arrival = near_anchors(self._seen.read_batch(batch_id), self._errors.read(), **nearness)
-        reached = near_anchors(self._seen.read(before=batch_id), self._errors.read_batch(batch_id), **nearness)
-        earlier = mark_near(reached, self._errors.read(before=batch_id), **nearness, name="was_found")
+        events, errors = self._seen.read_batch(batch_id), self._errors.read_batch(batch_id)
+        event_days, error_days = self._seen.parts_of(batch), self._errors.parts_of(errors)
+        on_arrival = near_anchors(events, self._errors.read(parts=_around(event_days, 1)), **nearness)
+        reached = near_anchors(self._seen.read(batch_id, _around(error_days, 1)), errors, **nearness)
+        earlier = mark_near(reached, self._errors.read(batch_id, _around(error_days, 2)), **nearness, name="was_found")
         self._found.append(batch_id, stack([on_arrival, earlier.where("NOT was_found")]))
 
     def result(self) -> DataFrame:
         return self._found.read()
 
 
+def _around(days: set[int], reach: int) -> set[int]:
+    return {day + step for day in days for step in range(-reach, reach + 1)}
+
+
 def stream_agent_health(spark: SparkSession, source: Source, output: PathLike | None = None) -> DataFrame:
     """Replay the log into one current row per host: ``ok``, ``recovered`` or ``failing``."""
     return AgentHealth.replay(spark, source, output)

@@ -1,7 +1,8 @@
 """What all monitors share: the event stream, starting and resuming, and replaying a stored log."""
 
+import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from threading import Lock
 
@@ -11,12 +12,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetlens.functions.times import instant
 from fleetlens.operators.joins import input_bytes
-from fleetlens.session import apply_defaults
+from fleetlens.session import temporary_defaults
 from fleetlens.sources.schemas import TABLES
 from fleetlens.sources.snapshot import Snapshot, Source, open_snapshot
 from fleetlens.storage.batch_tables import UpsertTable
 from fleetlens.storage.location import Location, PathLike
-from fleetlens.storage.scratch import output_location
+from fleetlens.storage.scratch import output_location, scratch_scope
 
 # Without a watermark the state only grows, so it belongs on disk rather than on the executors' heaps.
 _STATE_SETTINGS = {
@@ -32,8 +33,10 @@ _starting = Lock()
 
 MAX_BATCH_BYTES = 16 * 2**30
 
-# A replay in order of receipt cuts the log into deliveries at these ages, in days.
-_REPLAY_CUTS = (28, 14)
+# No batch of a replay takes more than this share of the log.
+_MAX_BATCH_SHARE = 0.4
+
+_POLL_SECONDS = 0.05
 
 
 def event_stream(inbox: Location, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
@@ -68,57 +71,34 @@ class Monitor(ABC):
         self, inbox: PathLike, interval: str | None = None, max_batch_bytes: int = MAX_BATCH_BYTES
     ) -> list[StreamingQuery]:
         """Go on from the last checkpoint: every ``interval`` (like ``1 minute``), or until the inbox is done."""
-        spark = self.snapshot.spark
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _starting, _state_on_disk(spark):
-            writers = self.writers(event_stream(Location(spark, inbox), max_batch_bytes))
-            return [
-                writer.option("checkpointLocation", str(self.folder / "checkpoints" / name)).trigger(**trigger).start()
-                for name, writer in writers.items()
-            ]
+        return self._start(event_stream(Location(self.snapshot.spark, inbox), max_batch_bytes), interval)
 
     def catch_up(self, inbox: PathLike, max_batch_bytes: int = MAX_BATCH_BYTES) -> None:
         """Take in everything that has arrived since the last run, and stop."""
-        queries = self.start(inbox, max_batch_bytes=max_batch_bytes)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        _await(self.start(inbox, max_batch_bytes=max_batch_bytes))
 
     @classmethod
-    def replay(
-        cls, spark: SparkSession, source: Source, output: PathLike | None = None, *, by_receipt: bool = False
-    ) -> DataFrame:
+    def replay(cls, spark: SparkSession, source: Source, output: PathLike | None = None) -> DataFrame:
         """Fill a monitor with the history in a snapshot's log, in several batches, and return its result.
 
-        A log of many files is streamed from where it lies. One with too few, or any log if ``by_receipt`` is
-        set, is first copied into deliveries by time of receipt, and the stream stops and resumes between them.
+        The stream is stopped after its first batch and started again. A checkpoint that cannot be resumed thus
+        shows at once, and not only when a long replay is interrupted.
         """
         snapshot = open_snapshot(spark, source)
         monitor = cls(snapshot, output_location(spark, output, cls.__name__))
-        log = snapshot.events()
-        in_place = not by_receipt and len(log.inputFiles()) > len(_REPLAY_CUTS)
-        staging = (monitor.folder / "replay").claim(snapshot.job("replay", in_place=in_place))
-        if in_place:
-            monitor.catch_up(snapshot.location("agent_events"), min(MAX_BATCH_BYTES, input_bytes(log) * 2 // 5))
-        else:
-            monitor._take_deliveries(staging)
+        events = _replayed_log(snapshot, (monitor.folder / "replay").claim(snapshot.job("replay")) / "pieces")
+        _await(monitor._start(events, interval="365 days"), _is_waiting)
+        _await(monitor._start(events))
         return monitor.result()
 
-    def _take_deliveries(self, staging: Location) -> None:
-        waiting, inbox = staging / "waiting", staging / "inbox"
-        if not waiting.exists():
-            _cut_into_deliveries(self.snapshot, waiting)
-        inbox.make_folder()
-        deliveries = waiting.glob("delivery=*")
-        for delivery in deliveries:
-            delivery.rename_to(inbox / delivery.name)
-            self.catch_up(inbox)
-        if not deliveries:
-            # The log is empty, or an earlier replay was stopped after it had made its last delivery.
-            self.catch_up(inbox)
+    def _start(self, events: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        # A query keeps the settings that it starts with.
+        with _starting, temporary_defaults(self.snapshot.spark, _STATE_SETTINGS):
+            return [
+                writer.option("checkpointLocation", str(self.folder / "checkpoints" / name)).trigger(**trigger).start()
+                for name, writer in self.writers(events).items()
+            ]
 
 
 class AggregateMonitor(Monitor):
@@ -164,7 +144,7 @@ class BatchMonitor(Monitor):
         return {"batches": self.select(events).writeStream.outputMode("update").foreachBatch(self._store_cached)}
 
     def _store_cached(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with cached(batch), scratch_scope(self.snapshot.spark):
             self.store(batch, batch_id)
 
 
@@ -189,19 +169,34 @@ def cached(frame: DataFrame) -> Iterator[None]:
         frame.unpersist()
 
 
-def _cut_into_deliveries(snapshot: Snapshot, target: Location) -> None:
-    is_past_cut = (F.col("date_created") >= instant(snapshot.days_ago(age)) for age in _REPLAY_CUTS)
-    delivery = sum(F.when(test, 1).otherwise(0) for test in is_past_cut)
-    with target.publishing() as draft:
-        snapshot.events().withColumn("delivery", delivery).write.partitionBy("delivery").parquet(str(draft))
+def _replayed_log(snapshot: Snapshot, pieces: Location) -> DataFrame:
+    """The snapshot's log as a stream of several batches.
 
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings for the length of the block. A query keeps those that it starts with."""
-    applied = apply_defaults(spark, _STATE_SETTINGS)
+    Files are streamed from where they lie. Spark cannot divide a file between batches, so the rows of any file
+    that is larger than a batch are first written to ``pieces``.
+    """
+    log, files = snapshot.stored("agent_events"), snapshot.location("agent_events")
+    batch_bytes = min(MAX_BATCH_BYTES, int(input_bytes(log) * _MAX_BATCH_SHARE) + 1)
+    is_oversized = F.col("_metadata.file_size") > batch_bytes
+    if not pieces.exists():
+        rows = log.where(is_oversized).select(TABLES["agent_events"].schema.names)
+        with pieces.publishing() as draft:
+            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() * _MAX_BATCH_SHARE)).parquet(str(draft))
+    piece_sizes = [piece.size() for piece in pieces.glob("part-*")]
+    in_pieces = event_stream(pieces, min(batch_bytes, int(sum(piece_sizes) * _MAX_BATCH_SHARE) + 1))
+    return event_stream(files, batch_bytes).where(~is_oversized).union(in_pieces)
+
+
+def _await(queries: list[StreamingQuery], is_done: Callable[[StreamingQuery], bool] = lambda _: False) -> None:
+    """Wait until each query has ended or is done, and stop them all."""
     try:
-        yield
+        for query in queries:
+            while not query.awaitTermination(_POLL_SECONDS) and not is_done(query):
+                pass
     finally:
-        for key in applied:
-            spark.conf.unset(key)
+        for query in queries:
+            query.stop()
+
+
+def _is_waiting(query: StreamingQuery) -> bool:
+    return query.status["message"].startswith("Waiting for")

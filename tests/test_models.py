@@ -11,7 +11,18 @@ from fleetlens.models.rule_synthesis import rule_set_synthesis
 from fleetlens.models.threat import ThreatModel, file_features, file_threat_scores
 from fleetlens.plans.unapproved import best_rule_match
 from fleetlens.sources.snapshot import Snapshot
-from tests.support import BLOCK, NEW_FILE, ago, allow_rule, arrow_table, by_key, events, rows_of, sql_rows
+from tests.support import (
+    BLOCK,
+    NEW_FILE,
+    ago,
+    allow_rule,
+    arrow_table,
+    by_key,
+    events,
+    rows_of,
+    sample_folder,
+    sql_rows,
+)
 
 
 def changed_copy(source, target, table, change):
@@ -115,35 +126,40 @@ def test_the_forecast_is_the_least_squares_fit(spark, snapshot_of):
     assert forecast[0][3] == pytest.approx(fit[0])
 
 
-def test_rules_steer_around_harmful_files(spark, snapshot_of):
-    folders = [r"c:\apps\clean_[1]\bin", r"c:\apps\clean_[1]\lib", r"c:\users\ann\downloads", r"\\srv\apps\share\bin"]
-    # Folder, process, file; file 4 is harmful.
-    writes = [(0, 1, 1), (1, 2, 2), (2, 1, 3), (2, 2, 4), (3, 1, 5)]
-    rows = [
-        {"host_id": host, "pathname_id": folder, "process_filename_id": process, "antibody_id": file}
-        for folder, process, file in writes
-        for host in (1, 2, 3)
-    ]
-    # No rule can name a process whose path is unknown, so the last event stays uncovered.
-    rows = [row | {"process_pathname_id": 0} for row in rows] + [rows[6]]
+def test_rules_steer_around_harmful_files_and_programs_that_users_control(spark, snapshot_of, caplog):
+    folders = [r"c:\apps\clean_[1]\bin", r"c:\apps\clean_[1]\lib", r"c:\users\ann\downloads", "/usr/local/bin"]
+    # Folder, the process's folder, process and file; file 4 is harmful.
+    writes = [(0, 0, 1, 1), (1, 0, 2, 2), (2, 0, 1, 3), (2, 0, 2, 4), (2, 2, 1, 3), (2, None, 1, 3), (3, 0, 1, 5)]
+    columns = ("pathname_id", "process_pathname_id", "process_filename_id", "antibody_id")
+    rows = [dict(zip(columns, write), host_id=host) for write in writes for host in (1, 2, 3)]
     source = snapshot_of(
         agent_events=events(*rows, subtype=NEW_FILE, event_time=ago(days=10), filename_id=1, param1=""),
         pathnames=[{"pathname_id": no, "pathname_ci": folder} for no, folder in enumerate(folders)],
         filenames=[{"filename_id": 1, "filename_ci": "Updater.exe"}, {"filename_id": 2, "filename_ci": "browser.exe"}],
         antibodies=[{"antibody_id": 4, "threat": 2}],
     )
-    assert rows_of(rule_set_synthesis(spark, source), "rule_no", "path_pattern", "procname", "coverage") == [
-        (1, r"c:\apps\clean[_][[]1]\*", "*", 6 / 16),
-        (2, r"c:\users\*", r"*\updater.exe", 9 / 16),
+    shown = ("rule_no", "path_pattern", "procname", "coverage", "ineligible_events")
+    rules = [
+        (1, r"c:\apps\clean[_][[]1]\*", "*", 6 / 21, 3),
+        (2, r"c:\users\*", r"c:\apps\clean[_][[]1]\bin\updater.exe", 9 / 21, 3),
     ]
+    assert rows_of(rule_set_synthesis(spark, source, target_coverage=0.25), *shown) == rules[:1] and not caplog.text
+    assert rows_of(rule_set_synthesis(spark, source), *shown) == rules and "only 9 of 21 events" in caplog.text
 
 
-def test_learnt_rules_cover_the_held_out_week_once_they_are_in_force(spark, fleet, tmp_path):
+def test_learnt_rules_cover_most_of_the_held_out_week_once_they_are_in_force(spark, tmp_path):
+    fleet = sample_folder("sf0.1")
     rules = rule_set_synthesis(spark, fleet).collect()
     added = [row for rule in rules for row in allow_rule(10_000 + rule.rule_no, rule.path_pattern, rule.procname)]
     improved = changed_copy(fleet, tmp_path / "improved", "custom_rules", lambda rows: rows + added)
-    before, after = (best_rule_match(spark, source).where("rule_id IS NULL").count() for source in (fleet, improved))
-    claimed = sum(rule.held_out_events for rule in rules)
-    assert max(rule.held_out_coverage for rule in rules) == pytest.approx(claimed / before)
-    assert before - after >= claimed > 0.25 * before
+    before, after = (
+        {row.event_id for row in best_rule_match(spark, source).where("rule_id IS NULL").collect()}
+        for source in (fleet, improved)
+    )
+    claimed, admitted = sum(rule.held_out_events for rule in rules), before - after
+    assert max(rule.held_out_coverage for rule in rules) == pytest.approx(claimed / len(before))
+    assert len(admitted) >= claimed > 0.5 * len(before)
     assert sum(rule.held_out_harmful_events for rule in rules) < 0.03 * claimed
+    rated = sql_rows(fleet, "SELECT event_id FROM agent_events JOIN antibodies USING (antibody_id) WHERE threat > 0")
+    harmful = {event_id for (event_id,) in rated}
+    assert len(harmful & admitted) / len(admitted) < len(harmful & before) / len(before)

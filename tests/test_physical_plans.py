@@ -8,7 +8,7 @@ from fleetlens.plans.approvals import inventory_counts, rule_approvals_daily
 from fleetlens.plans.dictionaries import orphan_entries
 from fleetlens.plans.retention import event_age_retention
 from fleetlens.queries import QUERIES
-from tests.support import plan_of, session_settings
+from tests.support import assert_as_expected, plan_of, session_settings
 
 PAIRING_RISKS = (
     "best_rule_match",
@@ -58,3 +58,21 @@ def test_the_search_for_orphans_reads_each_id_column_once(spark, small_fleet):
     )
     columns = re.findall(r"(\w+):bigint", read)
     assert sorted(columns) == ["filename_id", "pathname_id", "process_filename_id", "process_pathname_id"]
+
+
+def test_the_details_of_an_event_take_five_joins(spark, small_fleet, without_broadcasts):
+    plan = plan_of(QUERIES["event_details"](spark, small_fleet))
+    # Besides both sides of those, the inventory is grouped, and the catalogue is joined to its publishers.
+    assert plan.count("Exchange") <= 13 and plan.count("SortMergeJoin") <= 6
+
+
+@pytest.mark.parametrize("name", ["best_rule_match", "unapproved_files"])
+def test_rule_matches_are_regrouped_by_event_id_alone(spark, small_fleet, name):
+    groupings = re.findall(r"keys=\[(.*?)\], functions=\[(?:partial_)?min\(", plan_of(QUERIES[name](spark, small_fleet)))
+    assert groupings and all(re.fullmatch(r"event_id#\d+L", keys) for keys in groupings)
+
+
+def test_delivery_lag_reads_the_log_once_and_is_the_same_for_hosts_in_pieces(spark, rough_fleet):
+    lags = QUERIES["host_delivery_lag"](spark, rough_fleet, piece_rows=50)
+    assert not any("agent_events" in file for file in lags.inputFiles())
+    assert_as_expected(lags, rough_fleet, "host_delivery_lag")

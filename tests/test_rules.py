@@ -173,3 +173,14 @@ def test_covered_files_without_a_local_path_are_left_out(spark, snapshot_of):
         (4, "Unapproved", ""),
         (5, "Remote Execution", ""),
     ]
+
+
+@pytest.mark.parametrize("pattern", ["ΠΡΟΣ*", "προσ*", "*Σ"])
+def test_both_sigmas_match_wherever_a_wildcard_cuts_the_word(spark, snapshot_of, pattern):
+    source = snapshot_of(
+        custom_rules=allow_rule(1, rf"c:\x\{pattern}"),
+        agent_events=events({}, subtype=NEW_FILE, event_time=ago(days=1), pathname_id=1, filename_id=1, param1=""),
+        pathnames=[{"pathname_id": 1, "pathname_ci": r"c:\x"}],
+        filenames=[{"filename_id": 1, "filename_ci": "ΠΡΟΣΦΟΡΕΣ"}],
+    )
+    assert rows_of(best_rule_match(spark, source), "master_rule_id") == [(1,)]

@@ -2,17 +2,31 @@
 
 import os
 import random
+import re
+from contextlib import contextmanager
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from fleetlens.cli import MONITORS
+from fleetlens.jobs.daily_counts import DailyCounts
+from fleetlens.period import Period
 from fleetlens.sources.snapshot import Snapshot
-from fleetlens.streaming.approvals import stream_file_spread
 from fleetlens.streaming.blocks import BlockSessions
-from fleetlens.streaming.intake import EventIngest, ResendDedup
-from tests.support import BLOCK, ago, arrow_table, assert_as_expected, events, rows_of, session_settings
+from fleetlens.streaming.intake import EventIngest, ResendDedup, stream_event_ingest
+from tests.support import (
+    BLOCK,
+    ERROR,
+    NEW_FILE,
+    ago,
+    arrow_table,
+    assert_as_expected,
+    events,
+    rows_of,
+    session_settings,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -34,6 +48,21 @@ def deliver(inbox, rows):
     (inbox / "_arriving").rename(target)
 
 
+@contextmanager
+def parts_read(monkeypatch):
+    """Gather the parts of stored tables whose files any reader is given during the block."""
+
+    def parquet(reader, *paths, original=DataFrameReader.parquet):
+        frame = original(reader, *paths)
+        parts.update(re.findall(r"part=\d+", " ".join(frame.inputFiles())))
+        return frame
+
+    parts = set()
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameReader, "parquet", parquet)
+        yield parts
+
+
 def shuffled_thirds(folder):
     rows = pq.read_table(folder / "agent_events.parquet").to_pylist()
     random.Random(8).shuffle(rows)
@@ -78,15 +107,60 @@ def test_ingested_events_are_stored_whole_and_once(spark, rough_fleet, tmp_path,
     assert rows_of(stored.union(quarantine.drop("outcome"))) == rows_of(Snapshot(spark, rough_fleet).events())
 
 
-def test_a_log_of_many_files_is_replayed_in_batches_from_where_it_lies(spark, rough_fleet, tmp_path):
+@pytest.mark.parametrize("files, days", [(1, 99), (6, 99), (1, 7)], ids=["one file", "many files", "last week"])
+def test_any_log_is_replayed_in_several_batches_with_a_restart(spark, small_fleet, tmp_path, monkeypatch, files, days):
     log, folder = tmp_path / "source" / "agent_events.parquet", tmp_path / "monitor"
     log.mkdir(parents=True)
-    for rows in shuffled_thirds(rough_fleet):
-        deliver(log, rows)
+    rows = pq.read_table(small_fleet / "agent_events.parquet", filters=[("date_created", ">", ago(days=days))])
+    for start in range(files):
+        deliver(log, rows.to_pylist()[start::files])
+
+    def batches_done():
+        return len(list(folder.glob("checkpoints/agent_events/commits/[0-9]")))
+
+    def writers(monitor, stream, original=EventIngest.writers):
+        done_at_starts.append(batches_done())
+        return original(monitor, stream)
+
+    done_at_starts = []
+    monkeypatch.setattr(EventIngest, "writers", writers)
     for _ in range(2):
-        assert_as_expected(stream_file_spread(spark, log.parent, folder), rough_fleet, "stream_file_spread")
-    assert len(list(folder.glob("checkpoints/*/commits/[0-9]"))) == 3
-    assert not list((folder / "replay").rglob("*.parquet"))
+        assert_as_expected(stream_event_ingest(spark, log.parent, folder), log.parent, "stream_event_ingest")
+    assert done_at_starts == [0, 1, batches_done(), batches_done()] and batches_done() >= 3
+    copied = sum(pq.read_metadata(piece).num_rows for piece in (folder / "replay").rglob("part-*.parquet"))
+    assert copied == (len(rows) if files == 1 else 0)
+
+
+@pytest.mark.parametrize("name", ["error_context", "block_sessions", "block_counts", "file_spread"])
+def test_a_batch_reads_only_the_parts_of_history_near_it(spark, empty_fleet, tmp_path, inbox, monkeypatch, name):
+    def one_day(days_ago):
+        rows = ({"subtype": subtype} for subtype in (BLOCK, ERROR, NEW_FILE))
+        return events(*rows, host_id=1, event_time=ago(days=days_ago, hours=12), antibody_id=10**7 - 10**5 * days_ago)
+
+    monitor = MONITORS[name](Snapshot(spark, empty_fleet), tmp_path / "monitor")
+    deliver(inbox, [row for days_ago in range(30) for row in one_day(days_ago)])
+    monitor.catch_up(inbox)
+    deliver(inbox, one_day(10))
+    with parts_read(monkeypatch) as parts:
+        monitor.catch_up(inbox)
+    assert len({part.name for part in (tmp_path / "monitor").rglob("part=*")}) == 30 and 1 <= len(parts) <= 5
+
+
+def test_a_load_of_daily_counts_reads_only_its_own_days(spark, small_fleet, tmp_path, monkeypatch):
+    counts, snapshot = DailyCounts(spark, tmp_path), Snapshot(spark, small_fleet)
+    counts.merge(1, snapshot.events())
+    with parts_read(monkeypatch) as parts:
+        counts.merge(2, snapshot.events(Period(ago(days=2), ago(days=1))))
+    assert len(parts) == 1
+
+
+def test_a_session_of_several_days_grows_at_either_end(spark, empty_fleet, tmp_path, inbox):
+    monitor = BlockSessions(Snapshot(spark, empty_fleet), tmp_path / "monitor")
+    for half_hours in (range(1, 144), [0], [144, 145]):
+        blocks = ({"event_time": ago(minutes=30 * step), "antibody_id": step % 100 + 1} for step in half_hours)
+        deliver(inbox, events(*blocks, subtype=BLOCK, host_id=1))
+        monitor.catch_up(inbox)
+    assert rows_of(monitor.result()) == [(1, ago(minutes=30 * 145), ago(minutes=0), 146, 100)]
 
 
 def test_a_running_monitor_keeps_its_table_current(spark, empty_fleet, tmp_path, inbox):

@@ -53,7 +53,8 @@ def host_activity_clusters(
 
 def _best_model(points: DataFrame, clusters: int, restarts: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
-        k_means = KMeans(k=clusters, initSteps=clusters, seed=seed, maxIter=30, tol=2e-3, predictionCol="cluster")
-        return k_means.fit(points)
+        # Every iteration lowers the cost, so the centres always come to rest; no count of iterations cuts that short.
+        k_means = KMeans(k=clusters, initSteps=clusters, seed=seed, maxIter=2**31 - 1, tol=2e-3)
+        return k_means.setPredictionCol("cluster").fit(points)
 
     return min(in_parallel(points.sparkSession, fit, range(restarts)), key=lambda model: model.summary.trainingCost)

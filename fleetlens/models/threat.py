@@ -88,7 +88,8 @@ class ThreatModel:
             return cls(base_rate, None)
         hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=2**15)
         # Unstandardised, the penalty holds back rare values most, and it fades as the evidence grows.
-        regression = LogisticRegression(regParam=5 / files, standardization=False, maxIter=40, tol=1e-4)
+        # It also makes the loss strictly convex, so only the tolerance is needed to end the fit.
+        regression = LogisticRegression(regParam=5 / files, standardization=False, maxIter=2**31 - 1, tol=1e-4)
         return cls(base_rate, Pipeline(stages=[hasher, regression]).fit(rated))
 
     def score(self, files: DataFrame) -> DataFrame:

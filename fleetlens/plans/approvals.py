@@ -203,7 +203,7 @@ def rule_approvals_daily(spark: SparkSession, source: Source, *, days: int = 28)
 
 
 def rule_risk_audit(spark: SparkSession, source: Source, *, days: int = 28) -> DataFrame:
-    """The rules that lately approved files which are now rated harmful or banned, and on how many hosts.
+    """The master rules that lately approved files which are now rated harmful or banned, and on how many hosts.
 
     Such a rule is too wide. Set beside ``approved_files``, the counts show whether that is its habit.
     """
@@ -215,9 +215,12 @@ def rule_risk_audit(spark: SparkSession, source: Source, *, days: int = 28) -> D
         .where("rule_id IS NOT NULL")
     )
     risky = snapshot.table("antibodies").where(F.expr("threat > 0") | equals_any("simple_state", "Banned"))
+    rules = snapshot.table("custom_rules")
+    existing = rules.selectExpr("rule_id AS master_rule_id")
+    masters = rules.select("rule_id", "master_rule_id").join(existing, "master_rule_id", "left_semi")
     per_rule = (
-        enrich(approvals, files(risky, F.expr("true AS is_risky")))
-        .groupBy("rule_id")
+        enrich(approvals, files(risky, F.expr("true AS is_risky")), Lookup(masters, "rule_id"))
+        .groupBy(F.expr("coalesce(master_rule_id, rule_id) AS rule_id"))
         .agg(
             F.expr("count(DISTINCT antibody_id) AS approved_files"),
             F.expr("count(DISTINCT antibody_id) FILTER (WHERE is_risky) AS risky_files"),

@@ -72,17 +72,22 @@ def empty_group_marking(spark: SparkSession, source: Source, output: PathLike |
     """Write the group table with the groups that have lost their last instance dated, so that a prune can drop them."""
     snapshot = open_snapshot(spark, source)
     folder = _job_folder(snapshot, output, "empty_group_marking")
+    updated = checkpoint(with_empty_groups_dated(snapshot))
+    _store(updated.drop("instance_rows", "marked"), folder, "antibody_instance_groups")
+    return updated.select("antibody_instance_group_id", "instance_rows", "date_zero_file_count", "marked")
+
+
+def with_empty_groups_dated(snapshot: Snapshot) -> DataFrame:
+    """The groups with their ``instance_rows``. Those that have none and no date yet get one, and are ``marked``."""
     key, groups = "antibody_instance_group_id", snapshot.table("antibody_instance_groups")
     sizes = snapshot.table("antibody_instances").groupBy(key).agg(F.expr("count(*) AS instance_rows"))
     emptied = F.when(F.col("marked"), instant(snapshot.as_of)).otherwise(F.col("date_zero_file_count"))
-    updated = checkpoint(
+    return (
         align(groups, key, sizes)
         .fillna(0, ["instance_rows"])
         .withColumn("marked", F.expr("instance_rows = 0 AND date_zero_file_count IS NULL"))
         .withColumn("date_zero_file_count", emptied)
     )
-    _store(updated.select(groups.columns), folder, "antibody_instance_groups")
-    return updated.select(key, "instance_rows", "date_zero_file_count", "marked")
 
 
 def file_prevalence_refresh(spark: SparkSession, source: Source, output: PathLike | None = None) -> DataFrame:

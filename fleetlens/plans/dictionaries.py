@@ -50,6 +50,12 @@ def _marked_entries(snapshot: Snapshot, dictionary: str, only: Column | None = N
     return entries.join(used, "entry_id", "left").fillna(True, ["is_orphan"])
 
 
+def used_entries(snapshot: Snapshot, dictionary: str) -> DataFrame:
+    """The whole rows of the dictionary that something refers to."""
+    key, _ = DICTIONARIES[dictionary]
+    return snapshot.table(dictionary).join(_uses(snapshot, dictionary).distinct().toDF(key), key, "left_semi")
+
+
 def orphan_entries(spark: SparkSession, source: Source) -> DataFrame:
     """The very entries that nothing refers to: the work list of a cleanup."""
     snapshot = open_snapshot(spark, source)

@@ -46,6 +46,13 @@ def is_aged_deletion(snapshot: Snapshot) -> Column:
     return (F.col("source_table") == DELETED_INSTANCES) & aged
 
 
+def is_spent_group(snapshot: Snapshot) -> Column:
+    """Whether a group is empty, and either of a low type or past its period. The placeholder, group 0, never is."""
+    aged = F.col("date_zero_file_count") < instant(settings_of(snapshot).group_cutoff)
+    emptied = F.expr("date_zero_file_count IS NOT NULL AND antibody_instance_group_id != 0")
+    return emptied & (F.expr("group_type <= 1") | aged)
+
+
 def retention_profile(rows: DataFrame, time: str, doomed: Column) -> DataFrame:
     """From one scan: a ``summary`` of kept and deleted rows, the ``extremes`` of time, and ``daily`` counts."""
     days = rows.groupBy(F.expr(f"date({time}) AS day"), prune_action(doomed)).agg(
@@ -78,10 +85,8 @@ def deleted_instance_retention(spark: SparkSession, source: Source) -> DataFrame
 def instance_group_retention(spark: SparkSession, source: Source) -> DataFrame:
     """How many emptied groups would go: the low types at once, others after their period, group 0 never."""
     snapshot = open_snapshot(spark, source)
-    aged = F.col("date_zero_file_count") < instant(settings_of(snapshot).group_cutoff)
-    emptied = F.expr("date_zero_file_count IS NOT NULL AND antibody_instance_group_id != 0")
-    doomed = emptied & (F.expr("group_type <= 1") | aged)
-    return retention_profile(snapshot.table("antibody_instance_groups"), "date_zero_file_count", doomed)
+    groups = snapshot.table("antibody_instance_groups")
+    return retention_profile(groups, "date_zero_file_count", is_spent_group(snapshot))
 
 
 def event_age_retention(spark: SparkSession, source: Source) -> DataFrame:
@@ -164,6 +169,11 @@ def _vanished_files(snapshot: Snapshot) -> DataFrame:
     )
 
 
+def purgeable_files(snapshot: Snapshot) -> DataFrame:
+    """The ``antibody_id`` of each file that has been on no host for its period, and that nothing holds."""
+    return _vanished_files(snapshot).where("is_purgeable").select("antibody_id")
+
+
 def file_purge_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """Three counts: all files, those on no host any more, and those past their period that nothing holds."""
     snapshot = open_snapshot(spark, source)
@@ -200,7 +210,6 @@ def file_purge_fallout(spark: SparkSession, source: Source) -> DataFrame:
     Any rows of ``antibody_instances`` are a warning: those files are dated as gone but still lie on hosts.
     """
     snapshot = open_snapshot(spark, source)
-    purgeable = _vanished_files(snapshot).where("is_purgeable").select("antibody_id")
 
     def mentions_in(name: str, label: str) -> DataFrame:
         table = snapshot.table(name)
@@ -217,7 +226,7 @@ def file_purge_fallout(spark: SparkSession, source: Source) -> DataFrame:
         stack(mentions)
         .groupBy("table_name", "column_name", "antibody_id")
         .count()
-        .join(purgeable, "antibody_id", "left_semi")
+        .join(purgeable_files(snapshot), "antibody_id", "left_semi")
         .groupBy("table_name", "column_name")
         .agg(F.expr("sum(count) AS row_count"), F.expr("count(*) AS file_count"))
     )

@@ -11,6 +11,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from fleetlens.jobs.bundle import Bundle
+from fleetlens.jobs.bundle_import import import_bundle
 from fleetlens.jobs.daily_counts import DailyCounts
 from fleetlens.operators.chunks import RowCapExceeded
 from fleetlens.period import Period
@@ -21,7 +22,7 @@ from fleetlens.sinks.text_report import IncompleteReport
 from fleetlens.sources.console import copy_console_exports
 from fleetlens.sources.database import Database, extract_snapshot
 from fleetlens.sources.schemas import TABLES
-from fleetlens.sources.snapshot import Snapshot
+from fleetlens.sources.snapshot import CatalogSnapshot, Snapshot
 from fleetlens.storage.location import Location
 from fleetlens.streaming.approvals import FileSpread, RuleApprovals, RuleMatch
 from fleetlens.streaming.blocks import BlockCounts, BlockSessions
@@ -32,6 +33,9 @@ log = logging.getLogger("fleetlens")
 
 EXIT_OK, EXIT_REPORT_FAILED, EXIT_BAD_REQUEST = 0, 1, 2
 
+# The jobs that go on after a part has failed, and the status that such a part has in their result.
+FAILURE_STATUSES = {"collect_report_bundle": "failed", "unapproved_chunk_export": "too_large"}
+
 MONITORS = {
     "event_ingest": EventIngest,
     "resend_dedup": ResendDedup,
@@ -60,14 +64,25 @@ def main(argv: Sequence[str] | None = None) -> int:
         return EXIT_BAD_REQUEST
 
 
+def _snapshot(spark: SparkSession, arguments: argparse.Namespace) -> Snapshot:
+    if arguments.catalog is not None:
+        return CatalogSnapshot(spark, arguments.catalog, arguments.as_of)
+    return Snapshot(spark, arguments.source, arguments.as_of)
+
+
 def _collect(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    snapshot = Snapshot(spark, arguments.source, arguments.as_of)
+    snapshot = _snapshot(spark, arguments)
     end = arguments.end or snapshot.as_of
+    period = Period(arguments.start or end - timedelta(days=DEFAULT_PERIOD_DAYS), end)
+    if arguments.parallel_reports < 1:
+        raise ValueError("at least one report must run at a time")
     bundle = Bundle(
         snapshot,
         arguments.output,
-        period=Period(arguments.start or end - timedelta(days=DEFAULT_PERIOD_DAYS), end),
+        look_backs=dict(arguments.look_back),
+        period=period if arguments.start or arguments.end else None,
         row_cap=arguments.row_cap,
+        include_allowed=arguments.include_allowed,
         limit=arguments.limit,
         legacy_quotes=arguments.legacy_quotes,
         keywords=dict(arguments.keyword),
@@ -82,7 +97,7 @@ def _collect(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    snapshot = Snapshot(spark, arguments.source, arguments.as_of)
+    snapshot = _snapshot(spark, arguments)
     options = dict(arguments.option)
     if arguments.output:
         options["output"] = arguments.output
@@ -100,6 +115,14 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     else:
         with Location(spark, arguments.save).publishing() as draft:
             result.write.parquet(str(draft))
+    if (status := FAILURE_STATUSES.get(arguments.query)) and not result.where(result.status == status).isEmpty():
+        return EXIT_REPORT_FAILED
+    return EXIT_OK
+
+
+def _import(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    for name, table in import_bundle(spark, arguments.bundle, arguments.output, dict(arguments.keyword)).items():
+        print(f"{name} ({table.count()} rows)")
     return EXIT_OK
 
 
@@ -117,7 +140,7 @@ def _extract(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def _watch(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    monitor = MONITORS[arguments.monitor](Snapshot(spark, arguments.source), arguments.output)
+    monitor = MONITORS[arguments.monitor](Snapshot(spark, arguments.source, arguments.as_of), arguments.output)
     if arguments.every is None:
         monitor.catch_up(arguments.inbox)
     else:
@@ -154,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--verbose", action="store_true", help="log the full trace of every failure")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     _define_collect(commands.add_parser("collect", help="write or finish the bundle of ten reports"))
+    _define_import(commands.add_parser("import", help="load a bundle's reports into typed tables"))
     _define_run(commands.add_parser("run", help="run one query or job"))
     _define_extract(commands.add_parser("extract", help="copy the live database into a snapshot"))
     _define_watch(commands.add_parser("watch", help="keep a monitor's table current as event files arrive"))
@@ -162,7 +186,9 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _define_source_and_period(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--source", required=True, help="the snapshot folder")
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--source", help="the snapshot folder")
+    source.add_argument("--catalog", metavar="PREFIX", help="read catalog tables, whose names follow this prefix")
     parser.add_argument("--as-of", type=_moment, help="the time to look back from (default: the snapshot's)")
     parser.add_argument("--start", type=_moment, help="the start of the period, included")
     parser.add_argument("--end", type=_moment, help="the end of the period, excluded")
@@ -174,10 +200,25 @@ def _define_collect(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", required=True, help="the bundle's folder")
     parser.add_argument("--computers-export", help="the console's Computers list, to copy into the bundle")
     parser.add_argument("--custom-rules-export", help="the console's Custom Rules list, likewise")
+    parser.add_argument(
+        "--look-back", type=_assignment, action="append", default=[], metavar="REPORT=DAYS", help="of a CSV report"
+    )
+    parser.add_argument("--include-allowed", action="store_true", help="keep allowed events in the block analysis")
     parser.add_argument("--row-cap", type=int, default=DEFAULT_ROW_CAP, help="unapproved files per chunk")
     parser.add_argument("--limit", type=int, help="cut the approval and error events to so many rows")
     parser.add_argument("--legacy-quotes", action="store_true", help="put extra quotes around free text")
     parser.add_argument("--parallel-reports", type=int, default=4, help="how many reports run at a time")
+    _define_keywords(parser)
+
+
+def _define_import(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(command=_import)
+    parser.add_argument("--bundle", required=True, help="the folder that holds the reports")
+    parser.add_argument("--output", required=True, help="a new folder for the Parquet tables")
+    _define_keywords(parser)
+
+
+def _define_keywords(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--keyword", type=_assignment, action="append", default=[], metavar="REPORT=WORDS", help="rename an output"
     )
@@ -211,6 +252,7 @@ def _define_watch(parser: argparse.ArgumentParser) -> None:
     parser.set_defaults(command=_watch)
     parser.add_argument("monitor", choices=MONITORS)
     parser.add_argument("--source", required=True, help="the snapshot with the hosts, names and rules")
+    parser.add_argument("--as-of", type=_moment, help="when the snapshot was taken, if it does not say")
     parser.add_argument("--inbox", required=True, help="the folder in which Parquet files of events arrive")
     parser.add_argument("--output", required=True, help="the monitor's folder")
     parser.add_argument("--every", help="keep running at this interval, like '1 minute' (default: catch up and stop)")

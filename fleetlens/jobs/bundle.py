@@ -7,6 +7,7 @@ from dataclasses import asdict, astuple, dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.jobs import headers
 from fleetlens.jobs.csv_reports import (
@@ -23,11 +24,11 @@ from fleetlens.jobs.prune_reports import daily_prune_report, dictionary_pruning_
 from fleetlens.operators.chunks import check_row_cap
 from fleetlens.operators.frames import literal_frame
 from fleetlens.period import Period
-from fleetlens.plans.unapproved import DEFAULT_ROW_CAP, default_period
+from fleetlens.plans.unapproved import DEFAULT_PERIOD_DAYS, DEFAULT_ROW_CAP
 from fleetlens.session import in_parallel
 from fleetlens.sinks.csv import read_export, write_csv
 from fleetlens.sinks.text_report import error_summary
-from fleetlens.sources.console import copy_console_exports
+from fleetlens.sources.console import check_console_kinds, copy_console_exports
 from fleetlens.sources.schemas import TABLES
 from fleetlens.sources.snapshot import Snapshot, SnapshotError, Source, open_snapshot
 from fleetlens.storage.location import Location, PathLike
@@ -47,6 +48,10 @@ class Report:
     keyword: str
     # The headers of a CSV report; a text report has none.
     headers: Mapping[str, str] | None = None
+    # How many days a CSV report looks back unless it is told otherwise.
+    look_back: int | None = None
+    # The column that counts events, if a record stands for several.
+    event_column: str | None = None
 
     @property
     def name(self) -> str:
@@ -59,15 +64,15 @@ class Report:
 
 # The longest-running come first, so that the others fit in beside them.
 REPORTS = (
-    Report(unapproved_file_report, UNAPPROVED_KEYWORD, headers.UNAPPROVED_FILES),
+    Report(unapproved_file_report, UNAPPROVED_KEYWORD, headers.UNAPPROVED_FILES, DEFAULT_PERIOD_DAYS),
     Report(daily_prune_report, "Daily Prune"),
-    Report(approval_events_report, "Approval Events", headers.APPROVAL_EVENTS),
-    Report(database_error_report, "Database Errors", headers.ERROR_CONTEXT),
-    Report(block_analysis_report, "Block Analysis", headers.BLOCK_ANALYSIS),
-    Report(approval_metrics_report, "Approval Metrics", headers.APPROVAL_METRICS),
+    Report(approval_events_report, "Approval Events", headers.APPROVAL_EVENTS, 14),
+    Report(database_error_report, "Database Errors", headers.ERROR_CONTEXT, 7),
+    Report(block_analysis_report, "Block Analysis", headers.BLOCK_ANALYSIS, 14, "event_count"),
+    Report(approval_metrics_report, "Approval Metrics", headers.APPROVAL_METRICS, 28, "unapproved_events"),
     Report(fleet_load_report, "Fleet Load"),
     Report(dictionary_pruning_report, "FilePath Pruning"),
-    Report(rule_approvals_report, "Rule Analysis", headers.RULE_APPROVALS),
+    Report(rule_approvals_report, "Rule Analysis", headers.RULE_APPROVALS, 28, "event_count"),
     Report(file_purge_report, "Purge Antibodies"),
 )
 
@@ -79,19 +84,36 @@ class Outcome:
     report: str
     file_format: str
     status: str
-    row_count: int | None
     output_name: str
+    period_start: datetime | None
+    row_count: int | None = None
+    event_total: int | None = None
     error: str | None = None
 
 
-OUTCOME_SCHEMA = "report string, file_format string, status string, row_count bigint, output_name string, error string"
+_OUTCOME_SCHEMA = (
+    "report string, file_format string, status string, output_name string, period_start timestamp_ntz,"
+    " row_count bigint, event_total bigint, error string"
+)
+
+
+def report_keywords(changes: Mapping[str, str] | None = None) -> dict[str, str]:
+    """The words in each report's output name, by the report's name, with some of them changed."""
+    keywords = {report.name: report.keyword for report in REPORTS} | dict(changes or {})
+    if len(keywords) > len(REPORTS):
+        raise ValueError(f"keywords can only be given for {[report.name for report in REPORTS]}")
+    if len(set(keywords.values())) < len(REPORTS):
+        raise ValueError("no two reports may have the same keyword")
+    return keywords
 
 
 class Bundle:
-    """A folder of reports that belongs to one snapshot and period, and refuses any other.
+    """A folder of reports that belongs to one snapshot and one set of options, and refuses any other.
 
-    ``period`` and ``row_cap`` are those of the unapproved file report. ``limit`` cuts the approval events and
-    the database errors to so many rows. ``keywords`` replaces the words in the output names of some reports.
+    ``look_backs`` gives some CSV reports, by name, another number of days. ``period`` and ``row_cap`` are those of
+    the unapproved file report, and ``include_allowed`` keeps allowed events in the block analysis. ``limit`` cuts
+    the approval events and the database errors to so many rows. ``keywords`` replaces the words in the output names
+    of some reports. All options are checked before anything is written.
     """
 
     def __init__(
@@ -99,60 +121,74 @@ class Bundle:
         snapshot: Snapshot,
         output: PathLike,
         *,
+        look_backs: Mapping[str, int] | None = None,
         period: Period | None = None,
         row_cap: int = DEFAULT_ROW_CAP,
+        include_allowed: bool = False,
         limit: int | None = None,
         legacy_quotes: bool = False,
         keywords: Mapping[str, str] | None = None,
     ):
         check_row_cap(row_cap)
-        self._keywords = {report.name: report.keyword for report in REPORTS} | dict(keywords or {})
-        if len(self._keywords) > len(REPORTS):
-            raise ValueError(f"keywords can only be given for {[report.name for report in REPORTS]}")
-        if len(set(self._keywords.values())) < len(REPORTS):
-            raise ValueError("no two reports may have the same keyword")
-        if not any(snapshot.location(name).exists() for name in TABLES):
-            raise SnapshotError(f"there is no snapshot at {snapshot.folder}")
-        chunking = {"period": period or default_period(snapshot), "row_cap": row_cap, "legacy_quotes": legacy_quotes}
+        if limit is not None:
+            _check_positive("the limit", limit)
+        self._keywords = report_keywords(keywords)
+        days = _look_backs(look_backs or {}, snapshot.as_of)
+        periods = {job: Period.ending(snapshot.as_of, look_back) for job, look_back in days.items()}
+        if period is not None:
+            if period.end is None or unapproved_file_report.__name__ in (look_backs or {}):
+                raise ValueError("give the unapproved file report either a look-back or a period with an end")
+            periods[unapproved_file_report] = period
+        if not any(map(snapshot.has, TABLES)):
+            raise SnapshotError(f"there is no snapshot at {snapshot}")
+
+        self._snapshot, self._periods, quoting = snapshot, periods, {"legacy_quotes": legacy_quotes}
         self._options = {
-            unapproved_file_report: chunking,
-            approval_events_report: {"limit": limit, "legacy_quotes": legacy_quotes},
-            database_error_report: {"limit": limit},
+            unapproved_file_report: {"period": periods[unapproved_file_report], "row_cap": row_cap, **quoting},
+            block_analysis_report: {"period": periods[block_analysis_report], "include_allowed": include_allowed},
+            approval_events_report: {"days": days[approval_events_report], "limit": limit, **quoting},
+            database_error_report: {"days": days[database_error_report], "limit": limit},
+            approval_metrics_report: {"days": days[approval_metrics_report]},
+            rule_approvals_report: {"days": days[rule_approvals_report]},
         }
-        self._snapshot = snapshot
-        self.folder = Location(snapshot.spark, output)
-        self.folder.claim(snapshot.job("bundle", **chunking, limit=limit, keywords=self._keywords))
+        by_name = {job.__name__: options for job, options in self._options.items()}
+        self.folder = Location(snapshot.spark, output).claim(snapshot.job("bundle", **by_name, keywords=self._keywords))
 
     def collect(self, parallel_reports: int = 4) -> list[Outcome]:
         """Write the reports that are still missing. One that fails is recorded and stops no other."""
         outcomes = in_parallel(self._snapshot.spark, self._attempt, REPORTS, parallel_reports)
         record = self.folder / "_attempts" / f"{datetime.now(UTC):%Y%m%d-%H%M%S-%f}.json"
-        record.write_text(json.dumps([asdict(outcome) for outcome in outcomes], indent=2))
+        record.write_text(json.dumps([asdict(outcome) for outcome in outcomes], indent=2, default=str))
         self._pass_on_schema_check()
         return outcomes
 
+    def manifest(self) -> DataFrame:
+        """Collect the reports, and return the columns of each one's :class:`Outcome`, as ``ok`` or ``failed``."""
+        outcomes = literal_frame(self._snapshot.spark, map(astuple, self.collect()), _OUTCOME_SCHEMA)
+        return outcomes.withColumn("status", F.expr("if(status = 'failed', status, 'ok')"))
+
     def _pass_on_schema_check(self) -> None:
         """Export the server's check of its own schema as it is, if the snapshot has that optional table."""
-        table, target = self._snapshot.location(SCHEMA_CHECK_TABLE), self.folder / f"{SCHEMA_CHECK_TABLE}.csv"
-        if table.exists() and not target.exists():
-            findings = self._snapshot.spark.read.parquet(table.pattern)
+        target = self.folder / f"{SCHEMA_CHECK_TABLE}.csv"
+        if self._snapshot.has(SCHEMA_CHECK_TABLE) and not target.exists():
+            findings = self._snapshot.undeclared(SCHEMA_CHECK_TABLE)
             titles = {f"column_{position}": title for position, title in enumerate(findings.columns)}
             write_csv(findings.toDF(*titles), target, titles)
 
     def _attempt(self, report: Report) -> Outcome:
         name = f"{self._keywords[report.name]}_{self._snapshot.as_of:%Y%m%d_%H%M%S}.{report.file_format}"
-        target = self.folder / name
+        target, start = self.folder / name, self._periods[report.job].start if report.look_back else None
         try:
             status = "kept" if target.exists() else "written"
             if status == "written":
                 log.info("Running %s", report.name)
                 self._write(report, target)
-            row_count = read_export(target, report.headers).count() if report.headers else None
+            totals = _read_back(report, target) if report.headers else ()
         except Exception as error:
             log.error("%s failed: %s", report.name, error_summary(error))
             log.debug("Trace of the failure of %s", report.name, exc_info=True)
-            return Outcome(report.name, report.file_format, "failed", None, name, error_summary(error))
-        return Outcome(report.name, report.file_format, status, row_count, name)
+            return Outcome(report.name, report.file_format, "failed", name, start, error=error_summary(error))
+        return Outcome(report.name, report.file_format, status, name, start, *totals)
 
     def _write(self, report: Report, target: Location) -> None:
         # Chunks appear one by one. They gather under a hidden name, where the next attempt finds them again.
@@ -163,21 +199,46 @@ class Bundle:
             output.rename_to(target)
 
 
+def _look_backs(changes: Mapping[str, int], as_of: datetime) -> dict[Callable, int]:
+    reports = [report for report in REPORTS if report.look_back]
+    if changes.keys() - (names := [report.name for report in reports]):
+        raise ValueError(f"look-backs can only be given for {names}")
+    for name, days in changes.items():
+        _check_positive(f"the look-back of {name}", days)
+        if days >= (as_of - datetime.min).days:
+            raise ValueError(f"the look-back of {name} goes beyond the start of the calendar")
+    return {report.job: changes.get(report.name, report.look_back) for report in reports}
+
+
+def _check_positive(subject: str, value: object) -> None:
+    if not isinstance(value, int) or value < 1:
+        raise ValueError(f"{subject} must be a whole number of at least 1, not {value!r}")
+
+
+def _read_back(report: Report, export: Location) -> tuple[int, int | None]:
+    """The records of an export, and the events that they count."""
+    events = f"coalesce(sum(bigint({report.event_column})), 0)" if report.event_column else "NULL"
+    return tuple(read_export(export, report.headers).selectExpr("count(*)", events).first())
+
+
 def collect_report_bundle(
     spark: SparkSession,
     source: Source,
     output: PathLike | None = None,
     *,
+    look_backs: Mapping[str, int] | None = None,
     period: Period | None = None,
+    row_cap: int = DEFAULT_ROW_CAP,
+    include_allowed: bool = False,
     console_exports: Mapping[str, PathLike | None] | None = None,
 ) -> DataFrame:
     """Run all ten reports into one folder and return its manifest, with each report ``ok`` or ``failed``.
 
     Run again on the same ``output``, it redoes only the reports that are missing. ``row_count`` is the number
-    of records that a CSV report reads back to. :class:`Bundle` offers further options.
+    of records that a CSV report reads back to. :class:`Bundle` describes the options and offers more.
     """
-    bundle = Bundle(open_snapshot(spark, source), output_location(spark, output, "bundle"), period=period)
+    check_console_kinds(console_exports or {})
+    options = {"look_backs": look_backs, "period": period, "row_cap": row_cap, "include_allowed": include_allowed}
+    bundle = Bundle(open_snapshot(spark, source), output_location(spark, output, "bundle"), **options)
     copy_console_exports(console_exports or {}, bundle.folder)
-    return literal_frame(spark, map(astuple, bundle.collect()), OUTCOME_SCHEMA).selectExpr(
-        "report", "file_format", "if(status = 'failed', status, 'ok') AS status", "row_count", "output_name"
-    )
+    return bundle.manifest().select("report", "file_format", "status", "row_count", "output_name")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import or_empty
-from fleetlens.operators.chunks import Halving
+from fleetlens.operators.chunks import Halving, check_row_cap
 from fleetlens.operators.frames import align, literal_frame
 from fleetlens.period import Period
 from fleetlens.plans.lookups import names
@@ -62,34 +62,35 @@ def unapproved_chunk_export(
     *,
     period: Period | None = None,
     min_chunks: int = 8,
-    instalments: int = 2,
+    row_cap: int = DEFAULT_ROW_CAP,
+    stop_after: int | None = None,
 ) -> DataFrame:
     """Export the bare candidates of a period in time chunks, and describe each chunk as it reads back.
 
-    No chunk gets more than its share of ``min_chunks``, nor more than the default row cap. The job stops
-    and resumes between ``instalments``, each of which publishes its chunks, so a failure loses only one.
-    A window that stays too full is reported as ``too_large`` and gets no file.
+    No chunk gets more than its share of ``min_chunks``, nor more than ``row_cap``. A window that stays too full is
+    ``too_large``: it gets no file, and the command line ends with a failure. With ``stop_after``, only so many
+    chunks are written and the rest are ``missing``. Run again on the same ``output``, the job writes just those.
     """
+    check_row_cap(row_cap)
     snapshot = open_snapshot(spark, source)
     halving = Halving(period or default_period(snapshot))
     events = snapshot.events(halving.period)
     candidates = materialize(
         select_candidates(events, snapshot, ["event_time", "host_id", "param1"], [names(snapshot)])
     )
-    row_cap = min(max(math.ceil(candidates.count() / min_chunks), 1), DEFAULT_ROW_CAP)
+    row_cap = min(max(math.ceil(candidates.count() / min_chunks), 1), row_cap)
     folder = output_location(spark, output, "candidates")
     folder.claim(snapshot.job("unapproved_chunk_export", period=halving.period, row_cap=row_cap))
     export = ChunkedExport(folder, "candidates", halving, halving.plan(candidates, "event_time", row_cap))
-    instalment = math.ceil(len(export.chunks) / instalments)
-    while export.missing():
-        export.write(candidates, "event_time", ["event_time", "event_id"], _CANDIDATE_HEADERS, at_most=instalment)
+    export.write(candidates, "event_time", ["event_time", "event_id"], _CANDIDATE_HEADERS, at_most=stop_after)
     for name in export.too_large():
         log.error("The window %s has more than %d candidates and was not exported", name, row_cap)
     return _chunk_contents(spark, export)
 
 
 def _chunk_contents(spark: SparkSession, export: ChunkedExport) -> DataFrame:
-    statuses = [(chunk.name, "written" if chunk.fits else "too_large") for chunk in export.chunks]
+    statuses = {chunk.name: "written" if chunk.fits else "too_large" for chunk in export.chunks}
+    statuses |= {chunk.name: "missing" for chunk in export.missing()}
     contents = (
         export.read(_CANDIDATE_HEADERS)
         .groupBy("chunk_name")
@@ -99,5 +100,5 @@ def _chunk_contents(spark: SparkSession, export: ChunkedExport) -> DataFrame:
             F.expr("max(bigint(event_id)) AS max_event_id"),
         )
     )
-    chunks = align(literal_frame(spark, statuses, "chunk_name string, status string"), "chunk_name", contents)
+    chunks = align(literal_frame(spark, statuses.items(), "chunk_name string, status string"), "chunk_name", contents)
     return chunks.withColumn("row_count", F.expr("if(status = 'written', coalesce(row_count, 0), NULL)"))

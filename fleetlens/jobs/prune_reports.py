@@ -118,6 +118,8 @@ def _instance_groups(rows: list[Row], snapshot: Snapshot) -> Content:
 def _file_purge(rows: list[Row], snapshot: Snapshot) -> Content:
     yield from _title("Files that are on no host")
     yield from _period(snapshot, "file", "days")
+    if settings_of(snapshot).file_days == 0:
+        yield f"Warning: {NUMBER_SETTINGS['file_days']} is not defined (0), so the counts below take the cutoff as now."
     yield ResultSet.of(sorted(rows, key=lambda row: FUNNEL_LABELS.index(row.label)), headers.FILE_PURGE_FUNNEL)
 
 
@@ -174,7 +176,8 @@ def _period(snapshot: Snapshot, subject: str, unit: str) -> Content:
     """State the period and cutoff that the settings have for a subject such as ``event``."""
     settings, name = settings_of(snapshot), f"{subject}_{unit}"
     if settings[name] is None:
-        yield f"No period is defined ({NUMBER_SETTINGS[name]}), so nothing would be deleted."
+        yield f"Period ({NUMBER_SETTINGS[name]}): not defined"
+        yield "No period is defined, so nothing would be deleted."
     else:
         yield f"Period ({NUMBER_SETTINGS[name]}): [{settings[name]}] {unit}"
         yield f"Cutoff Date: [{shown(settings[f'{subject}_cutoff'])}]"

@@ -9,21 +9,14 @@ import pytest
 
 from fleetlens.cli import EXIT_BAD_REQUEST, EXIT_OK, EXIT_REPORT_FAILED, main
 from fleetlens.expected import expected_sql
-from fleetlens.jobs.bundle import collect_report_bundle
+from fleetlens.jobs.bundle import Bundle, collect_report_bundle
 from fleetlens.jobs.daily_counts import DailyCounts
+from fleetlens.period import Period
+from fleetlens.queries import QUERIES
 from fleetlens.sources.schemas import TABLES
-from fleetlens.sources.snapshot import Snapshot
+from fleetlens.sources.snapshot import CatalogSnapshot, Snapshot
 from fleetlens.streaming.health import AgentHealth
-from tests.support import assert_as_expected, read_csv, rows_of, sql_rows
-
-CSV_REPORTS = {
-    "approval_metrics_report": "approval_metrics",
-    "rule_approvals_report": "rule_approvals_daily",
-    "approval_events_report": "approval_events",
-    "block_analysis_report": "block_analysis",
-    "database_error_report": "error_context",
-    "unapproved_file_report": "unapproved_files",
-}
+from tests.support import AS_OF, CSV_REPORTS, ago, assert_as_expected, read_csv, rows_of, sql_rows
 
 
 def run(*arguments):
@@ -67,6 +60,42 @@ def test_a_partly_failed_bundle_is_finished_by_running_it_again(spark, small_fle
     assert run("collect", "--source", small_fleet, "--output", bundle) == EXIT_BAD_REQUEST
 
 
+@pytest.fixture
+def views(spark, small_fleet):
+    for name in TABLES:
+        spark.read.parquet(str(small_fleet / f"{name}.parquet")).createTempView(f"live_{name}")
+    yield CatalogSnapshot(spark, "live_", AS_OF)
+    for name in TABLES:
+        spark.catalog.dropTempView(f"live_{name}")
+
+
+def test_a_bundle_from_the_catalog_takes_each_reports_options(spark, small_fleet, views, tmp_path):
+    look_backs = dict(zip(CSV_REPORTS, (3, 35, 30, 21, 25, 14)))
+    manifest = Bundle(views, tmp_path, look_backs=look_backs, include_allowed=True).manifest().collect()
+    assert [row.status for row in manifest] == ["ok"] * 10
+    options = {report: {"days": days} for report, days in look_backs.items()} | {
+        "block_analysis_report": {"period": Period.ending(AS_OF, 21), "include_allowed": True},
+        "unapproved_file_report": {"period": Period.ending(AS_OF, 14)},
+    }
+    for row in manifest:
+        expected = (None, None, None)
+        if row.report in CSV_REPORTS:
+            records = QUERIES[CSV_REPORTS[row.report]](spark, small_fleet, **options[row.report]).toArrow()
+            counted = {"event_count", "unapproved_events"} & set(records.column_names)
+            total = sum(records[counted.pop()].to_pylist()) if counted else None
+            expected = (ago(days=look_backs[row.report]), len(records), total)
+        assert (row.period_start, row.row_count, row.event_total) == expected
+
+
+def test_a_faulty_catalog_table_is_named_and_fails_the_run(spark, views, tmp_path, caplog):
+    spark.catalog.dropTempView("live_agent_events")
+    spark.sql("SELECT 1 AS source_table").createOrReplaceTempView("live_holder_rows")
+    request = ("run", "collect_report_bundle", "--catalog", "live_", "--output", tmp_path / "bundle")
+    assert run(*request) == EXIT_BAD_REQUEST and "give as_of" in caplog.text
+    assert run(*request, "--as-of", AS_OF, "--option", "row_cap=5") == EXIT_REPORT_FAILED
+    assert "live_agent_events is missing" in caplog.text and "live_holder_rows.source_table is int" in caplog.text
+
+
 def test_an_empty_server_gives_a_whole_bundle_of_headers(spark, empty_fleet, tmp_path):
     manifest = collect_report_bundle(spark, empty_fleet, tmp_path)
     assert rows_of(manifest, "status", "row_count") == [("ok", None)] * 4 + [("ok", 0)] * 6
@@ -78,6 +107,11 @@ def test_an_empty_server_gives_a_whole_bundle_of_headers(spark, empty_fleet, tmp
     [
         ["--start", "2024-02-01"],
         ["--row-cap", "0"],
+        ["--limit", "-1"],
+        ["--parallel-reports", "0"],
+        ["--look-back", "block_analysis_report=0"],
+        ["--look-back", "fleet_load_report=3"],
+        ["--look-back", "unapproved_file_report=3", "--start", "2024-01-01"],
         ["--source", "/nowhere"],
         ["--keyword", "no_such_report=x"],
         ["--keyword", "fleet_load_report=Daily Prune"],

@@ -16,7 +16,16 @@ from fleetlens.jobs.load_report import fleet_load_report
 from fleetlens.jobs.prune_reports import daily_prune_report, dictionary_pruning_report, file_purge_report
 from fleetlens.operators.chunks import RowCapExceeded
 from fleetlens.sinks.text_report import IncompleteReport
-from tests.support import NEW_FILE, ago, assert_as_expected, events, file_texts, read_csv, session_settings
+from tests.support import (
+    NEW_FILE,
+    ago,
+    assert_as_expected,
+    events,
+    file_texts,
+    read_csv,
+    session_settings,
+    standard_lookups,
+)
 
 
 @pytest.fixture
@@ -152,3 +161,11 @@ def test_the_purge_report_states_its_period_or_that_there_is_none(spark, small_f
 def test_the_dictionary_report_has_both_counts_and_the_space(spark, small_fleet, output):
     assert_as_expected(dictionary_pruning_report(spark, small_fleet, output), small_fleet, "orphan_space")
     assert all(part in output.read_text() for part in ("orphaned PATH names", "orphaned FILE names", "OrphanedSpaceKB"))
+
+
+@pytest.mark.parametrize("job", [daily_prune_report, file_purge_report])
+@pytest.mark.parametrize("days, is_defined", [(0, False), (None, False), (7, True)])
+def test_a_purge_period_of_zero_is_called_not_defined(spark, snapshot_of, tmp_path, job, days, is_defined):
+    job(spark, snapshot_of(server_lookups=standard_lookups(PurgeAntibodiesPeriodDays=days)), tmp_path / "report.rpt")
+    notes = [line for line in (tmp_path / "report.rpt").read_text().splitlines() if "PurgeAntibodiesPeriodDays" in line]
+    assert any("not defined" in note for note in notes) != is_defined

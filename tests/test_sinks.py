@@ -3,9 +3,9 @@ from decimal import Decimal
 
 import pytest
 
+from fleetlens.cli import EXIT_OK, EXIT_REPORT_FAILED, main
 from fleetlens.jobs.exports import event_csv_export, fixed_width_export, unapproved_chunk_export
 from fleetlens.operators.frames import literal_frame
-from fleetlens.sinks.chunked import ChunkedExport
 from fleetlens.sinks.csv import read_export, write_csv
 from fleetlens.sinks.fixed_width import table_lines
 from fleetlens.sinks.text_report import ResultSet
@@ -81,16 +81,9 @@ def test_summaries_are_laid_out_like_large_tables(spark):
     assert ResultSet(frame.columns, rows).lines() == ["", *lines, ""]
 
 
-def test_a_stopped_chunk_export_keeps_its_chunks_and_writes_the_rest(spark, fleet, tmp_path, monkeypatch):
-    write = ChunkedExport.write
-
-    def write_and_stop(*args, **kwargs):
-        write(*args, **kwargs)
-        raise KeyboardInterrupt
-
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(ChunkedExport, "write", write_and_stop)
-        unapproved_chunk_export(spark, fleet, tmp_path)
+def test_a_stopped_chunk_export_keeps_its_chunks_and_writes_the_rest(spark, fleet, tmp_path):
+    stopped = [row[1] for row in rows_of(unapproved_chunk_export(spark, fleet, tmp_path, stop_after=2))]
+    assert stopped[:2] == ["written"] * 2 and set(stopped[2:]) == {"missing"}
     finished = {file: file.stat().st_mtime_ns for file in tmp_path.glob("*.csv")}
 
     chunk_count = assert_as_expected(unapproved_chunk_export(spark, fleet, tmp_path), fleet, "unapproved_chunk_export")
@@ -109,3 +102,10 @@ def test_a_window_over_the_cap_gets_no_file_and_an_empty_one_a_header(spark, sna
     assert last == ("20240127-120000_20240131-000000", "written", 1, 3, 3)
     assert file_texts(tmp_path / "out", f"*{first[0]}*") == []
     assert file_texts(tmp_path / "out", f"*{second[0]}*") == ["event_id,event_time,host_id,name,param1\r\n"]
+
+
+def test_an_unexported_window_fails_the_command_until_the_cap_is_raised(spark, snapshot_of):
+    rows = events({}, {}, {}, subtype=NEW_FILE, event_time=ago(days=1), filename_id=1, param1="")
+    source = snapshot_of(agent_events=rows, filenames=[{"filename_id": 1, "filename_ci": "a.exe"}])
+    request = ["run", "unapproved_chunk_export", "--source", str(source), "--option", "min_chunks=1", "--option"]
+    assert [main([*request, f"row_cap={cap}"]) for cap in (2, 3)] == [EXIT_REPORT_FAILED, EXIT_OK]

@@ -6,7 +6,7 @@ Nothing is held on an executor's own disk, so losing an executor costs only the
 import logging
 import re
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -65,8 +65,18 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     Unlike a checkpoint, the table has a measured size, on which later joins can decide to broadcast. Nothing
     needs the shuffles that led to it again, so their files are released at once. Partition columns come last.
     """
-    spark = frame.sparkSession
-    table = _scratch_folder(spark) / uuid4().hex
+    return _store(frame, _scratch_folder(frame.sparkSession), partition_by)
+
+
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the frame that ``build`` returns, and discard all the tables that it stored on the way."""
+    folder = _scratch_folder(spark)
+    with scratch_scope(spark):
+        return _store(build(), folder)
+
+
+def _store(frame: DataFrame, folder: Location, partition_by: Sequence[str] = ()) -> DataFrame:
+    spark, table = frame.sparkSession, folder / uuid4().hex
     with temporary_defaults(spark, _RELEASE_SHUFFLES):
         writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         writer.parquet(str(table), partitionBy=list(partition_by) or None)

@@ -7,7 +7,7 @@ import pytest
 from fleetlens.operators.frames import literal_frame
 from fleetlens.storage.batch_tables import AppendTable, UpsertTable
 from fleetlens.storage.location import FolderInUseError, Location
-from fleetlens.storage.scratch import materialize, scratch_scope, shared_folder
+from fleetlens.storage.scratch import materialize, materialize_only, scratch_scope, shared_folder
 from tests.support import in_order, rows_of
 
 
@@ -76,3 +76,13 @@ def test_tables_of_a_scope_go_with_it_and_others_stay(spark):
         file, *_ = materialize(lasting).inputFiles()
         assert Location(spark, file).exists()
     assert not Location(spark, file).exists() and lasting.count() == 3
+
+
+def test_a_result_outlives_the_tables_that_led_to_it(spark):
+    def build():
+        steps.append(materialize(spark.range(3)))
+        return steps[0]
+
+    steps = []
+    assert materialize_only(spark, build).count() == 3
+    assert not any(Location(spark, file).exists() for file in steps[0].inputFiles())

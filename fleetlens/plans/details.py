@@ -128,6 +128,9 @@ def with_details(events: DataFrame, snapshot: Snapshot, *lookups: Lookup) -> Dat
     of_process, of_file = (combined(events, *_keyed_by(ids, lookups)) for ids in (PROCESS_IDS, FILE_IDS))
     # The joins that add the least come first, so that the rows stay narrow through most of the shuffles.
     placed = enrich(events, _instances(snapshot, events), *_keyed_by(["host_id"], lookups), *of_process)
+    if fits_broadcast(events) and not fits_broadcast(profiles):
+        # Measured again, a few events can also pick their rows out of the remaining tables.
+        placed = materialize(placed)
     attributed = placed.withColumn("root_antibody_id", F.coalesce("hashed_process_id", "root_antibody_id"))
     described = enrich(attributed.drop("hashed_process_id"), files(profiles, *shown, role="root_"), *of_file)
     executed = F.when(has_mask("local_flags", HAS_RUN_MASK), "Yes").when(F.expr("local_flags != 0"), "No")

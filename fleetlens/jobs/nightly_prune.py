@@ -126,7 +126,7 @@ class _Prune:
         return used_entries(self._state, "filenames")
 
     STEPS = (
-        _Step("Records of deleted instances", "holder_rows", _expire_deletions, ("instance_seconds", "instance_cutoff")),
+        _Step("Deleted instances", "holder_rows", _expire_deletions, ("instance_seconds", "instance_cutoff")),
         _Step("Dating groups without instances", _GROUPS, _date_groups, ("as_of",)),
         _Step("Emptied groups", _GROUPS, _expire_groups, ("group_seconds", "group_cutoff")),
         _Step("Files that are on no host", "antibodies", _purge_files, ("file_days", "file_cutoff")),

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fleetlens.functions.times import instant
 from fleetlens.operators.joins import input_bytes
 from fleetlens.session import temporary_defaults
 from fleetlens.sources.schemas import TABLES

@@ -68,7 +68,8 @@ def test_the_details_of_an_event_take_five_joins(spark, small_fleet, without_bro
 
 @pytest.mark.parametrize("name", ["best_rule_match", "unapproved_files"])
 def test_rule_matches_are_regrouped_by_event_id_alone(spark, small_fleet, name):
-    groupings = re.findall(r"keys=\[(.*?)\], functions=\[(?:partial_)?min\(", plan_of(QUERIES[name](spark, small_fleet)))
+    plan = plan_of(QUERIES[name](spark, small_fleet))
+    groupings = re.findall(r"keys=\[(.*?)\], functions=\[(?:partial_)?min\(", plan)
     assert groupings and all(re.fullmatch(r"event_id#\d+L", keys) for keys in groupings)
 
 

@@ -1,8 +1,6 @@
 from datetime import date, datetime
 from decimal import Decimal
 
-import pytest
-
 from fleetlens.cli import EXIT_OK, EXIT_REPORT_FAILED, main
 from fleetlens.jobs.exports import event_csv_export, fixed_width_export, unapproved_chunk_export
 from fleetlens.operators.frames import literal_frame

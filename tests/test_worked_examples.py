@@ -9,7 +9,6 @@ from tests.support import (
     BLOCK,
     NEW_FILE,
     PROMPT_ALLOWED,
-    RESTART,
     RULE_APPROVED,
     ago,
     events,
@@ -193,7 +192,8 @@ def test_duplicate_hosts(result):
         hostmain=table(
             "host_id hostname deleted last_poll_date",
             *[(1, "Lab", 0, ago(days=1)), (2, "LAB  ", 0, ago(days=1)), (3, "lab", 0, None)],
-            *[(4, "lab", 1, ago(days=0)), (5, " lab", 0, None), (6, "láb", 0, None), (7, " ", 0, None), (8, "", 0, None)],
+            *[(4, "lab", 1, ago(days=0)), (5, " lab", 0, None), (6, "láb", 0, None)],
+            *[(7, " ", 0, None), (8, "", 0, None)],
         ),
         antibody_instances=[{"host_id": 1}] * 2,
     ) == [(1, "Lab", 3, 2, False, 2), (2, "LAB  ", 3, 2, True, 0), (3, "lab", 3, 2, False, 0)]
@@ -236,7 +236,8 @@ def test_policy_coverage_rollup(result):
         ),
         antibodies=table("antibody_id simple_state", (1, "approved"), (2, "Unapproved"), (3, None)),
         antibody_instances=table(
-            "host_id antibody_id local_state", *[(1, 1, 2)] * 2, (1, 2, 4), (1, 3, 4), (2, 2, 2), (3, 1, None), (4, 1, 1)
+            "host_id antibody_id local_state",
+            *[(1, 1, 2), (1, 1, 2), (1, 2, 4), (1, 3, 4), (2, 2, 2), (3, 1, None), (4, 1, 1)],
         ),
     ) == [
         ("fleet", None, None, 3, 6, 3, 4, 4 / 6, 0.75, 0.0),
@@ -256,11 +257,19 @@ def test_publisher_approval_impact(result):
             *[(1, "A", None), (2, "A", "Banned"), (3, "B", "APPROVED"), (4, "C", None), (5, "D", None)],
         ),
         antibodies=table(
-            "antibody_id publisher_id simple_state threat", (1, 1, None, 1), (2, 1, "banned", 1), (3, 2, "Unapproved", 0)
+            "antibody_id publisher_id simple_state threat",
+            *[(1, 1, None, 1), (2, 1, "banned", 1), (3, 2, "Unapproved", 0)],
+        ),
+        antibody_instances=table(
+            "host_id antibody_id local_state", (1, 1, 2), (1, 1, 2), (None, 1, 2), (2, 1, 4), (3, 1, None)
         ),
-        antibody_instances=table("host_id antibody_id local_state", *[(1, 1, 2)] * 2, (None, 1, 2), (2, 1, 4), (3, 1, None)),
         agent_events=events(*blocks, subtype=BLOCK),
-    ) == [(1, "A", 1, 1, 3, 1, 0, 2), (2, "A", 1, 0, 0, 0, 1, 1), (4, "C", 0, 0, 0, 0, 0, 3), (5, "D", 0, 0, 0, 0, 0, 4)]
+    ) == [
+        (1, "A", 1, 1, 3, 1, 0, 2),
+        (2, "A", 1, 0, 0, 0, 1, 1),
+        (4, "C", 0, 0, 0, 0, 0, 3),
+        (5, "D", 0, 0, 0, 0, 0, 4),
+    ]
 
 
 def test_top_blocked_files(result):
@@ -287,7 +296,8 @@ def rule_tables():
     return {
         "custom_rules": table(
             "rule_id master_rule_id rule_name rule_type deleted enabled",
-            *[(1, None, "Tools", 17, 0, 1), (2, 1, "child", 17, 0, 1), (3, 1, None, 17, 1, 1), (4, -1, "Tools", 17, 0, 0)],
+            *[(1, None, "Tools", 17, 0, 1), (2, 1, "child", 17, 0, 1), (3, 1, None, 17, 1, 1)],
+            (4, -1, "Tools", 17, 0, 0),
         ),
         "antibodies": table("antibody_id threat simple_state", (1, 2, None), (2, 0, "BANNED"), (3, 0, None)),
         "agent_events": events(
@@ -343,7 +353,8 @@ def test_directory_rollup(result):
         "directory_rollup",
         pathnames=table("pathname_id pathname_ci", (1, r"C:\A/b"), (2, r"c:\a"), (3, r"\\srv"), (4, "/")),
         antibody_instances=table(
-            "pathname_id host_id local_state", *[(1, 1, 2)] * 2, (2, None, 2), (2, 2, 4), (3, 1, None), (4, 1, 2), (9, 1, 2)
+            "pathname_id host_id local_state",
+            *[(1, 1, 2), (1, 1, 2), (2, None, 2), (2, 2, 4), (3, 1, None), (4, 1, 2), (9, 1, 2)],
         ),
     ) == [(r"\\srv", 1, 1, 0, 0), ("c:", 1, 4, 3, 1), (r"c:\a", 2, 4, 3, 1), (r"c:\a/b", 3, 2, 2, 1)]
 

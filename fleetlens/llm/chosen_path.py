@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm import linking
 from fleetlens.llm.arrays import bounds_of, columns, flat_bytes, mix, owners, ranges, run_bounds, slices, text_slices
-from fleetlens.llm.tasks import Batches, arrow_function, map_batches
+from fleetlens.llm.tasks import Batches, arrow_function, map_batches, map_groups
 from fleetlens.llm.words import Words
 from fleetlens.operators.frames import stack
 from fleetlens.operators.joins import Lookup, enrich
@@ -33,6 +33,7 @@ TOKENS = 128
 # A task follows this many splits on its own before buckets are counted again.
 SPLITS_PER_SHUFFLE = 4
 
+_SAMPLED_MEMBERS = 64
 _NGRAMS_AT_ONCE = 2048
 _PATHS_AT_ONCE = 2**17
 
@@ -42,8 +43,8 @@ class ChosenPathJoin:
     """Links texts whose sets of ``n`` consecutive words have a Jaccard similarity of ``threshold`` or more.
 
     ``recall`` is the chance of finding a pair that lies exactly at the threshold; closer pairs are safer still.
-    Buckets of up to ``bucket_rows`` sets are small. One that is still larger after ``max_depth`` splits, or that
-    splitting hardly shrinks because its sets are alike, is searched whole, block by block.
+    Buckets of up to ``bucket_rows`` sets are small. One that is still larger after ``max_depth`` splits, or whose
+    sets are too alike for splitting to help, is searched whole, block by block.
 
     A text of fewer than ``n`` words is one n-gram. A null text, or one without words, links with nothing. Long texts
     are compared whole. Rows are told apart whatever their ids, so repeated rows are copies of each other. Columns
@@ -126,26 +127,38 @@ class ChosenPathJoin:
         leaves, runs, deepest = [], 0, SPLITS_PER_SHUFFLE
         while (needed := self.runs_needed(deepest)) > runs:
             roots = F.array(*(F.xxhash64(F.lit(self.seed), F.lit(run)) for run in range(runs, needed)))
-            levels = list(self._descend(sketches.withColumns({"buckets": roots, "parent_size": F.lit(2**62)})))
+            levels = list(self._descend(sketches, roots))
             leaves += levels
             runs, deepest = needed, max(deepest, len(levels) * SPLITS_PER_SHUFFLE)
         return stack(leaves)
 
-    def _descend(self, frontier: DataFrame) -> Iterator[DataFrame]:
+    def _descend(self, sketches: DataFrame, roots: Column) -> Iterator[DataFrame]:
         """Split buckets again and again, and give the members of those that are final after each shuffle."""
-        sketches = frontier.select("node", "payload")
-        split = partial(_split_buckets, fan_out=1 / self.threshold)
+        frontier = sketches.withColumn("buckets", roots)
+        split, large = partial(_split_buckets, fan_out=1 / self.threshold), F.col("size") > self.bucket_rows
         for depth in count(SPLITS_PER_SHUFFLE, SPLITS_PER_SHUFFLE):
-            members = materialize(map_batches(frontier, split, "bucket long, node long, parent_size long"))
-            large = F.col("size") > self.bucket_rows
-            sized = enrich(members, Lookup(linking.shared_buckets(members, large), "bucket"), how="inner")
-            splits_on = large & (F.col("size") <= F.col("parent_size") / 4) & F.lit(depth < self.max_depth)
-            members = materialize(sized.select("bucket", "size", "node", splits_on.alias("splits_on")))
-            yield members.where("NOT splits_on").drop("splits_on")
-            crowded = members.where("splits_on").selectExpr("node", "array(bucket) AS buckets", "size AS parent_size")
-            if crowded.isEmpty():
+            placed = materialize(map_batches(frontier, split, "bucket long, node long"))
+            buckets = linking.shared_buckets(placed, kept_apart=large)
+            members = materialize(enrich(placed, Lookup(buckets, "bucket"), how="inner"))
+            if depth >= self.max_depth or buckets.where(large).isEmpty():
+                yield members
                 return
-            frontier = crowded.join(sketches, "node")
+            mixed = Lookup(self._mixed_buckets(members.where(large), sketches), "bucket")
+            yield enrich(members, mixed, how="left_anti")
+            if mixed.frame.isEmpty():
+                return
+            onward = enrich(members, mixed, how="left_semi").groupBy("node")
+            frontier = onward.agg(F.collect_list("bucket").alias("buckets")).join(sketches, "node")
+
+    def _mixed_buckets(self, members: DataFrame, sketches: DataFrame) -> DataFrame:
+        """The buckets whose sets differ so much that further splits would leave under a quarter of their pairs.
+
+        Sets that are alike would only be copied into more and more buckets. A few members give the mean similarity.
+        They decide how a bucket is searched, not which of its members are.
+        """
+        sample = members.where(F.pmod(F.xxhash64("bucket", "node"), "size") < _SAMPLED_MEMBERS).join(sketches, "node")
+        means = map_groups(sample, ["bucket"], ["node"], _mean_similarities, "bucket long, similarity double")
+        return materialize(means.where((F.col("similarity") / self.threshold) ** SPLITS_PER_SHUFFLE < 0.25))
 
 
 def _row_key(row_id: str, digest: Column | str) -> Column:
@@ -180,7 +193,7 @@ def _split_buckets(batches: Batches, fan_out: float) -> Batches:
     """Follow each set from its ``buckets`` into their descendants. A bucket's id alone decides what it samples."""
     for batch in batches:
         tokens = _token_matrix(batch["payload"])
-        nodes, parent_sizes = columns(batch, "node", "parent_size")
+        (nodes,) = columns(batch, "node")
         paths = batch["buckets"].value_lengths().to_numpy()
         for part in slices(paths, int(_PATHS_AT_ONCE / fan_out**SPLITS_PER_SHUFFLE)):
             buckets = batch["buckets"][part].flatten().to_numpy().view(np.uint64)
@@ -190,9 +203,13 @@ def _split_buckets(batches: Batches, fan_out: float) -> Batches:
                 samples = mix(np.repeat(buckets, children) + ranges(1, children).view(np.uint64))
                 rows = np.repeat(rows, children)
                 buckets = mix(samples ^ tokens[rows, samples % TOKENS])
-            yield pa.record_batch(
-                {"bucket": buckets.view(np.int64), "node": nodes[rows], "parent_size": parent_sizes[rows]}
-            )
+            yield pa.record_batch({"bucket": buckets.view(np.int64), "node": nodes[rows]})
+
+
+def _mean_similarities(batch: pa.RecordBatch, bounds: np.ndarray) -> Batches:
+    samples = np.split(_token_matrix(batch["payload"]), bounds[1:-1])
+    means = [np.mean(tokens == np.roll(tokens, 1, axis=0)) for tokens in samples]
+    yield pa.record_batch({"bucket": batch["bucket"].take(bounds[:-1]), "similarity": means})
 
 
 def _agreeing_sketches(sketches: pa.Array, least: int) -> linking.PairTest:

@@ -6,6 +6,19 @@ from tests.llm.support import classes_by_brute_force, documents, edited, prose,
 from tests.support import in_order, rows_of
 
 
+@pytest.fixture
+def depths(monkeypatch):
+    """The depths for which a join has worked out its runs."""
+
+    def runs_needed(join, depth, original=ChosenPathJoin.runs_needed):
+        seen.append(depth)
+        return original(join, depth)
+
+    seen = []
+    monkeypatch.setattr(ChosenPathJoin, "runs_needed", runs_needed)
+    return seen
+
+
 def expected_classes(rows, threshold=0.8):
     def ngrams(text):
         words = words_of(text)
@@ -35,12 +48,12 @@ def test_pairs_exactly_at_the_threshold_link_and_those_just_below_do_not(spark):
     rows = []
     for pair in range(300):
         words = [f"w{pair}x{place}" for place in range(54)]
-        rows += [(3 * pair, " ".join(words)), (3 * pair + 1, " ".join(words[:44])), (3 * pair + 2, " ".join(words[11:]))]
+        rows += enumerate(map(" ".join, (words, words[:44], words[11:])), 3 * pair)
     found = rows_of(ChosenPathJoin().classes(documents(spark, rows)), "doc_id", "n_links")
     assert found == [(doc_id, int(doc_id % 3 < 2)) for doc_id, _ in rows]
 
 
-def test_crowded_buckets_dense_clusters_and_chains_lose_no_link(spark, without_broadcasts):
+def test_crowded_buckets_dense_clusters_and_chains_lose_no_link(spark, without_broadcasts, depths):
     base, notice, story = prose(1, 120), prose(2, 60), prose(3, 700).split(" ")
     cluster = [edited(base, seed, seed % 4) for seed in range(120)]
     sharing = [f"{notice} {prose(100 + seed, 25)}" for seed in range(150)]
@@ -48,6 +61,13 @@ def test_crowded_buckets_dense_clusters_and_chains_lose_no_link(spark, without_b
     rows = list(enumerate(cluster + sharing + chain))
     join = ChosenPathJoin(bucket_rows=24, block_rows=16, max_depth=8)
     assert rows_of(join.classes(documents(spark, rows))) == expected_classes(rows)
+    assert max(depths) == 8
+
+
+def test_a_dense_cluster_is_not_split_again(spark, depths):
+    rows = [(seed, edited(prose(1, 200), seed, 1)) for seed in range(100)]
+    assert rows_of(ChosenPathJoin(bucket_rows=24).classes(documents(spark, rows))) == expected_classes(rows)
+    assert max(depths) == 4
 
 
 def test_deduplication_keeps_one_whole_row_of_each_class(spark):

@@ -1,7 +1,7 @@
 """Packing documents into training sequences by best fit, under conflicts.
 
 As in best-fit packing (Ding et al., 2024), only documents longer than a sequence are cut, and the pieces are placed
-longest first. Here a piece takes the tightest bin that is also compatible with it: one that holds no duplicate of
+hardest first. Here a piece takes the tightest bin that is also compatible with it: one that holds no duplicate of
 it, no source that its own must avoid, and not too many other sources.
 
 Pieces are dealt to shards by a hash, and each shard packs its own bins. A shard thus holds a fair sample of all
@@ -9,7 +9,7 @@ sources and clusters however skewed they are, and wastes about one bin more than
 """
 
 from bisect import bisect_left, insort
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -88,11 +88,9 @@ class ConflictPacker:
             .select("doc_id", "copy", "start", "size", "source", "cluster")
         )
         shards = pieces.count() // self.shard_rows + 1
-        dealt = pieces.where("size > 0").withColumns(
-            {"shard": F.pmod(F.xxhash64(*pieces.columns), F.lit(shards)), "slack": self.capacity - F.col("size")}
-        )
+        dealt = pieces.where("size > 0").withColumn("shard", F.pmod(F.xxhash64(*pieces.columns), F.lit(shards)))
         schema = f"{schema_of(dealt)}, bin long, offset long"
-        packed = map_groups(dealt, ["shard"], ["slack", *pieces.columns], self._pack_shards, schema)
+        packed = map_groups(dealt, ["shard"], pieces.columns, self._pack_shards, schema)
         return (
             packed.withColumn("bin_id", F.col("bin") * shards + F.col("shard"))
             .unionByName(pieces.where("size = 0"), allowMissingColumns=True)
@@ -100,10 +98,21 @@ class ConflictPacker:
         )
 
     def _pack_shards(self, batch: pa.RecordBatch, bounds: np.ndarray) -> Batches:
-        for shard in (batch[start:stop] for start, stop in pairwise(bounds)):
+        for shard in (self._hardest_first(batch[start:stop]) for start, stop in pairwise(bounds)):
             bins, offsets = zip(*best_fit(self._items(shard), self.capacity, self.max_sources))
             yield shard.append_column("bin", pa.array(bins)).append_column("offset", pa.array(offsets))
 
+    def _hardest_first(self, shard: pa.RecordBatch) -> pa.RecordBatch:
+        """Order pieces by their share of a bin plus the share of all bins that their duplicates close to them.
+
+        By size alone, the many copies of a short text would come when the bins are full, and each open a new one.
+        """
+        sizes, clusters = shard["size"].to_numpy(), shard["cluster"].to_pylist()
+        members = Counter(clusters)
+        duplicates = np.array([0 if cluster is None else members[cluster] - 1 for cluster in clusters])
+        difficulty = sizes / self.capacity + duplicates * self.capacity / sizes.sum()
+        return shard.take(np.argsort(-difficulty, kind="stable"))
+
     def _items(self, shard: pa.RecordBatch) -> Iterator[Item]:
         """Bits are given out per shard, so the bitmaps stay short however many sources and clusters there are."""
         sizes, sources, clusters = (shard[name].to_pylist() for name in ("size", "source", "cluster"))

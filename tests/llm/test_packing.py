@@ -67,6 +67,11 @@ def test_conflicts_hold_across_shards_with_a_hot_cluster(spark):
         assert len({rows[piece.doc_id][3] for piece in pieces}) == len(pieces)
 
 
+def test_many_copies_of_a_short_text_cost_no_extra_bins(spark):
+    rows = [(n, "a", 30, n) for n in range(60)] + [(n, "a", 10, -1) for n in range(60, 80)]
+    assert len(bins_of(pack(spark, rows, capacity=100), 100)) == 20
+
+
 def test_odd_rows(spark):
     rows = [(1, "a", 25, 1), (2, "a", 0, 2), (3, "a", None, 3), (4, "a", 10, 4), *[(None, None, 2, None)] * 2]
     assert rows_of(pack(spark, rows, capacity=10), "doc_id", "copy", "start", "size", "bin_id", "offset") == [

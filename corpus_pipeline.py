@@ -15,7 +15,7 @@ from fleetlens.llm.quality import drop_low_quality
 from fleetlens.llm.queries import MIX_LIMITS, WEIGHT_CYCLE, corpus_table
 from fleetlens.llm.secret_scan import redacted
 from fleetlens.llm.words import word_count
-from fleetlens.storage.scratch import materialize
+from fleetlens.storage.scratch import materialize_only
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +56,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is stored as Parquet and read again by the next."""
-    docs = corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's documents.
+
+    Each result is stored as Parquet and read again by the next stage. Once that has stored its own, the earlier
+    result and all working tables are discarded.
+    """
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return corpus_table(spark, sf_dir, "documents")
+        *earlier, (_, stage) = stages
+        return materialize_only(spark, lambda: stage(spark, after(earlier), sf_dir))
+
+    return after(STAGES)

@@ -62,6 +62,7 @@ def _looks_random(value: str) -> bool:
 
 
 _ASSIGNED = r"""["']? *[:=] *["']?"""
+_UNDELIMITED = r"""[^\s"'`;,<>\[\]{}]"""
 
 DETECTORS = (
     Detector(
@@ -77,7 +78,7 @@ DETECTORS = (
         "password",
         "secret",
         False,
-        rf"""(?i:password|passwd|passphrase|\bpwd|\bpass|_pass|secret){_ASSIGNED}(?P<value>[^\s"'`;,<>\[\]{{}}]{{4,}})""",
+        rf"(?i:password|passwd|passphrase|\bpwd|\bpass|_pass|secret){_ASSIGNED}(?P<value>{_UNDELIMITED}{{4,}})",
     ),
     Detector("random", "secret", False, r"(?P<value>[A-Za-z0-9+/_-]{20,}=?=?)", _looks_random),
     Detector(

@@ -29,7 +29,8 @@ _META_REFRESH = (
 
 def rule_table(spark: SparkSession, allow: Iterable[str] = (), block: Iterable[str] = ()) -> DataFrame:
     """A table of ``host``, ``path`` and ``action`` from a few rules written like ``example.com/en/``."""
-    rules = [(rule.partition("/"), action) for action, listed in (("allow", allow), ("block", block)) for rule in listed]
+    actions = {"allow": allow, "block": block}
+    rules = [(rule.partition("/"), action) for action, listed in actions.items() for rule in listed]
     rows = [(host, slash + path, action) for (host, slash, path), action in rules]
     return literal_frame(spark, rows, "host string, path string, action string")
 

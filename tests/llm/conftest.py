@@ -1,14 +1,15 @@
-import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from tests.support import sample_folder
+
 
 @pytest.fixture(scope="session")
 def corpus() -> Path:
     """A folder with 1,000 documents, and with pages, embeddings and conversations."""
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -49,9 +49,9 @@ def test_the_excess_of_capped_sources_is_shared_again_until_none_is_above(spark)
 
 def test_a_hot_source_is_balanced_across_blocks_whatever_the_partitioning(spark, without_broadcasts):
     sizes = np.ceil(np.random.default_rng(1).lognormal(5, 1, 3000)).astype(int).tolist()
-    docs = sized(spark, [(doc_id, "hot" if doc_id % 3 else f"s{doc_id % 4}", size) for doc_id, size in enumerate(sizes)])
+    docs = sized(spark, [(n, "hot" if n % 3 else f"s{n % 4}", size) for n, size in enumerate(sizes)])
     weights = cycled_weights(docs, [3, 1, 2])
-    plan, again = (plan_mix(rows, F.col("tokens"), weights, 0.6, block_rows=256) for rows in (docs, docs.repartition(5)))
+    plan, again = (plan_mix(docs.repartition(n), F.col("tokens"), weights, 0.6, block_rows=256) for n in (1, 5))
     assert rows_of(plan) == rows_of(again)
     for row in totals(plan):
         assert row.taken == pytest.approx(row.target, rel=0.005)

@@ -49,9 +49,9 @@ def test_odd_pages_survive_a_round_trip(spark, tmp_path):
     forged, long = "é\r\n\r\nWARC/1.1\r\nWARC-Type: forged\r\n\r\n\0", "x" * 2**24
     rows = [(1, "http://a.org/ \r\n", forged), (2, "http://b.org/", long), *[(None, None, None)] * 2]
     assert gzip.decompress(archive(spark, rows, tmp_path / "odd [1]")).count(b"WARC-Record-ID") == 4
-    assert rows_of(read_warc(spark, tmp_path / "odd [1]").selectExpr("type", "url", "string(payload)")) == in_order(
-        ("response", *page) for page in [("http://a.org/%20%0D%0A", forged), ("http://b.org/", long), ("", ""), ("", "")]
-    )
+    pages = [("", ""), ("", ""), ("http://a.org/%20%0D%0A", forged), ("http://b.org/", long)]
+    records = read_warc(spark, tmp_path / "odd [1]").selectExpr("type", "url", "string(payload)")
+    assert rows_of(records) == [("response", *page) for page in pages]
 
 
 def test_any_flipped_bit_changes_just_its_own_record(original):

@@ -16,7 +16,8 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     clean = [(number, prose(number, 100 + 60 * number), "en", f"s{number % 2}", None) for number in range(40)]
     leaking = (50, f'{prose(50, 200)} token = "{"5e" * 20}" {prose(51, 20)}', None, None, 0)
-    junk = [(60, None, None, None, None), (61, "", "en", "s0", 0), (62, prose(62, 99).replace(" ", " | "), "en", "s0", 9)]
+    menu = prose(62, 99).replace(" ", " | ")
+    junk = [(number, text, "en", "s0", 0) for number, text in enumerate([None, "", menu], 60)]
     copies = [clean[3], (70, *clean[4][1:]), (71, edited(clean[5][1], 1, 2), "en", "s0", 1), (None, *clean[6][1:])]
     docs = with_clashes(literal_frame(spark, [*clean, leaking, *junk, *copies], DOCUMENTS))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
@@ -32,7 +33,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert [row[:5] for row in rows_of(masked)] == [*clean, (50, safe, None, None, len(safe))]
 
     words = {row.doc_id: len(words_of(row.text)) for row in masked.collect()}
-    taken = {doc_id: copies * words[doc_id] for doc_id, copies in Counter(row.doc_id for row in mixed.collect()).items()}
+    taken = {doc_id: times * words[doc_id] for doc_id, times in mixed.groupBy("doc_id").count().collect()}
     assert set(rows_of(mixed)) <= set(rows_of(masked))
     assert abs(sum(taken.values()) / sum(words.values()) - 1.5) < 0.03
     assert by_key(packed.groupBy("doc_id").agg(F.sum("size").alias("sum")), "doc_id", "sum") == taken

@@ -27,7 +27,8 @@ def base_measures(doc_id, text):
 def test_the_corpus_is_measured_exactly_and_judged_like_its_unseen_labels(spark, corpus, corpus_texts):
     judged = document_quality(spark, corpus)
     assert rows_of(judged, *BASE_COLUMNS) == in_order(base_measures(*row) for row in corpus_texts)
-    labelled = judged.where("NOT base_failed").select("doc_id", "kept").join(corpus_table(spark, corpus, "labels"), "doc_id")
+    labels = corpus_table(spark, corpus, "labels")
+    labelled = judged.where("NOT base_failed").select("doc_id", "kept").join(labels, "doc_id")
     kept = by_key(labelled.groupBy("quality").agg(F.expr("avg(int(kept)) AS share")), "quality", "share")
     assert kept[1] > 0.995 and kept[0] < 0.05
 

@@ -34,7 +34,8 @@ def base_summary(doc_id, text):
 
 
 def kinds_in(spark, texts):
-    return [[span.kind for span in row.spans] for row in sorted(scan_secrets(documents(spark, enumerate(texts))).collect())]
+    scanned = scan_secrets(documents(spark, enumerate(texts)))
+    return [[span.kind for span in row.spans] for row in sorted(scanned.collect())]
 
 
 def test_the_corpus_has_the_spans_of_the_plain_patterns(spark, corpus, corpus_texts):
@@ -45,7 +46,7 @@ def test_the_corpus_has_the_spans_of_the_plain_patterns(spark, corpus, corpus_te
 
 def test_odd_rows(spark, tmp_path):
     chance = random.Random(0)
-    parts = ["Token", "ſecret", "API_Key", "passwd", "=", ": ", '"', " ", "\n", "é😀", "AKIA", "ABC123", "0123456789abcdef"]
+    parts = [*"Token ſecret API_Key passwd = é😀 AKIA ABC123 0123456789abcdef".split(), ": ", '"', " ", "\n"]
     texts = ["".join(chance.choices(parts, k=60)) for _ in range(500)]
     long = [prose(1, 100_000) + " token=12345678", "a" * 10**6, "user=ab pwd=1234 " * 20_000]
     rows = [*enumerate([None, "", "token=secret=x", "token=secret: 12345678", *texts, *long]), *[(None, ACCESS_ID)] * 2]
@@ -72,7 +73,8 @@ def test_weak_parts_are_reported_only_with_a_complement_nearby_in_their_scope(sp
 
 
 def test_redaction_masks_values_and_leaves_nothing_to_find(spark):
-    texts = [None, "", "user=ada alone", f'é token = "{"0a" * 20}".', f"{ACCESS_ID} {RANDOM_KEY}", "user=ada pwd=hunter2"]
+    leaks = [f'é token = "{"0a" * 20}".', f"{ACCESS_ID} {RANDOM_KEY}", "user=ada pwd=hunter2"]
+    texts = [None, "", "user=ada alone", *leaks]
     masked = [row[1] for row in rows_of(documents(spark, enumerate(texts)).select("doc_id", redacted("text")))]
     assert masked == [*texts[:3], 'é token = "[REDACTED]".', "[REDACTED] [REDACTED]", "user=[REDACTED] pwd=[REDACTED]"]
     assert not any(kinds_in(spark, masked))

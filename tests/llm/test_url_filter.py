@@ -64,7 +64,8 @@ def test_blocks_reach_all_aliases_but_not_explicitly_allowed_ones(spark):
         "http://g.org/": '<link rel="icon" href="http://a.org/"><link rel="canonical" href="mailto:x@bad.org">',
     }
     rows = [(page_id, *page) for page_id, page in enumerate(crawled.items())]
-    redirects = literal_frame(spark, [("http://short.org/x", "http://c.org/"), (None, None)], "url string, location string")
+    hops = [("http://short.org/x", "http://c.org/"), (None, None)]
+    redirects = literal_frame(spark, hops, "url string, location string")
     judged = judge_pages(pages(spark, rows), rule_table(spark, ["bad.org/good/"], ["bad.org/"]), redirects)
     assert [row[0] for row in rows_of(judged.where("verdict = 'block'"))] == [0, 1, 3, 4, 5, 6]
     assert by_key(judged, "page_id", "alias_rule") == {n: "bad.org/" if n <= 6 else None for n in range(10)}

@@ -90,8 +90,10 @@ def mix(docs: DataFrame, size: Column, weights: DataFrame, **options) -> DataFra
     """Each row as often as :func:`plan_mix` decides, with all its columns unchanged, whatever their names."""
 
     def keyed(frame: DataFrame, payload: str) -> DataFrame:
+        # A struct would be cast if only one side's fields may be null, and the texts would be shuffled again.
+        unit = F.to_json(F.struct("doc_id", "source", "size")).alias("unit")
         twin = F.row_number().over(Window.partitionBy("unit").orderBy("unit"))
-        return frame.select(F.struct("doc_id", "source", "size").alias("unit"), payload).withColumn("twin", twin)
+        return frame.select(unit, payload).withColumn("twin", twin)
 
     plan = keyed(plan_mix(docs, size, weights, **options).where("copies > 0"), "copies").toDF("key", "copies", "number")
     rows = keyed(docs.select("doc_id", "source", _size(size).alias("size"), F.struct("*").alias("row")), "row")

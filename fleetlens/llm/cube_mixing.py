@@ -24,7 +24,7 @@ from fleetlens.operators.joins import Lookup, enrich
 from fleetlens.operators.ordering import numbered
 from fleetlens.storage.scratch import materialize
 
-BLOCK_ROWS = 16384
+BLOCK_ROWS = 4096
 
 # A block stops when this few documents are undecided, so that the last flight has a choice of directions.
 _HANDED_ON = 64

@@ -26,7 +26,7 @@ from fleetlens.llm.suffix_array import Repeats, maximal_repeats, window_hashes
 from fleetlens.llm.tasks import Batches, map_batches, map_groups
 from fleetlens.operators.frames import stack
 from fleetlens.operators.joins import Lookup, enrich
-from fleetlens.storage.scratch import materialize
+from fleetlens.storage.scratch import materialize, materialize_only
 
 # A place in the corpus, in corpus order. The variant, a hash of the text, tells apart rows that share an id.
 _PLACE = ["doc_id", "variant", "start"]
@@ -36,7 +36,11 @@ _FRAGMENT_BYTES_AT_ONCE = 2**22
 
 
 class _Level(NamedTuple):
-    """Fragments of one size: all ``occurrences``, the ``distinct`` ones, and those that are ``sorted`` uncut."""
+    """Fragments of one size: all ``occurrences``, the ``distinct`` ones, and those that are ``sorted`` uncut.
+
+    A fragment has its ``bucket``, ``bytes`` and place, the ``lead`` from its start to its anchor, and the ``copies``
+    that it stands for. An occurrence also has an ``origin``: the start of the fragment that it was cut from.
+    """
 
     occurrences: DataFrame
     distinct: DataFrame
@@ -67,14 +71,7 @@ class RepeatDedup:
         removed run) and ``kept``, the remaining bytes. A span may begin or end inside a character.
         """
         texts = _texts(docs)
-        spans = []
-        for level in self._levels(texts):
-            copies = level.occurrences.selectExpr(*_PLACE, "start + length(bytes) AS end")
-            spans.append(copies.join(level.distinct, _PLACE, "left_anti"))
-            spans.append(self._scan(level, self._later_occurrences, "doc_id long, variant int, start long, end long"))
-        schema = "doc_id long, variant int, spans array<struct<start: long, end: long>>"
-        removed = materialize(map_groups(stack(spans), ["doc_id", "variant"], [], _spans_by_document, schema))
-
+        removed = materialize_only(docs.sparkSession, lambda: self._later_spans(texts))
         gap = "substring(bytes, int(after) + 1, int(before - after))"
         gaps = f"zip_with(array(0L) || spans.end, spans.start || array(n_bytes), (after, before) -> string({gap}))"
         return (
@@ -83,6 +80,16 @@ class RepeatDedup:
             .selectExpr("doc_id", "n_bytes", "spans", f"binary(array_join({gaps}, '')) AS kept")
         )
 
+    def _later_spans(self, texts: DataFrame) -> DataFrame:
+        """Each document's ``spans``: its later copies of whole fragments, and later occurrences in the first copies."""
+        spans = []
+        for level in self._levels(texts):
+            copies = level.occurrences.selectExpr(*_PLACE, "start + length(bytes) AS end")
+            spans.append(copies.join(level.distinct, _PLACE, "left_anti"))
+            spans.append(self._scan(level, self._later_occurrences, "doc_id long, variant int, start long, end long"))
+        schema = "doc_id long, variant int, spans array<struct<start: long, end: long>>"
+        return map_groups(stack(spans), ["doc_id", "variant"], [], _spans_by_document, schema)
+
     def groups(self, docs: DataFrame) -> DataFrame:
         """Every occurrence of each repeat: ``first_doc_id``, ``first_start``, ``length``, ``doc_id`` and ``start``.
 
@@ -94,16 +101,14 @@ class RepeatDedup:
             "first_doc_id long, first_variant int, first_start long, length long, "
             "doc_id long, variant int, start long, offset long"
         )
+        # What is found in a fragment holds for all its copies, and so for the longer fragments they were cut from.
         found = []
         for level in reversed(list(self._levels(_texts(docs)))):
             in_firsts = stack([self._scan(level, self._all_occurrences, schema), *found])
             in_bytes = materialize(in_firsts.join(level.distinct, _PLACE).select("bytes", "offset", *_GROUP))
             in_all = enrich(level.occurrences, Lookup(in_bytes, "bytes"), how="inner")
-            found = [
-                in_all.withColumns({"offset": F.expr("offset + start - origin"), "start": F.col("origin")}).select(
-                    *_GROUP, *_PLACE, "offset"
-                )
-            ]
+            in_origins = ("doc_id", "variant", "origin AS start", "offset + start - origin AS offset")
+            found = [in_all.selectExpr(*_GROUP, *in_origins)]
         pieces = found[0].selectExpr(*_GROUP, "doc_id", "variant", "offset - first_start AS shift")
         return self._joined(materialize(pieces.distinct()))
 
@@ -126,7 +131,9 @@ class RepeatDedup:
 
     def _levels(self, texts: DataFrame) -> Iterator[_Level]:
         """The fragments that may repeat, and then ever shorter pieces of those whose buckets are crowded."""
-        occurrences = self._recurring_fragments(texts.where("doc_id IS NOT NULL"))
+        identified = texts.where("doc_id IS NOT NULL")
+        fragments = materialize_only(texts.sparkSession, lambda: self._recurring_fragments(identified))
+        occurrences = fragments.selectExpr("*", "1L AS copies", "0L AS origin")
         windows = self.min_length - self._anchor_length + 1
         while True:
             distinct = materialize(
@@ -153,8 +160,7 @@ class RepeatDedup:
             .agg(F.collect_list("anchor").alias("solitary"))
         )
         schema = "bucket long, lead long, bytes binary, doc_id long, variant int, start long"
-        fragments = materialize(map_batches(texts.join(solitary, "doc_id", "left"), self._cut_fragments, schema))
-        return fragments.selectExpr("*", "1L AS copies", "0L AS origin")
+        return map_batches(texts.join(solitary, "doc_id", "left"), self._cut_fragments, schema)
 
     def _pieces(self, fragments: DataFrame, windows: int) -> DataFrame:
         """Cut fragments into pieces of so many windows, by the windows' ``lead``: their distance from the anchor.
@@ -269,5 +275,6 @@ def _merged(keys: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.
 
 def _spans_by_document(batch: pa.RecordBatch, bounds: np.ndarray) -> Batches:
     documents, starts, ends = _merged(owners(bounds), *columns(batch, "start", "end"))
-    spans = pa.ListArray.from_arrays(run_bounds(documents), pa.StructArray.from_arrays([starts, ends], ["start", "end"]))
-    yield batch.select(["doc_id", "variant"]).take(bounds[:-1]).append_column("spans", spans)
+    spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
+    keys = batch.select(["doc_id", "variant"]).take(bounds[:-1])
+    yield keys.append_column("spans", pa.ListArray.from_arrays(run_bounds(documents), spans))

@@ -13,7 +13,7 @@ import os
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -21,15 +21,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.tasks import chunks, map_records
+from fleetlens.operators.frames import stack
+from fleetlens.operators.joins import Lookup, enrich
+from fleetlens.storage.scratch import materialize
 
 Turn = tuple[str, str]
 Template = Callable[[Sequence[Turn]], str]
 
 _SEGMENTS = (
-    "conv_id long, segment long, part long, text string, rewrites_history boolean, "
+    "conv_id long, segment long, part long, is_whole boolean, text string, rewrites_history boolean, "
     "turns array<struct<start: long, text_start: long, text_end: long, end: long, loss: boolean>>"
 )
-_DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+_DIGESTS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 _ROWS_AT_ONCE = 256
 
 # The control strings of the marked template, and what stands for each inside a role or text.
@@ -102,9 +105,10 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Returns ``conv_id``, ``segment``, ``part``, ``text``, ``rewrites_history`` and ``turns``: each turn's
-    :class:`TurnSpan` in that text, and whether the ``loss`` is taken on it. A conversation's texts, by segment and
-    part, add up to the rendering of all of it, provided that the template looks back at most ``context_turns``.
+    Returns ``conv_id``, ``segment``, ``part``, ``is_whole`` (the conversation has no other row), ``text``,
+    ``rewrites_history`` and ``turns``: each turn's :class:`TurnSpan` in that text, and whether the ``loss`` is taken
+    on it. A conversation's texts, by segment and part, add up to the rendering of all of it, provided that the
+    template looks back at most ``context_turns``.
 
     Null roles and texts are empty. Null turns come last, ties are ordered by role and text, and repeated rows are
     separate turns. Rows with a null id form one conversation. Long texts are rendered whole, other columns are
@@ -121,15 +125,17 @@ def format_conversations(
     # A segment has at least one turn, so its context comes from no more segments than it has turns.
     later = Window.partitionBy("place.conv_id").orderBy("place.segment").rowsBetween(1, context_turns)
     sequels = turns.select("place").distinct().withColumn("sequels", F.collect_list("place").over(later))
+    sequels = materialize(sequels.where("size(sequels) > 0"))
     from_end = F.row_number().over(Window.partitionBy("place").orderBy(*map(F.desc, ("turn", "role", "text"))))
     context = (
-        turns.join(sequels.where("size(sequels) > 0"), "place")
+        enrich(turns, Lookup(sequels, "place"), how="inner")
         .withColumn("from_end", from_end)
         .where(F.col("from_end") <= context_turns)
         .withColumn("place", F.explode("sequels"))
     )
-    columns = ["place.*", "turn", "role", "text"]
-    rows = turns.selectExpr(*columns, "true AS own").union(context.selectExpr(*columns, "false"))
+    kinds = {"own": turns, "context": context, "continued": sequels}
+    rows = stack(frame.withColumn("kind", F.lit(kind)) for kind, frame in kinds.items())
+    rows = rows.select("place.*", "turn", "role", "text", "kind")
     render = partial(_render_segment, template, frozenset(loss_roles), segment_turns, context_turns)
     return _stream_groups(rows, ["conv_id", "segment"], ["turn", "role", "text"], render, _SEGMENTS)
 
@@ -138,14 +144,22 @@ def _render_segment(
     template: Template, loss_roles: frozenset[str], part_turns: int, context_turns: int, rows: Iterator[dict]
 ) -> Iterator[dict]:
     """Render a segment in parts of bounded length. It has several only where many turns share a number."""
-    history = []
-    for own, run in groupby(rows, itemgetter("own")):
-        turns = map(itemgetter("role", "text"), run)
-        for part_no, part in enumerate(chunks(turns, part_turns)):
-            if own:
+    history, is_continued = [], False
+    for kind, run in groupby(rows, itemgetter("kind")):
+        if kind == "continued":
+            is_continued = True
+            continue
+        parts = chunks(map(itemgetter("role", "text"), run), part_turns)
+        for part_no, (part, following) in enumerate(pairwise(chain(parts, [None]))):
+            if kind == "own":
                 text, spans = locate_turns(template, part, history)
-                masked = spans and [(*span, role in loss_roles) for span, (role, _) in zip(spans, part)]
-                yield {"part": part_no, "text": text, "rewrites_history": spans is None, "turns": masked}
+                yield {
+                    "part": part_no,
+                    "is_whole": not (history or following or is_continued),
+                    "text": text,
+                    "rewrites_history": spans is None,
+                    "turns": spans and [(*span, role in loss_roles) for span, (role, _) in zip(spans, part)],
+                }
             history = (history + part)[-context_turns:]
 
 
@@ -153,13 +167,25 @@ def read_back(segments: DataFrame) -> DataFrame:
     """Digest each conversation from nothing but its text, in the marked template, and its loss mask.
 
     Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (of role, line break, text and line break for each turn),
-    ``loss_chars`` and ``loss_sha256`` (of all unescaped text under the mask) and ``formatted_chars``. SHA-256 cannot
-    be computed in pieces, so one task streams through each conversation, holding a few segments at a time.
+    ``loss_chars`` and ``loss_sha256`` (of all unescaped text under the mask) and ``formatted_chars``.
+
+    A whole conversation is digested where it lies. SHA-256 cannot be computed in pieces, so the segments of a longer
+    one go to one task, which streams through them.
     """
-    return _stream_groups(segments, ["conv_id"], ["segment", "part"], _digest_conversation, _DIGESTS)
+
+    def digest_whole(rows: Iterator[dict]) -> Iterator[dict]:
+        for row in rows:
+            yield {"conv_id": row["conv_id"], **_digests([row])} if row["is_whole"] else row
+
+    def digest_rest(rows: Iterator[dict]) -> Iterator[dict]:
+        first = next(rows)
+        yield first if first["text"] is None else _digests(chain([first], rows))
+
+    partly_digested = map_records(segments, digest_whole, f"{_SEGMENTS}, {_DIGESTS}", _ROWS_AT_ONCE)
+    return _stream_groups(partly_digested, ["conv_id"], ["segment", "part"], digest_rest, f"conv_id long, {_DIGESTS}")
 
 
-def _digest_conversation(segments: Iterator[dict]) -> Iterator[dict]:
+def _digests(segments: Iterable[dict]) -> dict:
     all_turns, all_loss = hashlib.sha256(), hashlib.sha256()
     totals = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
     for segment in segments:
@@ -170,7 +196,7 @@ def _digest_conversation(segments: Iterator[dict]) -> Iterator[dict]:
         all_loss.update(loss.encode())
         for name, counted in zip(totals, (turns, loss, segment["text"])):
             totals[name] += len(counted)
-    yield totals | {"turns_sha256": all_turns.hexdigest(), "loss_sha256": all_loss.hexdigest()}
+    return totals | {"turns_sha256": all_turns.hexdigest(), "loss_sha256": all_loss.hexdigest()}
 
 
 def _stream_groups(

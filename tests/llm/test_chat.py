@@ -75,3 +75,15 @@ def test_odd_rows(spark):
 
 def test_an_empty_table(spark):
     assert read_back(format_conversations(conversations(spark, []))).count() == 0
+
+
+def test_conversations_read_back_alike_in_one_piece_and_in_many(spark, without_broadcasts):
+    numbering = {1: range(4), 2: range(5), 3: [0] * 4, 4: [0] * 5, 5: [3, 4], 6: range(300), None: range(9)}
+    turns = {
+        conv_id: [(number, "assistant", f"text {place}") for place, number in enumerate(numbers)]
+        for conv_id, numbers in numbering.items()
+    }
+    rows = conversations(spark, [(conv_id, *turn) for conv_id in turns for turn in turns[conv_id]])
+    segments = format_conversations(rows, segment_turns=4)
+    assert rows_of(segments.where("is_whole"), "conv_id") == [(1,), (3,)]
+    assert rows_of(read_back(segments)) == in_order(digests(key, [turn[1:] for turn in turns[key]]) for key in turns)

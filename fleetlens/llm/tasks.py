@@ -17,21 +17,25 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetlens.llm.arrays import columns, run_bounds
+from fleetlens.session import apply_defaults
 from fleetlens.storage.scratch import shared_folder
 
 Batches = Iterator[pa.RecordBatch]
 GroupKernel = Callable[[pa.RecordBatch, np.ndarray], Iterable[pa.RecordBatch]]
 
+# A task holds several batches at once, outside the JVM's heap. No result depends on their size.
+_BATCH_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 
 def arrow_function(schema: str) -> Callable:
     """Make a column function of one from Arrow arrays to an array of this type."""
-    _ship_library(SparkSession.active().sparkContext)
+    _prepare(SparkSession.active())
     return F.arrow_udf(schema)
 
 
 def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Pass the Arrow batches of each partition through a function."""
-    _ship_library(frame.sparkSession.sparkContext)
+    _prepare(frame.sparkSession)
     return frame.mapInArrow(function, schema)
 
 
@@ -81,6 +85,11 @@ def chunks(items: Iterator, size: int) -> Iterator[list]:
     return iter(lambda: list(islice(items, size)), [])
 
 
+def _prepare(spark: SparkSession) -> None:
+    apply_defaults(spark, _BATCH_DEFAULTS)
+    _ship_library(spark.sparkContext)
+
+
 @cache
 def _ship_library(context: SparkContext) -> None:
     """Have Spark send the library's source to each executor, including those that start later."""

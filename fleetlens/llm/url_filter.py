@@ -62,12 +62,17 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
             "page_id", "url", *_address("url"), _declared_locations("html").alias("locations")
         )
     )
-    hops = [parsed.select("url", F.explode("locations").alias("location"))]
+    # A bare host stands for its root page, at either end of a link.
+    hops = [
+        parsed.select("url", F.explode("locations").alias("location")),
+        parsed.where("path = ''").select("url", F.col("url").alias("location")),
+    ]
     if redirects is not None:
         hops.append(redirects.select("url", "location"))
     links = materialize(
         stack(hops)
         .select(_address("url")[-1].alias("origin"), _resolved("url", "location").alias("target"))
+        .withColumn("target", F.regexp_replace("target", r"\A([^/]*://[^/?#]*+)(?!/)", "$1/"))
         .select("origin", *_address("target"))
         .where("origin != page")
     )

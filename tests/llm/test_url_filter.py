@@ -81,6 +81,12 @@ def test_relative_links_resolve_as_in_a_browser(spark):
     assert rows_of(judged.where("verdict = 'allow'")) == []
 
 
+def test_a_bare_host_is_an_alias_of_its_root_page(spark):
+    rows = [(1, "http://bad.org?a", None), (2, "http://a.org/", canonical("https://bad.org")), (3, "http://b.org", "")]
+    judged = judge_pages(pages(spark, rows), rule_table(spark, block=["bad.org/"]))
+    assert rows_of(judged, "page_id", "rule", "verdict") == [(1, None, "block"), (2, None, "block"), (3, None, "allow")]
+
+
 def test_a_long_chain_and_a_hub_without_broadcasts(spark, without_broadcasts):
     chain = [(n, f"http://hop{n}.org/", canonical(f"http://hop{n + 1}.org/")) for n in range(60)]
     hub = [(100 + n, f"http://spoke{n}.org/", canonical("http://hub.org/")) for n in range(200)]

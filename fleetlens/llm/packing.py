@@ -12,7 +12,7 @@ from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import compress, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -106,10 +106,11 @@ class ConflictPacker:
         """Order pieces by their share of a bin plus the share of all bins that their duplicates close to them.
 
         By size alone, the many copies of a short text would come when the bins are full, and each open a new one.
+        A piece that fills its own bin closes none that another could have used.
         """
         sizes, clusters = shard["size"].to_numpy(), shard["cluster"].to_pylist()
-        members = Counter(clusters)
-        duplicates = np.array([0 if cluster is None else members[cluster] - 1 for cluster in clusters])
+        members = Counter(compress(clusters, sizes < self.capacity))
+        duplicates = np.array([0 if cluster is None else max(members[cluster] - 1, 0) for cluster in clusters])
         difficulty = sizes / self.capacity + duplicates * self.capacity / sizes.sum()
         return shard.take(np.argsort(-difficulty, kind="stable"))
 

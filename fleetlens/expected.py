@@ -1,8 +1,8 @@
 """Plain SQL that states what a query should return, for checking it on a second engine.
 
-The statements are in DuckDB's dialect, read the snapshot's tables by name, and hold for the default ``as_of``
-and options. They favour the obvious way over the fast one. A line ``-- uses: a, b`` makes the results of other
-statements available under their names.
+The statements are in DuckDB's dialect, read the snapshot's tables by name, and hold for the default options
+and an ``as_of`` of 2024-01-31. They favour the obvious way over the fast one. A line ``-- uses: a, b`` makes the
+results of other statements available under their names.
 """
 
 import re

@@ -122,7 +122,7 @@ def by_key(frame: DataFrame, key: str, value: str) -> dict:
 
 def run_sql(folder: Path, sql: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as database:
-        for table in (table for table in folder.glob("*.parquet") if table.stem in TABLES):
+        for table in (table for table in folder.glob("*.parquet") if table.stem in sql):
             files = table / "**/*.parquet" if table.is_dir() else table
             database.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
         result = database.execute(sql)

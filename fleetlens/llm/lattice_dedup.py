@@ -2,7 +2,8 @@
 
 Each table projects a unit vector onto a few blocks of eight random directions and decodes every block to its
 nearest point of the E8 lattice. These points name the vector's cell. The vector also probes the neighbouring cells
-whose walls it lies closest to. Vectors that meet in any cell are compared by their exact cosine.
+whose walls it lies closest to. Vectors travel to their cells in half precision, and those that may be close there
+are compared by their exact cosine.
 """
 
 import hashlib
@@ -30,6 +31,10 @@ E8_ROOTS = np.array(
 
 # Projections are scaled so that a pair at the threshold differs by this standard deviation in each coordinate.
 _THRESHOLD_SPREAD = 0.09
+
+# Half precision moves a vector by 2 ** -11 of its length at most, and so a cosine by half of this.
+_ROUNDING_SLACK = 2**-9
+
 _SIMULATED_PAIRS = 4000
 _VECTORS_AT_ONCE = 512
 
@@ -101,12 +106,13 @@ class LatticeDedup:
     def components(self, embeddings: DataFrame) -> DataFrame:
         """Group rows of ``vec_id``, ``embedding`` and ``label``.
 
-        Returns ``vec_id``, ``n_links``, ``component_id`` and ``kept`` for each row.
-        ``n_links`` counts the other rows linked directly. ``component_id`` is the smallest id that links lead to,
-        and ``kept`` says that it is the row's own. A vector links with nothing if it is null, empty or zero, if a
-        component is null or not finite, or if its label is null. Vectors of different lengths never link. Repeated
-        rows are copies of each other, and a null id names a component only if it has no other. Other columns are
-        ignored, and an empty table gives no rows.
+        Returns ``vec_id``, ``n_links``, ``component_id`` and ``kept`` for each row. ``n_links`` counts the other rows
+        linked directly. ``component_id`` is the smallest id that links lead to, and ``kept`` says that it is the
+        row's own.
+
+        A vector links with nothing if it is null, empty or zero, if a component is null or not finite, or if its
+        label is null. Vectors of different lengths never link. Repeated rows are copies of each other, and a null id
+        names a component only if it has no other. Other columns are ignored, and an empty table gives no rows.
         """
         given = embeddings.selectExpr("vec_id", "cast(embedding AS array<double>) AS values", "string(label) AS label")
         prepared = arrow_function("space long, digest binary, payload binary")(_prepare)("values", "label")
@@ -118,7 +124,9 @@ class LatticeDedup:
         members = materialize(map_batches(nodes.select("node", "space", "payload"), hashed, "bucket long, node long"))
         members = enrich(members, Lookup(linking.shared_buckets(members), "bucket"), how="inner")
         similar = partial(_close_vectors, threshold=self.threshold)
-        groups = linking.alike_groups(members, vectors, similar, self.bucket_rows)
+        rounded = vectors.withColumn("payload", arrow_function("binary")(_half_precision)("payload"))
+        roughly_similar = partial(_close_vectors, threshold=self.threshold - _ROUNDING_SLACK, stored_as=np.float16)
+        groups = linking.alike_groups(members, rounded, roughly_similar, self.bucket_rows)
         links = linking.verified_links(groups, nodes, vectors, similar, self.block_rows)
         return linking.duplicate_classes(rows.select("id", "digest"), nodes, links).selectExpr(
             "id AS vec_id", "n_links", "class_id AS component_id", "id <=> class_id AS kept"
@@ -163,11 +171,15 @@ def _prepare(vectors: pa.Array, labels: pa.Array) -> pa.Array:
     return pa.array(prepared, pa.struct({"space": pa.int64(), "digest": pa.binary(), "payload": pa.binary()}))
 
 
-def _vector_matrix(payloads: pa.Array) -> np.ndarray:
-    return flat_bytes(payloads)[0].view(np.float64).reshape(len(payloads), -1)
+def _half_precision(payloads: pa.Array) -> pa.Array:
+    return pa.array([np.frombuffer(payload).astype(np.float16).tobytes() for payload in payloads.to_pylist()])
+
+
+def _vector_matrix(payloads: pa.Array, stored_as: type = np.float64) -> np.ndarray:
+    return flat_bytes(payloads)[0].view(stored_as).reshape(len(payloads), -1).astype(np.float64, copy=False)
 
 
-def _close_vectors(payloads: pa.Array, threshold: float) -> linking.PairTest:
-    vectors = _vector_matrix(payloads)
+def _close_vectors(payloads: pa.Array, threshold: float, stored_as: type = np.float64) -> linking.PairTest:
+    vectors = _vector_matrix(payloads, stored_as)
     norms = np.linalg.norm(vectors, axis=1)
     return lambda some, others: vectors[some] @ vectors[others].T / np.outer(norms[some], norms[others]) >= threshold

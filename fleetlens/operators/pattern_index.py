@@ -48,19 +48,19 @@ class PatternIndex:
         compared = self._compare(rows, condition, "inner")
         return compared.where("_matches").select(*rows.columns, *self._columns, "precedence")
 
-    def best_precedence(self, rows: DataFrame, key: Sequence[str], condition: Column) -> DataFrame:
-        """Each row's ``key`` and the ``precedence`` of its best match, or null. No text reaches the shuffle."""
-        return (
+    def best_match(self, rows: DataFrame, condition: Column, key: Sequence[str] | None = None) -> DataFrame:
+        """Each row's ``key`` once, with the columns of its best match or nulls.
+
+        The key defaults to the whole row. It is all that gets shuffled, so name an id where there is one.
+        """
+        winners = (
             self._compare(rows, condition, "left")
             .where("_word = '' OR _matches")
-            .groupBy(*key)
+            .groupBy(*(key or rows.columns))
             .agg(F.expr("min(if(_matches, precedence, NULL)) AS precedence"))
         )
-
-    def with_pattern(self, rows: DataFrame) -> DataFrame:
-        """Replace ``precedence`` by the columns of that pattern."""
         patterns = Lookup(self._entries.select("precedence", *self._columns), "precedence")
-        return enrich(rows, patterns).drop("precedence")
+        return enrich(winners, patterns).drop("precedence")
 
     def _compare(self, rows: DataFrame, condition: Column, how: str) -> DataFrame:
         texts = {f"_{name}_text": _caseless(text) for name, text in self._fields.items()}

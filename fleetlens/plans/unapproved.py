@@ -118,13 +118,12 @@ class RuleMatcher:
     def winners(self, events: DataFrame, *ids: str) -> DataFrame:
         """The ``event_id`` and best pattern, if any, of each candidate among the events, with further ids or times."""
         candidates = named_candidates(events, self._snapshot, ids)
-        best = self._index.best_precedence(candidates, ["event_id", *ids], self._policy_applies)
-        return self._index.with_pattern(best)
+        return self._index.best_match(candidates, self._policy_applies, ["event_id", *ids])
 
     def with_best_pattern(self, candidates: DataFrame) -> DataFrame:
         """Add the best pattern, if any, to stored :func:`named_candidates`. They are read twice."""
-        best = self._index.best_precedence(candidates.select(*_MATCHED_ON), ["event_id"], self._policy_applies)
-        return candidates.join(self._index.with_pattern(best.where("precedence IS NOT NULL")), "event_id", "left")
+        best = self._index.best_match(candidates.select(*_MATCHED_ON), self._policy_applies, ["event_id"])
+        return candidates.join(best.where("rule_id IS NOT NULL"), "event_id", "left")
 
     def matches(self, events: DataFrame) -> DataFrame:
         """Every pair of a candidate and a pattern that covers it; the lowest ``precedence`` wins."""

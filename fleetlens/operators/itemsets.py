@@ -1,13 +1,18 @@
-"""Items that often occur together."""
+"""Items that often occur together, found level by level.
+
+A row stands for the baskets that hold a frequent ``prefix`` and, after it in sorted order, the items ``rest``. Sets
+are counted where these rows lie, so only their partial counts are shuffled. An item that makes no frequent set with
+a prefix is struck from its rest before the next level, which keeps a few large baskets from exploding.
+"""
 
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.operators.joins import Lookup, enrich
+from fleetlens.operators.frames import stack
+from fleetlens.operators.joins import Lookup, enrich, shuffle_partitions
 from fleetlens.storage.scratch import materialize
 
 
@@ -17,27 +22,54 @@ def frequent_itemsets(members: DataFrame, min_support: float, min_baskets: int,
     Returns the sorted ``items``, their ``baskets``, ``support`` and ``lift``. Rare items are dropped before
     baskets are assembled, so no basket is longer than the mean basket divided by ``min_support``.
     """
+    if max_size < 2:
+        raise ValueError(f"max_size must be at least 2, not {max_size}")
     members = materialize(members.select("basket", "item").distinct())
     total = members.select("basket").distinct().count()
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * total))
     frequent = Lookup(materialize(members.groupBy("item").count().where(F.col("count") >= needed)), "item")
-    baskets = (
-        enrich(members, frequent, how="left_semi")
-        .groupBy("basket")
-        .agg(F.array(F.collect_list("item")).alias("sequence"))
-    )
-    baskets = materialize(baskets)
-    # FP-growth cannot limit the size of a set, and a few large baskets make their number explode.
-    # PrefixSpan can, and in sequences of one basket each its patterns are plain itemsets.
-    miner = PrefixSpan(minSupport=(needed - 0.5) / max(baskets.count(), needed), maxPatternLength=max_size)
-    itemsets = (
-        miner.findFrequentSequentialPatterns(baskets)
-        .selectExpr("array_sort(sequence[0]) AS items", "freq AS baskets")
-        .where("size(items) > 1")
-    )
+
+    suffixes = _extended(_distinct_baskets(enrich(members, frequent, how="left_semi")))
+    levels = [_frequent_extensions(suffixes, needed)]
+    while len(levels) + 1 < max_size and not levels[-1].isEmpty():
+        suffixes = _extended(_pruned(suffixes, levels[-1]))
+        levels.append(_frequent_extensions(suffixes, needed))
+
+    itemsets = stack(levels).selectExpr("array_append(prefix, item) AS items", "baskets")
     support = F.col("baskets") / total
     return (
-        enrich(itemsets.selectExpr("*", "explode(items) AS item"), frequent)
+        enrich(materialize(itemsets.selectExpr("*", "explode(items) AS item")), frequent)
         .groupBy("items", "baskets")
         .agg(support.alias("support"), (support / F.product(F.col("count") / total)).alias("lift"))
     )
+
+
+def _distinct_baskets(members: DataFrame) -> DataFrame:
+    """One row with an empty prefix for all equal baskets. They are small but make much work, so all tasks get some."""
+    baskets = members.groupBy("basket").agg(F.expr("sort_array(collect_list(item)) AS rest"))
+    distinct = materialize(baskets.groupBy("rest").agg(F.expr("count(*) AS baskets")))
+    dealt = distinct.repartition(shuffle_partitions(members.sparkSession), "rest")
+    return dealt.selectExpr("slice(rest, 1, 0) AS prefix", "rest", "baskets")
+
+
+def _extended(suffixes: DataFrame) -> DataFrame:
+    """Move each item of the rest in turn to the prefix, and keep those after it."""
+    return (
+        suffixes.selectExpr("*", "posexplode(rest) AS (place, item)")
+        .where("place + 1 < size(rest)")
+        .selectExpr("array_append(prefix, item) AS prefix", "slice(rest, place + 2, size(rest)) AS rest", "baskets")
+    )
+
+
+def _frequent_extensions(suffixes: DataFrame, needed: int) -> DataFrame:
+    """Each ``prefix`` and ``item`` that are together in enough ``baskets``."""
+    counts = suffixes.withColumn("item", F.explode("rest")).groupBy("prefix", "item")
+    return materialize(counts.agg(F.expr("sum(baskets) AS baskets")).where(F.col("baskets") >= needed))
+
+
+def _pruned(suffixes: DataFrame, extensions: DataFrame) -> DataFrame:
+    """Keep only those items of each rest that extend its prefix to a frequent set."""
+    useful = materialize(extensions.groupBy("prefix").agg(F.collect_list("item").alias("useful")))
+    return enrich(suffixes, Lookup(useful, "prefix"), how="inner").selectExpr(
+        "prefix", "sort_array(array_intersect(rest, useful)) AS rest", "baskets"
+    )

@@ -36,3 +36,15 @@ def test_itemsets_stop_at_the_largest_size_despite_large_baskets(spark):
     expected = {items: count for items, count in counts.items() if count >= 5}
     assert {len(items) for items in expected} == {2, 3}
     assert {tuple(row.items): row.baskets for row in found.collect()} == expected
+
+
+@pytest.mark.parametrize("max_size", [2, 9])
+def test_itemsets_of_any_size_count_equal_baskets_in_full(spark, without_broadcasts, max_size):
+    rng = random.Random(8)
+    baskets = [set(rng.sample("abcdefghij", rng.randint(1, 6))) for _ in range(60)] + [set("acegi")] * 30
+    sizes = range(2, max_size + 1)
+    counts = Counter(items for basket in baskets for size in sizes for items in combinations(sorted(basket), size))
+    members = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    found = frequent_itemsets(literal_frame(spark, members, "basket int, item string"), 0.1, 3, max_size)
+    expected = {items: count for items, count in counts.items() if count >= 9}
+    assert {tuple(row.items): row.baskets for row in found.collect()} == expected

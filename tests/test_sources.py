@@ -6,6 +6,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlens.cli import EXIT_OK, main
 from fleetlens.period import Period
@@ -113,10 +114,38 @@ def test_ranges_take_every_row_once_even_beyond_the_known_bounds(low, high, part
     assert duckdb.execute(f"SELECT DISTINCT {hits} FROM ({ids})").fetchall() == [(1,)]
 
 
-def test_an_extract_is_an_exact_copy_and_can_be_resumed(spark, rough_fleet, tmp_path):
-    # Derby, which comes with Spark, runs inside this process and stands in for the live database.
+@pytest.fixture
+def database(spark, tmp_path):
+    """Derby, which comes with Spark, runs inside this process and stands in for the live database."""
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    database = Database(f"jdbc:derby:memory:{uuid4().hex};create=true", max_connections=2, rows_per_statement=100)
+    return Database(f"jdbc:derby:memory:{uuid4().hex};create=true", max_connections=2, rows_per_statement=100)
+
+
+def statement_sizes(spark, database, table):
+    table.toDF(*map(str.upper, table.columns)).write.jdbc(database.url, "holder_rows")
+    statements = spark.read.jdbc(database.url, "holder_rows", predicates=database.conditions(spark, "holder_rows"))
+    return [size for _, size in statements.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_no_statement_reads_more_than_its_limit_however_keys_are_spread(spark, database, snapshot_of):
+    keys = [None] * 400 + [7] * 400 + [8] * 150 + list(range(300)) + [10**15]
+    source = snapshot_of(holder_rows=[{"pathname_id": key, "event_id": no} for no, key in enumerate(keys)])
+    sizes = statement_sizes(spark, database, Snapshot(spark, source).table("holder_rows"))
+    assert max(sizes) <= 100 and sum(sizes) == len(keys)
+
+
+def test_rows_that_nothing_tells_apart_are_all_read_with_a_warning(spark, database, snapshot_of, caplog):
+    source = snapshot_of(holder_rows=[{"pathname_id": 1}] * 150 + [{"pathname_id": 2}])
+    assert sorted(statement_sizes(spark, database, Snapshot(spark, source).table("holder_rows"))) == [1, 150]
+    assert "rows of holder_rows are alike" in caplog.text
+
+
+def test_null_keys_are_parted_from_the_only_other_key(spark, database, snapshot_of):
+    source = snapshot_of(holder_rows=[{"pathname_id": 1}, {"pathname_id": None}] * 80)
+    assert statement_sizes(spark, database, Snapshot(spark, source).table("holder_rows")) == [80, 80]
+
+
+def test_an_extract_is_an_exact_copy_and_can_be_resumed(spark, database, rough_fleet, tmp_path):
     original = Snapshot(spark, rough_fleet)
 
     def load(name):

@@ -20,9 +20,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.llm.linking import digest
 from fleetlens.llm.tasks import Batches, map_groups, schema_of
+from fleetlens.llm.words import cut_every, word_count
+from fleetlens.operators.joins import Lookup, enrich
 from fleetlens.storage.scratch import materialize
 
+_PLACEMENT = ("doc_id", "copy", "start", "size", "bin_id", "offset", "source")
+
 
 class Item(NamedTuple):
     """A piece to place. Its source and cluster are single bits, and ``avoids`` is a bitmap of sources."""
@@ -79,23 +84,41 @@ class ConflictPacker:
         does not depend on the partitioning. Other columns are ignored, and an empty table gives no rows.
         """
         given = docs.select("doc_id", "source", size.cast("long").alias("tokens"), cluster.alias("cluster"))
+        return self._place(given).select(*_PLACEMENT)
+
+    def pack_texts(self, docs: DataFrame, cluster: Column) -> DataFrame:
+        """Like :meth:`pack` with words as the tokens, but each piece also has its part of the document's ``text``.
+
+        A document's pieces, joined in order, are its text with all white space. The only piece of a text without
+        words holds it as it is, even if null. Pieces find their text by its digest, so ids need not be unique. The
+        bins are filled without the texts, and copies of a text are merged before they are shuffled.
+        """
+        content = F.when(F.col("text").isNotNull(), digest("text"))
+        texts = docs.select("doc_id", "source", "text", cluster.alias("cluster"), content.alias("digest"))
+        placed = materialize(self._place(texts.withColumn("tokens", word_count("text")).drop("text")))
+        parts = (
+            texts.select("digest", F.posexplode(cut_every("text", self.capacity)).alias("number", "part"))
+            .selectExpr("digest", f"bigint(number) * {self.capacity} AS start", "part AS text")
+            .dropDuplicates(["digest", "start"])
+        )
+        return enrich(placed, Lookup(parts, "digest", "start")).select(*_PLACEMENT, "text")
+
+    def _place(self, given: DataFrame) -> DataFrame:
+        """Cut rows of so many ``tokens`` into pieces and give each its bin. Other columns are carried along."""
         pieces = materialize(
             given.groupBy(*given.columns)
             .count()
             .withColumn("copy", F.expr("explode(sequence(0, count - 1))"))
             .withColumn("start", F.expr(f"explode(sequence(0, greatest(tokens - 1, 0), {self.capacity}))"))
             .withColumn("size", F.expr(f"least(greatest(tokens - start, 0), {self.capacity})"))
-            .select("doc_id", "copy", "start", "size", "source", "cluster")
+            .select("doc_id", "copy", "start", "size", *given.drop("doc_id", "tokens").columns)
         )
         shards = pieces.count() // self.shard_rows + 1
         dealt = pieces.where("size > 0").withColumn("shard", F.pmod(F.xxhash64(*pieces.columns), F.lit(shards)))
         schema = f"{schema_of(dealt)}, bin long, offset long"
         packed = map_groups(dealt, ["shard"], pieces.columns, self._pack_shards, schema)
-        return (
-            packed.withColumn("bin_id", F.col("bin") * shards + F.col("shard"))
-            .unionByName(pieces.where("size = 0"), allowMissingColumns=True)
-            .select("doc_id", "copy", "start", "size", "bin_id", "offset", "source")
-        )
+        numbered = packed.withColumn("bin_id", F.col("bin") * shards + F.col("shard"))
+        return numbered.unionByName(pieces.where("size = 0"), allowMissingColumns=True)
 
     def _pack_shards(self, batch: pa.RecordBatch, bounds: np.ndarray) -> Batches:
         for shard in (self._hardest_first(batch[start:stop]) for start, stop in pairwise(bounds)):
@@ -126,5 +149,15 @@ class ConflictPacker:
             yield Item(size, source_bits[source], cluster_bits[cluster], avoided[source])
 
 
+def sequences(pieces: DataFrame) -> DataFrame:
+    """Gather the result of :meth:`ConflictPacker.pack_texts` into one row per bin, ready for a data loader.
+
+    Returns ``bin_id``, ``size`` and ``pieces``, each with its ``offset``, ``doc_id`` and ``text``, in order. The
+    offsets are where attention should be cut. Empty pieces are in no bin, so a row has ``capacity`` words at most.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "text")))
+    return pieces.where("size > 0").groupBy("bin_id").agg(F.sum("size").alias("size"), in_order.alias("pieces"))
+
+
 def _bits(values: list) -> dict:
     return {value: 1 << place for place, value in enumerate(dict.fromkeys(values))}

@@ -1,10 +1,13 @@
 """Words and word n-grams of many texts at once. A word is a run of characters other than ASCII white space."""
 
+from collections.abc import Iterator
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from fleetlens.llm.arrays import bounds_of, flat_bytes, mix, octets, owners, ranges, text_slices
 from fleetlens.llm.tasks import arrow_function
@@ -62,3 +65,21 @@ def word_count(text: Column | str) -> Column:
         return pa.array(np.concatenate([Words(texts[part]).counts for part in text_slices(texts)]))
 
     return count_words(text)
+
+
+def cut_every(text: str, size: int) -> Column:
+    """A text in parts of ``size`` words and a last one with the rest. Joined, they are the text; null is one part."""
+
+    def of_slice(texts: pa.Array) -> Iterator[list[bytes] | None]:
+        words = Words(texts)
+        for (first, last), (start, end) in zip(pairwise(words.bounds), pairwise(words.text_bounds)):
+            cuts = [start, *words.starts[first + size : last : size], end]
+            yield [words.data[low:high].tobytes() for low, high in pairwise(cuts)] if len(cuts) > 2 else None
+
+    @arrow_function("array<binary>")
+    def cut_texts(texts: pa.Array) -> pa.Array:
+        return pa.array([cut for part in text_slices(texts) for cut in of_slice(texts[part])], pa.list_(pa.binary()))
+
+    # Only texts with room for that many words go to Python, and only those that were cut come back.
+    parts = cut_texts(F.when(F.octet_length(text) > 2 * size, F.col(text)))
+    return F.coalesce(parts.cast("array<string>"), F.array(text))

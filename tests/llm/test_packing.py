@@ -1,13 +1,14 @@
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from fleetlens.llm.packing import ConflictPacker, Item, best_fit
+from fleetlens.llm.packing import ConflictPacker, Item, best_fit, sequences
 from fleetlens.llm.queries import packed_sequences
 from fleetlens.operators.frames import literal_frame
-from tests.llm.support import with_clashes, words_of
+from tests.llm.support import prose, with_clashes, words_of
 from tests.support import by_key, rows_of
 
 
@@ -86,5 +87,31 @@ def test_odd_rows(spark):
     ]
 
 
+def pack_texts(spark, rows, capacity):
+    docs = with_clashes(literal_frame(spark, rows, "doc_id long, source string, text string"))
+    return ConflictPacker(capacity).pack_texts(docs, F.xxhash64("text"))
+
+
+def test_pieces_carry_all_text_of_odd_and_often_repeated_rows(spark, without_broadcasts):
+    texts = [None, "", " \n" * 9, "a b c", "a b c d", "\t é  b\r\nc 😀 e f\ng ", "x" * 500, prose(1, 1000)]
+    rows = [(doc_id, None, text) for doc_id in (1, None) for text in texts] + [(2, "a", "v w x y z")] * 400
+    expected = Counter(
+        (doc_id, 3 * number, len(words_of(part)), part)
+        for doc_id, _, text in rows
+        for number, part in enumerate(re.findall(r"\s*(?:\S+\s*){1,3}", text or "", re.ASCII) or [text])
+    )
+    assert Counter(rows_of(pack_texts(spark, rows, 3), "doc_id", "start", "size", "text")) == expected
+
+
+def test_a_sequence_lists_its_pieces_in_order(spark):
+    rows = [(1, "a", "one"), (2, "a", "a b c d e f"), (3, "a", None), (1, "a", "one")]
+    assert [row[1:] for row in sorted(sequences(pack_texts(spark, rows, 4)).collect())] == [
+        (4, [(0, 2, "a b c d ")]),
+        (3, [(0, 1, "one"), (1, 2, "e f")]),
+        (1, [(0, 1, "one")]),
+    ]
+
+
 def test_an_empty_table(spark):
     assert pack(spark, []).count() == 0
+    assert sequences(pack_texts(spark, [], 4)).count() == 0

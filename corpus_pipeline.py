@@ -42,8 +42,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every word in a sequence of 2,048, never beside another copy of its text. Returns a row per piece."""
-    return ConflictPacker().pack(docs, word_count("text"), F.xxhash64("text"))
+    """Place every word in a sequence of 2,048, never beside another copy of its text.
+
+    Returns a row per piece, with its place and its cleaned text.
+    """
+    return ConflictPacker().pack_texts(docs, F.xxhash64("text"))
 
 
 STAGES = [

@@ -1,6 +1,6 @@
 """The documents here, and the token in one of them, are made up for the tests."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
@@ -37,6 +37,11 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert set(rows_of(mixed)) <= set(rows_of(masked))
     assert abs(sum(taken.values()) / sum(words.values()) - 1.5) < 0.03
     assert by_key(packed.groupBy("doc_id").agg(F.sum("size").alias("sum")), "doc_id", "sum") == taken
+    rebuilt = defaultdict(str)
+    for doc_id, copy, _, text in rows_of(packed, "doc_id", "copy", "start", "text"):
+        rebuilt[doc_id, copy] += text
+    assert [(doc_id, text) for (doc_id, _), text in rebuilt.items()] == rows_of(mixed, "doc_id", "text")
+    assert rebuilt[50, 0] == safe
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == rows_of(packed)
 
 

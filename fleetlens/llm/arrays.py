@@ -62,9 +62,15 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Slices of whole texts that hold about ``SLICE_BYTES`` bytes, and no more rows than that."""
-    return slices(np.diff(flat_bytes(texts)[1]) + 1, SLICE_BYTES)
+def binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of each run of values, without copying them."""
+    offsets = pa.array(bounds * values.itemsize, pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets.buffers()[1], pa.py_buffer(values)])
+
+
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Slices of whole texts that hold about ``size`` bytes, and no more rows than that."""
+    return slices(np.diff(flat_bytes(texts)[1]) + 1, size)
 
 
 def octets(data: np.ndarray) -> np.ndarray:

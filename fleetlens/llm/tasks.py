@@ -62,19 +62,25 @@ def map_groups(
     """
 
     def in_whole_groups(batches: Batches) -> Batches:
-        unfinished = None
-        for batch in batches:
-            rows = batch if unfinished is None else pa.concat_batches([unfinished, batch])
-            bounds = run_bounds(*columns(rows, *keys))[:-1]
-            unfinished = rows.slice(bounds[-1])
-            if len(bounds) > 1:
-                yield from kernel(rows.slice(0, bounds[-1]), bounds)
-        if unfinished is not None:
-            yield from kernel(unfinished, np.array([0, len(unfinished)]))
+        for batch, bounds in whole_groups(batches, keys):
+            yield from kernel(batch, bounds)
 
     return map_batches(frame.repartition(*keys).sortWithinPartitions(*keys, *order), in_whole_groups, schema)
 
 
+def whole_groups(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Recut batches that are sorted by the keys so that none divides a group. Gives each with its groups' bounds."""
+    unfinished = None
+    for batch in batches:
+        rows = batch if unfinished is None else pa.concat_batches([unfinished, batch])
+        bounds = run_bounds(*columns(rows, *keys))[:-1]
+        unfinished = rows.slice(bounds[-1])
+        if len(bounds) > 1:
+            yield rows.slice(0, bounds[-1]), bounds
+    if unfinished is not None:
+        yield unfinished, np.array([0, len(unfinished)])
+
+
 def schema_of(frame: DataFrame) -> str:
     """A frame's columns as DDL."""
     return ", ".join(f"{name} {kind}" for name, kind in frame.dtypes)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetlens.llm.arrays import bounds_of, flat_bytes, mix, octets, owners, ranges, text_slices
+from fleetlens.llm.arrays import binary_array, bounds_of, flat_bytes, mix, octets, owners, ranges, text_slices
 from fleetlens.llm.tasks import arrow_function
 
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
@@ -22,14 +22,30 @@ class Words:
     def __init__(self, texts: pa.Array):
         self.data, self.text_bounds = flat_bytes(texts)
         in_word = np.zeros(len(self.data) + 2, bool)
-        in_word[1:-1] = (self.data != 0x20) & ((self.data < 0x09) | (self.data > 0x0D))
+        in_word[1:-1] = self._in_word()
         before, after = in_word[:-1], in_word[1:]
         breaks = before != after
-        breaks[self.text_bounds] = True
+        breaks[self._forced_breaks()] = True
         self.starts, self.ends = np.flatnonzero(breaks & after), np.flatnonzero(breaks & before)
         self.bounds = np.searchsorted(self.starts, self.text_bounds)
         self.counts = np.diff(self.bounds)
 
+    def _in_word(self) -> np.ndarray:
+        return (self.data != 0x20) & ((self.data < 0x09) | (self.data > 0x0D))
+
+    def _forced_breaks(self) -> np.ndarray:
+        return self.text_bounds
+
+    @cached_property
+    def strings(self) -> pa.Array:
+        """The bytes of each word."""
+        return binary_array(self.data[self._in_word()], bounds_of(self.ends - self.starts))
+
+    def numbered(self) -> tuple[np.ndarray, pa.Array]:
+        """Each word's place in a vocabulary, and that vocabulary. Only identical words share a place."""
+        coded = self.strings.dictionary_encode()
+        return coded.indices.to_numpy().astype(np.int64), coded.dictionary
+
     @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word, taken eight bytes at a time."""

@@ -1,15 +1,22 @@
 """The operators with their production settings, on a folder that holds the corpus tables as ``<name>.parquet``."""
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.chosen_path import ChosenPathJoin
 from fleetlens.llm.cube_mixing import cycled_weights, plan_mix
 from fleetlens.llm.lattice_dedup import LatticeDedup
+from fleetlens.llm.lexical_search import BestPositionSearch, build_index
+from fleetlens.llm.mixture_packing import MixturePacker
 from fleetlens.llm.packing import ConflictPacker
+from fleetlens.llm.periodic_runs import PeriodicRuns
 from fleetlens.llm.quality import score_quality
 from fleetlens.llm.repeat_dedup import RepeatDedup
 from fleetlens.llm.secret_scan import DETECTORS, scan_secrets
+from fleetlens.llm.tokens import Tokenizer
 from fleetlens.llm.url_filter import judge_pages, rule_table
 from fleetlens.llm.words import word_count
 from fleetlens.storage.location import Location, PathLike
@@ -21,6 +28,11 @@ MIX_LIMITS = {"budget": 1.5, "max_epochs": 2}
 ALLOWED_SITES = ("com/", "www.example.com/en/")
 BLOCKED_SITES = ("example.com/en/", "net/es/", "net/fr/")
 
+# The vocabulary that windows are packed in, the variable that names its folder, and the id that ends a document.
+VOCABULARY = "word_bpe_49k.json"
+VOCABULARY_VARIABLE = "TOKENIZER_DIR"
+END_ID = 2
+
 
 def corpus_table(spark: SparkSession, folder: PathLike, name: str) -> DataFrame:
     """One whole table of the corpus."""
@@ -89,3 +101,37 @@ def document_secrets(spark: SparkSession, folder: PathLike) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: PathLike) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 words, none of which holds a text twice."""
     return ConflictPacker().pack(corpus_table(spark, folder, "documents"), word_count("text"), F.xxhash64("text"))
+
+
+def summarize_runs(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs, the first with the most repeats, and digests of all and of the collapsed text."""
+    more_repeats = "run.length * best.period > best.length * run.period"
+    listed = r"transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\n')"
+    return (
+        PeriodicRuns(min_length=24, min_repeats=3)
+        .collapse(docs)
+        .withColumn("best", F.expr(f"aggregate(runs, get(runs, 0), (best, run) -> if({more_repeats}, run, best))"))
+        .selectExpr(
+            "doc_id",
+            "bigint(size(runs)) AS n_runs",
+            "best.*",
+            "1000 * best.length div best.period AS exponent_milli",
+            f"sha2(array_join({listed}, ''), 256) AS runs_sha256",
+            "sha2(collapsed, 256) AS collapsed_sha256",
+        )
+    )
+
+
+def mixed_windows(spark: SparkSession, folder: PathLike, vocabularies: str | os.PathLike | None = None) -> DataFrame:
+    """The place and checksum of every piece in windows of 4,096 tokens, each with the sources' shares of the corpus."""
+    tokenizer = Tokenizer(Path(vocabularies or os.environ[VOCABULARY_VARIABLE]) / VOCABULARY, END_ID, by_word=True)
+    pieces = MixturePacker(window=4096).pack(corpus_table(spark, folder, "documents"), tokenizer)
+    return pieces.selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "source"
+    )
+
+
+def benchmark_search(spark: SparkSession, folder: PathLike) -> DataFrame:
+    """The 20 documents that match each benchmark item best, which is where leaked test data shows up."""
+    index = build_index(corpus_table(spark, folder, "documents"))
+    return BestPositionSearch(top=20).search(index, corpus_table(spark, folder, "benchmark"))

@@ -5,7 +5,8 @@ what each turn adds. Rendering a turn twice more, with two different stand-ins f
 own words lie. If an output does not begin with the one before it, the template rewrites history: the model would be
 trained on a past that it never sees when it answers, so such text is flagged and gets no spans.
 
-A long conversation is rendered in segments on many tasks, each after the last turns of the one before.
+A template always gets true prefixes, from the first turn on, unless it declares how far it :func:`looks_back`. Only
+then is a long conversation rendered in segments on many tasks, each after the last turns of the one before.
 """
 
 import hashlib
@@ -13,23 +14,24 @@ import os
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import chain, groupby, pairwise
+from itertools import chain, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.tasks import chunks, map_records
+from fleetlens.llm.tasks import map_records
 from fleetlens.operators.frames import stack
-from fleetlens.operators.joins import Lookup, enrich
+from fleetlens.operators.joins import NullSafeLookup, enrich
+from fleetlens.operators.ordering import numbered
 from fleetlens.storage.scratch import materialize
 
 Turn = tuple[str, str]
 Template = Callable[[Sequence[Turn]], str]
 
 _SEGMENTS = (
-    "conv_id long, segment long, part long, is_whole boolean, text string, rewrites_history boolean, "
+    "conv_id long, segment long, is_whole boolean, text string, rewrites_history boolean, "
     "turns array<struct<start: long, text_start: long, text_end: long, end: long, loss: boolean>>"
 )
 _DIGESTS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
@@ -42,6 +44,17 @@ _CONTROL_IN_ROLE = re.compile(r"\\|###|</turn>|:")
 _MARKED_TURN = re.compile(r"### ([^:]*): (.*?)</turn>\n", re.DOTALL)
 
 
+def looks_back(turns: int) -> Callable[[Template], Template]:
+    """Declare that what a template adds or changes for a turn depends on no more than so many turns before it."""
+
+    def declare(template: Template) -> Template:
+        template.look_back = turns
+        return template
+
+    return declare
+
+
+@looks_back(0)
 def marked_template(turns: Sequence[Turn]) -> str:
     """Write each turn as ``### role: text</turn>`` and a line break. No role or text can forge these marks."""
     return "".join(
@@ -101,73 +114,71 @@ def format_conversations(
     template: Template = marked_template,
     loss_roles: Iterable[str] = ("assistant",),
     segment_turns: int = 32,
-    context_turns: int = 2,
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Returns ``conv_id``, ``segment``, ``part``, ``is_whole`` (the conversation has no other row), ``text``,
-    ``rewrites_history`` and ``turns``: each turn's :class:`TurnSpan` in that text, and whether the ``loss`` is taken
-    on it. A conversation's texts, by segment and part, add up to the rendering of all of it, provided that the
-    template looks back at most ``context_turns``.
+    Returns ``conv_id``, ``segment``, ``is_whole`` (the conversation has no other row), ``text``, ``rewrites_history``
+    and ``turns``: each turn's :class:`TurnSpan` in that text, and whether the ``loss`` is taken on it. A
+    conversation's texts, by segment, add up to the rendering of all of it.
+
+    A template that declares no look-back must see a conversation whole, in one task, and the work grows with the
+    square of its turns. With one that does, a segment has ``segment_turns`` turns, whatever their numbers are.
 
     Null roles and texts are empty. Null turns come last, ties are ordered by role and text, and repeated rows are
     separate turns. Rows with a null id form one conversation. Long texts are rendered whole, other columns are
     ignored, and an empty table gives no rows.
     """
-    if not 1 <= context_turns <= segment_turns:
-        raise ValueError("a segment needs at least one turn of context, and no more than it has turns")
     turns = conversations.selectExpr(
         "bigint(conv_id) AS conv_id",
         f"coalesce(bigint(turn), {2**63 - 1}) AS turn",
         "coalesce(role, '') AS role",
         "coalesce(text, '') AS text",
-    ).withColumn("place", F.expr(f"struct(conv_id, turn div {segment_turns} AS segment)"))
-    # A segment has at least one turn, so its context comes from no more segments than it has turns.
-    later = Window.partitionBy("place.conv_id").orderBy("place.segment").rowsBetween(1, context_turns)
-    sequels = turns.select("place").distinct().withColumn("sequels", F.collect_list("place").over(later))
-    sequels = materialize(sequels.where("size(sequels) > 0"))
-    from_end = F.row_number().over(Window.partitionBy("place").orderBy(*map(F.desc, ("turn", "role", "text"))))
-    context = (
-        enrich(turns, Lookup(sequels, "place"), how="inner")
-        .withColumn("from_end", from_end)
-        .where(F.col("from_end") <= context_turns)
-        .withColumn("place", F.explode("sequels"))
     )
-    kinds = {"own": turns, "context": context, "continued": sequels}
-    rows = stack(frame.withColumn("kind", F.lit(kind)) for kind, frame in kinds.items())
-    rows = rows.select("place.*", "turn", "role", "text", "kind")
-    render = partial(_render_segment, template, frozenset(loss_roles), segment_turns, context_turns)
-    return _stream_groups(rows, ["conv_id", "segment"], ["turn", "role", "text"], render, _SEGMENTS)
-
-
-def _render_segment(
-    template: Template, loss_roles: frozenset[str], part_turns: int, context_turns: int, rows: Iterator[dict]
-) -> Iterator[dict]:
-    """Render a segment in parts of bounded length. It has several only where many turns share a number."""
-    history, is_continued = [], False
-    for kind, run in groupby(rows, itemgetter("kind")):
-        if kind == "continued":
-            is_continued = True
-            continue
-        parts = chunks(map(itemgetter("role", "text"), run), part_turns)
-        for part_no, (part, following) in enumerate(pairwise(chain(parts, [None]))):
-            if kind == "own":
-                text, spans = locate_turns(template, part, history)
-                yield {
-                    "part": part_no,
-                    "is_whole": not (history or following or is_continued),
-                    "text": text,
-                    "rewrites_history": spans is None,
-                    "turns": spans and [(*span, role in loss_roles) for span, (role, _) in zip(spans, part)],
-                }
-            history = (history + part)[-context_turns:]
+    rows = turns.selectExpr("*", "0L AS segment", "true AS is_own", "true AS is_whole")
+    if (look_back := getattr(template, "look_back", None)) is not None:
+        # Even without a look-back, one turn of context keeps a template's opening out of the later segments.
+        if (context_turns := max(look_back, 1)) > segment_turns:
+            raise ValueError("a segment needs at least one turn, and as many as the template looks back")
+        lengths = turns.groupBy("conv_id").count()
+        long = NullSafeLookup(materialize(lengths.where(F.col("count") > segment_turns)), "conv_id")
+        segments = _segments(enrich(turns, long, how="left_semi"), segment_turns, context_turns)
+        rows = stack([enrich(rows, long, how="left_anti"), segments])
+    render = partial(_render_segment, template, frozenset(loss_roles))
+    return _stream_groups(rows, ["conv_id", "segment"], ["is_own", "turn", "role", "text"], render, _SEGMENTS)
+
+
+def _segments(turns: DataFrame, segment_turns: int, context_turns: int) -> DataFrame:
+    """Each turn in its own ``segment`` and, if it is among the last there, in the next. No task sorts them all."""
+    # Identical rows are interchangeable, so the partition that they come from may break their ties.
+    placed = numbered(turns.withColumn("origin", F.spark_partition_id()), [*turns.columns, "origin"], "place")
+    extents = materialize(placed.groupBy("conv_id").agg(F.min("place").alias("first"), F.max("place").alias("last")))
+    own, reached = (f"(least(place + {ahead}, last) - first) div {segment_turns}" for ahead in (0, context_turns))
+    return (
+        enrich(placed, NullSafeLookup(extents, "conv_id"))
+        .withColumn("segment", F.expr(f"explode(sequence({own}, {reached}))"))
+        .selectExpr(*turns.columns, "segment", f"segment = {own} AS is_own", "false AS is_whole")
+    )
+
+
+def _render_segment(template: Template, loss_roles: frozenset[str], rows: Iterator[dict]) -> Iterator[dict]:
+    context, own = [], []
+    for row in rows:
+        (own if row["is_own"] else context).append((row["role"], row["text"]))
+    text, spans = locate_turns(template, own, context)
+    yield {
+        "is_whole": row["is_whole"],
+        "text": text,
+        "rewrites_history": spans is None,
+        "turns": spans and [(*span, role in loss_roles) for span, (role, _) in zip(spans, own)],
+    }
 
 
 def read_back(segments: DataFrame) -> DataFrame:
     """Digest each conversation from nothing but its text, in the marked template, and its loss mask.
 
     Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (of role, line break, text and line break for each turn),
-    ``loss_chars`` and ``loss_sha256`` (of all unescaped text under the mask) and ``formatted_chars``.
+    ``loss_chars`` and ``loss_sha256`` (of all unescaped text under the mask) and ``formatted_chars``. A conversation
+    with a flagged segment has no mask, so both of its loss columns are null. A null id is one conversation.
 
     A whole conversation is digested where it lies. SHA-256 cannot be computed in pieces, so the segments of a longer
     one go to one task, which streams through them.
@@ -182,21 +193,23 @@ def read_back(segments: DataFrame) -> DataFrame:
         yield first if first["text"] is None else _digests(chain([first], rows))
 
     partly_digested = map_records(segments, digest_whole, f"{_SEGMENTS}, {_DIGESTS}", _ROWS_AT_ONCE)
-    return _stream_groups(partly_digested, ["conv_id"], ["segment", "part"], digest_rest, f"conv_id long, {_DIGESTS}")
+    return _stream_groups(partly_digested, ["conv_id"], ["segment"], digest_rest, f"conv_id long, {_DIGESTS}")
 
 
 def _digests(segments: Iterable[dict]) -> dict:
-    all_turns, all_loss = hashlib.sha256(), hashlib.sha256()
+    all_turns, all_loss, is_flagged = hashlib.sha256(), hashlib.sha256(), False
     totals = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
     for segment in segments:
-        turns = parse_marked(segment["text"])
-        masked = (segment["text"][turn["text_start"] : turn["text_end"]] for turn in segment["turns"] if turn["loss"])
+        turns, spans = parse_marked(segment["text"]), segment["turns"] or []
+        is_flagged |= segment["rewrites_history"]
+        masked = (segment["text"][span["text_start"] : span["text_end"]] for span in spans if span["loss"])
         loss = "".join(map(unescape, masked))
         all_turns.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
         all_loss.update(loss.encode())
         for name, counted in zip(totals, (turns, loss, segment["text"])):
             totals[name] += len(counted)
-    return totals | {"turns_sha256": all_turns.hexdigest(), "loss_sha256": all_loss.hexdigest()}
+    digests = totals | {"turns_sha256": all_turns.hexdigest(), "loss_sha256": all_loss.hexdigest()}
+    return digests | {"loss_chars": None, "loss_sha256": None} if is_flagged else digests
 
 
 def _stream_groups(

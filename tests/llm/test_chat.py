@@ -2,10 +2,19 @@
 
 import hashlib
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fleetlens.llm.chat import format_conversations, locate_turns, marked_template, parse_marked, read_back, unescape
+from fleetlens.llm.chat import (
+    format_conversations,
+    locate_turns,
+    looks_back,
+    marked_template,
+    parse_marked,
+    read_back,
+    unescape,
+)
 from fleetlens.operators.frames import literal_frame
 from tests.llm.support import with_clashes
 from tests.support import in_order, rows_of
@@ -44,9 +53,26 @@ def test_templates_that_rewrite_history_are_flagged(spark):
         (1, "assistant> yes\nuser> ok\n", True, True),
         (2, "user> hi\nassistant> no\n", False, False),
     ]
+    assert rows_of(read_back(formatted), "conv_id", "loss_chars") == [(1, None), (2, 2)]
+
+
+@pytest.mark.parametrize("kind, rewrites", [("numbering", False), ("alternating", False), ("last 40", True)])
+def test_a_black_box_sees_true_prefixes_however_many_turns_and_whatever_their_numbers(spark, kind, rewrites):
+    def template(turns):
+        if kind == "alternating":
+            assert [role for role, _ in turns] == ["system", *["user", "assistant"] * 50][: len(turns)]
+        lines = [f"[Exchange {place // 2 + 1}] {role}: {text}\n" for place, (role, text) in enumerate(turns)]
+        return "".join(lines[-40:] if kind == "last 40" else lines)
+
+    turns = [(role, f"text {place}") for place, role in enumerate(["system", *["user", "assistant"] * 50])]
+    rows = [(gap, gap * place, *turn) for gap in (1, 100) for place, turn in enumerate(turns)]
+    formatted = format_conversations(conversations(spark, rows), template)
+    expected = [(gap, template(turns), rewrites) for gap in (1, 100)]
+    assert rows_of(formatted, "conv_id", "text", "rewrites_history") == expected
 
 
 def test_segments_add_up_to_the_rendering_of_the_whole_conversation(spark):
+    @looks_back(2)
     def contextual(turns):
         roles = ["start", "start", *(role for role, _ in turns)]
         return "<s>" + "".join(f"[{'>'.join(roles[n : n + 3])}]{text};" for n, (_, text) in enumerate(turns))
@@ -54,8 +80,9 @@ def test_segments_add_up_to_the_rendering_of_the_whole_conversation(spark):
     numbers = [*range(-10, 40), 100, 200, 300, *[400] * 20, 10**15]
     turns = [("user" if n % 3 or number == 400 else "assistant", f"text {n:03}") for n, number in enumerate(numbers)]
     rows = conversations(spark, [(1, number, *turn) for number, turn in zip(numbers, turns)]).repartition(4)
-    segments = format_conversations(rows, contextual, segment_turns=8).orderBy("segment", "part").collect()
-    assert len(segments) > 10 and "".join(segment.text for segment in segments) == contextual(turns)
+    segments = format_conversations(rows, contextual, segment_turns=8).orderBy("segment").collect()
+    assert [len(segment.turns) for segment in segments] == [8] * 9 + [2]
+    assert "".join(segment.text for segment in segments) == contextual(turns)
     masked = [row.text[turn.text_start : turn.text_end] for row in segments for turn in row.turns if turn.loss]
     assert masked == [text for role, text in turns if role == "assistant"]
 
@@ -85,5 +112,5 @@ def test_conversations_read_back_alike_in_one_piece_and_in_many(spark, without_b
     }
     rows = conversations(spark, [(conv_id, *turn) for conv_id in turns for turn in turns[conv_id]])
     segments = format_conversations(rows, segment_turns=4)
-    assert rows_of(segments.where("is_whole"), "conv_id") == [(1,), (3,)]
+    assert rows_of(segments.where("is_whole"), "conv_id") == [(1,), (3,), (5,)]
     assert rows_of(read_back(segments)) == in_order(digests(key, [turn[1:] for turn in turns[key]]) for key in turns)

@@ -1,59 +1,86 @@
 """Auditing replicas of a web archive with Merkle trees (Merkle, 1987).
 
-The leaves of a file's tree are its records. Each node above hashes, in order, what starts in one range of offsets.
-Since the ranges are fixed, a record that is lost or damaged in place disturbs only its own branch. A replica is read
-once, to build its trees. After that only hashes move: the roots are compared, then the children of the nodes that
-differ, and so on down to the records.
+The leaves of a file's tree are its records, and each node above hashes one range of the file, in order. The records'
+own ids decide where ranges begin, and no offset is hashed. So bytes that are changed, inserted or lost disturb only
+their own branch, however far they shift the rest. A replica is read once, to build its trees. After that only hashes
+move: the roots are compared, then the children of the nodes that differ, and so on down to the records.
 """
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator, Mapping
-from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.warc import Member, list_files, map_files
+from fleetlens.llm.warc import Member, map_files
 from fleetlens.operators.frames import stack
 from fleetlens.storage.location import PathLike
 from fleetlens.storage.scratch import materialize
 
-# The offsets that one node covers at each level above the records. The last, the root, takes any file whole.
-NODE_BYTES = (2**17, 2**24, 2**62)
+# The records that a node covers on average, at each level above the leaves. The last, the root, takes any file whole.
+NODE_RECORDS = (2**6, 2**12, 2**128)
 
-_TREES = "replica string, file string, level int, offset long, length long, digest binary, readable boolean, url string"
+_TREES = (
+    "file string, level int, name binary, parent binary, previous binary,"
+    " offset long, length long, digest binary, readable boolean, url string"
+)
+
+# The name of the first range of a file at every level, and of what precedes its first record.
+_START = b""
 
 
 def merkle_trees(spark: SparkSession, replicas: Mapping[str, PathLike]) -> DataFrame:
     """The nodes of all files in the named folders. They can be stored, to audit against later.
 
-    The columns are ``replica``, ``file``, ``level`` (0 for records), ``offset``, ``length``, ``digest``,
-    ``readable`` (false above any damaged stretch) and, for records, ``url``.
+    The columns are ``replica``, ``file``, ``level`` (0 for records), the node's ``name`` and that of its ``parent``,
+    ``offset``, ``length``, ``digest`` and ``readable`` (false above any damaged stretch). A leaf also has its ``url``
+    and the name of the ``previous`` readable record.
     """
-    files = stack(list_files(spark, folder).withColumn("replica", F.lit(name)) for name, folder in replicas.items())
-    return map_files(files, _tree, _TREES, batch_rows=4096)
+    return stack(
+        map_files(spark, folder, _tree, _TREES, batch_rows=4096).withColumn("replica", F.lit(name))
+        for name, folder in replicas.items()
+    )
 
 
 def _tree(members: Iterator[Member]) -> Iterator[dict]:
-    nodes = [
-        {"level": 0, "offset": member.offset, "length": member.length, "digest": member.digest}
-        | {"readable": member.record is not None, "url": member.header("WARC-Target-URI")}
-        for member in members
-    ]
+    nodes = list(_leaves(members))
+    for level, records in enumerate(NODE_RECORDS, 1):
+        ranges, name = {}, _START
+        for node in nodes:
+            if node["may_open"] and int.from_bytes(node["name"]) % records == 0:
+                name = node["name"]
+            ranges.setdefault(name, []).append(node)
+            yield node | {"parent": name}
+        nodes = [_parent(level, name, children) for name, children in ranges.items()]
     yield from nodes
-    for level, span in enumerate(NODE_BYTES, 1):
-        ranges = groupby(nodes, lambda node: node["offset"] // span * span)
-        nodes = [_parent(level, offset, list(children)) for offset, children in ranges]
-        yield from nodes
 
 
-def _parent(level: int, offset: int, children: list[dict]) -> dict:
-    content = bytes([level]) + b"".join(child["offset"].to_bytes(8) + child["digest"] for child in children)
+def _leaves(members: Iterator[Member]) -> Iterator[dict]:
+    """A record is named by its id and the number of earlier ones with that id, a damaged stretch by its place."""
+    seen, previous = Counter(), _START
+    for member in members:
+        readable = member.record is not None
+        identity = (member.header("WARC-Record-ID") or member.digest.hex()) if readable else f"after {previous.hex()}"
+        seen[identity] += 1
+        name = hashlib.sha256(f"{identity} {seen[identity]}".encode()).digest()[:16]
+        yield {
+            **{"level": 0, "name": name, "previous": previous, "offset": member.offset, "length": member.length},
+            **{"digest": member.digest, "readable": readable, "may_open": readable},
+            "url": member.header("WARC-Target-URI"),
+        }
+        previous = name if readable else previous
+
+
+def _parent(level: int, name: bytes, children: list[dict]) -> dict:
+    content = b"".join(child.get("previous", b"") + child["name"] + child["digest"] for child in children)
     return {
         "level": level,
-        "offset": offset,
+        "name": name,
+        "may_open": True,
+        "offset": children[0]["offset"],
         "length": sum(child["length"] for child in children),
-        "digest": hashlib.sha256(content).digest(),
+        "digest": hashlib.sha256(bytes([level]) + content).digest(),
         "readable": all(child["readable"] for child in children),
     }
 
@@ -64,47 +91,92 @@ def audit_replicas(spark: SparkSession, replicas: Mapping[str, PathLike]) -> Dat
 
 
 def compare_trees(trees: DataFrame, replicas: list[str]) -> DataFrame:
-    """Descend from the roots that differ, and report on each replica at every offset where the records do.
+    """Descend from the roots that differ, and report on each replica for every record on which they disagree.
 
-    Returns ``file``, ``offset``, ``replica``, ``length``, ``url`` (from any readable copy) and a ``finding``:
+    A replica votes for its version of a record, or for its absence. It abstains where its bytes are unreadable,
+    and for a file that it has lost but half of the replicas still have. Returns ``file``, ``offset`` (its own, or
+    else that of another copy), ``replica``, ``length``, ``url`` (from any readable copy) and a ``finding``:
 
-    * ``missing``: no record starts here in this replica, as in a file that is cut short or lost;
-    * ``unreadable``: the bytes are no valid record, which is reported even if all replicas share them;
-    * ``intact``: more than half of the readable copies are like this one, so it can repair the others;
-    * ``altered``: another version has that majority;
-    * ``disputed``: no version has.
+    * ``intact``: more than half of the votes are for this version, so it can repair the others;
+    * ``moved``: the same, but it does not follow the record that most copies follow;
+    * ``altered`` or ``missing``: the replica has another version than that majority, or none;
+    * ``extra`` or ``absent``: the majority is for absence, and the replica has the record or rightly lacks it;
+    * ``disputed``: there is no majority;
+    * ``unreadable``: the bytes in the record's place are no valid record. Such bytes are reported even where they
+      stand for no known record, or all replicas share them.
 
-    Bytes that were inserted or removed shift all later records of the file, which are then reported too. Replicas
-    that agree, or are empty, give no rows.
+    Replicas that agree, or are empty, give no rows.
     """
     trees = trees.where(F.col("replica").isin(replicas))
-    nodes = trees.where(F.col("level") == len(NODE_BYTES))
-    for level, parent_span in reversed(list(enumerate(NODE_BYTES))):
-        suspects = materialize(_disagreements(nodes, len(replicas)).selectExpr("file", "offset AS parent"))
-        children = trees.where(F.col("level") == level).withColumn("parent", F.expr(f"offset - offset % {parent_span}"))
-        nodes = children.join(suspects, ["file", "parent"], "left_semi")
-
-    readable = "filter(copies, copy -> copy.readable)"
-    has_majority = "2 * size(filter(readable, other -> other.digest = copy.digest)) > size(readable)"
+    nodes = roots = trees.where(F.col("level") == len(NODE_RECORDS))
+    for level in reversed(range(len(NODE_RECORDS))):
+        agrees = F.expr(f"count_if(readable) = {len(replicas)} AND min(digest) = max(digest) AS agrees")
+        suspects = nodes.groupBy("file", F.col("name").alias("parent")).agg(agrees).where("NOT agrees")
+        nodes = trees.where(F.col("level") == level).join(materialize(suspects), ["file", "parent"], "left_semi")
+    keepers = roots.groupBy("file").agg(F.collect_list("replica").alias("keepers"))
+    leaves = materialize(nodes.join(keepers, "file"))
+
+    records = _records_by_replica(leaves.where("readable"), replicas)
+    damage = leaves.where("NOT readable").selectExpr(
+        "file", "replica", "previous AS gap", "struct(offset, length, name) AS damage"
+    )
+    return _findings(records.join(damage, ["file", "replica", "gap"], "full"), len(replicas))
+
+
+def _records_by_replica(records: DataFrame, replicas: list[str]) -> DataFrame:
+    """Each record for each replica, with its ``own`` copy or else the ``gap``: the last record before it that it has.
+
+    No window here spans more than one file, whose records one task has held before.
+    """
+    in_file = Window.partitionBy("file", "holder").orderBy("offset")
+    in_file_for_replica = Window.partitionBy("file", "holder", "replica").orderBy("offset")
+    everywhere = F.when(F.size("holders") == F.size("keepers"), F.col("name"))
+    lacking = F.when(~F.array_contains("holders", F.col("replica")), F.col("name"))
+    opens_gap = lacking.isNotNull() & ~F.lag(lacking).over(in_file_for_replica).eqNullSafe(F.col("previous"))
     return (
-        _disagreements(nodes, len(replicas))
-        .withColumn("readable", F.expr(readable))
-        .withColumn("agreed", F.expr(f"get(filter(readable, copy -> {has_majority}), 0).digest"))
+        records.withColumnRenamed("replica", "holder")
+        .withColumn("holders", F.collect_list("holder").over(Window.partitionBy("file", "name")))
+        .withColumn("follows", F.last(everywhere, True).over(in_file.rowsBetween(Window.unboundedPreceding, -1)))
         .withColumn("replica", F.explode(F.lit(replicas)))
-        .withColumn("own", F.expr("get(filter(copies, copy -> copy.replica = replica), 0)"))
-        .selectExpr(
-            *("file", "offset", "replica", "own.length", "coalesce(own.url, array_min(readable.url)) AS url"),
-            """CASE WHEN own IS NULL THEN 'missing' WHEN NOT own.readable THEN 'unreadable'
-                    WHEN agreed IS NULL THEN 'disputed' WHEN own.digest = agreed THEN 'intact' ELSE 'altered'
-               END AS finding""",
+        .withColumn("gap", F.when(opens_gap, F.col("previous")))
+        .withColumn("gap", F.when(lacking.isNotNull(), F.last("gap", True).over(in_file_for_replica)))
+        .groupBy("file", "name", "replica", "keepers")
+        .agg(
+            F.expr("max(struct(offset, length, url, digest, follows)) FILTER (WHERE holder = replica) AS own"),
+            *(F.min(column).alias(column) for column in ("gap", "offset", "url")),
         )
     )
 
 
-def _disagreements(nodes: DataFrame, replicas: int) -> DataFrame:
-    """The nodes of one level that some replica lacks, hashes differently or cannot read, with their ``copies``."""
+def _findings(copies: DataFrame, replicas: int) -> DataFrame:
+    def is_majority(choice: str) -> str:
+        support = f"count({choice}) OVER (PARTITION BY file, name, {choice})"
+        return f"2 * {support} > count({choice}) OVER (PARTITION BY file, name)"
+
+    has_a_say = f"damage IS NULL AND (array_contains(keepers, replica) OR 2 * size(keepers) < {replicas})"
+    finding = """CASE WHEN damage IS NOT NULL THEN 'unreadable' WHEN agreed IS NULL THEN 'disputed'
+                      WHEN agreed = 'absence' THEN if(own IS NULL, 'absent', 'extra') WHEN own IS NULL THEN 'missing'
+                      WHEN vote != agreed THEN 'altered' WHEN in_place THEN 'intact' ELSE 'moved' END"""
+    of_record = Window.partitionBy("file", "name")
     return (
-        nodes.groupBy("file", "offset")
-        .agg(F.collect_list(F.struct("replica", "length", "digest", "readable", "url")).alias("copies"))
-        .where(f"size(copies) < {replicas} OR exists(copies, c -> c.digest != copies[0].digest OR NOT c.readable)")
+        copies.withColumns(
+            {
+                "name": F.coalesce("name", "damage.name"),
+                "vote": F.expr(f"if({has_a_say}, coalesce(hex(own.digest), 'absence'), NULL)"),
+                "place": F.expr("nvl2(own, coalesce(hex(own.follows), 'first'), NULL)"),
+            }
+        )
+        .withColumns({"prevails": F.expr(is_majority("vote")), "in_place": F.expr(is_majority("place"))})
+        .withColumn("agreed", F.max(F.when(F.col("prevails"), F.col("vote"))).over(of_record))
+        .withColumn("finding", F.expr(finding))
+        .withColumn("is_sound", F.bool_and(F.col("finding") == "intact").over(of_record))
+        .where("NOT is_sound")
+        .selectExpr(
+            "file",
+            "coalesce(own.offset, damage.offset, offset) AS offset",
+            "replica",
+            "coalesce(own.length, damage.length) AS length",
+            "coalesce(own.url, url) AS url",
+            "finding",
+        )
     )

@@ -1,7 +1,8 @@
 """Writing and reading web archives: WARC 1.1 files in which every record is a gzip member of its own.
 
 Spark writes the files, so a lost executor leaves no partial ones. Tasks read them as streams through PyArrow's file
-systems, one file to a task and one record at a time, however large the file.
+systems, one file to a task and one record at a time, however large the file. On a file system that only Hadoop
+knows, Spark hands over each file whole instead, which limits it to 2 GB and to a task's memory.
 """
 
 import gzip
@@ -49,7 +50,7 @@ def write_warc(pages: DataFrame, folder: PathLike, date: datetime, records_per_f
     """Store each row of ``pages`` (``page_id``, ``url``, ``html``) as a response record, in a new folder.
 
     Nothing is shuffled. A null URL or HTML is stored as an empty one, and control characters in a URL are
-    percent-encoded. Repeated rows give repeated records, and an empty table gives no records.
+    percent-encoded. Repeated rows give repeated records, other columns are ignored, and an empty table gives none.
     """
     stamp = f"{date:%Y-%m-%dT%H:%M:%SZ}"
 
@@ -103,29 +104,43 @@ def read_warc(spark: SparkSession, folder: PathLike) -> DataFrame:
             yield member._asdict() | {"type": kind, "url": member.header("WARC-Target-URI"), "payload": payload}
 
     schema = "file string, offset long, length long, type string, url string, payload binary"
-    return map_files(list_files(spark, folder), records, schema, batch_rows=64)
+    return map_files(spark, folder, records, schema, batch_rows=64)
 
 
-def list_files(spark: SparkSession, folder: PathLike) -> DataFrame:
-    """The ``uri`` of each non-empty ``*.warc.gz`` below a folder, and its name there, ``file``. None is opened."""
+def list_files(spark: SparkSession, folder: PathLike, *more: str) -> DataFrame:
+    """The ``uri`` of each non-empty ``*.warc.gz`` below a folder, its name there, ``file``, and ``more`` columns."""
     location = Location(spark, folder)
     files = spark.read.load(location.pattern, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
     name_start = len(location.uri.rstrip("/")) + 2
-    return files.selectExpr("_metadata.file_path AS uri", f"substring(path, {name_start}) AS file")
+    return files.selectExpr("_metadata.file_path AS uri", f"substring(path, {name_start}) AS file", *more)
 
 
 def map_files(
-    files: DataFrame, rows_of: Callable[[Iterator[Member]], Iterable[dict]], schema: str, batch_rows: int
+    spark: SparkSession,
+    folder: PathLike,
+    rows_of: Callable[[Iterator[Member]], Iterable[dict]],
+    schema: str,
+    batch_rows: int,
 ) -> DataFrame:
-    """Turn the members of each listed file into rows, which also get the file's own columns."""
+    """Turn the members of each archive below a folder into rows, which also get the name of the ``file``."""
 
     def read_files(listed: Iterator[dict]) -> Iterator[dict]:
         for file in listed:
-            store, path = open_store(file["uri"])
-            with io.BufferedReader(store.open_input_file(path), 2**20) as stream:
-                yield from (file | row for row in rows_of(read_members(stream)))
+            with io.BytesIO(file["content"]) if "content" in file else _open_stream(file["uri"]) as stream:
+                yield from ({"file": file["file"], **row} for row in rows_of(read_members(stream)))
 
-    return map_records(files.repartition(shuffle_partitions(files.sparkSession)), read_files, schema, batch_rows)
+    try:
+        open_store(quote(Location(spark, folder).uri, safe=":/@"))
+    except (OSError, pa.ArrowException):
+        files = list_files(spark, folder, "content")
+    else:
+        files = list_files(spark, folder).repartition(shuffle_partitions(spark))
+    return map_records(files, read_files, schema, batch_rows)
+
+
+def _open_stream(uri: str) -> BinaryIO:
+    store, path = open_store(uri)
+    return io.BufferedReader(store.open_input_file(path), 2**20)
 
 
 def open_store(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:

@@ -2,6 +2,8 @@
 
 import gzip
 import io
+import random
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -98,3 +100,53 @@ def test_branches_that_agree_are_not_entered(spark, original, replicas):
 def test_empty_archives_agree(spark, tmp_path):
     assert archive(spark, [], tmp_path / "empty") == b""
     assert audit_replicas(spark, {"east": tmp_path / "empty", "west": tmp_path / "empty"}).count() == 0
+
+
+def test_a_record_that_one_replica_of_three_has_gained_is_not_intact(spark, original, replicas):
+    genuine = original[: members_of(original)[299].offset]
+    forged = {"crawl": original, "planted": original[len(genuine) :]}
+    folders = replicas(east=forged, west={"crawl": genuine}, tape={"crawl": genuine})
+    findings = rows_of(audit_replicas(spark, folders), "file", "replica", "finding")
+    assert [row[1:] for row in findings] == [("east", "extra"), ("tape", "absent"), ("west", "absent")] * 2
+
+
+def test_an_inserted_byte_implicates_one_record_and_a_swap_is_noticed(spark, original, replicas):
+    early, _, _, first, second, after = (member.offset for member in members_of(original)[4:10])
+    longer = original[: early + 50] + b"!" + original[early + 50 :]
+    swapped = original[:first] + original[second:after] + original[first:second] + original[after:]
+    folders = replicas(east={"crawl": longer}, west={"crawl": swapped}, tape={"crawl": original})
+    faults = rows_of(audit_replicas(spark, folders).where("finding != 'intact'"), "url", "replica", "finding")
+    moved = [(f"http://example.org/{number}", "west", "moved") for number in (7, 8, 9)]
+    assert faults == [("http://example.org/4", "east", "unreadable"), *moved]
+
+
+def test_random_damage_is_found_as_by_comparing_all_records(spark, original, replicas):
+    chance, names = random.Random(4), ("east", "west", "tape")
+    harms = {
+        "same": lambda record: record,
+        "redated": lambda record: flipped(record, 4),
+        "gone": lambda record: b"",
+        "broken": lambda record: record[:60] + bytes(chance.randrange(9)) + record[64:],
+    }
+    files, expected = {name: {"a": b"", "b": b"", "c": b""} for name in names}, []
+    for file, rate in {"a": 0.005, "b": 0.05, "c": 1}.items():
+        for number, member in enumerate(members_of(original)):
+            # Neighbours stay whole, so that it is plain which record a broken stretch stands for.
+            fates = chance.choices(list(harms), [1, *[rate * ((number + ord(file)) % 2)] * 3], k=3)
+            votes = Counter(fate for fate in fates if fate != "broken")
+            agreed = next((fate for fate in votes if 2 * votes[fate] > votes.total()), None)
+            verdicts = {"gone": "absent"} if agreed == "gone" else {agreed: "intact", "gone": "missing"}
+            url = member.header("WARC-Target-URI") if {"same", "redated"} & set(fates) else None
+            for name, fate in zip(names, fates):
+                files[name][file] += harms[fate](original[member.offset : member.offset + member.length])
+                finding = verdicts.get(fate, "extra" if agreed == "gone" else "altered") if agreed else "disputed"
+                if fate == "broken" or (url and len(set(fates)) > 1):
+                    expected.append((f"a day/{file}.warc.gz", url, name, "unreadable" if fate == "broken" else finding))
+    assert rows_of(audit_replicas(spark, replicas(**files)), "file", "url", "replica", "finding") == in_order(expected)
+    assert len({row[-1] for row in expected}) == 7
+
+
+def test_archives_open_on_a_file_system_that_only_hadoop_knows(spark, original, replicas, tmp_path):
+    folders = replicas(east={"crawl": original})
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.archives.link./data", tmp_path.as_uri())
+    assert rows_of(read_warc(spark, "viewfs://archives/data/east")) == rows_of(read_warc(spark, folders["east"]))

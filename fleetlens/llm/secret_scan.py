@@ -33,7 +33,8 @@ LINK_DISTANCE = 200
 class Detector(NamedTuple):
     """Finds one ``kind`` of span. The group ``value`` of the pattern is the sensitive part, which must be ``accepted``.
 
-    Patterns keep to the syntax that Python shares with RE2, which picks out the texts worth searching.
+    A group ``lead`` is context that the span leaves out. Patterns keep to the syntax that Python shares with RE2,
+    which picks out the texts worth searching.
     """
 
     kind: str
@@ -56,13 +57,22 @@ class Span(NamedTuple):
 
 
 def _looks_random(value: str) -> bool:
-    """Whether digits and both cases are mixed, at 3.5 bits or more of entropy per character."""
+    """Whether digits and both cases are mixed, at 3.5 bits or more of entropy per character, and spell no words."""
+    if re.fullmatch(r"(?:[A-Z]?+[a-z]{3,}+|[0-9/_-])++", value):
+        return False
     entropy = -sum(count / len(value) * math.log2(count / len(value)) for count in Counter(value).values())
     return entropy >= 3.5 and all(any(map(test, value)) for test in (str.isdigit, str.islower, str.isupper))
 
 
 _ASSIGNED = r"""["']? *[:=] *["']?"""
 _UNDELIMITED = r"""[^\s"'`;,<>\[\]{}]"""
+_SCHEME = r"\b[a-z][a-z0-9+]{1,15}://"
+_IN_LOGIN = r"""[^\s/?#"'<>\[\]]"""
+_URL_USER = r"""[^\s/?#"'<>\[\]:@]"""
+_HOST = r"[\w-]+(?:[.:][\w-]+)+"
+
+# Short options mean a login only on the command line of a database client.
+_CLIENT = r"(?P<lead>\b(?:mysql|mariadb)[^\n]{0,200}? )"
 
 DETECTORS = (
     Detector(
@@ -87,12 +97,18 @@ DETECTORS = (
         False,
         rf"(?i:user(?:_?name|_?id)?|\buid|login|(?:client|account|app|key)_?id){_ASSIGNED}(?P<value>[\w.@-]{{2,}})",
     ),
-    Detector("url", "endpoint", False, r"\b[a-z][a-z0-9+]{1,15}://(?P<value>[\w.:@%-]*\w)"),
-    Detector(
-        "host", "endpoint", False, rf"(?i:host(?:name)?|server|endpoint){_ASSIGNED}(?P<value>[\w-]+(?:[.:][\w-]+)+)"
-    ),
+    Detector("url", "endpoint", False, rf"(?:(?P<lead>{_SCHEME}{_IN_LOGIN}*@)|{_SCHEME})(?P<value>[\w.:%-]*\w)"),
+    Detector("host", "endpoint", False, rf"(?i:host(?:name)?|server|endpoint){_ASSIGNED}(?P<value>{_HOST})"),
+    Detector("account", "identifier", False, rf"(?P<lead>{_SCHEME})(?P<value>{_URL_USER}+)(?::{_IN_LOGIN}*)?@"),
+    Detector("password", "secret", False, rf"(?P<lead>{_SCHEME}{_URL_USER}*:)(?P<value>{_IN_LOGIN}+)@"),
+    Detector("host", "endpoint", False, rf"{_CLIENT}(?:-h ?|--host )(?P<value>{_HOST})"),
+    Detector("account", "identifier", False, rf"{_CLIENT}(?:-u ?|--user )(?P<value>\w[\w.@-]+)"),
+    Detector("password", "secret", False, rf"""{_CLIENT}-p["']?(?P<value>{_UNDELIMITED}{{4,}})"""),
 )
 
+# The names in a URL's path are often long and random, but they are public.
+_URL_UP_TO_QUERY = re.compile(rf"""{_SCHEME}[^\s?#"'<>]*""", re.ASCII)
+
 # A blank line, a section header like [staging], or the line between two YAML documents.
 _SCOPE_BREAK = re.compile(r"\n[ \t]*(?:\[[^\]\n]*\][ \t]*|---[ \t]*)?\r?(?=\n)")
 
@@ -136,18 +152,27 @@ def redacted(text: Column | str, mask: str = "[REDACTED]", distance: int = LINK_
 def _scan(texts: pa.Array, distance: int) -> Iterator[tuple[int, str, list[Span]]]:
     """The number, text and spans of each row that may have any. Weak identifiers and endpoints alone have none."""
     content = texts.cast(pa.large_binary())
-    hits = np.array([pc.match_substring_regex(content, d.pattern).fill_null(False) for d in DETECTORS])
-    telling = [detector.strong or detector.part == "secret" for detector in DETECTORS]
-    for row in np.flatnonzero(hits[telling].any(axis=0)).tolist():
-        text = content[row].as_py().decode(errors="replace")
-        candidates = [span for detector in compress(DETECTORS, hits[:, row]) for span in _matches(detector, text)]
+    telling = {d: _holds(content, d) for d in DETECTORS if d.strong or d.part == "secret"}
+    rows = np.flatnonzero(np.any(list(telling.values()), axis=0))
+    suspects = content.take(rows)
+    hits = np.array([telling[d][rows] if d in telling else _holds(suspects, d) for d in DETECTORS])
+    for row, suspect, own_hits in zip(rows.tolist(), suspects, hits.T):
+        text = suspect.as_py().decode(errors="replace")
+        candidates = [span for detector in compress(DETECTORS, own_hits) for span in _matches(detector, text)]
         yield row, text, link_parts(text, candidates, distance)
 
 
+def _holds(texts: pa.Array, detector: Detector) -> np.ndarray:
+    return pc.match_substring_regex(texts, detector.pattern).fill_null(False).to_numpy(zero_copy_only=False)
+
+
 def _matches(detector: Detector, text: str) -> Iterator[Span]:
+    if detector.kind == "random":
+        text = _URL_UP_TO_QUERY.sub(lambda url: " " * len(url[0]), text)
     for match in re.finditer(detector.pattern, text, re.ASCII):
         if detector.accepted(match["value"]):
-            yield Span(detector.kind, detector.part, detector.strong, match.start(), match.start("value"), match.end())
+            start = match.start() + len(match.groupdict().get("lead") or "")
+            yield Span(detector.kind, detector.part, detector.strong, start, *match.span("value"))
 
 
 def link_parts(text: str, candidates: list[Span], distance: int) -> list[Span]:

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from fleetlens.llm.queries import document_secrets
-from fleetlens.llm.secret_scan import redacted, scan_secrets
+from fleetlens.llm.secret_scan import Span, link_parts, redacted, scan_secrets
 from tests.llm.support import documents, prose
 from tests.support import in_order, rows_of
 
@@ -82,3 +82,41 @@ def test_redaction_masks_values_and_leaves_nothing_to_find(spark):
 
 def test_an_empty_table(spark):
     assert kinds_in(spark, []) == []
+
+
+def test_connection_strings_come_apart_and_harmless_addresses_stay(spark):
+    leaks = {
+        "postgres://admin:Tr0ub4dor@db.example.org:5432/app": "postgres://*:*@*/app",
+        "redis://:p@ss@cache.example.org": "redis://:*@*",
+        "mysql -h db.example.org -u ada -phunter2 shop": "mysql -h * -u * -p* shop",
+    }
+    harmless = [
+        "See https://example.org/Reports/Annual2023/Summary and https://example.net/about",
+        "https://example.org/d/1BxiMVs0XRA5nFMdKvBdBZjgmUUqptl74O and https://example.net:8080/a@b",
+        "Reports/Annual2023/Summary_Final is on ssh://git@example.org/repo",
+        "find . -print | sort -u list && curl https://example.org",
+    ]
+    docs = documents(spark, enumerate([*leaks, *harmless]))
+    assert [row[1] for row in rows_of(docs.select("doc_id", redacted("text", "*")))] == [*leaks.values(), *harmless]
+    spans = [(span.kind, span.start, span.end, span.linked) for span in min(scan_secrets(docs).collect()).spans]
+    assert spans == [("account", 11, 16, True), ("password", 17, 26, True), ("url", 27, 46, True)]
+
+
+def test_linking_agrees_with_trying_all_pairs():
+    chance = random.Random(2)
+    for _ in range(300):
+        text = "\n\n".join("x" * 38 for _ in range(3))
+        starts = [40 * chance.randrange(3) + chance.randrange(32) for _ in range(8)]
+        parts = chance.choices(["secret", "identifier", "endpoint"], k=len(starts))
+        spans = [Span("any", part, False, at, at, at + chance.randint(1, 6)) for part, at in zip(parts, starts)]
+        expected = [
+            one._replace(linked=True)
+            for one in spans
+            if any(
+                (one.part == "secret") != (other.part == "secret")
+                and one.start // 40 == other.start // 40
+                and 0 <= max(other.start - one.end, one.start - other.end) <= 7
+                for other in spans
+            )
+        ]
+        assert sorted(link_parts(text, spans, 7)) == sorted(expected)

@@ -65,6 +65,11 @@ def repeated_passages(spark: SparkSession, folder: PathLike) -> DataFrame:
     )
 
 
+def repeat_groups(spark: SparkSession, folder: PathLike) -> DataFrame:
+    """Every maximal repeat of 100 bytes or more, with its first place, its length and how often it occurs."""
+    return RepeatDedup(min_length=100).repeats(corpus_table(spark, folder, "documents"))
+
+
 def url_verdicts(spark: SparkSession, folder: PathLike) -> DataFrame:
     """Whether each page is allowed, by its own rule or by those of its aliases."""
     return judge_pages(corpus_table(spark, folder, "pages"), rule_table(spark, ALLOWED_SITES, BLOCKED_SITES))

@@ -9,7 +9,8 @@ pick equal anchors. Consecutive windows mostly pick the same one, and the bytes
 3. The fragments of an anchor meet in one enhanced suffix array, whose interval tree gives the maximal repeats.
 4. If an anchor has too many different fragments for one task, they are cut shorter and filed under longer keys.
 
-Hashes only decide where bytes go. What is a repeat is decided by comparing them.
+Hashes only decide where bytes go. What is removed is decided by comparing them. To list the repeats at their full
+length, the places where they begin go on into a :class:`~fleetlens.llm.repeat_tree.RepeatTree`.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,10 +19,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.arrays import columns, flat_bytes, owners, run_bounds, slices, text_slices
+from fleetlens.llm.repeat_tree import RepeatTree
 from fleetlens.llm.suffix_array import Repeats, maximal_repeats, window_hashes
 from fleetlens.llm.tasks import Batches, map_batches, map_groups
 from fleetlens.operators.frames import stack
@@ -30,7 +32,6 @@ from fleetlens.storage.scratch import materialize, materialize_only
 
 # A place in the corpus, in corpus order. The variant, a hash of the text, tells apart rows that share an id.
 _PLACE = ["doc_id", "variant", "start"]
-_GROUP = ["first_doc_id", "first_variant", "first_start", "length"]
 
 _FRAGMENT_BYTES_AT_ONCE = 2**22
 
@@ -90,44 +91,34 @@ class RepeatDedup:
         schema = "doc_id long, variant int, spans array<struct<start: long, end: long>>"
         return map_groups(stack(spans), ["doc_id", "variant"], [], _spans_by_document, schema)
 
+    def repeats(self, docs: DataFrame) -> DataFrame:
+        """Each maximal repeat once: ``first_doc_id``, ``first_start``, ``length`` and its number of ``occurrences``.
+
+        A repeat is maximal if it would lose an occurrence by growing to either side. There are never more of them
+        than bytes, even in periodic text.
+        """
+        first = ("doc_id AS first_doc_id", "start AS first_start")
+        return self._tree(docs).repeats().selectExpr(*first, "length", "occurrences")
+
     def groups(self, docs: DataFrame) -> DataFrame:
-        """Every occurrence of each repeat: ``first_doc_id``, ``first_start``, ``length``, ``doc_id`` and ``start``.
+        """The :meth:`repeats` with the ``doc_id`` and ``start`` of every occurrence in place of their number.
 
-        The first three columns name the group. Repeats are maximal within their fragments, and are joined across
-        fragments for as long as their occurrences stay the same. So where the middle of a long repeat is also found
-        elsewhere, the parts before and after it may be listed as two groups.
+        Repeats nest, so a text that says something ``k`` times over gives about ``k * k / 2`` rows.
         """
-        schema = (
-            "first_doc_id long, first_variant int, first_start long, length long, "
-            "doc_id long, variant int, start long, offset long"
-        )
+        first = ("first.doc_id AS first_doc_id", "first.start AS first_start")
+        return self._tree(docs).occurrences().selectExpr(*first, "length", "doc_id", "start")
+
+    def _tree(self, docs: DataFrame) -> RepeatTree:
+        """Wherever a repeat of the corpus begins, one of the fragments begins too."""
+        texts, found = _texts(docs), []
         # What is found in a fragment holds for all its copies, and so for the longer fragments they were cut from.
-        found = []
-        for level in reversed(list(self._levels(_texts(docs)))):
-            in_firsts = stack([self._scan(level, self._all_occurrences, schema), *found])
-            in_bytes = materialize(in_firsts.join(level.distinct, _PLACE).select("bytes", "offset", *_GROUP))
-            in_all = enrich(level.occurrences, Lookup(in_bytes, "bytes"), how="inner")
-            in_origins = ("doc_id", "variant", "origin AS start", "offset + start - origin AS offset")
-            found = [in_all.selectExpr(*_GROUP, *in_origins)]
-        pieces = found[0].selectExpr(*_GROUP, "doc_id", "variant", "offset - first_start AS shift")
-        return self._joined(materialize(pieces.distinct()))
-
-    def _joined(self, pieces: DataFrame) -> DataFrame:
-        """Join the groups that follow one another with the same ``shape``: the same shifts to the same documents."""
-        shape = F.expr("bit_xor(xxhash64(doc_id, variant, shift)) AS shape")
-        shapes = pieces.groupBy(*_GROUP).agg(shape, F.expr("count(*) AS occurrences")).where("occurrences > 1")
-        pieces = enrich(pieces, Lookup(shapes, *_GROUP), how="inner")
-        chain = ["shape", "first_doc_id", "doc_id", "variant", "shift"]
-        along = Window.partitionBy(*chain).orderBy("first_start")
-        overlap = F.lag(F.expr("first_start + length")).over(along) - F.col("first_start")
-        return (
-            pieces.withColumn("run", F.count_if(overlap < self.min_length - 1).over(along))
-            .groupBy(*chain, "run")
-            .agg(F.min("first_start").alias("first_start"), F.expr("max(first_start + length) AS end"))
-            .selectExpr(
-                "first_doc_id", "first_start", "end - first_start AS length", "doc_id", "first_start + shift AS start"
-            )
-        )
+        for level in reversed(list(self._levels(texts))):
+            scanned = self._scan(level, self._beginnings, "doc_id long, variant int, start long, offset long")
+            in_bytes = stack([scanned, *found]).join(level.distinct, _PLACE).select("bytes", "offset")
+            in_all = enrich(level.occurrences, Lookup(materialize(in_bytes), "bytes"), how="inner")
+            found = [in_all.selectExpr("doc_id", "variant", "origin AS start", "offset + start - origin AS offset")]
+        starts = materialize(found[0].selectExpr("doc_id", "variant", "offset AS start").distinct())
+        return RepeatTree(texts, starts, self.min_length)
 
     def _levels(self, texts: DataFrame) -> Iterator[_Level]:
         """The fragments that may repeat, and then ever shorter pieces of those whose buckets are crowded."""
@@ -251,12 +242,10 @@ class RepeatDedup:
         return pa.record_batch({"doc_id": doc_id, "variant": variant, "start": start + offsets, "end": start + ends})
 
     @staticmethod
-    def _all_occurrences(fragments: pa.RecordBatch, repeats: Repeats, is_first: np.ndarray) -> pa.RecordBatch:
-        """Each occurrence as an offset in a fragment, beside the first of its group."""
-        doc_id, variant, start = (column[repeats.strings] for column in columns(fragments, *_PLACE))
-        first = np.flatnonzero(is_first)[owners(repeats.bounds)]
-        group = [doc_id[first], variant[first], (start + repeats.offsets)[first], repeats.lengths]
-        return pa.record_batch([*group, doc_id, variant, start, repeats.offsets], [*_GROUP, *_PLACE, "offset"])
+    def _beginnings(fragments: pa.RecordBatch, repeats: Repeats, _: np.ndarray) -> pa.RecordBatch:
+        """Each offset in a fragment at which some group has an occurrence."""
+        strings, offsets = np.divmod(np.unique(repeats.strings << 32 | repeats.offsets), 2**32)
+        return fragments.select(_PLACE).take(strings).append_column("offset", pa.array(offsets))
 
 
 def _texts(docs: DataFrame) -> DataFrame:

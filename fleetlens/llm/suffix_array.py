@@ -10,7 +10,7 @@ import pyarrow as pa
 from fleetlens.llm.arrays import bounds_of, flat_bytes, mix, octets, ranges, run_bounds, slices
 
 # Stands for the byte before a string's start, and for any two different bytes: neither can extend a repeat.
-_DIVERSE = -1
+DIVERSE = -1
 
 _OCCURRENCES_AT_ONCE = 2**19
 
@@ -43,7 +43,7 @@ def maximal_repeats(strings: pa.Array, copies: np.ndarray, min_length: int) -> I
     counts = np.diff(bounds) - (min_length - 1)
     string, offset = np.repeat(np.arange(len(counts)), counts), ranges(0, counts)
     position = bounds[string] + offset
-    left = np.where(offset == 0, np.int16(_DIVERSE), data[position - 1])
+    left = np.where(offset == 0, np.int16(DIVERSE), data[position - 1])
 
     kept = _possible_starts(window_hashes(data, min_length)[position], left, copies[string])
     text = data.tobytes()
@@ -53,7 +53,7 @@ def maximal_repeats(strings: pa.Array, copies: np.ndarray, min_length: int) -> I
 
     # A suffix that has copies is an interval by itself, as deep as it is long.
     leaf_depths = np.where(copies[string[array]] > 1, bounds[string[array] + 1] - position[array], 0)
-    common = [_common_prefix(*neighbours, min_length) for neighbours in pairwise(suffixes)]
+    common = [common_prefix(*neighbours, min_length) for neighbours in pairwise(suffixes)]
     intervals = left_diverse_intervals([*common, 0], left[array].tolist(), leaf_depths.tolist())
     lengths, firsts, sizes = np.fromiter(intervals, (np.int64, 3)).T
     for part in slices(sizes, _OCCURRENCES_AT_ONCE):
@@ -67,23 +67,23 @@ def left_diverse_intervals(
     """Walk the tree of common-prefix intervals bottom-up, and give (depth, first rank, size) of the left-diverse ones.
 
     ``common[i]`` is what suffix ``i`` shares with the next, and ``left[i]`` the byte before it. The stack holds the
-    open intervals, each with the one byte that has preceded all its suffixes so far, or else ``_DIVERSE``.
+    open intervals, each with the one byte that has preceded all its suffixes so far, or else ``DIVERSE``.
     """
-    stack = [(0, 0, _DIVERSE)]
+    stack = [(0, 0, DIVERSE)]
     for rank, (shared, byte, leaf_depth) in enumerate(zip(common, left, leaf_depths)):
         first = rank
         if leaf_depth > stack[-1][0]:
             stack.append((leaf_depth, rank, byte))
         while stack[-1][0] > shared:
             depth, first, seen = stack.pop()
-            if byte != seen or byte == _DIVERSE:
-                byte = _DIVERSE
+            if byte != seen or byte == DIVERSE:
+                byte = DIVERSE
                 yield depth, first, rank + 1 - first
         depth, opened, seen = stack[-1]
         if depth < shared:
             stack.append((shared, first, byte))
         elif byte != seen:
-            stack[-1] = (depth, opened, _DIVERSE)
+            stack[-1] = (depth, opened, DIVERSE)
 
 
 def _possible_starts(prefixes: np.ndarray, left: np.ndarray, copies: np.ndarray) -> np.ndarray:
@@ -95,10 +95,10 @@ def _possible_starts(prefixes: np.ndarray, left: np.ndarray, copies: np.ndarray)
     bounds = run_bounds(prefixes[order])
     lowest, highest = (extreme.reduceat(left[order], bounds[:-1]) for extreme in (np.minimum, np.maximum))
     recurs = np.add.reduceat(copies[order], bounds[:-1]) > 1
-    return order[np.repeat(recurs & ((lowest != highest) | (lowest == _DIVERSE)), np.diff(bounds))]
+    return order[np.repeat(recurs & ((lowest != highest) | (lowest == DIVERSE)), np.diff(bounds))]
 
 
-def _common_prefix(one: bytes, other: bytes, min_length: int) -> int:
+def common_prefix(one: bytes, other: bytes, min_length: int) -> int:
     """The length of the common prefix, or 0 if it is below the minimum."""
     if one[:min_length] != other[:min_length]:
         return 0

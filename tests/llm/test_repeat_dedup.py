@@ -1,7 +1,7 @@
 import hashlib
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import compress, pairwise
 
 import numpy as np
@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fleetlens.llm.queries import repeated_passages
+from fleetlens.llm.queries import repeat_groups, repeated_passages
 from fleetlens.llm.repeat_dedup import RepeatDedup
 from fleetlens.llm.suffix_array import maximal_repeats
 from tests.llm.support import documents, edited, prose
@@ -99,3 +99,47 @@ def test_a_group_lists_all_occurrences_of_a_passage_at_full_length(spark, bucket
 
 def test_an_empty_table(spark):
     assert removed(spark, []) == []
+    assert RepeatDedup().groups(documents(spark, [])).collect() == []
+
+
+def groups_by_brute_force(rows, length):
+    """Grow every repeated window a byte at a time, and note each string whose occurrences differ on both sides."""
+    texts, windows = {doc_id: (text or "").encode() for doc_id, text in rows if doc_id is not None}, defaultdict(list)
+    for doc_id, data in sorted(texts.items()):
+        for start in range(len(data) - length + 1):
+            windows[data[start : start + length]].append((doc_id, start))
+
+    def by_byte(places, shift):
+        found = defaultdict(list)
+        for doc_id, start in places:
+            inside = 0 <= start + shift < len(texts[doc_id])
+            found[texts[doc_id][start + shift] if inside else (doc_id, start)].append((doc_id, start))
+        return list(found.values())
+
+    growing = [(places, length) for places in windows.values()]
+    while growing:
+        places, size = growing.pop()
+        if len(by_byte(places, -1)) > 1:
+            growing += (longer := [(part, size + 1) for part in by_byte(places, size)])
+            yield from ((*places[0], size, *place) for place in places if len(longer) > 1)
+
+
+@pytest.mark.parametrize("length, bucket_rows", [(100, 100), (12, 3)])
+def test_groups_are_the_maximal_repeats_of_nested_overlapping_and_periodic_passages(spark, length, bucket_rows):
+    passage, base = prose(1, 900), prose(2, 80)
+    nested = [f"<{passage}>", f"({passage})", passage[400:800], passage[:3000], passage[2000:], passage[400:800]]
+    rows = list(enumerate([*nested, *(edited(base, seed, 2) for seed in range(8)), "ab " * 90, "é" * 70, None, ""]))
+    rows += [rows[0], (None, passage)]
+    groups = RepeatDedup(length, bucket_rows).groups(documents(spark, rows))
+    assert rows_of(groups) == sorted(groups_by_brute_force(rows, length))
+
+
+def test_the_repeats_of_the_corpus_are_those_of_brute_force(spark, corpus, corpus_texts):
+    expected = Counter(row[:3] for row in groups_by_brute_force(corpus_texts, 100))
+    assert rows_of(repeat_groups(spark, corpus)) == sorted((*repeat, count) for repeat, count in expected.items())
+
+
+def test_long_and_periodic_texts_have_no_more_repeats_than_bytes(spark):
+    long = prose(1, 30_000)
+    repeats = RepeatDedup().repeats(documents(spark, [(1, "b" * 20_000), (2, long), (3, f"<{long}>")]))
+    assert rows_of(repeats) == [*((1, 0, n, 20_001 - n) for n in range(100, 20_000)), (2, 0, len(long.encode()), 2)]

@@ -9,3 +9,8 @@ ColumnOrName = Column | str
 def as_column(column: ColumnOrName) -> Column:
     """Take a string as a column name, as Spark's own functions do."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def exact_column(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")

@@ -27,9 +27,10 @@ from fleetlens.plans.retention import (
 )
 from fleetlens.plans.settings import NUMBER_SETTINGS, settings_of
 from fleetlens.session import in_parallel
+from fleetlens.sinks.tables import write_table
 from fleetlens.sinks.text_report import shown
 from fleetlens.sources.schemas import TABLES
-from fleetlens.sources.snapshot import Snapshot, Source, open_snapshot, record_as_of
+from fleetlens.sources.snapshot import Snapshot, Source, open_snapshot, record_snapshot
 from fleetlens.storage.location import Location, PathLike
 from fleetlens.storage.scratch import materialize, new_output, scratch_scope
 
@@ -62,7 +63,7 @@ class _Prune:
 
     def __init__(self, snapshot: Snapshot, folder: Location):
         self._state = snapshot
-        self._folder = folder
+        self._pruned = Snapshot(snapshot.spark, folder, snapshot.as_of)
         self._purged_files: DataFrame | None = None
 
     def run(self) -> list[tuple[int, str, int, int, int]]:
@@ -82,9 +83,8 @@ class _Prune:
         return ledger
 
     def _write(self, name: str, rows: DataFrame) -> DataFrame:
-        table = self._folder / f"{name}.parquet"
-        rows.write.parquet(str(table))
-        return rows.sparkSession.read.schema(rows.schema).parquet(table.pattern)
+        write_table(rows, name, self._pruned.location(name))
+        return self._pruned.table(name)
 
     def _expire_deletions(self, holders: DataFrame) -> DataFrame:
         return _without(holders, is_aged_deletion(self._state))
@@ -141,19 +141,17 @@ class _Prune:
 
 
 def nightly_prune_run(spark: SparkSession, source: Source, output: PathLike | None = None) -> DataFrame:
-    """Carry out all eleven steps of the prune, in order, and write what is left as a new snapshot.
+    """Carry out all eleven steps of the prune, in order, and write what is left as a snapshot with its log by day.
 
     The folder appears only when all twelve tables are whole, with the settings and cutoff of each step in
     ``_prune.txt``. Returns each step's table, its rows before and after, and the rows that were dropped or dated.
     """
     snapshot = open_snapshot(spark, source)
     with new_output(spark, output, "pruned").publishing() as draft, scratch_scope(spark):
-        # A column that one file lacks would read as null there, and so release entries that are still in use.
-        in_parallel(spark, snapshot.check_files, TABLES)
         ledger, settings, lines = _Prune(snapshot, draft).run(), settings_of(snapshot), []
         for step, (step_no, table, before, changed, _) in zip(_Prune.STEPS, ledger):
             lines.append(f"{step_no}. {step.title}: {changed} of {before} rows of {table}")
             lines += [f"   {NUMBER_SETTINGS.get(name, name)}: {shown(settings[name])}" for name in step.settings]
         (draft / PRUNE_LOG).write_text("".join(f"{line}\n" for line in lines))
-        record_as_of(draft, snapshot.as_of)
+        record_snapshot(draft, snapshot.as_of, snapshot.server)
     return literal_frame(spark, ledger, _LEDGER)

@@ -57,8 +57,7 @@ def event_volume_forecast(spark: SparkSession, source: Source, *, weeks: int = 6
     weeks_from_middle = F.expr("day_no div 7") - middle_week
 
     daily = (
-        snapshot.events()
-        .where(history.contains("date_created"))
+        snapshot.received(history)
         .groupBy("host_id", F.datediff(F.to_date("date_created"), first_day).alias("day_no"))
         .count()
     )

@@ -91,8 +91,8 @@ def undelivered_events_timeline(spark: SparkSession, source: Source, *, days: in
         return F.least(F.greatest(passed, F.lit(0)), F.lit(24 * days)).cast("int")
 
     waits = (
-        snapshot.events()
-        .where(Period.after(period.start).contains("date_created") & F.expr("event_time < date_created"))
+        snapshot.received(Period.after(period.start))
+        .where("event_time < date_created")
         .withColumns({"first": hours_before("event_time"), "stop": hours_before("date_created")})
         .where("first < stop")
         .selectExpr("*", "explode(sequence(int(first div 24), int((stop - 1) div 24))) AS day_no")
@@ -134,8 +134,7 @@ def host_volume_anomalies(spark: SparkSession, source: Source, *, days: int = 21
         raise ValueError(f"the number of days must be odd, not {days}")
     snapshot = open_snapshot(spark, source)
     return (
-        snapshot.events()
-        .where(Period.whole_days(snapshot.as_of, days).contains("date_created"))
+        snapshot.received(Period.whole_days(snapshot.as_of, days))
         .where("host_id IS NOT NULL")
         .groupBy("host_id", F.expr("date(date_created) AS day"))
         .agg(F.expr("count(*) AS event_count"))

@@ -85,10 +85,11 @@ def daily_throughput(spark: SparkSession, source: Source, *, days: int = 21) ->
         "sum(coalesce(duration_ms, 0)) FILTER (WHERE on_files) AS fo_ms",
         "sum(duration_ms) AS task_ms",
     )
+    arrivals = snapshot.received(period)
     return align(
         work.where("fo_processed IS NOT NULL"),
         "day",
-        daily(snapshot.events(), "date_created", "count(*) AS event_total", "count(DISTINCT host_id) AS event_hosts"),
+        daily(arrivals, "date_created", "count(*) AS event_total", "count(DISTINCT host_id) AS event_hosts"),
         daily(snapshot.table("antibodies"), "creation_date", "count(*) AS files_created"),
         daily(snapshot.table("antibody_instances"), "date_created", "count(*) AS instances_created"),
         daily(snapshot.side_table("file_rules"), "row_date", "count(*) AS file_rules_created"),

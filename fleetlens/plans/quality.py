@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators.frames import align, literal_frame, stack
 from fleetlens.operators.joins import Lookup, enrich
 from fleetlens.session import in_parallel
+from fleetlens.sources.footers import file_findings
 from fleetlens.sources.schemas import TABLES
 from fleetlens.sources.snapshot import Snapshot, Source, open_snapshot
 from fleetlens.storage.scratch import checkpoint
@@ -27,7 +28,7 @@ def snapshot_load_validation(spark: SparkSession, source: Source) -> DataFrame:
     compared row by row only where a key turns out to be faulty.
     """
     snapshot = open_snapshot(spark, source)
-    in_parallel(spark, snapshot.check_files, TABLES)
+    snapshot.check_tables()
     summary = checkpoint(stack(_key_summary(snapshot, name) for name in TABLES))
     for (name,) in summary.where("key_faults > 0").select("table_name").collect():
         repeats = _repeats_among_shared_keys(snapshot.table(name), TABLES[name].key)
@@ -57,6 +58,26 @@ def _repeats_among_shared_keys(table: DataFrame, key: tuple[str, ...]) -> DataFr
     return copies.selectExpr("coalesce(sum(count - 1), 0)")
 
 
+def snapshot_file_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """How much of each table lies in damaged files, from their footers alone, and the first such fault by name.
+
+    Other queries stop at the first fault. This one tells a single bad file from a table that must be copied again.
+    The rows of a file without a readable footer are unknown, and are not counted.
+    """
+    snapshot = open_snapshot(spark, source)
+
+    def audit(name: str) -> DataFrame:
+        return file_findings(snapshot.unchecked(name, TABLES[name].schema), name).selectExpr(
+            f"'{name}' AS table_name",
+            "coalesce(sum(row_count) FILTER (WHERE fault IS NULL), 0) AS sound_rows",
+            "coalesce(sum(row_count) FILTER (WHERE fault IS NOT NULL), 0) AS damaged_rows",
+            "count(fault) AS damaged_files",
+            "min_by(fault, file) FILTER (WHERE fault IS NOT NULL) AS first_fault",
+        )
+
+    return stack(in_parallel(spark, audit, TABLES))
+
+
 def table_footprint(spark: SparkSession, source: Source) -> DataFrame:
     """The rows, data files and kilobytes of every table, from file listings and Parquet footers alone.
 

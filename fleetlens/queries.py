@@ -64,7 +64,12 @@ from fleetlens.plans.load import (
     performance_history,
     queue_backlog,
 )
-from fleetlens.plans.quality import dangling_reference_audit, snapshot_load_validation, table_footprint
+from fleetlens.plans.quality import (
+    dangling_reference_audit,
+    snapshot_file_audit,
+    snapshot_load_validation,
+    table_footprint,
+)
 from fleetlens.plans.retention import (
     deleted_instance_retention,
     dependent_event_retention,
@@ -165,6 +170,7 @@ QUERIES = {
         daily_throughput,
         performance_history,
         snapshot_load_validation,
+        snapshot_file_audit,
         table_footprint,
         dangling_reference_audit,
         deleted_instance_retention,

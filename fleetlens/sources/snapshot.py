@@ -3,44 +3,37 @@
 import json
 import os
 from collections import defaultdict
+from collections.abc import Callable, Sequence
 from copy import copy
 from datetime import datetime, timedelta
-from functools import cached_property, lru_cache
+from functools import cached_property
+from threading import Lock
 from typing import Self
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
-from fleetlens.functions import ColumnOrName, as_column
+from fleetlens.functions import ColumnOrName, as_column, exact_column
 from fleetlens.functions.text import text_map
+from fleetlens.operators.joins import input_bytes
 from fleetlens.period import Period
+from fleetlens.session import in_parallel
+from fleetlens.sources.event_days import DAY_COLUMNS, EVENT_LOG, FOLDER_COLUMNS, RECEIVED_DAY, occurred_in, received_in
+from fleetlens.sources.footers import first_fault
 from fleetlens.sources.schemas import TABLES
 from fleetlens.storage.location import Location, PathLike
 
-# The file in which a snapshot records when it was taken, and the variable that may say so for one that does not.
+# The file in which a snapshot records when and of which server it was taken, and the variable that may give the
+# time for one that does not.
 RECORD_FILE = "_snapshot.json"
 AS_OF_VARIABLE = "FLEETLENS_AS_OF"
 
-# An event table may be stored in one folder per day of occurrence, under this partition column.
-EVENT_DAY = "event_day"
-
 ENGLISH_LOCALE = 1033
 
 # Code lists enumerate the server's own states and event types, and do not grow with the fleet.
 MAX_CODES = 100_000
 
-# Arbitrary values of each type, which stand for a column that a file does not have.
-_ABSENCE_MARKS = {
-    "bigint": "-8613570942358117429L",
-    "int": "-2086135709",
-    "double": "-8.6135709e301",
-    "string": "'fleetlens: this file has no such column'",
-    "timestamp_ntz": "TIMESTAMP_NTZ '8613-05-07 09:42:35.811742'",
-}
-
 
 class SnapshotError(ValueError):
     """A table is missing or does not have the declared columns."""
@@ -50,19 +43,28 @@ class Snapshot:
     """Gives each table with its declared schema, and the moment ``as_of`` that reports look back from.
 
     Every query takes either a folder or an open snapshot. Opening it once lets several queries share the
-    schema checks and code lists, and is the way to choose ``as_of``. Otherwise that is the time which the folder
+    code lists and file profiles, and is the way to choose ``as_of``. Otherwise that is the time which the folder
     records, or else the one in ``FLEETLENS_AS_OF``. It is never guessed, since purge cutoffs depend on it.
+
+    The first use of a table checks the footer of every one of its files, so no query runs over a damaged table.
     """
 
     def __init__(self, spark: SparkSession, folder: PathLike, as_of: datetime | None = None):
         self.spark = spark
         self.folder = Location(spark, folder)
+        self.record = self._read_record()
         self.as_of = as_of or self._recorded_as_of()
-        self._stored_tables: dict[str, DataFrame] = {}
+        self._shared: dict[str, DataFrame] = {}
+        self._building: dict[str, Lock] = {}
 
     def __str__(self) -> str:
         return str(self.folder)
 
+    @property
+    def server(self) -> str | None:
+        """The name of the server that was copied, if the snapshot records it."""
+        return self.record.get("server")
+
     def days_ago(self, days: int) -> datetime:
         return self.as_of - timedelta(days=days)
 
@@ -88,29 +90,19 @@ class Snapshot:
     def replacing(self, name: str, rows: DataFrame) -> Self:
         """This snapshot as it would be with other rows in one table."""
         changed = copy(self)
-        changed._stored_tables = self._stored_tables | {name: rows}
+        changed._shared = {table: kept for table, kept in self._shared.items() if table in TABLES} | {name: rows}
         return changed
 
-    def check_files(self, name: str) -> None:
-        """Raise :class:`SnapshotError` if any file of a table lacks a column or holds one that cannot be read.
-
-        Opening a table checks one file, and Spark would read a column that another lacks as null. Here every column
-        gets a default that no server stores, and the executors scan for it.
-        """
-        table, declared = self.table(name), TABLES[name].schema
-        if len(table.inputFiles()) < 2:
-            return
-        marks = {field.name: _absence_mark(field.dataType) for field in declared}
-        fields = [StructField(f.name, f.dataType, metadata={"EXISTS_DEFAULT": marks[f.name]}) for f in declared]
-        lacking = " ".join(f"WHEN {column} = {mark} THEN '{column}'" for column, mark in marks.items())
-        rows = self.spark.read.schema(StructType(fields)).parquet(self.location(name).pattern)
-        try:
-            fault = rows.selectExpr(f"CASE {lacking} END AS column", "_metadata.file_path").dropna().first()
-        except (PySparkException, Py4JJavaError) as error:
-            reason = next((line for line in str(error).splitlines() if "FAILED_READ_FILE" in line), "")
-            raise SnapshotError(f"a file of table {name} does not have the declared types. {reason}") from error
-        if fault is not None:
-            raise SnapshotError(f"column {name}.{fault.column} is missing from {fault.file_path}")
+    def shared(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A frame that is built once for this snapshot, however many reports ask for it at the same time."""
+        with self._building.setdefault(name, Lock()):
+            if name not in self._shared:
+                self._shared[name] = build()
+            return self._shared[name]
+
+    def check_tables(self) -> None:
+        """Raise :class:`SnapshotError` unless all twelve tables are sound, for jobs that should not start otherwise."""
+        in_parallel(self.spark, self.stored, TABLES)
 
     def table(self, name: str) -> DataFrame:
         """A table's declared columns. Raises :class:`SnapshotError` naming whatever is wrong with it."""
@@ -118,13 +110,12 @@ class Snapshot:
 
     def events(self, period: Period | None = None) -> DataFrame:
         """The events that occurred in a period. Other days are not read if the log is stored by day."""
-        events = self.stored("agent_events")
-        if period is not None:
-            if EVENT_DAY in events.columns:
-                last = period.end or datetime.max
-                events = events.where(F.col(EVENT_DAY).between(period.start.date(), last.date()))
-            events = events.where(period.contains("event_time"))
-        return _declared_only(events, "agent_events")
+        log = self.stored(EVENT_LOG)
+        return _declared_only(log if period is None else occurred_in(log, period), EVENT_LOG)
+
+    def received(self, period: Period) -> DataFrame:
+        """Like :meth:`events`, for those that reached the server in a period, however late."""
+        return _declared_only(received_in(self.stored(EVENT_LOG), period), EVENT_LOG)
 
     def side_table(self, *names: str) -> DataFrame:
         """The rows of these side tables, out of ``holder_rows``."""
@@ -156,29 +147,35 @@ class Snapshot:
             lists[entry.kind][entry.code] = entry.entry_text
         return dict(lists)
 
-    def _recorded_as_of(self) -> datetime:
+    def _read_record(self) -> dict:
         record = self.folder / RECORD_FILE
-        moment = json.loads(record.read_text())["as_of"] if record.exists() else os.environ.get(AS_OF_VARIABLE)
+        return json.loads(record.read_text()) if record.exists() else {}
+
+    def _recorded_as_of(self) -> datetime:
+        moment = self.record.get("as_of") or os.environ.get(AS_OF_VARIABLE)
         if not moment:
             raise SnapshotError(f"{self.folder} does not record when it was taken; give as_of or set {AS_OF_VARIABLE}")
         return datetime.fromisoformat(moment)
 
     def stored(self, name: str) -> DataFrame:
         """Like :meth:`table`, but with any partition columns and with Spark's file metadata."""
-        if name not in self._stored_tables:
-            self._stored_tables[name] = self._read(name)
-        return self._stored_tables[name]
+        return self.shared(name, lambda: self.checked(name, TABLES[name].schema))
 
-    def _read(self, name: str) -> DataFrame:
-        declared, location = TABLES[name].schema, self.location(name)
-        if not location.exists():
+    def checked(self, name: str, schema: StructType) -> DataFrame:
+        """Any table, once every file of it is seen to have these columns. Partition columns may follow them."""
+        table = self.unchecked(name, schema)
+        if fault := first_fault(table, name):
+            raise SnapshotError(fault)
+        return table
+
+    def unchecked(self, name: str, schema: StructType) -> DataFrame:
+        """Like :meth:`checked`, without a look into the files."""
+        if not self.has(name):
             raise SnapshotError(f"table {name} is missing from {self.folder}")
-        try:
-            stored = _stored_schema(self.spark, location.pattern, location.modified())
-        except (AnalysisException, Py4JJavaError) as error:
-            raise SnapshotError(f"table {name} in {self.folder} cannot be read as Parquet") from error
-        _check_columns(name, declared, stored)
-        return self.spark.read.schema(declared).parquet(location.pattern)
+        table = _scan(self.spark.read, [self.location(name)], name, schema)
+        if input_bytes(table) == 0:
+            raise SnapshotError(f"table {name} in {self.folder} has no data, and cannot be read as Parquet")
+        return table
 
 
 class CatalogSnapshot(Snapshot):
@@ -193,7 +190,7 @@ class CatalogSnapshot(Snapshot):
         self.spark = spark
         self.as_of = as_of
         self._prefix = prefix
-        self._stored_tables = {}
+        self.record, self._shared, self._building = {}, {}, {}
 
     def __str__(self) -> str:
         return f"catalog tables {self._prefix}*"
@@ -211,15 +208,13 @@ class CatalogSnapshot(Snapshot):
     def undeclared(self, name: str) -> DataFrame:
         return self.spark.table(self._prefix + name)
 
-    def check_files(self, name: str) -> None:
-        """The catalog answers for the files behind its schemas."""
-
-    def _read(self, name: str) -> DataFrame:
+    def unchecked(self, name: str, schema: StructType) -> DataFrame:
         if not self.has(name):
             raise SnapshotError(f"table {self._prefix}{name} is missing from the catalog")
-        table, declared = self.undeclared(name), TABLES[name].schema
-        _check_columns(self._prefix + name, declared, table.schema)
-        return table.select(declared.names)
+        table = self.undeclared(name)
+        _check_columns(self._prefix + name, schema, table.schema)
+        is_by_day = name == EVENT_LOG and set(DAY_COLUMNS) <= set(table.columns)
+        return table.select(*map(exact_column, schema.names), *(DAY_COLUMNS if is_by_day else ()))
 
 
 Source = PathLike | Snapshot
@@ -230,15 +225,18 @@ def open_snapshot(spark: SparkSession, source: Source) -> Snapshot:
     return source if isinstance(source, Snapshot) else Snapshot(spark, source)
 
 
-def record_as_of(folder: Location, as_of: datetime) -> None:
-    """Note in a new snapshot's folder when it was taken."""
-    (folder / RECORD_FILE).write_text(json.dumps({"as_of": as_of.isoformat()}))
+def record_snapshot(folder: Location, as_of: datetime, server: str | None) -> None:
+    """Note in a new snapshot's folder when it was taken, and of which server if that is known."""
+    (folder / RECORD_FILE).write_text(json.dumps({"as_of": as_of.isoformat(), "server": server}))
 
 
-def _absence_mark(kind: DataType) -> str:
-    if isinstance(kind, StructType):
-        return f"named_struct({', '.join(f'{field.name!r}, {_absence_mark(field.dataType)}' for field in kind)})"
-    return _ABSENCE_MARKS[kind.simpleString()]
+def _scan(reader: DataFrameReader, paths: Sequence[Location], name: str, schema: StructType) -> DataFrame:
+    """Only a log that is divided by day has the day of receipt in its files."""
+    patterns = [path.pattern for path in paths]
+    if name != EVENT_LOG:
+        return reader.schema(schema).parquet(*patterns)
+    log = reader.schema(StructType([*schema, StructField(RECEIVED_DAY, DateType())])).parquet(*patterns)
+    return log if set(FOLDER_COLUMNS) <= set(log.columns) else log.drop(RECEIVED_DAY)
 
 
 def _declared_only(table: DataFrame, name: str) -> DataFrame:
@@ -247,12 +245,6 @@ def _declared_only(table: DataFrame, name: str) -> DataFrame:
     return table.drop(*partitions) if partitions else table
 
 
-@lru_cache(maxsize=256)
-def _stored_schema(spark: SparkSession, path: str, modified: int) -> StructType:
-    """Reading a Parquet footer is a Spark job, so it is done once for each version of a table."""
-    return spark.read.parquet(path).schema
-
-
 def _check_columns(owner: str, declared: StructType, stored: StructType) -> None:
     for field in declared:
         column = f"{owner}.{field.name}"

@@ -86,6 +86,11 @@ class Location:
         with closing(self._files.open(self._path)) as stream:
             return stream.readNBytes(size)
 
+    def read_end(self, size: int) -> bytes:
+        with closing(self._files.open(self._path)) as stream:
+            stream.seek(max(self.size() - size, 0))
+            return stream.readAllBytes()
+
     def has_same_content(self, other: "Location") -> bool:
         """Whether two files have the same bytes, or two folders the same entries."""
         if self._files.isFile(self._path) and other._files.isFile(other._path):

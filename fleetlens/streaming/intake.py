@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fleetlens.operators.frames import stack
-from fleetlens.sources.snapshot import EVENT_DAY, Source
+from fleetlens.sources.event_days import FOLDER_COLUMNS, gathered_by_day
+from fleetlens.sources.snapshot import Source
 from fleetlens.storage.location import Location, PathLike
 from fleetlens.streaming.monitor import AggregateMonitor, Monitor
 
@@ -24,10 +25,9 @@ class EventIngest(Monitor):
             .when(F.expr("host_id IS NULL"), "no_host")
             .when(F.expr("subtype IS NULL"), "no_subtype"),
         )
-        stored = judged.where("outcome IS NULL").drop("outcome").withColumn(EVENT_DAY, F.to_date("event_time"))
+        stored = gathered_by_day(judged.where("outcome IS NULL").drop("outcome"))
         writers = {
-            # Late events touch many days. Without the rebalance, every task would write a tiny file to each.
-            "agent_events": stored.hint("rebalance", EVENT_DAY).writeStream.partitionBy(EVENT_DAY),
+            "agent_events": stored.writeStream.partitionBy(*FOLDER_COLUMNS),
             "quarantine": judged.where("outcome IS NOT NULL").writeStream,
         }
         return {

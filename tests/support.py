@@ -168,6 +168,33 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def executed_nodes(frame: DataFrame) -> list:
+    """Run a frame, and return all the nodes of its final plan, which then hold their metrics."""
+
+    def below(node) -> Iterator:
+        yield node
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from below(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        for number in range(node.children().size()):
+            yield from below(node.children().apply(number))
+
+    frame.collect()
+    return list(below(frame._jdf.queryExecution().executedPlan()))
+
+
+def scans_in(frame: DataFrame, table: str) -> list:
+    """Run a frame, and return its scans of a snapshot's table."""
+    scans = (node for node in executed_nodes(frame) if node.nodeName().startswith("Scan parquet"))
+    return [scan for scan in scans if f"/{table}" in str(scan.relation().location().rootPaths().head())]
+
+
+def rows_scanned(frame: DataFrame, table: str) -> int:
+    """How many rows a frame takes out of a table's files, before any filter."""
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans_in(frame, table))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in settings}

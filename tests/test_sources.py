@@ -16,7 +16,7 @@ from fleetlens.sources.database import Database, extract_snapshot, range_predica
 from fleetlens.sources.schemas import PERFORMANCE_SAMPLE, TABLES
 from fleetlens.sources.snapshot import AS_OF_VARIABLE, Snapshot, SnapshotError
 from fleetlens.storage.location import Location
-from tests.support import ago, arrow_table, events, plan_of, rows_of, sql_rows
+from tests.support import ago, arrow_table, events, plan_of, rows_of, rows_scanned, sql_rows
 
 
 def test_extra_columns_are_ignored_and_faults_are_named(spark, tmp_path):
@@ -165,6 +165,9 @@ def test_an_extract_is_an_exact_copy_and_can_be_resumed(spark, database, rough_f
 
     copy = Snapshot(spark, tmp_path / "copy")
     assert copy.as_of == datetime(2030, 1, 1)
+    assert copy.server is not None
+    period = Period(ago(days=7), ago(days=0))
+    assert rows_scanned(copy.events(period), "agent_events") == original.events(period).count() > 0
     assert database.read(spark, "agent_events").rdd.getNumPartitions() == 2
     for name in TABLES:
         assert sorted(copy.table(name).collect(), key=repr) == sorted(original.table(name).collect(), key=repr)
@@ -186,12 +189,12 @@ def test_a_fault_in_any_file_of_a_table_is_named(spark, snapshot_of, name, colum
     table.mkdir()
     for part in "ab":
         pq.write_table(rows, table / f"{part}.parquet")
-    Snapshot(spark, source).check_files(name)
+    Snapshot(spark, source).table(name)
     pq.write_table(rows.drop_columns(column), table / "c.parquet")
     with pytest.raises(SnapshotError, match=rf"{name}.{column} is missing from .*c\.parquet"):
         snapshot_load_validation(spark, source)
     pq.write_table(rows.drop_columns(column).append_column(column, pa.array([0.5])), table / "c.parquet")
-    with pytest.raises(SnapshotError, match=rf"{name} does not have the declared types.*c\.parquet"):
+    with pytest.raises(SnapshotError, match=rf"{name}.{column} is double, not .*c\.parquet"):
         snapshot_load_validation(spark, source)
 
 

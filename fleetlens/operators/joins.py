@@ -41,6 +41,19 @@ class NullSafeLookup(Lookup):
         return left.join(right.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
+class BucketedLookup(Lookup):
+    """A lookup with one row for each whole-number key, stored in buckets of it. A left join never moves its rows.
+
+    Salting would, so hot keys are treated otherwise. Their facts pass through the buckets under random keys that
+    match nothing, and get their row from a broadcast. That has at most four rows for each shuffle partition.
+    """
+
+    @property
+    def key_hash(self) -> str:
+        """The key itself, so that the rows of hot keys are read from only their own buckets."""
+        return f"zeroifnull(bigint({self.keys[0]}))"
+
+
 def enrich(facts: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
     """Join each lookup to the facts (``left``, ``inner``, ``left_semi`` or ``left_anti``).
 
@@ -79,6 +92,23 @@ def combined(facts: DataFrame, *lookups: Lookup) -> list[Lookup]:
     return [NullSafeLookup(described, *keys), *(lookup for lookup in lookups if lookup not in large)]
 
 
+def narrowed(facts: DataFrame, lookup: Lookup) -> Lookup:
+    """A lookup that is too large to broadcast, cut to the facts' keys and stored. If those are few, it then fits."""
+    if fits_broadcast(lookup.frame):
+        return lookup
+    needed = lookup.frame.join(facts.select(lookup.keys).distinct(), lookup.keys, "left_semi")
+    return Lookup(materialize(needed), *lookup.keys)
+
+
+def settled(facts: DataFrame, *tables: DataFrame) -> DataFrame:
+    """Store facts that come out of a filter or an aggregate, unless all the tables that they will join are small.
+
+    Joins to large tables read their facts several times, and choose their way by the facts' own size.
+    """
+    is_derived = _has_step(facts, "FILTER", "AGGREGATE", "WINDOW")
+    return materialize(facts) if is_derived and not all(map(fits_broadcast, tables)) else facts
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether all the data that a frame reads is within ``spark.sql.autoBroadcastJoinThreshold``.
 
@@ -115,20 +145,23 @@ def _join_large(facts: DataFrame, lookups: Sequence[Lookup], how: str) -> DataFr
             wanted = F.broadcast(facts.select(lookup.keys).distinct())
             joined = lookup.join(joined, lookup.join(lookup.frame, wanted, "left_semi"), how)
     else:
-        if _regroups(facts):
+        if _has_step(facts, "AGGREGATE", "WINDOW"):
             facts = materialize(facts)
         # The partition's number parts even identical rows. Nothing depends on the order of rows, so a
         # retried task sends each of them where it went before.
         joined = facts.withColumn("_row_hash", F.expr("hash(spark_partition_id(), *)"))
         for lookup, hot in zip(lookups, _hot_key_hashes(facts, lookups)):
-            joined = _salted_join(joined, lookup, hot, how)
+            if hot and how == "left" and isinstance(lookup, BucketedLookup):
+                joined = _join_in_buckets(joined, lookup, [key for keys in hot.values() for key in keys])
+            else:
+                joined = _salted_join(joined, lookup, hot, how)
     return joined.drop("_row_hash")
 
 
-def _regroups(frame: DataFrame) -> bool:
+def _has_step(frame: DataFrame, *kinds: str) -> bool:
     plan = frame._jdf.queryExecution().analyzed()
     patterns = getattr(frame.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")
-    return plan.containsPattern(patterns.AGGREGATE()) or plan.containsPattern(patterns.WINDOW())
+    return any(plan.containsPattern(patterns.withName(kind)) for kind in kinds)
 
 
 def _hot_key_hashes(facts: DataFrame, lookups: Sequence[Lookup]) -> list[dict[int, list[int]]]:
@@ -170,3 +203,15 @@ def _salted_join(facts: DataFrame, lookup: Lookup, hot: Mapping[int, Sequence[in
     spread = facts.withColumn("_salt", F.expr(f"pmod(_row_hash, {salts})"))
     copied = lookup.frame.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
     return lookup.join(spread, copied, how, "_salt").drop("_salt")
+
+
+def _join_in_buckets(facts: DataFrame, lookup: BucketedLookup, hot_keys: list[int]) -> DataFrame:
+    (key,), is_hot = lookup.keys, F.expr(lookup.key_hash).isin(hot_keys)
+    stored = lookup.frame.toDF(*(f"_stored_{name}" for name in lookup.frame.columns))
+    spread_key = F.when(is_hot, F.col("_row_hash")).otherwise(F.col(key))
+    return (
+        facts.join(stored, (spread_key == F.col(f"_stored_{key}")) & ~is_hot, "left")
+        .join(F.broadcast(lookup.frame.where(F.col(key).isin(hot_keys))), key, "left")
+        .withColumns({name: F.coalesce(name, f"_stored_{name}") for name in lookup.frame.columns if name != key})
+        .drop(*stored.columns)
+    )

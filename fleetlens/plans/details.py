@@ -2,15 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.numbers import has_mask
 from fleetlens.functions.paths import full_path
 from fleetlens.functions.text import has_text, on_one_line, or_empty
-from fleetlens.operators.joins import Lookup, combined, enrich, fits_broadcast
-from fleetlens.plans.lookups import file_flags, files, hosts, names, paths, signed_files
-from fleetlens.plans.vocabulary import HAS_RUN_MASK, PROGRAM_MASK, subtype_text
+from fleetlens.operators.bloom import possible_matches
+from fleetlens.operators.joins import Lookup, combined, enrich, fits_broadcast, narrowed, settled
+from fleetlens.plans.lookups import hosts, names, paths
+from fleetlens.plans.profiles import PROFILE_COLUMNS, PROFILE_DEFAULTS, Profiles
+from fleetlens.plans.vocabulary import HAS_RUN_MASK, subtype_text
 from fleetlens.sources.snapshot import Snapshot, Source, open_snapshot
 from fleetlens.storage.scratch import materialize
 
@@ -59,43 +61,9 @@ DETAIL_COLUMNS = (
     *_ROOT_COLUMNS,
 )
 
-# What a profile shows where nothing is known, and so also for a file that is not in the catalogue.
-PROFILE_DEFAULTS = {"file_trust": -1, "publisher_state": "Unapproved", "publisher_trust": ""}
 _ROOT_DEFAULTS = {root: PROFILE_DEFAULTS[own] for root, own in _ROOT_COLUMNS.items() if own in PROFILE_DEFAULTS}
 
 
-def file_profiles(spark: SparkSession, source: Source) -> DataFrame:
-    """One row per catalogued file with its prevalence, state, trust, decoded flags and vendor."""
-    return describe_files(open_snapshot(spark, source))
-
-
-def describe_files(snapshot: Snapshot, *extras: Column) -> DataFrame:
-    """The rows of :func:`file_profiles`, with further columns computed from the catalogue and the publishers."""
-    decoded = signed_files(snapshot).withColumns(
-        {
-            "file_flags": snapshot.label("file_flags", file_flags()),
-            "program_name": F.when(has_mask("gen_flags", PROGRAM_MASK), F.col("product_name")),
-        }
-    )
-    shown = (
-        "antibody_id",
-        "usage_counter AS file_prevalence",
-        "simple_state AS file_state",
-        "state_source AS file_state_reason",
-        "first_execution_date AS file_first_execution",
-        "trust_value AS file_trust",
-        "file_flags",
-        "publisher_name AS publisher",
-        "if(publisher_id = 0, '', signer_state) AS publisher_state",
-        "trust_level AS publisher_trust",
-        "company",
-        "product_name AS product",
-        "program_name",
-        "file_hash",
-    )
-    return decoded.select(*map(F.expr, shown), *extras).fillna(PROFILE_DEFAULTS)
-
-
 def event_details(spark: SparkSession, source: Source) -> DataFrame:
     """The whole log with :data:`DETAIL_COLUMNS`: a row for each matching instance, and at least one."""
     snapshot = open_snapshot(spark, source)
@@ -121,18 +89,17 @@ def with_details(events: DataFrame, snapshot: Snapshot, *lookups: Lookup) -> Dat
     those columns already. The root columns all describe the acting process if its hash is known, and the
     installer otherwise.
     """
-    profiles = file_profiles(snapshot.spark, snapshot)
-    hashed = files(profiles.where(has_text("file_hash")), F.expr("antibody_id AS hashed_process_id"), role="process_")
-    shown = (F.col(own).alias(root) for root, own in _ROOT_COLUMNS.items())
-    lookups = (*lookups, hashed, Lookup(profiles, "antibody_id"))
-    of_process, of_file = (combined(events, *_keyed_by(ids, lookups)) for ids in (PROCESS_IDS, FILE_IDS))
+    tables = [snapshot.table("antibodies"), snapshot.table("antibody_instances"), *(each.frame for each in lookups)]
+    events = settled(events, *tables)
+    profiles = Profiles(snapshot, events)
     # The joins that add the least come first, so that the rows stay narrow through most of the shuffles.
-    placed = enrich(events, _instances(snapshot, events), *_keyed_by(["host_id"], lookups), *of_process)
-    if fits_broadcast(events) and not fits_broadcast(profiles):
-        # Measured again, a few events can also pick their rows out of the remaining tables.
-        placed = materialize(placed)
-    attributed = placed.withColumn("root_antibody_id", F.coalesce("hashed_process_id", "root_antibody_id"))
-    described = enrich(attributed.drop("hashed_process_id"), files(profiles, *shown, role="root_"), *of_file)
+    described = enrich(
+        _with_true_root(events, profiles),
+        _instances(snapshot, events),
+        *by_role(events, lookups),
+        profiles.lookup(*(F.col(own).alias(root) for root, own in _ROOT_COLUMNS.items()), role="root_"),
+        profiles.lookup(*PROFILE_COLUMNS),
+    )
     executed = F.when(has_mask("local_flags", HAS_RUN_MASK), "Yes").when(F.expr("local_flags != 0"), "No")
     return (
         described.withColumns(
@@ -151,20 +118,30 @@ def with_details(events: DataFrame, snapshot: Snapshot, *lookups: Lookup) -> Dat
     )
 
 
-def _keyed_by(ids: Sequence[str], lookups: Sequence[Lookup]) -> list[Lookup]:
-    return [lookup for lookup in lookups if lookup.keys[0] in ids]
+def by_role(events: DataFrame, lookups: Sequence[Lookup]) -> list[Lookup]:
+    """The same lookups, with the large ones for the process combined into one, and those for the file into another."""
+    of_process, of_file = ([lookup for lookup in lookups if lookup.keys[0] in ids] for ids in (PROCESS_IDS, FILE_IDS))
+    others = [lookup for lookup in lookups if lookup not in of_process + of_file]
+    return [*others, *combined(events, *of_process), *combined(events, *of_file)]
+
+
+def _with_true_root(events: DataFrame, profiles: Profiles) -> DataFrame:
+    """Put the process in the installer's place if its hash is known. Few of a fleet's files ever act as a process."""
+    hashed = profiles.lookup(F.expr("antibody_id AS hashed_process_id"), role="process_", only=has_text("file_hash"))
+    acting = narrowed(events, hashed)
+    root = F.coalesce("hashed_process_id", "root_antibody_id")
+    attributed = enrich(events, acting).withColumn("root_antibody_id", root).drop("hashed_process_id")
+    return attributed if fits_broadcast(acting.frame) else materialize(attributed)
 
 
 def _instances(snapshot: Snapshot, events: DataFrame) -> Lookup:
-    """The inventory, cut down to the events' places before any shuffle if their hashes fit a broadcast.
+    """The inventory, cut down to about the events' places before any shuffle.
 
     An instance that is listed many times goes through the joins once, with its number of ``copies``.
     """
     instances = snapshot.table("antibody_instances")
     if not fits_broadcast(instances):
-        places = materialize(events.select(F.hash(*PLACE).alias("place_hash")).distinct())
-        if fits_broadcast(places):
-            instances = instances.join(F.broadcast(places), F.hash(*PLACE) == F.col("place_hash"), "left_semi")
+        instances = possible_matches(instances, events, [*FILE_IDS, "host_id"])
     return Lookup(instances.groupBy(*PLACE, "local_state", "local_flags").agg(F.expr("count(*) AS copies")), *PLACE)
 
 

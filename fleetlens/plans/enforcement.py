@@ -7,20 +7,15 @@ from fleetlens.functions.paths import full_path, is_logon_share, is_network
 from fleetlens.functions.text import contains_any, fold, has_text, starts_with_any
 from fleetlens.functions.times import seconds_between
 from fleetlens.operators.grouping import collapse
-from fleetlens.operators.joins import Lookup, enrich
+from fleetlens.operators.joins import Lookup, enrich, fits_broadcast, settled
 from fleetlens.operators.ordering import top_per_group
 from fleetlens.period import Period
-from fleetlens.plans.details import DETAIL_IDS, PROFILE_DEFAULTS, describe_files, text_lookups
-from fleetlens.plans.lookups import files, hosts, is_installer, names, paths, policies, signed_files
-from fleetlens.plans.vocabulary import (
-    ANY_APPROVAL,
-    ENFORCEMENT,
-    ENFORCEMENT_NOT_ALLOWED,
-    EXECUTION_BLOCK,
-    is_approved,
-    subtype_text,
-)
+from fleetlens.plans.details import DETAIL_IDS, by_role, text_lookups
+from fleetlens.plans.lookups import files, hosts, names, paths, policies
+from fleetlens.plans.profiles import PROFILE_DEFAULTS, Profiles
+from fleetlens.plans.vocabulary import ANY_APPROVAL, ENFORCEMENT, ENFORCEMENT_NOT_ALLOWED, EXECUTION_BLOCK, subtype_text
 from fleetlens.sources.snapshot import Snapshot, Source, open_snapshot
+from fleetlens.storage.scratch import materialize
 
 # The part of a file's profile by which blocks are told apart.
 _PROFILE_SHOWN = (
@@ -72,8 +67,8 @@ def block_causes(spark: SparkSession, source: Source) -> DataFrame:
     snapshot = open_snapshot(spark, source)
     ids = ("antibody_id", "root_antibody_id", "process_antibody_id", "pathname_id", "process_pathname_id")
     events = snapshot.events().where(ENFORCEMENT.test(snapshot)).select("event_id", *ids)
-    approved = files(signed_files(snapshot).select("antibody_id", _own_approval()).dropna(), "approval")
-    described = enrich(events, approved, *_installer_approvals(snapshot), paths(snapshot, "process_"), paths(snapshot))
+    approvals = _approvals(Profiles(snapshot, events))
+    described = enrich(events, *approvals, paths(snapshot, "process_"), paths(snapshot))
     return described.select("event_id", _cause().alias("cause"))
 
 
@@ -86,21 +81,22 @@ def location_cause(path: str, process: str) -> Column:
     )
 
 
-def _own_approval() -> Column:
-    """The ``approval`` by which a signed file would explain a block, or null."""
-    by_source = F.when(has_text("state_source"), F.expr("struct('Approved: ' || state_source AS label)"))
-    return F.coalesce(by_source, _signer_approval()).alias("approval")
-
-
-def _signer_approval() -> Column:
-    """A struct, so that an approved publisher without a name still counts as found."""
-    return F.when(is_approved("signer_state"), F.expr("struct('Approved Publisher: ' || publisher_name AS label)"))
+def _approvals(profiles: Profiles, *shown: str) -> list[Lookup]:
+    """The approvals that the root file and the process pass on, and last the file's own, with more of its columns.
 
-
-def _installer_approvals(snapshot: Snapshot) -> list[Lookup]:
-    """The approvals that the root file and the process pass on, for only those files that do."""
-    installers = signed_files(snapshot).where(is_installer(snapshot) & is_approved("signer_state"))
-    return [files(installers, _signer_approval().alias(f"{role}approval"), role=role) for role in ("root_", "process_")]
+    Each is a struct, so that an approved publisher without a name still counts as found. Only installers with an
+    approved publisher pass one on. They are a small part of the catalogue, and are measured by themselves.
+    """
+    by_signer = F.expr("if(has_approved_signer, struct('Approved Publisher: ' || publisher AS label), NULL)")
+    by_source = F.when(has_text("file_state_reason"), F.expr("struct('Approved: ' || file_state_reason AS label)"))
+    installers = profiles.frame.where("is_installer AND has_approved_signer")
+    passed_on = installers.select("antibody_id", by_signer.alias("approval"))
+    if not fits_broadcast(passed_on):
+        passed_on = materialize(passed_on)
+    return [
+        *(files(passed_on, F.col("approval").alias(f"{role}approval"), role=role) for role in ("root_", "process_")),
+        profiles.lookup(*shown, F.coalesce(by_source, by_signer).alias("approval")),
+    ]
 
 
 def _cause() -> Column:
@@ -124,8 +120,10 @@ def block_analysis(
         .groupBy(F.expr("date(event_time) AS day"), "subtype", "username", *DETAIL_IDS)
         .count()
     )
-    profiles = files(describe_files(snapshot, _own_approval()), *_PROFILE_SHOWN, "approval")
-    described = enrich(counts, *_installer_approvals(snapshot), *text_lookups(snapshot), profiles)
+    texts = text_lookups(snapshot)
+    counts = settled(counts, snapshot.table("antibodies"), *(lookup.frame for lookup in texts))
+    *passed_on, profile = _approvals(Profiles(snapshot, counts), *_PROFILE_SHOWN)
+    described = enrich(counts, *by_role(counts, [*passed_on, *texts]), profile)
     rows = (
         _classified(described, snapshot)
         .withColumn("rule_name", _cause())

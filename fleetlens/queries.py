@@ -40,7 +40,7 @@ from fleetlens.plans.delivery import (
     host_volume_anomalies,
     undelivered_events_timeline,
 )
-from fleetlens.plans.details import event_details, file_profiles
+from fleetlens.plans.details import event_details
 from fleetlens.plans.dictionaries import (
     approx_orphan_share,
     dictionary_holders,
@@ -64,6 +64,7 @@ from fleetlens.plans.load import (
     performance_history,
     queue_backlog,
 )
+from fleetlens.plans.profiles import file_profiles
 from fleetlens.plans.quality import (
     dangling_reference_audit,
     snapshot_file_audit,

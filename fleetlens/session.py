@@ -20,6 +20,7 @@ _STARTUP_SETTINGS = {
 _QUERY_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
 }
 
 

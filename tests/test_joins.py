@@ -1,11 +1,15 @@
 import re
 
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from fleetlens.operators.bloom import MAX_BITS_SETTING, possible_matches
 from fleetlens.operators.frames import literal_frame
-from fleetlens.operators.joins import Lookup, combined, enrich, fits_broadcast
-from tests.support import plan_of, rows_of, session_settings
+from fleetlens.operators.joins import BucketedLookup, Lookup, combined, enrich, fits_broadcast, narrowed
+from fleetlens.storage.scratch import materialize_in_buckets, scratch_scope
+from tests.support import executed_nodes, plan_of, rows_of, session_settings
 
 
 @pytest.fixture
@@ -85,3 +89,55 @@ def test_combined_lookups_add_what_each_would(without_broadcasts, facts, labels)
     (both,) = combined(facts, *lookups)
     columns = ("id", "key", "other", "label", "other_label")
     assert rows_of(enrich(facts, both), *columns) == rows_of(enrich(facts, *lookups), *columns)
+
+
+def test_a_narrowed_lookup_adds_the_same_and_may_then_be_broadcast(spark, facts, labels):
+    facts, lookup = facts.selectExpr("id", "key % 10 AS key"), Lookup(labels, "key")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        needed = narrowed(facts, lookup)
+        assert fits_broadcast(needed.frame) and not fits_broadcast(labels)
+        assert rows_of(enrich(facts, needed)) == rows_of(facts.join(labels, "key", "left"))
+
+
+def test_a_bucketed_lookup_stays_where_it_is_while_hot_and_null_keys_are_spread(spark, without_broadcasts, facts):
+    labels = spark.range(20_000).selectExpr("id AS key", "nullif(id % 4, 1) AS label")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
+        with scratch_scope(spark):
+            stored = materialize_in_buckets(labels, "key", 32)
+        joined = enrich(facts, BucketedLookup(stored, "key"))
+        assert plan_of(joined).count("Exchange hashpartitioning") == 1 and largest_share(joined) < 0.05
+        assert rows_of(joined) == rows_of(facts.join(labels, "key", "left"))
+    assert not spark.catalog.listTables(pattern="fleetlens_*")
+
+
+def test_a_catalog_that_refuses_buckets_stops_no_join(spark, without_broadcasts, facts, monkeypatch, caplog):
+    def refuse(*arguments, **options):
+        raise AnalysisException("permission denied")
+
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", refuse)
+    labels = spark.range(100).selectExpr("id AS key", "-id AS label")
+    joined = enrich(facts, BucketedLookup(materialize_in_buckets(labels, "key", 8), "key"))
+    assert rows_of(joined) == rows_of(facts.join(labels, "key", "left")) and "will shuffle more" in caplog.text
+
+
+@pytest.mark.parametrize(
+    "max_bits, most_rows",
+    [(2**20, 10_500), (2**16, 20_000), (2**12, 51_000), (256, 100_000)],
+    ids=["roomy", "crowded", "first column only", "no filter"],
+)
+def test_a_bloom_filter_loses_no_match_and_keeps_to_its_size(spark, max_bits, most_rows):
+    rows = spark.range(100_000).selectExpr("id", "nullif(id % 400, 0) AS file", "id div 400 AS host")
+    is_wanted = "zeroifnull(file) < 200 AND host < 50"
+    with session_settings(spark, {MAX_BITS_SETTING: str(max_bits)}):
+        passed = possible_matches(rows, rows.where(is_wanted), ["file", "host"])
+    totals = passed.selectExpr(f"count_if({is_wanted})", "count(*)")
+    sent = [node for node in executed_nodes(totals) if node.nodeName() == "BroadcastExchange"]
+    assert 256 * sum(node.metrics().apply("numOutputRows").value() for node in sent) <= max_bits
+    matches, all_rows = totals.first()
+    assert passed.columns == rows.columns and matches == 10_000 and all_rows <= most_rows
+
+
+def test_a_bloom_filter_of_nothing_and_of_other_types(facts):
+    assert possible_matches(facts, facts.limit(0), ["key"]).isEmpty()
+    with pytest.raises(TypeError, match="same types"):
+        possible_matches(facts, facts.selectExpr("int(key) AS key"), ["key"])

@@ -4,11 +4,16 @@ import re
 
 import pytest
 
+from fleetlens.expected import expected_sql
 from fleetlens.plans.approvals import inventory_counts, rule_approvals_daily
 from fleetlens.plans.dictionaries import orphan_entries
 from fleetlens.plans.retention import event_age_retention
 from fleetlens.queries import QUERIES
-from tests.support import assert_as_expected, plan_of, session_settings
+from fleetlens.session import in_parallel
+from fleetlens.sources.snapshot import Snapshot
+from tests.support import assert_as_expected, executed_nodes, plan_of, session_settings, sql_rows
+
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
 PAIRING_RISKS = (
     "best_rule_match",
@@ -62,8 +67,45 @@ def test_the_search_for_orphans_reads_each_id_column_once(spark, small_fleet):
 
 def test_the_details_of_an_event_take_five_joins(spark, small_fleet, without_broadcasts):
     plan = plan_of(QUERIES["event_details"](spark, small_fleet))
-    # Besides both sides of those, the inventory is grouped, and the catalogue is joined to its publishers.
-    assert plan.count("Exchange") <= 13 and plan.count("SortMergeJoin") <= 6
+    # One more adds the host. The two with the profiles shuffle only the events, and the inventory is grouped.
+    assert plan.count("Exchange hashpartitioning") <= 12 and plan.count("SortMergeJoin") <= 6
+
+
+def test_reports_share_one_store_of_profiles_and_no_role_shuffles_it(spark, fleet):
+    names, snapshot = ("approval_events", "unapproved_files", "block_analysis"), Snapshot(spark, fleet)
+    with session_settings(spark, {BROADCAST_LIMIT: "4k"}):
+        reports = in_parallel(spark, lambda name: QUERIES[name](spark, snapshot), names)
+        plans = [plan_of(report) for report in reports]
+        in_parallel(spark, lambda pair: assert_as_expected(pair[0], fleet, pair[1]), zip(reports, names))
+    read = {file.rsplit("/", 1)[0] for report in reports for file in report.inputFiles()}
+    assert sum(bool(re.search(r"/fleetlens_\w+$", folder)) for folder in read) == 1
+    assert not any("antibodies.parquet" in file for report in reports for file in report.inputFiles())
+    for plan in plans:
+        # From each scan of the store up to its join, there is nothing but filters, projections and a sort.
+        assert "Bucketed: true" in plan
+        assert not re.search(r"Exchange hash.*\n(\W*(Project|Filter) .*\n)*\W*FileScan .*default\.fleetlens_", plan)
+
+
+def test_the_block_analysis_takes_five_joins_at_most(spark, small_fleet, without_broadcasts):
+    plan = plan_of(QUERIES["block_analysis"](spark, small_fleet))
+    assert plan.count("Exchange") <= 11 and plan.count("SortMergeJoin") <= 5
+
+
+def test_a_few_events_pick_their_files_out_of_the_catalogue_in_one_read(spark, fleet):
+    with session_settings(spark, {BROADCAST_LIMIT: "100k"}):
+        report = QUERIES["error_context"](spark, fleet)
+        assert not any(re.search(r"antibodies\.parquet|/fleetlens_", file) for file in report.inputFiles())
+        assert_as_expected(report, fleet, "error_context")
+
+
+def test_the_inventory_is_cut_before_its_shuffle_although_no_table_fits_a_broadcast(spark, fleet, without_broadcasts):
+    nodes = executed_nodes(QUERIES["approval_events"](spark, fleet))
+    (sieve,) = (node for node in nodes if node.nodeName() == "BroadcastHashJoin" and "_word" in str(node.condition()))
+    place = "host_id, antibody_id, pathname_id, filename_id"
+    approved = f"FROM agent_events SEMI JOIN ({expected_sql('approval_events')}) USING (event_id)"
+    ((needed,),) = sql_rows(fleet, f"SELECT count(*) FROM antibody_instances SEMI JOIN ({approved}) USING ({place})")
+    assert "Exchange" not in str(sieve.left())
+    assert needed <= sieve.metrics().apply("numOutputRows").value() < needed + 150
 
 
 @pytest.mark.parametrize("name", ["best_rule_match", "unapproved_files"])

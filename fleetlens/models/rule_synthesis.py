@@ -28,6 +28,9 @@ _RULES_PER_PIECE = 2**16
 # The folders that ordinary users can write to.
 _USER_WRITABLE = ("c:\\users\\", "c:\\documents and settings\\", "c:\\programdata\\", "c:\\windows\\temp")
 
+# The folders that Windows itself protects, but for those above. Of any other, the snapshot cannot tell.
+_PROTECTED = ("c:\\windows\\", "c:\\program files\\", "c:\\program files (x86)\\")
+
 # How many segments of a rule's folder must be spelled out. A rule for any process must name at least a vendor.
 _MIN_DEPTH_ANY_PROCESS = 3
 _MIN_DEPTH_ONE_PROCESS = 2
@@ -43,15 +46,17 @@ def rule_set_synthesis(
     max_harmful_share: float = 0.05,
     min_hosts: int = 3,
 ) -> DataFrame:
-    """Propose the fewest safe folder and process rules that would cover ``target_coverage`` of the uncovered files.
+    """Propose the fewest folder and process rules that would cover ``target_coverage`` of the uncovered files.
 
-    If all safe rules together fall short of that, all are returned and a warning says so. A rule is safe if it
-    applies on ``min_hosts`` hosts, at most ``max_harmful_share`` of its files are harmful, and users cannot write to
-    both its folder and its process's, or they could get anything approved by renaming a program.
+    If all safe rules together fall short of that, all are returned and a warning says so. A rule counts as safe if it
+    applies on ``min_hosts`` hosts, at most ``max_harmful_share`` of its files are harmful, and users are not known to
+    write to both its folder and its process's, or they could get anything approved by renaming a program. Other
+    drives, shares and folders may well be open too. So a rule has ``check_permissions`` set unless its folder or its
+    process lies where Windows protects it, and should be adopted only once somebody has done that.
 
-    Protected folders are tried for any process first, and what they leave is tried for each process path. Of nested
-    safe folders only the outermost counts. Each event thus belongs to one rule, and the largest rules can be taken
-    at once instead of by a greedy search.
+    Folders are tried for any process first, and what they leave is tried for each process path. Of nested safe
+    folders only the outermost counts. Each event thus belongs to one rule, and the largest rules can be taken at
+    once instead of by a greedy search.
 
     The rules are learnt without the last ``held_out_days``, for which the ``held_out`` columns show how they
     would have done. Both coverages are shares of all uncovered events, summed up to that rule. That includes the
@@ -61,10 +66,11 @@ def rule_set_synthesis(
     is_eligible = F.col("folder").rlike(r"\A(?:[a-z]:|\\)\\").eqNullSafe(True)
     sums = (F.sum(column) for column in ("learnt", "held_out", F.when(~is_eligible, F.col("learnt"))))
     learnt, held_out, ineligible = writes.agg(*map(F.zeroifnull, sums)).first()
+    folder, process = F.concat("directory", F.lit("\\")), F.col("process")
     is_safe = (
         (F.col("host_count") >= min_hosts)
         & (F.col("harmful_files") <= max_harmful_share * F.col("file_count"))
-        & ~(_is_user_writable(F.concat("directory", F.lit("\\"))) & _is_user_writable(F.col("process")))
+        & ~(_is_user_writable(folder) & _is_user_writable(process))
     )
 
     def safe_rules(rows: DataFrame, min_depth: int) -> DataFrame:
@@ -91,6 +97,7 @@ def rule_set_synthesis(
             (F.expr("before + covered_events") / (learnt or 1)).alias("coverage"),
             (F.expr("held_out_before + held_out_events") / (held_out or 1)).alias("held_out_coverage"),
             F.lit(ineligible).cast("bigint").alias("ineligible_events"),
+            (~_is_protected(folder) & ~_is_protected(process)).alias("check_permissions"),
         )
     )
 
@@ -124,6 +131,11 @@ def _is_user_writable(pattern: Column) -> Column:
     return F.exists(F.lit(list(_USER_WRITABLE)), lambda place: fixed.startswith(place) | place.startswith(fixed))
 
 
+def _is_protected(pattern: Column) -> Column:
+    """Whether every path that begins with this pattern lies in a protected place."""
+    return F.exists(F.lit(list(_PROTECTED)), lambda place: pattern.startswith(place)) & ~_is_user_writable(pattern)
+
+
 def _evidence(writes: DataFrame, min_depth: int) -> DataFrame:
     """What a rule for each process and each folder above the writes would cover.
 

@@ -147,6 +147,18 @@ def test_rules_steer_around_harmful_files_and_programs_that_users_control(spark,
     assert rows_of(rule_set_synthesis(spark, source), *shown) == rules and "only 9 of 21 events" in caplog.text
 
 
+def test_rules_outside_protected_folders_are_flagged(spark, snapshot_of):
+    folders = [r"c:\program files\acme", r"d:\build\out", r"\\files\team\tools", r"c:\program filesx\acme"]
+    rows = [{"pathname_id": folder, "host_id": host} for folder in range(len(folders)) for host in (1, 2, 3)]
+    source = snapshot_of(
+        agent_events=events(*rows, subtype=NEW_FILE, event_time=ago(days=10), filename_id=1, param1=""),
+        pathnames=[{"pathname_id": no, "pathname_ci": folder} for no, folder in enumerate(folders)],
+        filenames=[{"filename_id": 1, "filename_ci": "tool.exe"}],
+    )
+    flags = dict(rows_of(rule_set_synthesis(spark, source, target_coverage=1), "path_pattern", "check_permissions"))
+    assert flags == {folder + r"\*": folder != folders[0] for folder in folders}
+
+
 def test_learnt_rules_cover_most_of_the_held_out_week_once_they_are_in_force(spark, tmp_path):
     fleet = sample_folder("sf0.1")
     rules = rule_set_synthesis(spark, fleet).collect()

@@ -3,15 +3,18 @@
 import logging
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.jobs import headers
-from fleetlens.jobs.bundle import REPORTS, report_keywords
+from fleetlens.jobs.bundle import REPORTS
+from fleetlens.jobs.csv_reports import LEGACY_QUOTED
+from fleetlens.jobs.report_files import CONSOLE_WORDS, ReportFiles
 from fleetlens.operators.frames import literal_frame, stack
 from fleetlens.session import in_parallel
-from fleetlens.sources.csv import read_header, read_records
+from fleetlens.sources.csv import read_header, read_records, read_text_table
 from fleetlens.sources.fixed_width import read_result_sets
 from fleetlens.storage.location import Location, PathLike
 from fleetlens.storage.scratch import new_output
@@ -27,6 +30,13 @@ class _Table(NamedTuple):
     headers: Mapping[str, str]
 
 
+class _Piece(NamedTuple):
+    """Rows of a table, and the files that they come from, by their paths below the received folder."""
+
+    names: Sequence[str]
+    rows: DataFrame
+
+
 _TABLES = (
     *(_Table(report.name, report.name, report.headers) for report in REPORTS if report.headers),
     _Table("agent_sync_percent", "fleet_load_report", headers.AGENT_SYNC),
@@ -39,6 +49,9 @@ _TABLES = (
     _Table("file_purge_report", "file_purge_report", headers.FILE_PURGE_FUNNEL),
 )
 
+# The reports that have a legacy style of export.
+_QUOTED_REPORTS = ("approval_events_report", "unapproved_file_report")
+
 # Only some versions of the server record this column.
 _OPTIONAL_COLUMN = "sql_latency_ms"
 
@@ -67,42 +80,87 @@ _COLUMNS_BY_TYPE = {
 _TYPES = {name: kind for kind, names in _COLUMNS_BY_TYPE.items() for name in names.split()}
 
 _PROFILE = "table_name string, column_name string, row_count bigint, null_count bigint, total decimal(38,0)"
+_ACCOUNT = "file_name string, table_name string, row_count bigint, null_cells bigint, text_length bigint"
 
 
 def import_bundle(
-    spark: SparkSession, bundle: PathLike, output: PathLike | None = None, keywords: Mapping[str, str] | None = None
+    spark: SparkSession,
+    bundle: PathLike,
+    output: PathLike | None = None,
+    keywords: Mapping[str, str] | None = None,
+    legacy_quotes: bool = False,
 ) -> dict[str, DataFrame]:
-    """Write the six CSV reports, and eight result sets of the text reports, as Parquet tables in a new folder.
+    """Write six CSV reports, eight result sets and two console exports as Parquet tables in a new folder.
+
+    Returns them by name. :class:`ReportFiles` says how files are recognised, and a CSV report may come in any number
+    of them. What is missing is warned about and left out. A CSV file without its report's header is an error that
+    names it. Empty fields and ``NULL`` cells are null. ``legacy_quotes`` takes off the extra pair of quotes from
+    records in that style; other text is unchanged.
+    """
+    target, files = new_output(spark, output, "tables"), ReportFiles(Location(spark, bundle), keywords)
+    return _save(_load(files, legacy_quotes), target)
+
+
+def take_in_folder(
+    spark: SparkSession, folder: PathLike, output: PathLike | None = None, keywords: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Import a folder that was collected on the server itself, in the legacy style, and account for every file.
 
-    Returns them by name. A report is known by its keyword, in any case, and may come in any number of files. One
-    that is missing is warned about and left out. A CSV file without its report's header is an error that names it.
-    Empty fields and ``NULL`` cells are null; other text is unchanged.
+    Returns a row for each ``file_name`` and the ``table_name`` loaded from it, with the ``row_count``, ``null_cells``
+    and ``text_length`` of those records. A file from which nothing was loaded has one row of nulls.
     """
-    folder, target, keywords = Location(spark, bundle), new_output(spark, output, "tables"), report_keywords(keywords)
-    if not folder.exists():
-        raise ValueError(f"there is no bundle at {folder}")
-    entries, formats = folder.glob("[^_.]*"), {report.name: report.file_format for report in REPORTS}
-
-    def load(table: _Table) -> DataFrame | None:
-        named = (entry for entry in entries if keywords[table.report].lower() in entry.name.lower())
-        files = [file for entry in named for file in entry.glob("[^_.]*") or [entry]]
-        files = [file for file in files if file.name.lower().endswith(f".{formats[table.report]}")]
-        text = (_read_csv if formats[table.report] == "csv" else _read_result_set)(files, table) if files else None
-        if text is None:
-            log.warning("%s has no %s; it is left out", folder, table.name)
-            return None
-        return text.select(*map(_typed, text.columns))
-
-    loaded = {table.name: rows for table, rows in zip(_TABLES, in_parallel(spark, load, _TABLES)) if rows is not None}
+    target, files = new_output(spark, output, "tables"), ReportFiles(Location(spark, folder), keywords)
+    loaded = _load(files, legacy_quotes=True)
+    _save(loaded, target)
+    pieces = [(table, piece) for table, its_pieces in loaded.items() for piece in its_pieces]
+    accounts = [row for rows in in_parallel(spark, lambda each: _account(files.folder, *each), pieces) for row in rows]
+    unused = set(files.names) - {name for name, *_ in accounts}
+    return literal_frame(spark, sorted(accounts + [(name, None, None, None, None) for name in unused]), _ACCOUNT)
+
+
+def _load(files: ReportFiles, legacy_quotes: bool) -> dict[str, list[_Piece]]:
+    folder, formats = files.folder, {report.name: report.file_format for report in REPORTS}
+
+    def load(table: _Table) -> list[_Piece]:
+        read, pieces = _read_csv if formats[table.report] == "csv" else _read_result_set, []
+        for names, text in read(folder, files.holding(table.report), table):
+            if legacy_quotes and table.report in _QUOTED_REPORTS:
+                text = _without_legacy_quotes(text)
+            pieces.append(_Piece(names, text.select(*map(_typed, text.columns))))
+        return pieces
+
+    loaded = {table.name: pieces for table, pieces in zip(_TABLES, in_parallel(folder.spark, load, _TABLES))}
+    for table in CONSOLE_WORDS:
+        loaded[table] = [_Piece([name], read_text_table(folder / name)) for name in files.holding(table)]
+    for table in [table for table, pieces in loaded.items() if not pieces]:
+        log.warning("%s has no %s; it is left out", folder, table)
+        del loaded[table]
+    return loaded
+
+
+def _save(loaded: Mapping[str, Sequence[_Piece]], target: Location) -> dict[str, DataFrame]:
+    tables = {name: stack(piece.rows for piece in pieces) for name, pieces in loaded.items()}
     with target.publishing() as draft:
         draft.make_folder()
-        in_parallel(spark, lambda name: loaded[name].write.parquet(str(draft / f"{name}.parquet")), loaded)
+        in_parallel(target.spark, lambda name: tables[name].write.parquet(str(draft / f"{name}.parquet")), tables)
     return {
-        name: spark.read.schema(rows.schema).parquet((target / f"{name}.parquet").pattern)
-        for name, rows in loaded.items()
+        name: target.spark.read.schema(rows.schema).parquet((target / f"{name}.parquet").pattern)
+        for name, rows in tables.items()
     }
 
 
+def _account(folder: Location, table: str, piece: _Piece) -> list[tuple]:
+    """The totals of each of a piece's files, of which one row each comes to the application."""
+    uris = {name: (folder / name).uri for name in piece.names}
+    cells = piece.rows.toDF(*(f"cell{position}" for position in range(len(piece.rows.columns))))
+    nulls = " + ".join(f"int({cell} IS NULL)" for cell in cells.columns)
+    lengths = " + ".join(["0L", *(f"zeroifnull(length({cell}))" for cell, kind in cells.dtypes if kind == "string")])
+    origin = F.col("_metadata.file_path") if len(uris) > 1 else F.lit(quote(*uris.values()))
+    per_file = cells.groupBy(origin).agg(F.count("*"), F.expr(f"sum({nulls})"), F.expr(f"sum({lengths})"))
+    totals = {unquote(uri): sums for uri, *sums in per_file.collect()}
+    return [(name, table, *totals.get(uri, (0, 0, 0))) for name, uri in uris.items()]
+
+
 def profile_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Control totals, to hold a load against its source: each column's rows, nulls, and sum of values or lengths."""
 
@@ -119,23 +177,37 @@ def profile_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
     return stack([nothing, *(profile(name, table) for name, table in tables.items())])
 
 
-def _read_csv(files: Sequence[Location], table: _Table) -> DataFrame:
+def _read_csv(folder: Location, names: Sequence[str], table: _Table) -> list[_Piece]:
     """Only the first record of each file comes to the application."""
     titles, by_line_end = list(table.headers.values()), {}
-    for file, (found, line_end) in zip(files, in_parallel(files[0].spark, read_header, files)):
+    for name, (found, line_end) in zip(names, in_parallel(folder.spark, read_header, [folder / n for n in names])):
         if found != titles:
-            raise ValueError(f"{file} does not begin with the header of {table.report}")
-        by_line_end.setdefault(line_end, []).append(file)
-    return stack(read_records(alike, titles, end).toDF(*table.headers) for end, alike in by_line_end.items())
+            raise ValueError(f"{folder / name} does not begin with the header of {table.report}")
+        by_line_end.setdefault(line_end, []).append(name)
+    return [
+        _Piece(alike, read_records([folder / name for name in alike], titles, line_end).toDF(*table.headers))
+        for line_end, alike in by_line_end.items()
+    ]
 
 
-def _read_result_set(files: Sequence[Location], table: _Table) -> DataFrame | None:
+def _read_result_set(folder: Location, names: Sequence[str], table: _Table) -> list[_Piece]:
+    """The first result set with the table's headers, if there is one."""
     required = {column: title for column, title in table.headers.items() if column != _OPTIONAL_COLUMN}
-    for names, rows in (result_set for file in files for result_set in read_result_sets(file)):
-        for layout in (table.headers, required):
-            if names == list(layout.values()):
-                return literal_frame(files[0].spark, rows, ", ".join(f"{column} string" for column in layout))
-    return None
+    layouts = {tuple(layout.values()): layout for layout in (table.headers, required)}
+    for name in names:
+        for titles, rows in read_result_sets(folder / name):
+            if columns := layouts.get(tuple(titles)):
+                return [_Piece([name], literal_frame(folder.spark, rows, ", ".join(f"{c} string" for c in columns)))]
+    return []
+
+
+def _without_legacy_quotes(records: DataFrame) -> DataFrame:
+    """A record is in the legacy style if all its free text is in quotes. A plain one keeps any that it has."""
+    texts = [column for column in LEGACY_QUOTED if column in records.columns]
+    is_legacy = " AND ".join(f"""({text} LIKE '"%' AND {text} LIKE '%"') IS NOT FALSE""" for text in texts)
+    bare = {text: f"if(is_legacy, nullif(substring({text}, 2, length({text}) - 2), ''), {text})" for text in texts}
+    marked = records.withColumn("is_legacy", F.expr(is_legacy))
+    return marked.selectExpr(*(f"{bare.get(column, column)} AS {column}" for column in records.columns))
 
 
 def _typed(column: str) -> Column:

@@ -30,7 +30,7 @@ from fleetlens.storage.scratch import checkpoint, new_output, output_location
 UNAPPROVED_KEYWORD = "Unapproved Files"
 
 # The free-text columns that the legacy style of export puts inside an extra pair of quotes.
-_LEGACY_QUOTED = (
+LEGACY_QUOTED = (
     "process_full",
     "file_path",
     "file_name_short",
@@ -151,4 +151,4 @@ def _first_rows(rows: DataFrame, order: Sequence[ColumnOrName], limit: int | Non
 def _styled(rows: DataFrame, legacy_quotes: bool) -> DataFrame:
     if not legacy_quotes:
         return rows
-    return rows.withColumns({name: in_literal_quotes(name) for name in _LEGACY_QUOTED if name in rows.columns})
+    return rows.withColumns({name: in_literal_quotes(name) for name in LEGACY_QUOTED if name in rows.columns})

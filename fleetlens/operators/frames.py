@@ -24,3 +24,8 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that Spark knows to be empty."""
+    return spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)

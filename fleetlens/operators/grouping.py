@@ -1,4 +1,4 @@
-"""Grouping under the server's collation."""
+"""Grouping under the server's collation, and testing keys."""
 
 from collections.abc import Sequence
 
@@ -20,3 +20,10 @@ def collapse(frame: DataFrame, columns: Sequence[str], *aggregates: Column) -> D
     # The minimum of a string is aggregated by sorting. With a hash in front, the sort compares one number.
     groups = keyed.groupBy(F.xxhash64(*keys), *keys).agg(*(F.min(name).alias(name) for name in texts), *aggregates)
     return groups.select(*columns, *groups.columns[1 + len(keys) + len(texts) :])
+
+
+def first_faulty_key(frame: DataFrame, key: Sequence[str]) -> dict | None:
+    """One value of a key, by column, that holds a null or that several rows share; ``None`` if there is none."""
+    is_faulty = " OR ".join(["count > 1", *(f"{column} IS NULL" for column in key)])
+    faulty = frame.groupBy(*key).count().where(is_faulty).drop("count").first()
+    return faulty and faulty.asDict()

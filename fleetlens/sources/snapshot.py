@@ -16,6 +16,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from fleetlens.functions import ColumnOrName, as_column, exact_column
 from fleetlens.functions.text import text_map
+from fleetlens.operators.frames import empty_frame
 from fleetlens.operators.joins import input_bytes
 from fleetlens.period import Period
 from fleetlens.session import in_parallel
@@ -29,6 +30,9 @@ from fleetlens.storage.location import Location, PathLike
 RECORD_FILE = "_snapshot.json"
 AS_OF_VARIABLE = "FLEETLENS_AS_OF"
 
+# The folders in which a history has a record for each of its loads, and the parts of its tables.
+_LOADS, _PARTS = "loads", "tables"
+
 ENGLISH_LOCALE = 1033
 
 # Code lists enumerate the server's own states and event types, and do not grow with the fleet.
@@ -217,12 +221,51 @@ class CatalogSnapshot(Snapshot):
         return table.select(*map(exact_column, schema.names), *(DAY_COLUMNS if is_by_day else ()))
 
 
+class HistorySnapshot(Snapshot):
+    """Successive copies of a server as :mod:`fleetlens.jobs.history` has merged them, up to the last whole load.
+
+    It stays as it was when it was opened, whatever is loaded meanwhile.
+    """
+
+    def record_file(self, load_no: int) -> Location:
+        return self.folder / _LOADS / f"{load_no:06d}.json"
+
+    def table_folder(self, name: str) -> Location:
+        """Where the parts of a table lie, superseded ones included."""
+        return self.folder / _PARTS / name
+
+    def read_parts(self, name: str, parts: Sequence[str]) -> DataFrame:
+        """The rows in some folders below :meth:`table_folder`."""
+        folder, schema = self.table_folder(name), TABLES[name].schema
+        if not parts:
+            return empty_frame(self.spark, schema)
+        return _scan(self.spark.read.option("basePath", str(folder)), [folder / part for part in parts], name, schema)
+
+    def location(self, name: str) -> Location:
+        raise SnapshotError(f"this job works on the files of {name}, and so needs a single copy rather than a history")
+
+    def has(self, name: str) -> bool:
+        return name in self.record.get("parts", ())
+
+    def unchecked(self, name: str, schema: StructType) -> DataFrame:
+        if not self.has(name):
+            raise SnapshotError(f"table {name} is missing from {self.folder}")
+        return self.read_parts(name, self.record["parts"][name])
+
+    def _read_record(self) -> dict:
+        records = (self.folder / _LOADS).glob("*.json")
+        return json.loads(records[-1].read_text()) if records else {}
+
+
 Source = PathLike | Snapshot
 
 
-def open_snapshot(spark: SparkSession, source: Source) -> Snapshot:
-    """The snapshot in a folder, or the one given if it is open already."""
-    return source if isinstance(source, Snapshot) else Snapshot(spark, source)
+def open_snapshot(spark: SparkSession, source: Source, as_of: datetime | None = None) -> Snapshot:
+    """The snapshot or history in a folder, or the one given if it is open already."""
+    if isinstance(source, Snapshot):
+        return source
+    is_history = all((Location(spark, source) / name).exists() for name in (_LOADS, _PARTS))
+    return (HistorySnapshot if is_history else Snapshot)(spark, source, as_of)
 
 
 def record_snapshot(folder: Location, as_of: datetime, server: str | None) -> None:

@@ -10,9 +10,11 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from fleetlens.jobs.assembly import assemble_snapshot, layout_from_json
 from fleetlens.jobs.bundle import Bundle
-from fleetlens.jobs.bundle_import import import_bundle
+from fleetlens.jobs.bundle_import import import_bundle, take_in_folder
 from fleetlens.jobs.daily_counts import DailyCounts
+from fleetlens.jobs.history import merge_snapshot
 from fleetlens.operators.chunks import RowCapExceeded
 from fleetlens.period import Period
 from fleetlens.plans.unapproved import DEFAULT_PERIOD_DAYS, DEFAULT_ROW_CAP
@@ -22,7 +24,7 @@ from fleetlens.sinks.text_report import IncompleteReport
 from fleetlens.sources.console import copy_console_exports
 from fleetlens.sources.database import Database, extract_snapshot
 from fleetlens.sources.schemas import TABLES
-from fleetlens.sources.snapshot import CatalogSnapshot, Snapshot
+from fleetlens.sources.snapshot import CatalogSnapshot, Snapshot, open_snapshot
 from fleetlens.storage.location import Location
 from fleetlens.streaming.approvals import FileSpread, RuleApprovals, RuleMatch
 from fleetlens.streaming.blocks import BlockCounts, BlockSessions
@@ -67,7 +69,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _snapshot(spark: SparkSession, arguments: argparse.Namespace) -> Snapshot:
     if arguments.catalog is not None:
         return CatalogSnapshot(spark, arguments.catalog, arguments.as_of)
-    return Snapshot(spark, arguments.source, arguments.as_of)
+    return open_snapshot(spark, arguments.source, arguments.as_of)
 
 
 def _collect(spark: SparkSession, arguments: argparse.Namespace) -> int:
@@ -121,11 +123,30 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def _import(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    for name, table in import_bundle(spark, arguments.bundle, arguments.output, dict(arguments.keyword)).items():
+    tables = import_bundle(spark, arguments.bundle, arguments.output, dict(arguments.keyword), arguments.legacy_quotes)
+    for name, table in tables.items():
         print(f"{name} ({table.count()} rows)")
     return EXIT_OK
 
 
+def _intake(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    for file in take_in_folder(spark, arguments.folder, arguments.output, dict(arguments.keyword)).collect():
+        print(f"{file.file_name}:", f"{file.table_name} ({file.row_count} rows)" if file.table_name else "not used")
+    return EXIT_OK
+
+
+def _assemble(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    layout = layout_from_json(arguments.layout.read_text())
+    snapshot = assemble_snapshot(_snapshot(spark, arguments), layout, arguments.output, arguments.server)
+    print(f"Snapshot as of {snapshot.as_of} is in {snapshot.folder}")
+    return EXIT_OK
+
+
+def _merge(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    merge_snapshot(_snapshot(spark, arguments), arguments.history, arguments.server).show(truncate=False)
+    return EXIT_OK
+
+
 def _extract(spark: SparkSession, arguments: argparse.Namespace) -> int:
     database = Database(
         arguments.url,
@@ -134,13 +155,13 @@ def _extract(spark: SparkSession, arguments: argparse.Namespace) -> int:
         max_connections=arguments.max_connections,
         statement_timeout_seconds=arguments.timeout,
     )
-    snapshot = extract_snapshot(spark, database, arguments.output, arguments.as_of)
+    snapshot = extract_snapshot(spark, database, arguments.output, arguments.as_of, arguments.server)
     print(f"Snapshot as of {snapshot.as_of} is in {snapshot.folder}")
     return EXIT_OK
 
 
 def _watch(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    monitor = MONITORS[arguments.monitor](Snapshot(spark, arguments.source, arguments.as_of), arguments.output)
+    monitor = MONITORS[arguments.monitor](open_snapshot(spark, arguments.source, arguments.as_of), arguments.output)
     if arguments.every is None:
         monitor.catch_up(arguments.inbox)
     else:
@@ -178,18 +199,25 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     _define_collect(commands.add_parser("collect", help="write or finish the bundle of ten reports"))
     _define_import(commands.add_parser("import", help="load a bundle's reports into typed tables"))
+    _define_intake(commands.add_parser("intake", help="load a folder that was collected on the server itself"))
     _define_run(commands.add_parser("run", help="run one query or job"))
     _define_extract(commands.add_parser("extract", help="copy the live database into a snapshot"))
+    _define_assemble(commands.add_parser("assemble", help="build a snapshot from tables in the server's own layout"))
+    _define_merge(commands.add_parser("merge", help="merge a snapshot into a lasting history"))
     _define_watch(commands.add_parser("watch", help="keep a monitor's table current as event files arrive"))
     _define_count(commands.add_parser("count", help="merge a load of events into a table of daily counts"))
     return parser
 
 
-def _define_source_and_period(parser: argparse.ArgumentParser) -> None:
+def _define_source(parser: argparse.ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--source", help="the snapshot folder")
     source.add_argument("--catalog", metavar="PREFIX", help="read catalog tables, whose names follow this prefix")
     parser.add_argument("--as-of", type=_moment, help="the time to look back from (default: the snapshot's)")
+
+
+def _define_source_and_period(parser: argparse.ArgumentParser) -> None:
+    _define_source(parser)
     parser.add_argument("--start", type=_moment, help="the start of the period, included")
     parser.add_argument("--end", type=_moment, help="the end of the period, excluded")
 
@@ -215,6 +243,14 @@ def _define_import(parser: argparse.ArgumentParser) -> None:
     parser.set_defaults(command=_import)
     parser.add_argument("--bundle", required=True, help="the folder that holds the reports")
     parser.add_argument("--output", required=True, help="a new folder for the Parquet tables")
+    parser.add_argument("--legacy-quotes", action="store_true", help="take the extra quotes off free text")
+    _define_keywords(parser)
+
+
+def _define_intake(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(command=_intake)
+    parser.add_argument("--folder", required=True, help="the folder that was received")
+    parser.add_argument("--output", required=True, help="a new folder for the Parquet tables")
     _define_keywords(parser)
 
 
@@ -246,6 +282,22 @@ def _define_extract(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--max-connections", type=int, default=Database.max_connections, help="open at a time")
     parser.add_argument("--timeout", type=int, default=Database.statement_timeout_seconds, help="seconds per query")
     parser.add_argument("--as-of", type=_moment, help="the time on the server's clock (default: now, in UTC)")
+    parser.add_argument("--server", help="the name by which a history knows the server (default: a digest of the URL)")
+
+
+def _define_assemble(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(command=_assemble)
+    _define_source(parser)
+    parser.add_argument("--layout", required=True, type=Path, help="a JSON file with the source's tables and columns")
+    parser.add_argument("--output", required=True, help="a new folder for the snapshot")
+    parser.add_argument("--server", help="the name by which a history knows the server")
+
+
+def _define_merge(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(command=_merge)
+    _define_source(parser)
+    parser.add_argument("--history", required=True, help="the history's folder, which the first merge makes")
+    parser.add_argument("--server", help="the server's name, if the snapshot does not record it")
 
 
 def _define_watch(parser: argparse.ArgumentParser) -> None:

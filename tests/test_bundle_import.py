@@ -4,15 +4,31 @@ from datetime import datetime
 
 import pytest
 
-from fleetlens.cli import EXIT_BAD_REQUEST, main
-from fleetlens.jobs.bundle import collect_report_bundle
-from fleetlens.jobs.bundle_import import import_bundle, profile_tables
+from fleetlens.cli import EXIT_BAD_REQUEST, EXIT_OK, main
+from fleetlens.jobs.bundle import Bundle, collect_report_bundle
+from fleetlens.jobs.bundle_import import import_bundle, profile_tables, take_in_folder
+from fleetlens.jobs.report_files import ReportFiles
 from fleetlens.operators.frames import literal_frame
 from fleetlens.queries import QUERIES
-from tests.support import CSV_REPORTS, in_order, rows_of
+from fleetlens.sources.snapshot import Snapshot
+from fleetlens.storage.location import Location
+from tests.support import CSV_REPORTS, file_texts, in_order, rows_of
 
 SOURCE_QUERIES = CSV_REPORTS | {"dictionary_pruning_report": "orphan_space", "file_purge_report": "file_purge_funnel"}
 
+# How the outputs are named when the reports are collected on the server itself.
+SERVER_NAMES = {
+    "Approval Metrics": "Approval Metrics",
+    "Rule Analysis": "RuleAnalysis",
+    "Approval Events": "ApprovalEvents",
+    "Block Analysis": "BlockAnalysis",
+    "Database Errors": "DatabaseErrorAnalysis",
+    "Fleet Load": "Server_Analysis",
+    "Daily Prune": "DailyPrune",
+    "FilePath Pruning": "FilePath_Pruning",
+    "Purge Antibodies": "PurgeAntibodiesPeriodDays",
+}
+
 
 @pytest.fixture(scope="module")
 def bundle(spark, rough_fleet, tmp_path_factory):
@@ -56,6 +72,75 @@ def test_an_export_without_its_header_is_refused_by_name(spark, bundle, tmp_path
     assert "more rule analysis.csv does not begin with the header" in caplog.text and not (tmp_path / "out").exists()
 
 
+def as_left_by_the_server(bundle, received):
+    """One plain file with a byte order mark for each report and chunk."""
+    texts = {}
+    for keyword, name in SERVER_NAMES.items():
+        (output,) = bundle.glob(f"{keyword}_*")
+        first, *others = file_texts(output, "*.csv") if output.is_dir() else file_texts(bundle, output.name)
+        texts[output.name.replace(keyword, name)] = first + "".join(text.partition("\r\n")[2] for text in others)
+    for chunk in bundle.glob("Unapproved*/Unapproved*.csv"):
+        texts[chunk.name.replace("Unapproved Files", "UnapprovedFileAnalysis")] = chunk.read_bytes().decode()
+    received.mkdir()
+    for name, text in texts.items():
+        (received / name).write_bytes(codecs.BOM_UTF8 + text.encode())
+
+
+def test_a_folder_from_the_server_gives_the_same_tables_and_every_file_is_accounted_for(
+    spark, rough_fleet, bundle, tmp_path
+):
+    received, output = tmp_path / "received 100%", tmp_path / "tables"
+    Bundle(Snapshot(spark, rough_fleet), tmp_path / "legacy", legacy_quotes=True, row_cap=20).collect()
+    as_left_by_the_server(tmp_path / "legacy", received)
+    (received / "All Computers.csv").write_text('Name,IP v4.0,name\n"lab, 1",,é\n')
+    (received / "my_customrules.TXT").write_text("Rule\n")
+    (received / "notes.txt").write_text("Collected on Monday.")
+    accounts = rows_of(take_in_folder(spark, received, output))
+
+    assert {name for name, *_ in accounts} == {file.name for file in received.iterdir()}
+    assert {
+        ("All Computers.csv", "console_computers", 1, 1, 7),
+        ("my_customrules.TXT", "console_custom_rules", 0, 0, 0),
+        ("notes.txt", None, None, None, None),
+    } < set(accounts)
+    assert rows_of(spark.read.parquet(str(output / "console_computers.parquet"))) == [("lab, 1", None, "é")]
+    assert len(list(output.glob("*.parquet"))) == 16
+    assert sum(table == "unapproved_file_report" and rows > 0 for _, table, rows, *_ in accounts) > 3
+    for name, table in import_bundle(spark, bundle).items():
+        rows = rows_of(table)
+        assert rows_of(spark.read.parquet(str(output / f"{name}.parquet"))) == rows
+        cells = [cell for row in rows for cell in row]
+        totals = [sum(column) for column in zip(*(account[2:] for account in accounts if account[1] == name))]
+        assert totals == [len(rows), cells.count(None), sum(len(cell) for cell in cells if isinstance(cell, str))]
+
+
+@pytest.mark.parametrize(
+    "name, content",
+    [
+        ("DATABASE_ERROR.csv", "database_error_report"),
+        ("rules-analyses 2.CSV", "rule_approvals_report"),
+        ("purge antibody.rpt", "file_purge_report"),
+        ("Customer7_RuleAnalysis.csv", "rule_approvals_report"),
+        ("custom block analysis.csv", "console_custom_rules"),
+        ("Computers_custom view.txt", "console_computers"),
+        ("RuleAnalysis.zip", None),
+        ("Server_Analysis.rpt", None),
+    ],
+)
+def test_what_a_file_is_taken_for(spark, tmp_path, name, content):
+    (tmp_path / name).write_text("Event,Rule,Count,Day\n")
+    assert ReportFiles(Location(spark, tmp_path)).holding(content) == [name]
+
+
+def test_the_intake_leaves_the_quotes_of_plain_records_alone(spark, bundle, tmp_path, capsys, caplog):
+    (export,) = bundle.glob("Approval Events*")
+    shutil.copytree(export, tmp_path / "received" / export.name)
+    assert main(["intake", "--folder", str(tmp_path / "received"), "--output", str(tmp_path / "out")]) == EXIT_OK
+    assert "approval_events_report (" in capsys.readouterr().out and "has no console_computers" in caplog.text
+    (plain,) = import_bundle(spark, tmp_path / "received").values()
+    assert rows_of(spark.read.parquet(str(tmp_path / "out" / "approval_events_report.parquet"))) == rows_of(plain)
+
+
 def test_control_totals(spark):
     table = literal_frame(spark, [(2**62, "é😀", 0.5), (2**62, None, None)], "n bigint, text string, share double")
     assert rows_of(profile_tables(spark, {"full": table, "empty": table.limit(0)})) == [

@@ -29,9 +29,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials, and correct ``n_chars`` where the text changes. No document is dropped."""
+    """Mask credentials, and correct ``n_chars``, if there is such a column, where the text changes. No row goes."""
     rows = docs.select(F.struct("*").alias("row"), redacted("text").alias("clean"))
-    rewritten = F.col("row").withField("text", F.col("clean")).withField("n_chars", F.length("clean").cast("long"))
+    rewritten = F.col("row").withField("text", F.col("clean"))
+    if "n_chars" in docs.columns:
+        rewritten = rewritten.withField("n_chars", F.length("clean").cast(docs.schema["n_chars"].dataType))
     row = F.when(F.expr("clean != row.text"), rewritten).otherwise(F.col("row"))
     return rows.select(row.alias("row")).select("row.*")
 

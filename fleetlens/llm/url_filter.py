@@ -132,9 +132,9 @@ def _address(url: str) -> list[Column]:
 
 
 def _declared_locations(html: str) -> Column:
-    """The targets of a page's first canonical link and first refresh, as written."""
-    found = (F.regexp_extract(html, pattern, 1) for pattern in (_CANONICAL_LINK, _META_REFRESH))
-    return F.array_remove(F.array(*(F.replace(target, F.lit("&amp;"), F.lit("&")) for target in found)), "")
+    """The targets of all of a page's canonical links and refreshes, so that a harmless one cannot hide the others."""
+    found = F.array_union(*(F.regexp_extract_all(html, F.lit(pattern)) for pattern in (_CANONICAL_LINK, _META_REFRESH)))
+    return F.transform(found, lambda target: F.replace(target, F.lit("&amp;"), F.lit("&")))
 
 
 def _resolved(base: str, reference: str) -> Column:

@@ -1,5 +1,6 @@
 """All sites and pages here are made up."""
 
+import random
 import re
 from urllib.parse import urljoin
 
@@ -81,6 +82,22 @@ def test_relative_links_resolve_as_in_a_browser(spark):
     assert rows_of(judged.where("verdict = 'allow'")) == []
 
 
+def test_every_declared_link_counts_as_in_a_plain_graph_search(spark):
+    chance = random.Random(4)
+    links = {site: chance.sample(range(300), chance.choice([0, 0, 0, 0, 1, 3])) for site in range(200)}
+    blocked, allowed = set(range(0, 300, 37)), set(range(1, 300, 29)) - set(range(0, 300, 37))
+    edges, tainted = [{site, target} for site in links for target in links[site]], set(blocked)
+    while reached := {end for edge in edges if edge & tainted for end in edge} - tainted:
+        tainted |= reached
+
+    url = "http://site{}.org/".format
+    rows = [(site, url(site), "".join(canonical(url(target)) for target in links[site])) for site in links]
+    rules = rule_table(spark, *([f"site{site}.org/" for site in sites] for sites in (allowed, blocked)))
+    expected = {site: "block" if site in tainted - allowed else "allow" for site in links}
+    assert by_key(judge_pages(pages(spark, rows), rules), "page_id", "verdict") == expected
+    assert tainted & allowed and 30 < len(tainted) < 200
+
+
 def test_a_bare_host_is_an_alias_of_its_root_page(spark):
     rows = [(1, "http://bad.org?a", None), (2, "http://a.org/", canonical("https://bad.org")), (3, "http://b.org", "")]
     judged = judge_pages(pages(spark, rows), rule_table(spark, block=["bad.org/"]))

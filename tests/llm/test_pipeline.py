@@ -15,6 +15,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     clean = [(number, prose(number, 100 + 60 * number), "en", f"s{number % 2}", None) for number in range(40)]
+    clean += [(40 + number, prose(40 + number, 30_000), "en", f"s{number % 2}", None) for number in range(2)]
     leaking = (50, f'{prose(50, 200)} token = "{"5e" * 20}" {prose(51, 20)}', None, None, 0)
     menu = prose(62, 99).replace(" ", " | ")
     junk = [(number, text, "en", "s0", 0) for number, text in enumerate([None, "", menu], 60)]
@@ -45,6 +46,14 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == rows_of(packed)
 
 
+def test_redaction_needs_no_count_of_characters_and_keeps_the_type_of_one(spark):
+    docs = literal_frame(spark, [(1, f"token={'5e' * 20}", 46)], "doc_id long, text string, n_chars int")
+    masked = corpus_pipeline.redact_secrets(spark, docs, "")
+    ((_, text, n_chars),) = rows_of(masked)
+    assert masked.dtypes == docs.dtypes and "5e" not in text and n_chars == len(text)
+    assert rows_of(corpus_pipeline.redact_secrets(spark, docs.drop("n_chars"), "")) == [(1, text)]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     literal_frame(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

@@ -24,6 +24,7 @@ from fleetlens.llm import linking
 from fleetlens.llm.arrays import bounds_of, columns, flat_bytes, mix, owners, ranges, run_bounds, slices, text_slices
 from fleetlens.llm.tasks import Batches, arrow_function, map_batches, map_groups
 from fleetlens.llm.words import Words
+from fleetlens.operators.bloom import possible_matches
 from fleetlens.operators.frames import stack
 from fleetlens.operators.joins import Lookup, enrich
 from fleetlens.storage.scratch import materialize
@@ -72,8 +73,11 @@ class ChosenPathJoin:
         return self._classify(docs).selectExpr("id AS doc_id", "n_links", "class_id", "id <=> class_id AS kept")
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
-        """One row of each class, one with its smallest id, with all columns unchanged whatever their names."""
-        leaders = self._classify(docs).where("id <=> class_id AND digest = class_digest")
+        """One row of each class, one with its smallest id, with all columns unchanged whatever their names.
+
+        Links need not be counted for that, so a dense cluster of near copies costs about as much as its size.
+        """
+        leaders = self._classify(docs, count_links=False).where("id <=> class_id AND digest = class_digest")
         rows = docs.select(_row_key("doc_id", linking.digest("text")), F.struct("*").alias("row"))
         kept = rows.join(leaders.select(_row_key("id", "digest")), "key", "left_semi")
         return kept.dropDuplicates(["key"]).select("row.*")
@@ -103,25 +107,32 @@ class ChosenPathJoin:
         """The shared tokens that make a pair worth verifying. This cut takes a tenth of the allowed misses."""
         return int(np.searchsorted(np.cumsum(self._agreement_chances), (1 - self.recall) / 10))
 
-    def _classify(self, docs: DataFrame) -> DataFrame:
+    def _classify(self, docs: DataFrame, count_links: bool = True) -> DataFrame:
         texts = docs.select(F.col("doc_id").alias("id"), linking.digest("text").alias("digest"), "text")
         sketch = _minhash_tokens("text", self.n, self.seed)
         rows = materialize(texts.select("id", "digest", sketch.alias("sketch"), F.octet_length("text").alias("bytes")))
         nodes = linking.distinct_nodes(rows.where("sketch IS NOT NULL"), "sketch", "bytes")
         sketches = nodes.selectExpr("node", "sketch AS payload")
         agreeing = partial(_agreeing_sketches, least=self._least_agreement)
-        groups = linking.alike_groups(self._buckets(sketches), sketches, agreeing, self.bucket_rows)
-        originals = (
-            nodes.join(groups, "node", "left_semi")
-            .select("node", _row_key("first_id", "digest"))
-            .join(texts.select(_row_key("id", "digest"), F.col("text").alias("payload")), "key")
-            .select("node", "payload")
-            .dropDuplicates(["node"])
-        )
         similar = partial(_similar_texts, n=self.n, threshold=self.threshold)
-        links = linking.verified_links(groups, nodes, originals, similar, self.block_rows)
+        members = self._buckets(sketches)
+        parts = None if count_links else self._dense_parts(members, nodes, texts, similar)
+        groups = linking.alike_groups(members, sketches, agreeing, self.bucket_rows, parts)
+        originals = _originals(nodes.join(groups, "node", "left_semi"), texts)
+        links = linking.verified_links(groups, nodes, originals, similar, self.block_rows, parts)
         return linking.duplicate_classes(rows.select("id", "digest"), nodes, links)
 
+    def _dense_parts(
+        self, members: DataFrame, nodes: DataFrame, texts: DataFrame, similar: linking.Similarity
+    ) -> DataFrame | None:
+        """What a few pivots connect of the crowded buckets, if there are any. Only their texts are shuffled."""
+        crowded = members.where(F.col("size") > min(linking.CROWD_ROWS, self.bucket_rows))
+        if crowded.isEmpty():
+            return None
+        in_crowds = materialize(nodes.select("node", "first_id", "digest").join(crowded, "node", "left_semi"))
+        theirs = possible_matches(texts, in_crowds.selectExpr("first_id AS id"), ["id"])
+        return linking.pivot_parts(crowded, nodes, _originals(in_crowds, theirs), similar, self.block_rows)
+
     def _buckets(self, sketches: DataFrame) -> DataFrame:
         """The members of all runs' final buckets. Deeper buckets lose more pairs, and so call for further runs."""
         leaves, runs, deepest = [], 0, SPLITS_PER_SHUFFLE
@@ -161,6 +172,16 @@ class ChosenPathJoin:
         return materialize(means.where((F.col("similarity") / self.threshold) ** SPLITS_PER_SHUFFLE < 0.25))
 
 
+def _originals(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each ``node`` with its text as its ``payload``."""
+    return (
+        nodes.select("node", _row_key("first_id", "digest"))
+        .join(texts.select(_row_key("id", "digest"), F.col("text").alias("payload")), "key")
+        .select("node", "payload")
+        .dropDuplicates(["node"])
+    )
+
+
 def _row_key(row_id: str, digest: Column | str) -> Column:
     """Finds a row again in a second read. As a struct, it matches even where the id is null."""
     return F.named_struct(F.lit("id"), row_id, F.lit("digest"), digest).alias("key")

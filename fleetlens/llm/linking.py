@@ -9,6 +9,10 @@ A hashing scheme puts each *node*, a distinct text or vector, into some buckets.
 
 A bucket or group too large for a task is cut into blocks, and each pair of blocks is one *tile* of the work. So
 nothing is capped, and a task's memory is bounded by two blocks.
+
+Counting the links of a dense cluster takes tiles in the square of its size. Where only the classes are wanted,
+:func:`pivot_parts` first connects most of it through a few central members. Both later steps then leave out the tiles
+within such a *part*, since they could connect nothing new.
 """
 
 from collections.abc import Callable
@@ -21,8 +25,10 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.arrays import columns
 from fleetlens.llm.tasks import Batches, map_groups
+from fleetlens.operators.frames import stack
 from fleetlens.operators.graph import connected_components
 from fleetlens.operators.joins import Lookup, enrich
+from fleetlens.operators.ordering import top_per_group
 from fleetlens.storage.scratch import materialize
 
 # Given two arrays of row numbers, the matrix that says which of these rows are similar.
@@ -34,6 +40,10 @@ BUCKET_ROWS = 4096
 BLOCK_ROWS = 1024
 BLOCK_BYTES = 2**21
 
+# A bucket with more members than this is worth a search for parts, with this many pivots for each.
+CROWD_ROWS = 256
+_PIVOTS = 8
+
 _PAIRS_AT_ONCE = 2**16
 
 
@@ -64,8 +74,45 @@ def shared_buckets(members: DataFrame, kept_apart: Column | None = None) -> Data
     return materialize(buckets.groupBy("signature", "size").agg(F.min("bucket").alias("bucket")).drop("signature"))
 
 
-def alike_groups(members: DataFrame, payloads: DataFrame, similarity: Similarity, bucket_rows: int) -> DataFrame:
-    """Rows of ``node`` and ``root``, such that any two similar nodes of a bucket have a root in common.
+def pivot_parts(
+    members: DataFrame, nodes: DataFrame, payloads: DataFrame, similarity: Similarity, block_rows: int
+) -> DataFrame:
+    """Rows of ``node`` and ``part``, where the part is a node to which verified links lead. Not all nodes get one.
+
+    A node stands higher the more and larger buckets it is in, which is highest at the centre of a cluster. Each goes
+    to the home of the highest in its buckets, and is compared with only that home's highest members. So every payload
+    is sent once, and those of the pivots once for each block.
+    """
+
+    def follow_pivots(batch: pa.RecordBatch, bounds: np.ndarray) -> Batches:
+        for block in (batch[start:stop] for start, stop in pairwise(bounds)):
+            node, pivot_no = columns(block, "node", "pivot_no")
+            pivots = np.flatnonzero(pivot_no <= _PIVOTS)
+            linked = similarity(block["payload"])(np.arange(len(node)), pivots)
+            reached = linked[:, 0]
+            for _ in pivots[1:]:
+                reached = linked[:, linked[reached].any(axis=0)].any(axis=1)
+            yield pa.record_batch({"node": node, "part": np.full_like(node, node[0])}).filter(reached)
+
+    standings = members.groupBy("node").agg(F.sum("size").alias("standing"))
+    leaders = members.join(standings, "node").groupBy("bucket").agg(F.expr("max(struct(standing, node)) AS leader"))
+    following = enrich(members, Lookup(materialize(leaders), "bucket"), how="inner").groupBy("node")
+    homes = following.agg(F.expr("max(leader).node AS home"), F.sum("size").alias("standing"))
+    homes = _with_blocks(homes, nodes, block_rows)
+    pivots = top_per_group(homes, ["home"], [F.desc("standing"), "node"], _PIVOTS, "pivot_no")
+    everywhere = pivots.where(f"pivot_no = 1 OR bytes <= {BLOCK_BYTES // _PIVOTS}").selectExpr(
+        "node", "home", "explode(sequence(0, blocks - 1)) AS block", "pivot_no"
+    )
+    once = homes.selectExpr("node", "home", "pmod(xxhash64(node), blocks) AS block", f"{_PIVOTS + 1} AS pivot_no")
+    blocks = stack([everywhere, once]).join(payloads, "node")
+    parts = map_groups(blocks, ["home", "block"], ["pivot_no"], follow_pivots, "node long, part long")
+    return materialize(parts.distinct())
+
+
+def alike_groups(
+    members: DataFrame, payloads: DataFrame, similarity: Similarity, bucket_rows: int, parts: DataFrame | None = None
+) -> DataFrame:
+    """Rows of ``node`` and ``root``, such that any two similar nodes of a bucket have a root or a part in common.
 
     ``members`` has ``bucket``, ``size`` and ``node``; ``payloads`` has ``node`` and ``payload``.
     """
@@ -79,22 +126,53 @@ def alike_groups(members: DataFrame, payloads: DataFrame, similarity: Similarity
         yield pa.record_batch({"node": nodes[linked], "root": nodes[roots[linked]]})
 
     tiles = (
-        members.withColumn("blocks", F.ceil(F.col("size") / bucket_rows))
+        _bucket_blocks(members, bucket_rows, parts)
         .join(payloads, "node")
-        .withColumn("own", F.expr("pmod(xxhash64(node), blocks)"))
-        .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
+        .withColumn("other", F.expr("explode(sequence(0, meets - 1))"))
         .selectExpr("xxhash64(bucket, least(own, other), greatest(own, other)) AS tile", "node", "payload")
     )
     return materialize(map_groups(tiles, ["tile"], ["node"], search_buckets, "node long, root long").distinct())
 
 
+def _bucket_blocks(members: DataFrame, bucket_rows: int, parts: DataFrame | None) -> DataFrame:
+    """Each member's ``own`` block in its bucket, and how many of the bucket's first blocks it ``meets``.
+
+    The members of a bucket's largest part fill the last blocks, and meet only those of the rest. Their blocks are as
+    small as they can be without sending more of the rest than of them. A bucket without a rest needs no search.
+    """
+    if parts is None:
+        blocks = f"ceil(size / {bucket_rows})"
+        return members.selectExpr("bucket", "node", f"pmod(xxhash64(node), {blocks}) AS own", f"{blocks} AS meets")
+    shares = members.join(parts, "node").groupBy("bucket", "part").count()
+    largest = materialize(shares.groupBy("bucket").agg(F.expr("max(struct(count, part)) AS largest")))
+    return (
+        enrich(members, Lookup(parts, "node"), Lookup(largest, "bucket"))
+        .withColumns({"rest": F.expr("size - zeroifnull(largest.count)"), "inside": F.expr("part = largest.part")})
+        .where("rest > 0")
+        .withColumn("first", F.expr(f"ceil(rest / {bucket_rows})"))
+        .withColumn("last", F.expr(f"ceil((size - rest) / least(greatest(rest, {CROWD_ROWS}), {bucket_rows}))"))
+        .selectExpr(
+            "bucket",
+            "node",
+            "if(inside, first + pmod(xxhash64(node), last), pmod(xxhash64(node), first)) AS own",
+            "if(inside, first, first + last) AS meets",
+        )
+    )
+
+
 def verified_links(
-    groups: DataFrame, nodes: DataFrame, payloads: DataFrame, similarity: Similarity, block_rows: int
+    groups: DataFrame,
+    nodes: DataFrame,
+    payloads: DataFrame,
+    similarity: Similarity,
+    block_rows: int,
+    parts: DataFrame | None = None,
 ) -> DataFrame:
     """Compare all nodes that share a root. Gives ``node``, ``links`` and ``root`` for each tile where it has a link.
 
     A node's links, each weighted by the copies at its other end, add up over its rows. ``nodes`` has the ``copies``
-    of each ``node`` and the ``bytes`` of its payload.
+    of each ``node`` and the ``bytes`` of its payload. With ``parts``, one link to its part stands for all of a node's
+    links within it, so the classes are right but the counts are not.
     """
 
     def compare_blocks(batch: pa.RecordBatch, bounds: np.ndarray) -> Batches:
@@ -107,32 +185,34 @@ def verified_links(
         yield pa.record_batch({"node": node, "links": links, "root": roots}).filter(links > 0)
 
     tiles = (
-        _block_partners(groups, nodes, block_rows)
+        _block_partners(groups, nodes, block_rows, parts)
         .join(payloads, "node")
         .selectExpr("node", "copies", "payload", "own", "explode(others) AS other")
         .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
     )
-    return materialize(map_groups(tiles, ["low", "high"], ["node"], compare_blocks, "node long, links long, root long"))
+    links = map_groups(tiles, ["low", "high"], ["node"], compare_blocks, "node long, links long, root long")
+    return materialize(links if parts is None else links.union(parts.selectExpr("node", "1L", "part")))
 
 
-def _block_partners(groups: DataFrame, nodes: DataFrame, block_rows: int) -> DataFrame:
+def _block_partners(groups: DataFrame, nodes: DataFrame, block_rows: int, parts: DataFrame | None) -> DataFrame:
     """Each grouped node's ``own`` block and the ``others`` that it must meet, which include its own.
 
     A node's home is its smallest root, which nearly all members of a dense cluster agree on. So such a cluster
-    fills a few full blocks, while a node in a long chain meets only the small homes next to it.
+    fills a few full blocks, while a node in a long chain meets only the small homes next to it. A part is a home
+    of its own, with a negative number, and the only kind that does not meet itself.
     """
     homes = groups.groupBy("node").agg(F.min("root").alias("home"))
-    homes = materialize(homes.join(nodes.select("node", "copies", "bytes"), "node"))
-    load = F.greatest(F.col("bytes") / BLOCK_BYTES, F.lit(1 / block_rows))
-    blocks = homes.groupBy("home").agg(F.ceil(F.sum(F.least(load, F.lit(1.0)))).alias("blocks"))
-    homes = materialize(enrich(homes, Lookup(blocks, "home"), how="inner"))
+    if parts is not None:
+        homes = homes.join(parts, "node", "left").selectExpr("node", "coalesce(-1 - part, home) AS home")
+    homes = _with_blocks(homes, nodes, block_rows)
     homes_of_root = groups.join(homes, "node").select("root", "home", "blocks").distinct()
     partners = (
         enrich(groups, Lookup(homes_of_root, "root"), how="inner")
         .groupBy("node")
         .agg(F.expr("collect_set(struct(home, blocks)) AS partners"))
     )
-    return partners.join(homes, "node").selectExpr(
+    to_meet = F.expr("filter(partners, p -> home >= 0 OR p.home != home)")
+    return partners.join(homes, "node").withColumn("partners", to_meet).selectExpr(
         "node",
         "copies",
         "xxhash64(home, pmod(xxhash64(node), blocks)) AS own",
@@ -140,6 +220,14 @@ def _block_partners(groups: DataFrame, nodes: DataFrame, block_rows: int) -> Dat
     )
 
 
+def _with_blocks(homes: DataFrame, nodes: DataFrame, block_rows: int) -> DataFrame:
+    """Store nodes with their ``copies`` and ``bytes``, and the number of ``blocks`` that their ``home`` needs."""
+    homes = materialize(homes.join(nodes.select("node", "copies", "bytes"), "node"))
+    load = F.greatest(F.col("bytes") / BLOCK_BYTES, F.lit(1 / block_rows))
+    blocks = homes.groupBy("home").agg(F.ceil(F.sum(F.least(load, F.lit(1.0)))).alias("blocks"))
+    return materialize(enrich(homes, Lookup(blocks, "home"), how="inner"))
+
+
 def _link_matrix(own: np.ndarray, other: np.ndarray, similar: PairTest) -> np.ndarray:
     """The links that a tile answers for: those between its two blocks, or within its only one."""
     low, high = np.flatnonzero(own <= other), np.flatnonzero(own >= other)

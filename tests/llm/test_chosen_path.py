@@ -1,5 +1,6 @@
 import pytest
 
+from fleetlens.llm import linking
 from fleetlens.llm.chosen_path import ChosenPathJoin
 from fleetlens.llm.queries import similar_documents
 from tests.llm.support import classes_by_brute_force, documents, edited, prose, words_of
@@ -79,6 +80,31 @@ def test_deduplication_keeps_one_whole_row_of_each_class(spark):
     assert rows_of(kept, "doc_id", "text") == in_order([rows[1], *rows[3:]])
 
 
+def test_contracted_clusters_keep_their_chains_and_lose_no_outsider(spark, without_broadcasts):
+    story = prose(1, 400).split(" ")
+    chain = [" ".join(story[start : start + 120]) for start in range(0, 200, 8)]
+    dense, frayed = ([edited(chain[0], seed, seed % edits) for seed in range(90)] for edits in (3, 7))
+    at_far_end, neighbours = ([edited(text, seed, 1) for seed in range(40)] for text in (chain[-1], frayed[6]))
+    rows = [*enumerate(at_far_end + dense + frayed + chain + neighbours), (None, edited(chain[0], 999, 1))]
+    expected = [(doc_id,) for doc_id, _, _, kept in expected_classes(rows) if kept]
+    kept = ChosenPathJoin(bucket_rows=24, block_rows=16, max_depth=4).deduplicate(documents(spark, rows))
+    assert rows_of(kept, "doc_id") == expected and 20 < len(expected) < 90
+
+
+def test_deduplicating_twice_the_near_copies_sends_about_twice_the_rows(spark, monkeypatch):
+    def map_groups(frame, *arguments, original=linking.map_groups):
+        sent[-1] += frame.count()
+        return original(frame, *arguments)
+
+    sent, text = [], prose(1, 120)
+    monkeypatch.setattr(linking, "map_groups", map_groups)
+    for size in (600, 1200):
+        sent.append(0)
+        docs = documents(spark, [(seed, edited(text, seed, 1)) for seed in range(size)])
+        assert rows_of(ChosenPathJoin(bucket_rows=64, block_rows=64).deduplicate(docs), "doc_id") == [(0,)]
+    assert sent[1] < 2.4 * sent[0]
+
+
 def test_an_empty_table(spark):
     assert ChosenPathJoin().classes(documents(spark, [])).count() == 0
 

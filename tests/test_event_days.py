@@ -46,7 +46,9 @@ def test_throughput_skips_the_files_of_older_days_and_counts_their_late_events(s
     throughput = daily_throughput(spark, pruned, days=7)
     (scan,) = scans_in(throughput, LOG)
     files, rows = (scan.metrics().apply(name).value() for name in ("numFiles", "numOutputRows"))
-    assert received.count() <= rows < 1.1 * received.count() < 0.6 * log.count()
+    # A prompt event may have occurred on the day before the period.
+    in_reach = Snapshot(spark, pruned).stored(LOG).where(f"arrival = 'irregular' OR event_day >= '{ago(days=8):%F}'")
+    assert received.count() <= rows < in_reach.count() < 0.65 * log.count()
     assert files == 8 + len(list(pruned.glob(f"{LOG}.parquet/*/arrival=irregular/*.parquet")))
     per_day = received.selectExpr("date(date_created) AS day").groupBy("day").count()
     assert set(rows_of(throughput, "day", "event_total")) <= set(rows_of(per_day))

@@ -52,6 +52,9 @@ def plan_mix(
     ``max_epochs`` times its source; the excess goes to the others. Returns ``doc_id``, ``size``, ``source_size``,
     ``target``, ``taken``, ``copies`` and ``source``. The result depends on the seed but not on the partitioning.
 
+    The landing takes the rounding that misses a target least. So a source's last two chances are not kept exactly,
+    and its target may be missed by up to half a document, which shows in a source of only a few.
+
     A null size is 0, and null is a source like any other. A source without a weight or without tokens is not taken.
     Rows with null or repeated ids are drawn separately. Other columns are ignored; an empty table gives no rows.
     """

@@ -1,9 +1,11 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.llm.cube_mixing import cycled_weights, fast_flight, final_flight, mix, plan_mix
-from fleetlens.llm.queries import source_mix
+from fleetlens.llm.queries import corpus_table, source_mix
 from fleetlens.operators.frames import literal_frame
 from tests.llm.support import with_clashes, words_of
 from tests.support import by_key, in_order, rows_of
@@ -39,6 +41,19 @@ def test_the_corpus_meets_its_targets(spark, corpus, corpus_texts):
     assert [row.taken for row in sources] == pytest.approx([row.target for row in sources], rel=0.03)
 
 
+def test_the_targets_of_the_corpus_are_those_that_a_plain_search_finds(spark, corpus):
+    sizes = Counter()
+    for source, text in corpus_table(spark, corpus, "documents").select("source", "text").collect():
+        sizes[source] += len(words_of(text))
+    weights = dict(zip(sorted(sizes, key=lambda source: (source is None, source)), [3, 1, 2] * len(sizes)))
+    low, high = 0, 2 * sizes.total()
+    for _ in range(100):
+        share = (low + high) / 2
+        targets = {source: min(share * weights[source], 2 * size) for source, size in sizes.items()}
+        low, high = (share, high) if sum(targets.values()) < 1.5 * sizes.total() else (low, share)
+    assert {row.source: row.target for row in totals(source_mix(spark, corpus))} == pytest.approx(targets)
+
+
 def test_the_excess_of_capped_sources_is_shared_again_until_none_is_above(spark):
     docs = sized(spark, [(1, "B", 10), (2, "a", 1000), (3, "é", 290), (4, None, 700)])
     weights = cycled_weights(docs, [3, 1, 2])

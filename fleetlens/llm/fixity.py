@@ -87,7 +87,9 @@ def _parent(level: int, name: bytes, children: list[dict]) -> dict:
 
 def audit_replicas(spark: SparkSession, replicas: Mapping[str, PathLike]) -> DataFrame:
     """Locate every record on which the named folders of ``*.warc.gz`` files disagree. See :func:`compare_trees`."""
-    return compare_trees(materialize(merkle_trees(spark, replicas), partition_by=["level"]), list(replicas))
+    # Without this, every task would write a tiny file for each level. Spark splits a large level by its size.
+    trees = merkle_trees(spark, replicas).hint("rebalance", "level")
+    return compare_trees(materialize(trees, partition_by=["level"]), list(replicas))
 
 
 def compare_trees(trees: DataFrame, replicas: list[str]) -> DataFrame:

@@ -46,7 +46,10 @@ class Tokenizer:
 
         @arrow_function("binary")
         def encode_texts(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self._encode(texts[part]) for part in text_slices(texts, _WORD_BYTES_AT_ONCE)])
+            ids = pa.concat_arrays([self._encode(texts[part]) for part in text_slices(texts, _WORD_BYTES_AT_ONCE)])
+            # Arrow would keep its hash tables' memory for as long as the worker lives, through all later stages.
+            pa.default_memory_pool().release_unused()
+            return ids
 
         return encode_texts(F.coalesce(F.col(text), F.lit("")).cast("binary"))
 

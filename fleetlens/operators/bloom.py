@@ -2,7 +2,7 @@
 
 The filter is a split-block Bloom filter (Putze, Sanders and Singler, 2007). A key's hash picks one block of four
 words, and one bit in each. A block is a row, so the filter is built by one aggregation and applied by one broadcast
-join. At two bytes a key it is a twentieth of the size of an exact hash table.
+join. It takes two bytes for each key, however many columns that has.
 """
 
 from collections.abc import Sequence

@@ -10,9 +10,9 @@ within the first block that differed, and the last compares the bytes themselves
 of suffixes, and not with the length of the repeats or the number of their pairs.
 """
 
-import hashlib
 from collections.abc import Callable, Iterator
 from functools import partial
+from hashlib import sha256
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
@@ -80,7 +80,8 @@ class RepeatTree:
         repeats = materialize(self.repeats().withColumnRenamed("length", "depth"))
         suffixes = self._suffixes.select(*_PLACE, "node")
         depths = materialize(repeats.join(suffixes, _PLACE).select("node", "depth").distinct())
-        prefixes = materialize(self._with_keys(enrich(suffixes, Lookup(depths, "node"), how="inner"), _digests).dropna())
+        candidates = enrich(suffixes, Lookup(depths, "node"), how="inner")
+        prefixes = materialize(self._with_keys(candidates, _digests).dropna())
         firsts = materialize(prefixes.join(repeats, [*_PLACE, "depth"]).select("key", F.struct(*_PLACE).alias("first")))
         return enrich(prefixes, Lookup(firsts, "key"), how="inner").selectExpr("first", "depth AS length", *_PLACE)
 
@@ -134,7 +135,7 @@ def _blocks(data: np.ndarray, size: int) -> Callable:
 def _digests(data: np.ndarray) -> Callable:
     def read(starts: np.ndarray, depths: np.ndarray, ends: np.ndarray) -> pa.Array:
         spans = zip(starts.tolist(), (starts + depths).tolist(), ends.tolist())
-        digests = [hashlib.sha256(data[start:stop]).digest()[:16] if stop <= end else None for start, stop, end in spans]
+        digests = [sha256(data[start:stop]).digest()[:16] if stop <= end else None for start, stop, end in spans]
         return pa.array(digests, pa.binary())
 
     return read

@@ -15,6 +15,7 @@ from fleetlens.jobs.bundle import Bundle
 from fleetlens.jobs.bundle_import import import_bundle, take_in_folder
 from fleetlens.jobs.daily_counts import DailyCounts
 from fleetlens.jobs.history import merge_snapshot
+from fleetlens.jobs.preparation import snapshot_preparation
 from fleetlens.operators.chunks import RowCapExceeded
 from fleetlens.period import Period
 from fleetlens.plans.unapproved import DEFAULT_PERIOD_DAYS, DEFAULT_ROW_CAP
@@ -68,8 +69,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _snapshot(spark: SparkSession, arguments: argparse.Namespace) -> Snapshot:
     if arguments.catalog is not None:
-        return CatalogSnapshot(spark, arguments.catalog, arguments.as_of)
-    return open_snapshot(spark, arguments.source, arguments.as_of)
+        snapshot = CatalogSnapshot(spark, arguments.catalog, arguments.as_of)
+    else:
+        snapshot = open_snapshot(spark, arguments.source, arguments.as_of)
+    return snapshot if arguments.prepared is None else snapshot.prepared_in(arguments.prepared)
 
 
 def _collect(spark: SparkSession, arguments: argparse.Namespace) -> int:
@@ -147,6 +150,12 @@ def _merge(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return EXIT_OK
 
 
+def _prepare(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    snapshot = _snapshot(spark, arguments)
+    snapshot_preparation(spark, snapshot, snapshot.prepared_folder, buckets=arguments.buckets).show(truncate=False)
+    return EXIT_OK
+
+
 def _extract(spark: SparkSession, arguments: argparse.Namespace) -> int:
     database = Database(
         arguments.url,
@@ -204,6 +213,7 @@ def _parser() -> argparse.ArgumentParser:
     _define_extract(commands.add_parser("extract", help="copy the live database into a snapshot"))
     _define_assemble(commands.add_parser("assemble", help="build a snapshot from tables in the server's own layout"))
     _define_merge(commands.add_parser("merge", help="merge a snapshot into a lasting history"))
+    _define_prepare(commands.add_parser("prepare", help="keep a snapshot's large lookups in buckets for its reports"))
     _define_watch(commands.add_parser("watch", help="keep a monitor's table current as event files arrive"))
     _define_count(commands.add_parser("count", help="merge a load of events into a table of daily counts"))
     return parser
@@ -214,6 +224,7 @@ def _define_source(parser: argparse.ArgumentParser) -> None:
     source.add_argument("--source", help="the snapshot folder")
     source.add_argument("--catalog", metavar="PREFIX", help="read catalog tables, whose names follow this prefix")
     parser.add_argument("--as-of", type=_moment, help="the time to look back from (default: the snapshot's)")
+    parser.add_argument("--prepared", metavar="FOLDER", help="of the prepared tables (default: within the snapshot)")
 
 
 def _define_source_and_period(parser: argparse.ArgumentParser) -> None:
@@ -300,6 +311,12 @@ def _define_merge(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--server", help="the server's name, if the snapshot does not record it")
 
 
+def _define_prepare(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(command=_prepare)
+    _define_source(parser)
+    parser.add_argument("--buckets", type=int, help="for each table (default: the number of shuffle partitions)")
+
+
 def _define_watch(parser: argparse.ArgumentParser) -> None:
     parser.set_defaults(command=_watch)
     parser.add_argument("monitor", choices=MONITORS)

@@ -13,6 +13,7 @@ from fleetlens.operators.joins import Lookup, combined, enrich, fits_broadcast,
 from fleetlens.plans.lookups import hosts, names, paths
 from fleetlens.plans.profiles import PROFILE_COLUMNS, PROFILE_DEFAULTS, Profiles
 from fleetlens.plans.vocabulary import HAS_RUN_MASK, subtype_text
+from fleetlens.sources.prepared import PreparedTable
 from fleetlens.sources.snapshot import Snapshot, Source, open_snapshot
 from fleetlens.storage.scratch import materialize
 
@@ -134,15 +135,27 @@ def _with_true_root(events: DataFrame, profiles: Profiles) -> DataFrame:
     return attributed if fits_broadcast(acting.frame) else materialize(attributed)
 
 
+def _counted(instances: DataFrame) -> DataFrame:
+    """An instance that is listed many times goes through the joins once, with its number of ``copies``."""
+    return instances.groupBy(*PLACE, "local_state", "local_flags").agg(F.expr("count(*) AS copies"))
+
+
+INSTANCE_STATES = PreparedTable(
+    "instance_states", ("antibody_instances",), PLACE, lambda snapshot: _counted(snapshot.table("antibody_instances"))
+)
+
+
 def _instances(snapshot: Snapshot, events: DataFrame) -> Lookup:
     """The inventory, cut down to about the events' places before any shuffle.
 
-    An instance that is listed many times goes through the joins once, with its number of ``copies``.
+    A prepared one is counted already and lies in buckets of its place. It moves only if a hot place must be salted.
     """
-    instances = snapshot.table("antibody_instances")
-    if not fits_broadcast(instances):
-        instances = possible_matches(instances, events, [*FILE_IDS, "host_id"])
-    return Lookup(instances.groupBy(*PLACE, "local_state", "local_flags").agg(F.expr("count(*) AS copies")), *PLACE)
+
+    def cut(rows: DataFrame) -> DataFrame:
+        return rows if fits_broadcast(rows) else possible_matches(rows, events, [*FILE_IDS, "host_id"])
+
+    prepared = INSTANCE_STATES.read(snapshot)
+    return Lookup(_counted(cut(snapshot.table("antibody_instances"))) if prepared is None else cut(prepared), *PLACE)
 
 
 def with_event_heading(events: DataFrame, snapshot: Snapshot) -> DataFrame:

@@ -9,20 +9,36 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions import ColumnOrName
 from fleetlens.functions.text import fold, starts_with_any
-from fleetlens.operators.joins import Lookup, enrich
+from fleetlens.operators.joins import BucketedLookup, Lookup, enrich
+from fleetlens.sources.prepared import PreparedTable
 from fleetlens.sources.snapshot import Snapshot
 
 
+def _dictionary(source: str, key: str, stored: str, shown: str) -> PreparedTable:
+    def entries(snapshot: Snapshot) -> DataFrame:
+        return snapshot.table(source).selectExpr(key, f"{stored} AS {shown}")
+
+    return PreparedTable(f"{shown}_texts", (source,), (key,), entries)
+
+
+PATH_TEXTS = _dictionary("pathnames", "pathname_id", "pathname_ci", "path")
+NAME_TEXTS = _dictionary("filenames", "filename_id", "filename_ci", "name")
+
+
 def paths(snapshot: Snapshot, role: str = "") -> Lookup:
     """Adds ``path``."""
-    frame = snapshot.table("pathnames").selectExpr(f"pathname_id AS {role}pathname_id", f"pathname_ci AS {role}path")
-    return Lookup(frame, f"{role}pathname_id")
+    return _texts(snapshot, PATH_TEXTS, role)
 
 
 def names(snapshot: Snapshot, role: str = "") -> Lookup:
     """Adds ``name``."""
-    frame = snapshot.table("filenames").selectExpr(f"filename_id AS {role}filename_id", f"filename_ci AS {role}name")
-    return Lookup(frame, f"{role}filename_id")
+    return _texts(snapshot, NAME_TEXTS, role)
+
+
+def _texts(snapshot: Snapshot, dictionary: PreparedTable, role: str) -> Lookup:
+    prepared = dictionary.read(snapshot)
+    kind, entries = (Lookup, dictionary.derive(snapshot)) if prepared is None else (BucketedLookup, prepared)
+    return kind(entries.toDF(*(role + name for name in entries.columns)), role + dictionary.keys[0])
 
 
 def hosts(snapshot: Snapshot, *columns: ColumnOrName) -> Lookup:

@@ -8,6 +8,7 @@ from fleetlens.functions.numbers import has_mask
 from fleetlens.operators.joins import BucketedLookup, Lookup, fits_broadcast, shuffle_partitions
 from fleetlens.plans.lookups import file_flags, files, is_installer, signed_files
 from fleetlens.plans.vocabulary import PROGRAM_MASK, is_approved
+from fleetlens.sources.prepared import PreparedTable
 from fleetlens.sources.snapshot import Snapshot, Source, open_snapshot
 from fleetlens.storage.scratch import materialize, materialize_in_buckets
 
@@ -50,13 +51,16 @@ def _describe_files(snapshot: Snapshot) -> DataFrame:
     return profiles.fillna(PROFILE_DEFAULTS)
 
 
+FILE_PROFILES = PreparedTable("file_profiles", ("antibodies", "publishers", "server_lookups"), (_KEY,), _describe_files)
+
+
 class Profiles:
     """The profiles for the three files that each of some events names. The catalogue is read once for all of them.
 
     * A small catalogue is broadcast.
     * Failing that, a few events broadcast their ids to pick their files out of it.
-    * Otherwise the profiles are stored in buckets of their id, once for all the reports on an open snapshot. Each
-      role then brings the events to the buckets, and the profiles stay where they are.
+    * Otherwise each role brings the events to buckets of the profiles, which stay where they are. A prepared
+      snapshot has these buckets already. For any other they are made once for all the reports while it is open.
 
     Beside :data:`PROFILE_COLUMNS`, a lookup may use ``is_installer`` and ``has_approved_signer``.
     """
@@ -70,9 +74,10 @@ class Profiles:
             named = events.selectExpr(f"explode(array({_KEY}, root_{_KEY}, process_{_KEY})) AS {_KEY}").distinct()
             self.frame = materialize(catalogue.join(F.broadcast(named), _KEY, "left_semi"))
         else:
-            buckets = shuffle_partitions(snapshot.spark)
-            self.frame = snapshot.shared("profiles", lambda: materialize_in_buckets(catalogue, _KEY, buckets))
-            self._kind = BucketedLookup
+            self._kind, self.frame = BucketedLookup, FILE_PROFILES.read(snapshot)
+            if self.frame is None:
+                buckets = shuffle_partitions(snapshot.spark)
+                self.frame = snapshot.shared("profiles", lambda: materialize_in_buckets(catalogue, _KEY, buckets))
 
     def lookup(self, *columns: ColumnOrName, role: str = "", only: Column | None = None) -> Lookup:
         """Adds these columns of the file in one role, or ``only`` of such files as meet a condition."""

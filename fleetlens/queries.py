@@ -18,6 +18,7 @@ from fleetlens.jobs.maintenance import (
     pruned_event_store,
 )
 from fleetlens.jobs.nightly_prune import nightly_prune_run
+from fleetlens.jobs.preparation import snapshot_preparation
 from fleetlens.jobs.prune_reports import daily_prune_report, dictionary_pruning_report, file_purge_report
 from fleetlens.models.capacity import event_volume_forecast, task_duration_model
 from fleetlens.models.clusters import host_activity_clusters
@@ -119,6 +120,7 @@ QUERIES = {
         fixed_width_export,
         unapproved_chunk_export,
         fleet_load_report,
+        snapshot_preparation,
         nightly_prune_run,
         pruned_event_store,
         empty_group_marking,

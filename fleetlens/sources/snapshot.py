@@ -33,6 +33,9 @@ AS_OF_VARIABLE = "FLEETLENS_AS_OF"
 # The folders in which a history has a record for each of its loads, and the parts of its tables.
 _LOADS, _PARTS = "loads", "tables"
 
+# Where reports look for the tables that were derived from a snapshot in advance.
+_PREPARED = "_prepared"
+
 ENGLISH_LOCALE = 1033
 
 # Code lists enumerate the server's own states and event types, and do not grow with the fleet.
@@ -58,7 +61,8 @@ class Snapshot:
         self.folder = Location(spark, folder)
         self.record = self._read_record()
         self.as_of = as_of or self._recorded_as_of()
-        self._shared: dict[str, DataFrame] = {}
+        self.prepared_folder: Location | None = self.folder / _PREPARED
+        self._shared: dict[str, DataFrame | None] = {}
         self._building: dict[str, Lock] = {}
 
     def __str__(self) -> str:
@@ -95,9 +99,19 @@ class Snapshot:
         """This snapshot as it would be with other rows in one table."""
         changed = copy(self)
         changed._shared = {table: kept for table, kept in self._shared.items() if table in TABLES} | {name: rows}
+        changed.prepared_folder = None
         return changed
 
-    def shared(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def prepared_in(self, folder: PathLike) -> Self:
+        """This snapshot with its prepared tables in another folder, as when its own cannot be written to."""
+        if self.prepared_folder is None:
+            raise SnapshotError(f"{self} cannot be prepared, since only a folder's files show when its rows change")
+        moved = copy(self)
+        moved._shared = {table: kept for table, kept in self._shared.copy().items() if table in TABLES}
+        moved.prepared_folder = Location(self.spark, folder)
+        return moved
+
+    def shared(self, name: str, build: Callable[[], DataFrame | None]) -> DataFrame | None:
         """A frame that is built once for this snapshot, however many reports ask for it at the same time."""
         with self._building.setdefault(name, Lock()):
             if name not in self._shared:
@@ -193,6 +207,7 @@ class CatalogSnapshot(Snapshot):
             raise SnapshotError("a catalog does not record when its tables were copied; give as_of")
         self.spark = spark
         self.as_of = as_of
+        self.prepared_folder = None
         self._prefix = prefix
         self.record, self._shared, self._building = {}, {}, {}
 

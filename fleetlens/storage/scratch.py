@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.session import temporary_defaults
+from fleetlens.storage.buckets import write_buckets
 from fleetlens.storage.location import Location, PathLike
 
 log = logging.getLogger(__name__)
@@ -79,22 +80,16 @@ def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> Dat
 def materialize_in_buckets(frame: DataFrame, key: str, buckets: int) -> DataFrame:
     """Like :func:`materialize`, for a table that joins on its key without a shuffle. It outlasts any scope.
 
-    Only a catalog can tell Spark of buckets, so the table has a name there for as long as it takes to open it.
-    A catalog that refuses that costs the shuffles, but not the job.
+    A catalog that refuses the table costs the shuffles, but not the job.
     """
-    spark, name = frame.sparkSession, f"fleetlens_{uuid4().hex}"
-    folder, table = _application_folder(spark, str(shared_folder(spark))), f"spark_catalog.default.{name}"
-    writer = frame.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    spark = frame.sparkSession
+    folder = _application_folder(spark, str(shared_folder(spark)))
     try:
         with temporary_defaults(spark, _RELEASE_SHUFFLES):
-            writer.saveAsTable(table, "parquet", path=(folder / name).uri)
+            return write_buckets(frame, folder / f"fleetlens_{uuid4().hex}", [key], buckets)
     except AnalysisException as error:
         log.warning("The catalog does not take a scratch table, so joins on %s will shuffle more: %s", key, error)
         return _store(frame, folder)
-    try:
-        return spark.table(table)
-    finally:
-        spark.sql(f"DROP TABLE {table}")
 
 
 def _store(frame: DataFrame, folder: Location, partition_by: Sequence[str] = ()) -> DataFrame:

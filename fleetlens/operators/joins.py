@@ -19,6 +19,8 @@ _MIN_SIGHTINGS = 16
 class Lookup:
     """A table to join, and the columns that it shares with the facts as its key."""
 
+    may_broadcast = True
+
     def __init__(self, frame: DataFrame, *keys: str):
         self.frame = frame
         self.keys = list(keys)
@@ -41,6 +43,18 @@ class NullSafeLookup(Lookup):
         return left.join(right.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
+class BulkyLookup(Lookup):
+    """A lookup that is always shuffled, because its size in memory has no bound in its stored size.
+
+    Whole texts are like that: they can be a thousand times as large once they are read.
+    """
+
+    may_broadcast = False
+
+    def __init__(self, frame: DataFrame, *keys: str):
+        super().__init__(frame.hint("merge"), *keys)
+
+
 class BucketedLookup(Lookup):
     """A lookup with one row for each whole-number key, stored in buckets of it. A left join never moves its rows.
 
@@ -69,7 +83,7 @@ def enrich(facts: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
     Select the needed columns of the facts first, since the salt is a hash of them all. Store a lookup that is much
     smaller or larger than the data it is made from, so that its own size is the one that counts.
     """
-    small = [lookup for lookup in lookups if fits_broadcast(lookup.frame)]
+    small = [lookup for lookup in lookups if lookup.may_broadcast and fits_broadcast(lookup.frame)]
     large = [lookup for lookup in lookups if lookup not in small]
     if large:
         facts = _join_large(facts, large, how)
@@ -140,7 +154,7 @@ def _join_large(facts: DataFrame, lookups: Sequence[Lookup], how: str) -> DataFr
     if facts.isStreaming:
         for lookup in lookups:
             joined = lookup.join(joined, lookup.frame, how)
-    elif fits_broadcast(facts):
+    elif fits_broadcast(facts) and all(lookup.may_broadcast for lookup in lookups):
         for lookup in lookups:
             wanted = F.broadcast(facts.select(lookup.keys).distinct())
             joined = lookup.join(joined, lookup.join(lookup.frame, wanted, "left_semi"), how)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions import ColumnOrName
 from fleetlens.operators.frames import stack
-from fleetlens.storage.scratch import checkpoint
+from fleetlens.operators.joins import shuffle_partitions
+from fleetlens.storage.scratch import checkpoint, materialize
 
 
 def row_in_partition() -> Column:
@@ -28,6 +29,23 @@ def numbered(frame: DataFrame, order: Sequence[ColumnOrName], name: str) -> Data
     return ordered.withColumn(name, first_here + row_in_partition())
 
 
+def numbered_copies(frame: DataFrame, name: str, piece_rows: int = 2**16) -> DataFrame:
+    """The same rows, with the copies of each numbered from 0. The result is cheap to read several times.
+
+    Copies are counted before the shuffle and made again after it. Those of a row that has more than ``piece_rows``
+    are made in pieces of that size, which are dealt to all tasks.
+    """
+    counted = materialize(frame.groupBy(*frame.columns).agg(F.expr("count(*) AS _copies")))
+    later_pieces = (
+        counted.where(F.col("_copies") > piece_rows)
+        .withColumn("_first", F.expr(f"explode(sequence({piece_rows}L, _copies - 1, {piece_rows}))"))
+        .repartition(shuffle_partitions(frame.sparkSession), *frame.columns, "_first")
+    )
+    numbers = F.expr(f"explode(sequence(_first, least(_first + {piece_rows}, _copies) - 1))")
+    pieces = counted.withColumn("_first", F.expr("0L")).union(later_pieces)
+    return pieces.select(*frame.columns, numbers.alias(name))
+
+
 def top_per_group(
     frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, name: str
 ) -> DataFrame:

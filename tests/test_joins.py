@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators.bloom import MAX_BITS_SETTING, possible_matches
 from fleetlens.operators.frames import literal_frame
-from fleetlens.operators.joins import BucketedLookup, Lookup, combined, enrich, fits_broadcast, narrowed
+from fleetlens.operators.joins import BucketedLookup, BulkyLookup, Lookup, combined, enrich, fits_broadcast, narrowed
 from fleetlens.storage.scratch import materialize_in_buckets, scratch_scope
 from tests.support import executed_nodes, plan_of, rows_of, session_settings
 
@@ -55,6 +55,12 @@ def test_only_lookups_within_the_limit_are_broadcast(spark, facts, labels):
         assert "Broadcast" not in plan_of(enrich(facts, Lookup(labels, "key")))
 
 
+def test_a_bulky_lookup_is_not_broadcast_however_small_it_is_stored(facts, labels):
+    joined = enrich(facts, BulkyLookup(labels, "key"))
+    assert not any("Broadcast" in node.nodeName() for node in executed_nodes(joined))
+    assert rows_of(joined) == rows_of(facts.join(labels, "key", "left"))
+
+
 @pytest.mark.parametrize("how", ["left", "left_anti"])
 def test_a_few_facts_pick_their_rows_out_of_a_large_lookup(spark, facts, labels, how):
     few = literal_frame(spark, facts.take(9), "id bigint, key bigint")

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators.frames import literal_frame
 from fleetlens.operators.grouping import collapse
-from fleetlens.operators.ordering import exact_median, numbered, over_preceding, top_per_group
+from fleetlens.operators.ordering import exact_median, numbered, numbered_copies, over_preceding, top_per_group
 from fleetlens.operators.trees import explode_directories
-from tests.support import by_key, plan_of, rows_of, session_settings
+from tests.support import by_key, in_order, plan_of, rows_of, session_settings
 
 
 def test_numbers_run_on_across_partitions(spark):
@@ -59,3 +59,10 @@ def test_a_path_lies_under_each_of_its_beginnings(spark):
     }
     found = explode_directories(literal_frame(spark, zip(cases), "path string"), "path", "directory")
     assert rows_of(found) == sorted((path, above) for path, directories in cases.items() for above in directories)
+
+
+def test_copies_are_numbered_in_pieces_that_no_one_task_makes(spark):
+    keys = [None] * 1000 + ["even"] * 20 + ["whole"] * 10 + ["over"] * 11 + ["once"]
+    copies = numbered_copies(literal_frame(spark, zip(keys), "key string"), "copy", piece_rows=10)
+    assert rows_of(copies) == in_order((key, copy) for key in set(keys) for copy in range(keys.count(key)))
+    assert copies.groupBy(F.spark_partition_id()).count().where("count > 300").isEmpty()

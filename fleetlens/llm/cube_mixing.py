@@ -14,14 +14,14 @@ from itertools import count, pairwise, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.arrays import columns
 from fleetlens.llm.tasks import Batches, map_groups, schema_of
 from fleetlens.operators.frames import stack
 from fleetlens.operators.joins import Lookup, enrich
-from fleetlens.operators.ordering import numbered
+from fleetlens.operators.ordering import numbered, numbered_copies, over_preceding
 from fleetlens.storage.scratch import materialize
 
 BLOCK_ROWS = 4096
@@ -30,6 +30,8 @@ BLOCK_ROWS = 4096
 _HANDED_ON = 64
 _SETTLED = 1e-9
 
+_TWINS_AT_ONCE = 2**20
+
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A ``weight`` for each ``source``: those of ``cycle``, over and over, by code point and with null last."""
@@ -61,7 +63,8 @@ def plan_mix(
     if budget < 0 or max_epochs <= 0 or block_rows < 2 * _HANDED_ON:
         raise ValueError(f"the budget and the epochs must be positive, and blocks hold {2 * _HANDED_ON} rows or more")
     # As a struct, the source is a join key even where it is null.
-    units = materialize(docs.select("doc_id", F.struct("source").alias("stratum"), _size(size).alias("size")))
+    sized = docs.select("doc_id", F.struct("source").alias("stratum"), _size(size).alias("size"))
+    units = numbered_copies(sized, "twin")
     sources = _targets(units, weights, budget, max_epochs)
     rate = F.least(F.zeroifnull(F.try_divide("target", "source_size")), F.lit(float(max_epochs)))
     blocks = F.ceil(F.col("documents") / block_rows)
@@ -70,7 +73,7 @@ def plan_mix(
         F.xxhash64("stratum").alias("source_hash"),
         rate.alias("copies"),
         blocks.alias("blocks"),
-        F.pmod(F.xxhash64("doc_id", "size", F.lit(seed)), blocks).alias("block"),
+        F.pmod(F.xxhash64("doc_id", "size", F.lit(seed), F.nullifzero("twin")), blocks).alias("block"),
     )
 
     decided, fan_in = [], block_rows // _HANDED_ON
@@ -90,21 +93,34 @@ def plan_mix(
 
 
 def mix(docs: DataFrame, size: Column, weights: DataFrame, **options) -> DataFrame:
-    """Each row as often as :func:`plan_mix` decides, with all its columns unchanged, whatever their names."""
-
-    def keyed(frame: DataFrame, payload: str) -> DataFrame:
-        # A struct would be cast if only one side's fields may be null, and the texts would be shuffled again.
-        unit = F.to_json(F.struct("doc_id", "source", "size")).alias("unit")
-        twin = F.row_number().over(Window.partitionBy("unit").orderBy("unit"))
-        return frame.select(unit, payload).withColumn("twin", twin)
-
-    plan = keyed(plan_mix(docs, size, weights, **options).where("copies > 0"), "copies").toDF("key", "copies", "number")
-    rows = keyed(docs.select("doc_id", "source", _size(size).alias("size"), F.struct("*").alias("row")), "row")
-    # Only the unit is a join key, so the texts stay where the window put them.
-    taken = rows.join(plan, F.expr("unit = key AND twin - number = 0"))
+    """Each row as often as :func:`plan_mix` decides, with all its columns unchanged, whatever their names.
+
+    Rows that agree in id, source and size are *twins*, which the plan does not tell apart. If some are due one more
+    copy than the others, the first ones get it. However many they are, their texts never meet in one task.
+    """
+    # A struct would be cast if only one side's fields may be null.
+    unit = F.to_json(F.struct("doc_id", "source", "size")).alias("unit")
+    totals = ("count(*) AS twins", "min(copies) AS copies", "sum(copies) - count(*) * min(copies) AS extras")
+    due = materialize(plan_mix(docs, size, weights, **options).groupBy(unit).agg(*map(F.expr, totals)))
+    rows = docs.select("doc_id", "source", _size(size).alias("size"), F.struct("*").alias("row")).select(unit, "row")
+    if not due.where("twins > 1").isEmpty():
+        rows, due = _with_twins_parted(rows, due)
+    taken = rows.join(due.where("copies > 0").hint("merge"), "unit")
     return taken.select("row", F.expr("explode(sequence(1, copies))")).select("row.*")
 
 
+def _with_twins_parted(rows: DataFrame, due: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both frames with every row as a ``unit`` of its own. Twins are counted off in pieces, without their texts."""
+    stored = materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
+    counted = stored.selectExpr("unit", "row_no", "1L AS ahead")
+    in_line = over_preceding(counted, ["unit"], ["row_no"], F.expr(f"row_no div {_TWINS_AT_ONCE}"), ahead=F.sum)
+    own_copies = "copies + int(zeroifnull(ahead) < extras) AS copies"
+    return (
+        stored.selectExpr("row_no AS unit", "row"),
+        enrich(in_line, Lookup(due, "unit"), how="inner").selectExpr("row_no AS unit", own_copies),
+    )
+
+
 def _size(size: Column) -> Column:
     return F.greatest(size.cast("long"), F.lit(0))
 

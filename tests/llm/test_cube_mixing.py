@@ -4,11 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlens.llm import cube_mixing
 from fleetlens.llm.cube_mixing import cycled_weights, fast_flight, final_flight, mix, plan_mix
 from fleetlens.llm.queries import corpus_table, source_mix
+from fleetlens.llm.tasks import map_groups
 from fleetlens.operators.frames import literal_frame
 from tests.llm.support import with_clashes, words_of
-from tests.support import by_key, in_order, rows_of
+from tests.support import by_key, in_order, rows_of, session_settings
 
 
 def sized(spark, rows):
@@ -82,6 +84,23 @@ def test_odd_rows_are_copied_as_planned(spark):
     assert by_key(mixed.groupBy("source").agg(F.sum("tokens").alias("sum")), "source", "sum") == {None: 40, "a": 45}
 
 
+def test_twins_that_are_half_of_all_rows_fill_no_block_and_no_task(spark, without_broadcasts, monkeypatch):
+    largest_blocks = []
+
+    def measured(rows, keys, *arguments):
+        largest_blocks.append(rows.groupBy(keys).count().agg(F.max("count")).first()[0])
+        return map_groups(rows, keys, *arguments)
+
+    monkeypatch.setattr(cube_mixing, "map_groups", measured)
+    columns = ("if(id % 2 = 0, NULL, id) AS doc_id", "'a' AS source", "10 AS tokens", "map('line', id) AS origin")
+    docs = with_clashes(spark.range(8000, numPartitions=4).selectExpr(*columns))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        mixed = mix(docs, F.col("tokens"), cycled_weights(docs, [1]), budget=1.5, block_rows=512)
+        lines, tasks = map(Counter, zip(*mixed.select("origin.line", F.spark_partition_id()).collect()))
+    assert len(lines) == 8000 and Counter(lines.values()) == {1: 4000, 2: 4000}
+    assert max(largest_blocks) < 600 and max(tasks.values()) < 0.16 * 12_000
+
+
 def test_an_empty_table(spark):
     docs = sized(spark, [])
     assert mix(docs, F.col("tokens"), cycled_weights(docs, [1])).count() == 0

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from fleetlens.llm.linking import digest
 from fleetlens.llm.tasks import Batches, map_groups, schema_of
 from fleetlens.llm.words import cut_every, word_count
-from fleetlens.operators.joins import Lookup, enrich
+from fleetlens.operators.joins import BulkyLookup, enrich
+from fleetlens.operators.ordering import numbered_copies
 from fleetlens.storage.scratch import materialize
 
 _PLACEMENT = ("doc_id", "copy", "start", "size", "bin_id", "offset", "source")
@@ -101,14 +102,12 @@ class ConflictPacker:
             .selectExpr("digest", f"bigint(number) * {self.capacity} AS start", "part AS text")
             .dropDuplicates(["digest", "start"])
         )
-        return enrich(placed, Lookup(parts, "digest", "start")).select(*_PLACEMENT, "text")
+        return enrich(placed, BulkyLookup(parts, "digest", "start")).select(*_PLACEMENT, "text")
 
     def _place(self, given: DataFrame) -> DataFrame:
         """Cut rows of so many ``tokens`` into pieces and give each its bin. Other columns are carried along."""
-        pieces = materialize(
-            given.groupBy(*given.columns)
-            .count()
-            .withColumn("copy", F.expr("explode(sequence(0, count - 1))"))
+        pieces = (
+            numbered_copies(given, "copy")
             .withColumn("start", F.expr(f"explode(sequence(0, greatest(tokens - 1, 0), {self.capacity}))"))
             .withColumn("size", F.expr(f"least(greatest(tokens - start, 0), {self.capacity})"))
             .select("doc_id", "copy", "start", "size", *given.drop("doc_id", "tokens").columns)

@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -26,10 +27,9 @@ def bins_of(packed, capacity):
     return list(bins.values())
 
 
-@settings(deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(1, 10), st.integers(0, 3), st.integers(0, 5)), max_size=40))
-def test_each_item_takes_the_tightest_compatible_bin(drawn):
-    bins, expected = [], []
+def placed_by_brute_force(drawn):
+    """The bin and offset of each (size, source, cluster), in bins of 10 with two sources, but never both 0 and 1."""
+    bins, places = [], []
     for size, source, cluster in drawn:
         fitting = [
             (-used, number)
@@ -42,9 +42,32 @@ def test_each_item_takes_the_tightest_compatible_bin(drawn):
         used, number = min(fitting, default=(0, len(bins)))
         bins += [[]] * (number == len(bins))
         bins[number].append((size, source, cluster))
-        expected.append((number, -used))
+        places.append((number, -used))
+    return places
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(1, 10), st.integers(0, 3), st.integers(0, 5)), max_size=40))
+def test_each_item_takes_the_tightest_compatible_bin(drawn):
     items = [Item(size, 1 << source, 1 << cluster, {0: 2, 1: 1}.get(source, 0)) for size, source, cluster in drawn]
-    assert list(best_fit(items, 10, 2)) == expected
+    assert list(best_fit(items, 10, 2)) == placed_by_brute_force(drawn)
+
+
+def test_a_table_is_cut_ordered_and_placed_as_by_brute_force(spark):
+    chance = random.Random(0)
+    rows = [(n, str(chance.randrange(4)), chance.randint(1, 35), chance.randrange(40)) for n in range(150)]
+    rows += chance.choices(rows, k=30)
+    pieces = sorted(
+        (doc_id, copy, start, min(length - start, 10), int(source), family)
+        for (doc_id, source, length, family), copies in Counter(rows).items()
+        for copy in range(copies)
+        for start in range(0, length, 10)
+    )
+    tokens, rivals = sum(row[2] for row in rows), Counter(piece[5] for piece in pieces if piece[3] < 10)
+    pieces.sort(key=lambda piece: -(piece[3] / 10 + max(rivals[piece[5]] - 1, 0) * 10 / tokens))
+    places = placed_by_brute_force(piece[3:] for piece in pieces)
+    packed = pack(spark, rows, partitions=3, capacity=10, max_sources=2, incompatible=[("0", "1")])
+    assert rows_of(packed.drop("source")) == sorted(piece[:4] + place for piece, place in zip(pieces, places))
 
 
 def test_the_corpus_is_packed_whole_and_tightly(spark, corpus, corpus_texts):

@@ -29,6 +29,8 @@ from fleetlens.operators.joins import NullSafeLookup, enrich, shuffle_partitions
 from fleetlens.operators.ordering import over_preceding
 from fleetlens.storage.scratch import materialize
 
+_COPIES_AT_ONCE = 2**20
+
 _PLACE = ("start", "length", "sequence_id", "offset")
 _PIECES = (
     "doc_id long, source string, doc_tokens long, start long, length long, sequence_id long, offset long, ids binary"
@@ -125,7 +127,8 @@ class MixturePacker:
 
         A null or empty text is its end id alone, and a long one goes on over as many sequences as it needs. The null
         source is a source like any other. Every row is packed, whether its id is null or repeated; such ties queue
-        by a hash of their tokens. Other columns are ignored, and an empty table gives no rows.
+        by a hash of their tokens, and the copies of one row are scattered through their queue. Other columns are
+        ignored, and an empty table gives no rows.
         """
         ids = tokenizer.ids("text").alias("ids")
         encoded = materialize(
@@ -136,7 +139,7 @@ class MixturePacker:
                 "monotonically_increasing_id() AS row_no",
             )
         )
-        places = self._schedule(encoded.select("row_no", "source", "doc_tokens", "draw"))
+        places = self._schedule(_with_copies_scattered(encoded.select("row_no", "source", "doc_tokens", "draw")))
         by_row = places.groupBy("row_no").agg(F.sort_array(F.collect_list(F.struct(*_PLACE))).alias("places"))
         placed = encoded.join(by_row, "row_no").select("doc_id", "source", "doc_tokens", "places", "ids")
         return map_batches(placed, partial(_cut_pieces, id_type=tokenizer.id_type), _PIECES)
@@ -211,6 +214,16 @@ class MixturePacker:
         return gathered.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("offsets"), padded.alias("ids"))
 
 
+def _with_copies_scattered(docs: DataFrame) -> DataFrame:
+    """Draw again for each further copy of a row. Else all would stand together, in the same windows and one task."""
+    if docs.groupBy("draw").count().where("count > 1").isEmpty():
+        return docs
+    piece = F.expr(f"row_no div {_COPIES_AT_ONCE}")
+    counted = over_preceding(docs.selectExpr("*", "1L AS earlier"), ["draw"], ["row_no"], piece, earlier=F.sum)
+    draw = F.expr("if(earlier IS NULL, draw, xxhash64(draw, earlier))")
+    return materialize(counted.withColumn("draw", draw).drop("earlier"))
+
+
 def _cut_pieces(batches: Batches, id_type: np.dtype) -> Batches:
     """A document's places tile it in order, so its ids need only new bounds."""
     for docs in batches:

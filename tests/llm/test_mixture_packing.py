@@ -111,6 +111,13 @@ def test_small_sources_share_a_queue_and_partitioning_changes_nothing(spark, tok
     assert all(30 <= window["site 0"] <= 34 and len(window) <= 3 for window in sources_by_window(pieces)[:-1])
 
 
+def test_copies_of_a_row_are_scattered_over_the_windows_whatever_the_partitioning(spark, tokenizer):
+    docs = documents(spark, [(number % 3 and number, "web", "the same words") for number in range(900)])
+    pieces, again = (rows_of(MixturePacker(400).pack(docs.repartition(n), tokenizer)) for n in (1, 5))
+    copies = Counter(sequence_id for doc_id, *_, sequence_id, _, _ in pieces if doc_id == 0)
+    assert pieces == again and copies.total() == 300 and len(copies) == 9 and max(copies.values()) < 50
+
+
 def test_odd_rows_are_all_packed_and_gathered_into_padded_sequences(spark, tokenizer):
     rows = [(1, None, None), (2, "a", ""), (None, "a", "no id"), *[(3, "b", "twice")] * 2, (4, "b", prose(4, 200_000))]
     packer = MixturePacker()

@@ -11,6 +11,7 @@ k-th score, since an equal score could still win by its id. The k-th score is ca
 """
 
 import math
+import secrets
 import string
 from collections import defaultdict
 from collections.abc import Iterator
@@ -57,6 +58,8 @@ class Terms(Words):
 def build_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """The inverted index of all terms of ``docs`` (``doc_id``, ``text``). It can be saved, and searched many times.
 
+    It holds no statistics of the whole corpus. To add documents, index them alone and append the rows.
+
     A document without terms, as with a null or empty text, is not indexed and does not count, and neither does a
     row with a null id. Long texts are indexed whole. Repeated rows are separate documents. Other columns are
     ignored, and an empty table gives an empty index.
@@ -68,9 +71,9 @@ def build_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
             for part in slices(sizes, shard_bytes):
                 yield from _index_shard(batch[part])
 
-    rows = docs.where("doc_id IS NOT NULL").selectExpr(
-        "bigint(doc_id) AS doc_id", "binary(text) AS text", "monotonically_increasing_id() AS row_no"
-    )
+    # A shard is named after its first row. The random bits keep the names of separate builds apart.
+    row_no = f"monotonically_increasing_id() ^ {secrets.randbits(63)}L AS row_no"
+    rows = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "binary(text) AS text", row_no)
     return materialize(map_batches(rows, index_shards, _INDEX))
 
 

@@ -74,6 +74,15 @@ def test_shards_and_blocks_change_nothing(spark, without_broadcasts, shard_bytes
     assert found == in_order(ranking_by_brute_force(rows, items, top=7))
 
 
+def test_an_index_that_grew_by_appending_ranks_like_one_of_all_documents(spark, tmp_path):
+    rows, items = [(number, prose(number % 25, 20 + number)) for number in range(40)], [(1, prose(3, 15))]
+    for batch in (rows[:30], rows[30:]):
+        build_index(documents(spark, batch)).write.mode("append").parquet(str(tmp_path / "index"))
+    queries = documents(spark, items).withColumnRenamed("doc_id", "item_id")
+    found = BestPositionSearch().search(spark.read.parquet(str(tmp_path / "index")), queries)
+    assert rows_of(found) == in_order(ranking_by_brute_force(rows, items))
+
+
 def test_odd_rows(spark):
     long = prose(1, 150_000)
     rows = [(1, None), (2, ""), (3, "?!"), (None, "rare"), *[(4, "rare twin")] * 2, (5, long), (6, "twin " * 70_000)]

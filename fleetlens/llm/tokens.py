@@ -25,6 +25,7 @@ _REMEMBERED_WORDS = 2**20
 
 _WORD_BYTES_AT_ONCE = 2**22
 _TEXT_BYTES_AT_ONCE = 2**15
+_WORDS_IN_A_LINE = 64
 
 
 class Tokenizer:
@@ -72,6 +73,8 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._words, self._known = pa.array([], pa.binary()), _joined([])
+        mark = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._last_ids = [number for token, number in self._tokenizer.get_vocab().items() if token.endswith(mark or ())]
 
     def whole(self, texts: pa.Array) -> Encoded:
         return _joined(self._encode_slice(texts[part]) for part in text_slices(texts, _TEXT_BYTES_AT_ONCE))
@@ -81,6 +84,16 @@ class _Encoder:
         ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of(np.fromiter(map(len, ids), np.int64))
 
+    def _in_lines(self, words: pa.Array) -> Encoded:
+        """Words of letters alone cost half as much in lines, if the vocabulary marks exactly one end in each."""
+        if self._last_ids and len(words):
+            lines = pa.ListArray.from_arrays([*range(0, len(words), _WORDS_IN_A_LINE), len(words)], words)
+            ids, _ = self.whole(pc.binary_join(lines, b" "))
+            ends = np.flatnonzero(np.isin(ids, self._last_ids)) + 1
+            if len(ends) == len(words):
+                return ids, np.concatenate([[0], ends])
+        return self.whole(words)
+
     def by_word(self, texts: pa.Array) -> Encoded:
         words = _WordsAndStops(texts)
         numbers, vocabulary = words.numbered()
@@ -88,8 +101,12 @@ class _Encoder:
         entries = np.full(len(vocabulary) + 1, -1)
         entries[wanted] = np.arange(len(wanted))
         new = np.flatnonzero(entries[:-1] < 0)
+        is_plain = np.array([word.decode(errors="replace").isalpha() for word in vocabulary.take(new).tolist()], bool)
+        plain, others = new[is_plain], new[~is_plain]
+        new = np.concatenate([plain, others])
         entries[new] = len(self._words) + np.arange(len(new))
-        ids, bounds = _joined([self._known, self.whole(vocabulary.take(new))])
+        encoded = self._in_lines(vocabulary.take(plain)), self.whole(vocabulary.take(others))
+        ids, bounds = _joined([self._known, *encoded])
         if len(self._words) < _REMEMBERED_WORDS and self._words.nbytes < 32 * _REMEMBERED_WORDS:
             self._words, self._known = pa.concat_arrays([self._words, vocabulary.take(new)]), (ids, bounds)
         firsts, ends = bounds[entries[:-1]], bounds[entries[:-1] + 1]

@@ -6,6 +6,7 @@ from fractions import Fraction
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tokenizers
 from hypothesis import given, settings
@@ -28,6 +29,11 @@ def tokenizer():
     return Tokenizer(vocabulary(), END_ID, by_word=True)
 
 
+@pytest.fixture(scope="module")
+def plain_tokenizer():
+    return tokenizers.Tokenizer.from_file(str(vocabulary()))
+
+
 def plain_ids(texts, name=VOCABULARY):
     library = tokenizers.Tokenizer.from_file(str(vocabulary(name)))
     return [[*library.encode(text or "", add_special_tokens=False).ids, END_ID] for text in texts]
@@ -150,6 +156,14 @@ def test_awkward_texts_get_the_ids_of_the_plain_tokenizer(spark, name, by_word):
     assert [np.frombuffer(ids, "<u2").tolist() for _, ids in encoded] == plain_ids(texts, name)
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.text(st.characters(categories=["L"]), max_size=4) | st.sampled_from(["İs", "a1", "\xa0"])))
+def test_words_of_any_script_get_their_own_ids_when_encoded_in_lines(tokenizer, plain_tokenizer, words):
+    encoded = tokenizer._encode(pa.array(["", *words], pa.binary())).to_pylist()[1:]
+    expected = [[*plain_tokenizer.encode(word, add_special_tokens=False).ids, END_ID] for word in words]
+    assert [np.frombuffer(ids, tokenizer.id_type).tolist() for ids in encoded] == expected
+
+
 def test_a_tokenizer_that_keeps_white_space_cannot_go_word_by_word(spark):
     wrong = Tokenizer(vocabulary("byte_bpe_50k.json"), END_ID, by_word=True)
     with pytest.raises(Exception, match="turn by_word off"):

@@ -94,8 +94,8 @@ def assemble_snapshot(
         return stack([empty_frame(spark, TABLES[name].schema), *joined]).select(TABLES[name].schema.names)
 
     with target.publishing() as draft:
-        unfinished = Snapshot(spark, draft, source.as_of)
-        in_parallel(spark, lambda name: write_table(assembled(name), name, unfinished.location(name)), TABLES)
+        built = Snapshot(spark, draft, source.as_of)
+        in_parallel(spark, lambda name: write_table(assembled(name), name, built.location(name), built.as_of), TABLES)
         record_snapshot(draft, source.as_of, server or source.server)
     return Snapshot(spark, target)
 

@@ -138,7 +138,7 @@ class _Load:
     def _write(self, name: str, rows: DataFrame) -> list[str]:
         load = self._history.table_folder(name) / self._folder_name
         with load.publishing() as draft:
-            write_table(rows, name, draft)
+            write_table(rows, name, draft, self._copy.as_of)
         return _parts_in(load, name)
 
 

@@ -83,7 +83,7 @@ class _Prune:
         return ledger
 
     def _write(self, name: str, rows: DataFrame) -> DataFrame:
-        write_table(rows, name, self._pruned.location(name))
+        write_table(rows, name, self._pruned.location(name), self._pruned.as_of)
         return self._pruned.table(name)
 
     def _expire_deletions(self, holders: DataFrame) -> DataFrame:

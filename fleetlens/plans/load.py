@@ -71,28 +71,33 @@ def queue_backlog(spark: SparkSession, source: Source, *, days: int = 1) -> Data
 
 
 def daily_throughput(spark: SparkSession, source: Source, *, days: int = 21) -> DataFrame:
-    """What the server took in and how long it worked, for each recent day on which it processed files."""
+    """What the server took in and how long it worked, for each recent day on which it processed files.
+
+    Of a snapshot that is divided by time, it reads only the recent files of all five tables.
+    """
     snapshot = open_snapshot(spark, source)
     period = Period(snapshot.days_ago(days))
 
     def daily(rows: DataFrame, time: str, *measures: str) -> DataFrame:
-        return rows.where(period.contains(time)).groupBy(F.expr(f"date({time}) AS day")).agg(*map(F.expr, measures))
+        return rows.groupBy(F.expr(f"date({time}) AS day")).agg(*map(F.expr, measures))
 
+    runs = snapshot.dated("task_executions", period)
     work = daily(
-        snapshot.table("task_executions").withColumn("on_files", starts_with_any("task_name", "ProcessFileInstances")),
+        runs.withColumn("on_files", starts_with_any("task_name", "ProcessFileInstances")),
         "execution_time",
         "sum(coalesce(output_size, 0)) FILTER (WHERE on_files) AS fo_processed",
         "sum(coalesce(duration_ms, 0)) FILTER (WHERE on_files) AS fo_ms",
         "sum(duration_ms) AS task_ms",
     )
     arrivals = snapshot.received(period)
+    file_rules = snapshot.dated("holder_rows", period).where("source_table = 'file_rules'")
     return align(
         work.where("fo_processed IS NOT NULL"),
         "day",
         daily(arrivals, "date_created", "count(*) AS event_total", "count(DISTINCT host_id) AS event_hosts"),
-        daily(snapshot.table("antibodies"), "creation_date", "count(*) AS files_created"),
-        daily(snapshot.table("antibody_instances"), "date_created", "count(*) AS instances_created"),
-        daily(snapshot.side_table("file_rules"), "row_date", "count(*) AS file_rules_created"),
+        daily(snapshot.dated("antibodies", period), "creation_date", "count(*) AS files_created"),
+        daily(snapshot.dated("antibody_instances", period), "date_created", "count(*) AS instances_created"),
+        daily(file_rules, "row_date", "count(*) AS file_rules_created"),
     ).select(
         "day",
         "fo_processed",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators.frames import align, literal_frame, stack
 from fleetlens.operators.joins import Lookup, enrich
 from fleetlens.session import in_parallel
+from fleetlens.sources.file_counts import losses
 from fleetlens.sources.footers import file_findings
 from fleetlens.sources.schemas import TABLES
 from fleetlens.sources.snapshot import Snapshot, Source, open_snapshot
@@ -62,16 +63,19 @@ def snapshot_file_audit(spark: SparkSession, source: Source) -> DataFrame:
     """How much of each table lies in damaged files, from their footers alone, and the first such fault by name.
 
     Other queries stop at the first fault. This one tells a single bad file from a table that must be copied again.
-    The rows of a file without a readable footer are unknown, and are not counted.
+    A file that is lost or has no readable footer is damaged, but its rows are unknown and are not counted.
     """
     snapshot = open_snapshot(spark, source)
 
     def audit(name: str) -> DataFrame:
-        return file_findings(snapshot.unchecked(name, TABLES[name].schema), name).selectExpr(
+        table = snapshot.unchecked(name, TABLES[name].schema)
+        lost = losses(table, name, snapshot.written_files(name))
+        present = file_findings(table, name).selectExpr("*", "1L AS files")
+        return stack([present, literal_frame(spark, lost, "file string, files bigint, fault string")]).selectExpr(
             f"'{name}' AS table_name",
             "coalesce(sum(row_count) FILTER (WHERE fault IS NULL), 0) AS sound_rows",
             "coalesce(sum(row_count) FILTER (WHERE fault IS NOT NULL), 0) AS damaged_rows",
-            "count(fault) AS damaged_files",
+            "coalesce(sum(files) FILTER (WHERE fault IS NOT NULL), 0) AS damaged_files",
             "min_by(fault, file) FILTER (WHERE fault IS NOT NULL) AS first_fault",
         )
 

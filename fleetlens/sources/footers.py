@@ -2,7 +2,8 @@
 
 Spark reads a column that a file lacks as null, so one damaged file would silently take its rows out of every filter.
 The check follows a frame's plan down to its scans. It thus holds for views and catalog tables as it does for
-folders, and does not expect partition columns in the files.
+folders, and does not expect partition columns in the files. A file that lies beside a table's partitions rather than
+in one is a fault too, since Spark passes over it without a word.
 """
 
 import json
@@ -43,11 +44,20 @@ _COMPARED_TYPES = {*_TYPE_NAMES.values(), "timestamp_ntz", "struct"}
 
 
 class _Scan(NamedTuple):
-    """The URIs of some files, their total size, and the path and type of each column that is read from them."""
+    """The URIs of some files, their total size, and the path and type of each column that is read from them.
+
+    ``folders`` are the columns that Spark takes from the files' paths instead.
+    """
 
     files: tuple[str, ...]
     size: int
     columns: tuple[tuple[str, str], ...]
+    folders: tuple[str, ...]
+
+
+def data_files(frame: DataFrame) -> list[str]:
+    """The URIs of the Parquet files behind a frame."""
+    return [uri for scan in _scans(frame) for uri in scan.files]
 
 
 def file_findings(frame: DataFrame, table: str) -> DataFrame:
@@ -78,7 +88,10 @@ def _scans(frame: DataFrame) -> Iterator[_Scan]:
             # As one text, the listing takes one call into the JVM rather than one for each file.
             files = [uri for uri in strings.join(" ", index.inputFiles()).split(" ") if re.search("/[^_/][^/]*$", uri)]
             schema = StructType.fromJson(json.loads(leaf.requiredSchema().json()))
-            yield _Scan(tuple(sorted(files)), index.sizeInBytes(), tuple(_column_paths(schema)))
+            # A catalog may keep a partition anywhere.
+            is_discovered = leaf.tableIdentifier().isEmpty() and index.getClass().getSimpleName() == "InMemoryFileIndex"
+            folders = tuple(index.partitionSchema().fieldNames()) if is_discovered else ()
+            yield _Scan(tuple(sorted(files)), index.sizeInBytes(), tuple(_column_paths(schema)), folders)
 
 
 def _column_paths(schema: StructType, parent: str = "") -> Iterator[tuple[str, str]]:
@@ -93,7 +106,7 @@ def _column_paths(schema: StructType, parent: str = "") -> Iterator[tuple[str, s
 
 def _findings(spark: SparkSession, scan: _Scan, table: str) -> DataFrame:
     """Executors share the files among them. Those that only Hadoop can open are left to the application's threads."""
-    examine = _examiner(table, scan.columns)
+    examine = _examiner(table, scan.columns, scan.folders)
 
     def locate(uri: str) -> tuple[FileSystem, str]:
         return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
@@ -133,7 +146,9 @@ def _footer_bytes(file: Location) -> bytes:
     return file.read_end(int.from_bytes(ending[:4], "little") + 8) if ending[4:] == b"PAR1" else ending
 
 
-def _examiner(table: str, wanted: tuple[tuple[str, str], ...]) -> Callable[[str, pa.NativeFile], tuple]:
+def _examiner(
+    table: str, wanted: tuple[tuple[str, str], ...], folders: tuple[str, ...]
+) -> Callable[[str, pa.NativeFile], tuple]:
     """The test of one file. As a closure it travels with its task, so executors need only PyArrow."""
 
     def type_name(column: pq.ColumnSchema) -> str:
@@ -149,6 +164,9 @@ def _examiner(table: str, wanted: tuple[tuple[str, str], ...]) -> Callable[[str,
             footer = pq.read_metadata(content)
         except (OSError, pa.ArrowInvalid) as error:
             return file, None, f"table {table} has a file that cannot be read as Parquet, {file}: {error}"
+        for name in folders:
+            if f"/{name.lower()}=" not in unquote(file).lower():
+                return file, footer.num_rows, f"table {table} is divided by {name}, but {file} is in no such folder"
         types = {}
         for column in map(footer.schema.column, range(footer.num_columns)):
             path = column.path.lower()

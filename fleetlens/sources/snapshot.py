@@ -20,7 +20,9 @@ from fleetlens.operators.frames import empty_frame
 from fleetlens.operators.joins import input_bytes
 from fleetlens.period import Period
 from fleetlens.session import in_parallel
+from fleetlens.sources.age_bands import DATED_BY, band_column, dated_in
 from fleetlens.sources.event_days import DAY_COLUMNS, EVENT_LOG, FOLDER_COLUMNS, RECEIVED_DAY, occurred_in, received_in
+from fleetlens.sources.file_counts import losses, recorded_files
 from fleetlens.sources.footers import first_fault
 from fleetlens.sources.schemas import TABLES
 from fleetlens.storage.location import Location, PathLike
@@ -53,7 +55,8 @@ class Snapshot:
     code lists and file profiles, and is the way to choose ``as_of``. Otherwise that is the time which the folder
     records, or else the one in ``FLEETLENS_AS_OF``. It is never guessed, since purge cutoffs depend on it.
 
-    The first use of a table checks the footer of every one of its files, so no query runs over a damaged table.
+    The first use of a table checks the footer of every one of its files, and that none which was written is gone.
+    So no query runs over a damaged table.
     """
 
     def __init__(self, spark: SparkSession, folder: PathLike, as_of: datetime | None = None):
@@ -135,6 +138,10 @@ class Snapshot:
         """Like :meth:`events`, for those that reached the server in a period, however late."""
         return _declared_only(received_in(self.stored(EVENT_LOG), period), EVENT_LOG)
 
+    def dated(self, name: str, period: Period) -> DataFrame:
+        """The rows of a table that date from a period. Older files are not read if it is stored in bands of age."""
+        return _declared_only(dated_in(self.stored(name), name, period), name)
+
     def side_table(self, *names: str) -> DataFrame:
         """The rows of these side tables, out of ``holder_rows``."""
         return self.table("holder_rows").where(F.col("source_table").isin(*names))
@@ -184,8 +191,14 @@ class Snapshot:
         table = self.unchecked(name, schema)
         if fault := first_fault(table, name):
             raise SnapshotError(fault)
+        if lost := losses(table, name, self.written_files(name)):
+            raise SnapshotError(lost[0].fault)
         return table
 
+    def written_files(self, name: str) -> dict[str, int]:
+        """How many files each folder of a table should have, if that was recorded."""
+        return recorded_files(self.location(name))
+
     def unchecked(self, name: str, schema: StructType) -> DataFrame:
         """Like :meth:`checked`, without a look into the files."""
         if not self.has(name):
@@ -227,13 +240,16 @@ class CatalogSnapshot(Snapshot):
     def undeclared(self, name: str) -> DataFrame:
         return self.spark.table(self._prefix + name)
 
+    def written_files(self, name: str) -> dict[str, int]:
+        return {}
+
     def unchecked(self, name: str, schema: StructType) -> DataFrame:
         if not self.has(name):
             raise SnapshotError(f"table {self._prefix}{name} is missing from the catalog")
         table = self.undeclared(name)
         _check_columns(self._prefix + name, schema, table.schema)
-        is_by_day = name == EVENT_LOG and set(DAY_COLUMNS) <= set(table.columns)
-        return table.select(*map(exact_column, schema.names), *(DAY_COLUMNS if is_by_day else ()))
+        dividing = _dividing_columns(name)
+        return table.select(*map(exact_column, schema.names), *(dividing if {*dividing} <= {*table.columns} else ()))
 
 
 class HistorySnapshot(Snapshot):
@@ -262,6 +278,16 @@ class HistorySnapshot(Snapshot):
     def has(self, name: str) -> bool:
         return name in self.record.get("parts", ())
 
+    def written_files(self, name: str) -> dict[str, int]:
+        """Only the parts in use count, since superseded ones may have been removed."""
+        parts = set(self.record["parts"][name])
+        return {
+            f"{load}/{folder}": files
+            for load in {part.partition("/")[0] for part in parts}
+            for folder, files in recorded_files(self.table_folder(name) / load).items()
+            if load in parts or f"{load}/{folder}".rstrip("/") in parts
+        }
+
     def unchecked(self, name: str, schema: StructType) -> DataFrame:
         if not self.has(name):
             raise SnapshotError(f"table {name} is missing from {self.folder}")
@@ -297,6 +323,13 @@ def _scan(reader: DataFrameReader, paths: Sequence[Location], name: str, schema:
     return log if set(FOLDER_COLUMNS) <= set(log.columns) else log.drop(RECEIVED_DAY)
 
 
+def _dividing_columns(name: str) -> Sequence[str]:
+    """What a table that is divided by time has beyond its declared columns."""
+    if name in DATED_BY:
+        return [band_column(name)]
+    return DAY_COLUMNS if name == EVENT_LOG else []
+
+
 def _declared_only(table: DataFrame, name: str) -> DataFrame:
     """Drop the partition columns, which Spark adds to any schema that it is given."""
     partitions = set(table.columns) - set(TABLES[name].schema.names)

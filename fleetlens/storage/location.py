@@ -63,6 +63,9 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._files.isDirectory(self._path)
+
     def require_absent(self) -> None:
         if self.exists():
             raise FileExistsError(f"{self} already exists")
@@ -75,8 +78,17 @@ class Location:
 
     def glob(self, pattern: str) -> list[Self]:
         """The entries of this folder whose names match, in order; none if the folder is missing."""
-        found = self._files.globStatus((type(self)(self.spark, self.pattern) / pattern)._path) or []
-        return [self / name for name in sorted(status.getPath().getName() for status in found)]
+        return [self / name for name in sorted(status.getPath().getName() for status in self._matches(pattern))]
+
+    def find(self, pattern: str) -> list[str]:
+        """The URIs below this folder that match, at any depth. As one text, they take one call into the JVM."""
+        if not (found := self._matches(pattern)):
+            return []
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        return getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
+
+    def _matches(self, pattern: str):
+        return self._files.globStatus((type(self)(self.spark, self.pattern) / pattern)._path) or []
 
     def read_text(self) -> str:
         with closing(self._files.open(self._path)) as stream:

@@ -28,7 +28,7 @@ def pruned(spark, fleet, tmp_path_factory):
 
 def stored_by_day(spark, source, folder):
     divided = Snapshot(spark, folder)
-    write_table(Snapshot(spark, source).events(), LOG, divided.location(LOG))
+    write_table(Snapshot(spark, source).events(), LOG, divided.location(LOG), AS_OF)
     return divided
 
 

@@ -73,6 +73,30 @@ def test_a_declared_column_may_be_a_partition_column(spark, tmp_path):
     assert rows_of(Snapshot(spark, tmp_path).side_table("file_rules"), "antibody_id") == [(3,)]
 
 
+def test_a_file_beside_the_partitions_is_refused_rather_than_passed_over(spark, snapshot_of):
+    source, rows = snapshot_of(), arrow_table("holder_rows", [{"source_table": "file_rules"}])
+    table = write_files(source, "holder_rows", pa.concat_tables([rows] * 2))
+    pq.write_to_dataset(rows, table, ["source_table"])
+    assert Snapshot(spark, source).unchecked("holder_rows", TABLES["holder_rows"].schema).count() == 1
+    with pytest.raises(SnapshotError, match=r"divided by source_table, but .*000\.parquet is in no such folder"):
+        Snapshot(spark, source).table("holder_rows")
+    damaged = snapshot_file_audit(spark, source).where("damaged_files > 0")
+    assert rows_of(damaged.drop("first_fault")) == [("holder_rows", 1, 2, 1)]
+
+
+def test_a_catalog_may_keep_a_partition_in_a_folder_of_any_name(spark, tmp_path):
+    elsewhere = write_files(tmp_path, "elsewhere", NAMES)
+    columns = "filename_id bigint, filename_ci string, site int"
+    spark.sql(f"CREATE TABLE sites ({columns}) USING parquet PARTITIONED BY (site) LOCATION '{tmp_path / 'sites'}'")
+    try:
+        spark.sql(f"ALTER TABLE sites ADD PARTITION (site = 1) LOCATION '{elsewhere}'")
+        spark.table("sites").where("site = 1").createOrReplaceTempView("sites_filenames")
+        assert rows_of(CatalogSnapshot(spark, "sites_", AS_OF).table("filenames")) == [(1, "a.exe")]
+    finally:
+        spark.catalog.dropTempView("sites_filenames")
+        spark.sql("DROP TABLE sites")
+
+
 def test_a_folder_without_files_is_no_empty_table(spark, tmp_path):
     write_files(tmp_path, "filenames")
     with pytest.raises(SnapshotError, match="filenames .* has no data"):

@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.arrays import binary_array, bounds_of, columns, flat_bytes, run_bounds
-from fleetlens.llm.tasks import Batches, arrow_function, map_batches, map_groups
+from fleetlens.llm.arrays import binary_array, bounds_of, columns, flat_bytes, ranges, run_bounds
+from fleetlens.llm.tasks import Batches, map_batches, map_groups
 from fleetlens.llm.tokens import Tokenizer
 from fleetlens.operators.frames import literal_frame
 from fleetlens.operators.joins import NullSafeLookup, enrich, shuffle_partitions
@@ -31,6 +31,7 @@ from fleetlens.storage.scratch import materialize
 
 _COPIES_AT_ONCE = 2**20
 
+_DEALT = "task long, queue long, ahead long, row_no long"
 _PLACE = ("start", "length", "sequence_id", "offset")
 _PIECES = (
     "doc_id long, source string, doc_tokens long, start long, length long, sequence_id long, offset long, ids binary"
@@ -56,6 +57,24 @@ class Queues(NamedTuple):
         rounds = self.round_of(queue, token)
         return sum(self.sent_after(rounds)[:queue]) + token + sum(self.sent_after(rounds - 1)[queue + 1 :])
 
+    def stretches(self, queue: int, tokens: np.ndarray, size: int) -> np.ndarray:
+        """In which stretch of ``size`` tokens of the stream each of some tokens of a queue lies.
+
+        A queue is served in order, so the tokens between two of one stretch need no position of their own.
+        """
+        ordered, places = np.unique(tokens, return_inverse=True)
+        found = np.empty_like(ordered)
+        found[[0, -1]] = [self.position(queue, token) // size for token in ordered[[0, -1]].tolist()]
+        spans = [(0, len(ordered) - 1)]
+        while spans:
+            low, high = spans.pop()
+            if found[low] == found[high]:
+                found[low:high] = found[low]
+            elif (middle := (low + high) // 2) > low:
+                found[middle] = self.position(queue, int(ordered[middle])) // size
+                spans += [(low, middle), (middle, high)]
+        return found[places]
+
 
 class DeficitRoundRobin:
     """The scheduler as it stands after the first ``position`` tokens of the stream."""
@@ -153,15 +172,7 @@ class MixturePacker:
         piece = F.shiftright("draw", 62 - shuffle_partitions(docs.sparkSession).bit_length())
         counted = queued.selectExpr("row_no", "queue", "draw", "doc_tokens", "doc_tokens AS ahead")
         lined_up = over_preceding(counted, ["queue"], ["draw", "row_no"], piece, ahead=F.sum).fillna(0, ["ahead"])
-        task_tokens = self.window * self.windows_per_task
-
-        @arrow_function("long")
-        def task_of(queue: pa.Array, token: pa.Array) -> pa.Array:
-            positions = map(queues.position, queue.to_pylist(), token.to_pylist())
-            return pa.array([position // task_tokens for position in positions], pa.int64())
-
-        tasks = F.sequence(task_of("queue", "ahead"), task_of("queue", F.expr("ahead + doc_tokens - 1")))
-        dealt = lined_up.withColumn("tasks", tasks).selectExpr("explode(tasks) AS task", "queue", "ahead", "row_no")
+        dealt = map_batches(lined_up.drop("draw"), partial(self._deal, queues), _DEALT)
         schema = ", ".join(f"{name} long" for name in ("row_no", *_PLACE))
         return map_groups(dealt, ["task"], ["queue", "ahead"], partial(self._fill_windows, queues), schema)
 
@@ -181,6 +192,18 @@ class MixturePacker:
         weights = [weight for _, weight in queues]
         return named, Queues([size for size, _ in queues], [self.window * weight for weight in weights], sum(weights))
 
+    def _deal(self, queues: Queues, batches: Batches) -> Batches:
+        """Give each document to every task from the one that sends its first token to the one that sends its last."""
+        task_tokens = self.window * self.windows_per_task
+        for batch in batches:
+            queue_of, ahead, sizes, row_no = columns(batch.sort_by("queue"), "queue", "ahead", "doc_tokens", "row_no")
+            for own in (np.arange(start, stop) for start, stop in pairwise(run_bounds(queue_of))):
+                ends = np.concatenate([ahead[own], ahead[own] + sizes[own] - 1])
+                first, last = queues.stretches(int(queue_of[own[0]]), ends, task_tokens).reshape(2, -1)
+                tasks, doc = ranges(first, last - first + 1), np.repeat(own, last - first + 1)
+                dealt = {"task": tasks, "queue": queue_of[doc], "ahead": ahead[doc], "row_no": row_no[doc]}
+                yield pa.record_batch(dealt)
+
     def _fill_windows(self, queues: Queues, batch: pa.RecordBatch, bounds: np.ndarray) -> Batches:
         """Run the scheduler over each task's windows, and cut its queues wherever a window or a document ends."""
         for rows in (batch[start:stop] for start, stop in pairwise(bounds)):

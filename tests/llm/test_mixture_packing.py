@@ -17,7 +17,7 @@ from fleetlens.llm.queries import END_ID, VOCABULARY, VOCABULARY_VARIABLE, mixed
 from fleetlens.llm.tokens import Tokenizer
 from fleetlens.operators.frames import literal_frame
 from tests.llm.support import prose, with_clashes
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 
 def vocabulary(name=VOCABULARY):
@@ -78,6 +78,32 @@ def test_a_scheduler_that_starts_anywhere_continues_the_one_stream(drawn, window
             assert scheduler.fill(window) == [stream[:end].count(number) for number in range(len(sizes))]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(1, 40), st.integers(1, 30)), min_size=1, max_size=5), st.data())
+def test_tokens_in_any_order_are_found_in_their_stretches_of_the_stream(drawn, data):
+    sizes, weights = zip(*drawn)
+    window, stretch = data.draw(st.integers(1, 16)), data.draw(st.integers(1, 50))
+    stream = np.array(stream_by_brute_force(sizes, weights, window))
+    queues = Queues(list(sizes), [window * weight for weight in weights], sum(weights))
+    for queue, size in enumerate(sizes):
+        tokens = np.array(data.draw(st.lists(st.integers(0, size - 1), min_size=1)))
+        expected = np.flatnonzero(stream == queue)[tokens] // stretch
+        assert queues.stretches(queue, tokens, stretch).tolist() == expected.tolist()
+
+
+def test_stretches_are_exact_where_the_credits_outgrow_64_bits():
+    sizes = [3 * 10**13, 10**13 + 7, 12345]
+    queues, tokens = Queues(sizes, [4096 * size for size in sizes], sum(sizes)), 10**13 - 40_000 * np.arange(500)
+    expected = [queues.position(1, token) // 2**22 for token in tokens.tolist()]
+    assert queues.stretches(1, tokens, 2**22).tolist() == expected and len(set(expected)) > 15
+
+
+def test_no_task_needs_two_python_workers_at_once(spark, tokenizer):
+    """Workers are reused, so each that an executor ever starts comes to hold a tokenizer."""
+    plan = plan_of(MixturePacker().pack(documents(spark, [(1, "web", "some words")]), tokenizer))
+    assert "EvalPython" not in plan and max(stage.count("MapInArrow") for stage in plan.split("Exchange")) == 1
+
+
 def test_the_corpus_is_packed_whole_and_every_window_has_its_mixture(spark, corpus, corpus_texts):
     pieces = mixed_windows(spark, corpus).collect()
     doc_ids, texts = zip(*corpus_texts)

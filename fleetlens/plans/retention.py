@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.numbers import has_mask
 from fleetlens.functions.times import instant
 from fleetlens.operators.frames import align, literal_frame, stack
+from fleetlens.period import Period
 from fleetlens.plans.hosts import inventory_sizes
 from fleetlens.plans.settings import settings_of
 from fleetlens.plans.vocabulary import UNINSTALLED_MASK, UNSET_TIME
@@ -125,7 +126,9 @@ def event_size_retention(spark: SparkSession, source: Source) -> DataFrame:
 
 def first_recent_event_id(snapshot: Snapshot) -> int | None:
     """The lowest id among events received after the cutoff. Dependent records below it go with the aged events."""
-    recent = snapshot.events().where(F.col("date_created") > instant(settings_of(snapshot).event_cutoff))
+    if (cutoff := settings_of(snapshot).event_cutoff) is None:
+        return None
+    recent = snapshot.received(Period(cutoff)).where(F.col("date_created") > instant(cutoff))
     return recent.agg(F.min("event_id")).first()[0]
 
 

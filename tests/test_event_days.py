@@ -8,11 +8,12 @@ import pytest
 from fleetlens.jobs.nightly_prune import nightly_prune_run
 from fleetlens.period import Period
 from fleetlens.plans.load import daily_throughput
+from fleetlens.plans.retention import first_recent_event_id
 from fleetlens.plans.unapproved import unapproved_candidates
 from fleetlens.queries import QUERIES
 from fleetlens.sinks.tables import write_table
 from fleetlens.sources.snapshot import CatalogSnapshot, Snapshot, SnapshotError
-from tests.support import AS_OF, ago, assert_as_expected, events, rows_of, rows_scanned, scans_in
+from tests.support import AS_OF, ago, assert_as_expected, events, rows_of, rows_scanned, scans_in, standard_lookups
 
 LOG = "agent_events"
 WEEK, THREE_WEEKS = Period.ending(AS_OF, 7), Period(ago(days=21))
@@ -73,6 +74,19 @@ def test_a_catalog_table_over_a_divided_log_is_read_by_day_too(spark, pruned):
     assert rows_scanned(week, LOG) == week.count()
 
 
+def test_the_boundary_of_aged_events_is_found_without_their_files(spark, snapshot_of, tmp_path):
+    ages = [(30, 30), (7, 7), (20, 6), (5, 5)]
+    log = events(*({"event_time": ago(days=occurred), "date_created": ago(days=arrived)} for occurred, arrived in ages))
+    source = snapshot_of(agent_events=log, server_lookups=standard_lookups(PurgeEventLogPeriod=7 * 86400))
+    settings = Snapshot(spark, source).table("server_lookups")
+    divided = stored_by_day(spark, source, tmp_path / "divided").replacing("server_lookups", settings)
+    assert divided.events().count() == len(ages)
+    # Once the footers are checked, the test spoils the oldest file, so that any read of it would fail.
+    (oldest,) = (tmp_path / "divided").glob(f"*/event_day={ago(days=30):%F}/*/*.parquet")
+    oldest.write_bytes(bytes(oldest.stat().st_size))
+    assert first_recent_event_id(divided) == 3
+
+
 def test_no_event_is_lost_whatever_its_clocks_say(spark, snapshot_of, tmp_path):
     edges = [ago(days=days, microseconds=shift) for days in (22, 21, 7, 0) for shift in (0, 1)]
     times = [None, datetime(1900, 1, 1), datetime(9999, 12, 31), *edges]

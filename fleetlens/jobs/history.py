@@ -3,7 +3,8 @@
 A load never changes a file. It writes the parts of tables that it alters into new folders, and then publishes one
 record that names the current folder of every part. Until then readers see the load before, and a load that stops
 has changed nothing. The log has a part for each day and kind of arrival, so a load rewrites the newest days and the
-small files of late events, however long the history has grown. Every other table is one part.
+small files of late events, however long the history has grown. An undivided table that only gains rows, as the
+dictionaries do, gains a part with just those. Any other change to a table makes it one new part.
 """
 
 import json
@@ -21,6 +22,7 @@ from fleetlens.operators.grouping import first_faulty_key
 from fleetlens.operators.joins import fits_broadcast
 from fleetlens.session import in_parallel
 from fleetlens.sinks.tables import write_table
+from fleetlens.sources.age_bands import DATED_BY
 from fleetlens.sources.event_days import ARRIVAL, EVENT_DAY, EVENT_LOG, day_folder, with_days
 from fleetlens.sources.schemas import TABLES
 from fleetlens.sources.snapshot import HistorySnapshot, Snapshot, SnapshotError
@@ -30,6 +32,9 @@ _LEDGER = (
     "load_no int, table_name string, inserted_rows bigint, updated_rows bigint, retained_rows bigint, row_count bigint"
 )
 
+# A table that has grown to this many parts is written whole by the next load that adds to it.
+MAX_PARTS = 32
+
 
 class _Merged(NamedTuple):
     """The folders that hold a table after a load, and what became of its rows if it has a key."""
@@ -129,6 +134,9 @@ class _Load:
         counts = (changes.inserted, changes.updated, old.count() - changes.matched)
         if not (altered := {*changes.entered_parts, *changes.left_parts}):
             return _Merged(parts, *counts)
+        if name not in (EVENT_LOG, *DATED_BY) and not changes.updated and len(parts) < MAX_PARTS:
+            inserted = rows.join(old.select(key), key, "left_anti").select(rows.columns)
+            return _Merged(parts + self._write(name, inserted), *counts)
         # A row of the copy that lies in no altered part is stored there already.
         is_altered = F.col("part").isin(sorted(altered))
         retained = old.where(is_altered).join(rows.select(key), key, "left_anti")

@@ -63,6 +63,32 @@ def test_a_load_inserts_updates_and_retains_and_rewrites_only_the_days_it_alters
     assert sum(f"/{LOG}/" in str(unused) for unused in superseded_folders(again)) == 3 + 5
 
 
+def test_a_dictionary_that_only_grows_gains_a_part_until_it_has_too_many(spark, snapshot_of, tmp_path, monkeypatch):
+    monkeypatch.setattr("fleetlens.jobs.history.MAX_PARTS", 2)
+    folder, paths, names = tmp_path / "history", {}, {}
+
+    def part_sizes_after(new_paths, new_names):
+        copy = snapshot_of(
+            pathnames=[{"pathname_id": key, "pathname": text} for key, text in new_paths.items()],
+            filenames=[{"filename_id": key, "filename_ci": text} for key, text in new_names.items()],
+        )
+        merge_snapshot(Snapshot(spark, copy), folder, "alpha")
+        paths.update(new_paths)
+        names.update(new_names)
+        history = open_snapshot(spark, folder)
+        assert rows_of(history.table("pathnames"), "pathname_id", "pathname") == sorted(paths.items())
+        assert rows_of(history.table("filenames")) == sorted(names.items())
+        return [
+            [history.read_parts(table, [part]).count() for part in history.record["parts"][table]]
+            for table in ("pathnames", "filenames")
+        ]
+
+    assert part_sizes_after({1: "a", 2: "b", 5: None}, {1: "a.exe"}) == [[3], [1]]
+    assert part_sizes_after({2: "b", 3: "c", 5: None}, {1: "A.exe", 2: "b.exe"}) == [[3, 1], [2]]
+    assert part_sizes_after({3: "c", 6: "d"}, {3: "c.exe"}) == [[5], [2, 1]]
+    assert part_sizes_after({}, {3: "C.exe"}) == [[5], [3]]
+
+
 def test_reports_look_back_further_than_the_last_copy(spark, small_fleet, tmp_path):
     whole = Snapshot(spark, small_fleet)
     older = whole.replacing(LOG, whole.received(Period(ago(days=25), ago(days=4))))

@@ -9,8 +9,11 @@ pick equal anchors. Consecutive windows mostly pick the same one, and the bytes
 3. The fragments of an anchor meet in one enhanced suffix array, whose interval tree gives the maximal repeats.
 4. If an anchor has too many different fragments for one task, they are cut shorter and filed under longer keys.
 
-Hashes only decide where bytes go. What is removed is decided by comparing them. To list the repeats at their full
-length, the places where they begin go on into a :class:`~fleetlens.llm.repeat_tree.RepeatTree`.
+Hashes only decide where bytes go. What is removed is decided by comparing them.
+
+To list the repeats at their full length, only the places where they begin are needed. Fragments are then known by
+64-bit digests, and bytes are fetched only for anchors with different fragments: inside a copied passage, no repeat
+begins. The places go on into a :class:`~fleetlens.llm.repeat_tree.RepeatTree`.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,10 +25,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.arrays import columns, flat_bytes, owners, run_bounds, slices, text_slices
-from fleetlens.llm.repeat_tree import RepeatTree
-from fleetlens.llm.suffix_array import Repeats, maximal_repeats, window_hashes
+from fleetlens.llm.arrays import columns, flat_bytes, mix, octets, owners, ranges, run_bounds, slices, text_slices
+from fleetlens.llm.repeat_tree import RepeatTree, StoredTexts, byte_before_and_prefix
+from fleetlens.llm.suffix_array import DIVERSE, Repeats, maximal_repeats, possible_starts, window_hashes
 from fleetlens.llm.tasks import Batches, map_batches, map_groups
+from fleetlens.operators.bloom import possible_matches
 from fleetlens.operators.frames import stack
 from fleetlens.operators.joins import Lookup, enrich
 from fleetlens.storage.scratch import materialize, materialize_only
@@ -33,6 +37,10 @@ from fleetlens.storage.scratch import materialize, materialize_only
 # A place in the corpus, in corpus order. The variant, a hash of the text, tells apart rows that share an id.
 _PLACE = ["doc_id", "variant", "start"]
 
+# What tells fragments apart without their bytes, and a window of such a fragment, whose hash is its node.
+_CONTENT = ["bucket", "digest"]
+_WINDOW = "bucket long, digest long, offset long, left long, node long"
+
 _FRAGMENT_BYTES_AT_ONCE = 2**22
 
 
@@ -40,7 +48,7 @@ class _Level(NamedTuple):
     """Fragments of one size: all ``occurrences``, the ``distinct`` ones, and those that are ``sorted`` uncut.
 
     A fragment has its ``bucket``, ``bytes`` and place, the ``lead`` from its start to its anchor, and the ``copies``
-    that it stands for. An occurrence also has an ``origin``: the start of the fragment that it was cut from.
+    that it stands for.
     """
 
     occurrences: DataFrame
@@ -109,22 +117,50 @@ class RepeatDedup:
         return self._tree(docs).occurrences().selectExpr(*first, "length", "doc_id", "start")
 
     def _tree(self, docs: DataFrame) -> RepeatTree:
-        """Wherever a repeat of the corpus begins, one of the fragments begins too."""
-        texts, found = _texts(docs), []
-        # What is found in a fragment holds for all its copies, and so for the longer fragments they were cut from.
-        for level in reversed(list(self._levels(texts))):
-            scanned = self._scan(level, self._beginnings, "doc_id long, variant int, start long, offset long")
-            in_bytes = stack([scanned, *found]).join(level.distinct, _PLACE).select("bytes", "offset")
-            in_all = enrich(level.occurrences, Lookup(materialize(in_bytes), "bytes"), how="inner")
-            found = [in_all.selectExpr("doc_id", "variant", "origin AS start", "offset + start - origin AS offset")]
-        starts = materialize(found[0].selectExpr("doc_id", "variant", "offset AS start").distinct())
+        """What is found in the first copy of a fragment holds for all of them."""
+        identified = _texts(docs).where("doc_id IS NOT NULL")
+        outlines = materialize_only(docs.sparkSession, lambda: self._varied_outlines(identified))
+        texts = StoredTexts(possible_matches(identified, outlines, ["doc_id", "variant"]))
+        found = materialize_only(docs.sparkSession, lambda: self._beginnings(outlines, texts))
+        in_all = enrich(outlines, Lookup(found, *_CONTENT), how="inner")
+        starts = in_all.selectExpr("doc_id", "variant", "start + offset AS start", "size", "left", "node")
         return RepeatTree(texts, starts, self.min_length)
 
+    def _varied_outlines(self, texts: DataFrame) -> DataFrame:
+        """The fragments, without bytes, of the anchors whose fragments are not all alike and after the same byte."""
+        schema = "bucket long, digest long, length long, doc_id long, variant int, size long, start long"
+        outlines = map_batches(texts, self._outline_fragments, schema)
+        anchors = outlines.groupBy("bucket").agg(F.expr("min(digest) != max(digest) AS varies"))
+        varied = materialize(anchors.where("varies").select("bucket"))
+        likely = materialize(possible_matches(outlines, varied, ["bucket"]))
+        return enrich(likely, Lookup(varied, "bucket"), how="left_semi")
+
+    def _beginnings(self, outlines: DataFrame, texts: StoredTexts) -> DataFrame:
+        """The windows of the distinct fragments that do not always follow the same byte, and perhaps a few others.
+
+        The fragments of an anchor are compared in one task. If they are too many, Spark groups their windows.
+        """
+        first = F.min(F.struct(*_PLACE, F.col("length").alias("depth"))).alias("first")
+        distinct = materialize(outlines.groupBy(_CONTENT).agg(first).select(*_CONTENT, "first.*"))
+        crowded = materialize(distinct.groupBy("bucket").count().where(F.col("count") > self.bucket_rows))
+
+        def fragments(how: str) -> DataFrame:
+            read = texts.with_keys(enrich(distinct, Lookup(crowded, "bucket"), how=how), byte_before_and_prefix)
+            return read.selectExpr(*_CONTENT, "start = 0 AS opens_text", "key")
+
+        found = map_groups(fragments("left_anti"), ["bucket"], [], self._diverse_windows, _WINDOW)
+        if crowded.isEmpty():
+            return found
+        windows = map_batches(fragments("left_semi"), lambda batches: map(self._windows, batches), _WINDOW)
+        nodes = windows.groupBy("node").agg(F.expr(f"min(left) != max(left) OR min(left) = {DIVERSE} AS is_diverse"))
+        diverse = materialize(nodes.where("is_diverse").select("node"))
+        return stack([found, possible_matches(windows, diverse, ["node"])])
+
     def _levels(self, texts: DataFrame) -> Iterator[_Level]:
         """The fragments that may repeat, and then ever shorter pieces of those whose buckets are crowded."""
         identified = texts.where("doc_id IS NOT NULL")
         fragments = materialize_only(texts.sparkSession, lambda: self._recurring_fragments(identified))
-        occurrences = fragments.selectExpr("*", "1L AS copies", "0L AS origin")
+        occurrences = fragments.selectExpr("*", "1L AS copies")
         windows = self.min_length - self._anchor_length + 1
         while True:
             distinct = materialize(
@@ -171,7 +207,6 @@ class RepeatDedup:
                 "variant",
                 f"start + {first} AS start",
                 "copies",
-                "start AS origin",
             )
         )
 
@@ -220,6 +255,43 @@ class RepeatDedup:
                     }
                 )
 
+    def _outline_fragments(self, batches: Batches) -> Batches:
+        """A digest covers the byte before its fragment too. At the start of a text, that text stands for the byte."""
+        for texts in (batch[part] for batch in batches for part in text_slices(batch["bytes"])):
+            data, bounds = flat_bytes(texts["bytes"])
+            text_no, starts, ends, _, hashes = self._anchored_runs(data, bounds)
+            doc_id, variant = (column[text_no] for column in columns(texts, "doc_id", "variant"))
+            openings = mix(mix(doc_id.astype(np.uint64)) + variant.astype(np.uint64)) | np.uint64(2**63)
+            before = np.where(starts == bounds[text_no], openings, data[starts - 1])
+            digests, words = mix(before) + (ends - starts).astype(np.uint64), octets(data)
+            for offset in range(0, (ends - starts).max(initial=0), 8):
+                digests = mix(digests) ^ words[np.minimum(starts + offset, ends - 8)]
+            yield pa.record_batch(
+                {
+                    "bucket": hashes,
+                    "digest": digests.view(np.int64),
+                    "length": ends - starts,
+                    "doc_id": doc_id,
+                    "variant": variant,
+                    "size": np.diff(bounds)[text_no],
+                    "start": starts - bounds[text_no],
+                }
+            )
+
+    def _windows(self, fragments: pa.RecordBatch) -> pa.RecordBatch:
+        """Every window of fragments whose ``key`` is the byte before them, and then their own."""
+        data, bounds = flat_bytes(fragments["key"])
+        counts = np.diff(bounds) - self.min_length
+        offsets, positions = ranges(0, counts), ranges(bounds[:-1] + 1, counts)
+        bucket, digest, opens = (np.repeat(column, counts) for column in columns(fragments, *_CONTENT, "opens_text"))
+        left = np.where(opens & (offsets == 0), np.int64(DIVERSE), data[positions - 1])
+        nodes = window_hashes(data, self.min_length)[positions].view(np.int64)
+        return pa.record_batch({"bucket": bucket, "digest": digest, "offset": offsets, "left": left, "node": nodes})
+
+    def _diverse_windows(self, fragments: pa.RecordBatch, _: np.ndarray) -> Batches:
+        windows = self._windows(fragments)
+        yield windows.take(np.sort(possible_starts(*columns(windows, "node", "left"), np.ones(len(windows), int))))
+
     def _scan(self, level: _Level, report: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
         """Build suffix arrays of whole buckets, and ``report`` on the groups that they hold."""
 
@@ -241,12 +313,6 @@ class RepeatDedup:
         doc_id, variant, start = (column[strings] for column in columns(fragments, *_PLACE))
         return pa.record_batch({"doc_id": doc_id, "variant": variant, "start": start + offsets, "end": start + ends})
 
-    @staticmethod
-    def _beginnings(fragments: pa.RecordBatch, repeats: Repeats, _: np.ndarray) -> pa.RecordBatch:
-        """Each offset in a fragment at which some group has an occurrence."""
-        strings, offsets = np.divmod(np.unique(repeats.strings << 32 | repeats.offsets), 2**32)
-        return fragments.select(_PLACE).take(strings).append_column("offset", pa.array(offsets))
-
 
 def _texts(docs: DataFrame) -> DataFrame:
     content = docs.selectExpr("bigint(doc_id) AS doc_id", "binary(coalesce(text, '')) AS bytes")

@@ -2,7 +2,7 @@
 
 This is sparse suffix sorting (I, Kärkkäinen and Kempa, 2014) with a radix of 32. The tree is a table of *edges*. An
 edge leaves a ``node`` at some ``depth``, and stands for all suffixes below it: it has the place of the first, their
-number of ``copies``, and the byte to their ``left`` if all have the same.
+number of ``copies``, and the byte to their ``left`` if all have the same. The ``size`` is that of the first's text.
 
 A pass reads on from each edge in blocks of one size, and sorts the edges of a node by the hashes of these blocks. A
 stack scan of that sorted array then puts a new node wherever neighbours share a prefix. The next pass does the same
@@ -24,56 +24,77 @@ from pyspark.sql import functions as F
 from fleetlens.llm.arrays import binary_array, bounds_of, columns, flat_bytes, owners, ranges, text_slices
 from fleetlens.llm.suffix_array import DIVERSE, common_prefix, window_hashes
 from fleetlens.llm.tasks import Batches, chunks, map_batches, schema_of
-from fleetlens.operators.joins import Lookup, enrich
-from fleetlens.storage.scratch import materialize
+from fleetlens.operators.bloom import possible_matches
+from fleetlens.operators.frames import stack
+from fleetlens.operators.joins import Lookup, enrich, input_bytes, shuffle_partitions
+from fleetlens.storage.scratch import materialize, materialize_in_buckets
 
 # Given the bytes of some texts, prepares to read the keys of suffixes from their starts, depths and texts' ends.
 KeyReader = Callable[[np.ndarray], Callable[[np.ndarray, np.ndarray, np.ndarray], pa.Array]]
 
 _TEXT = ["doc_id", "variant"]
 _PLACE = [*_TEXT, "start"]
-_EDGE = [*_PLACE, "copies", "left"]
+_EDGE = [*_PLACE, "size", "copies", "left"]
 
 _FINEST_BLOCK = 64
 _RADIX = 32
 _EDGES_AT_ONCE = 2**12
+_BYTES_PER_BUCKET = 2**25
+
+
+class StoredTexts:
+    """Texts (``doc_id``, ``variant``, ``bytes``) in buckets, where they stay however often they are read."""
+
+    def __init__(self, texts: DataFrame):
+        self._buckets = max(shuffle_partitions(texts.sparkSession), input_bytes(texts) // _BYTES_PER_BUCKET)
+        distinct = texts.repartition(self._buckets, *_TEXT).dropDuplicates(_TEXT)
+        self._texts = materialize_in_buckets(distinct, _TEXT, self._buckets)
+
+    def with_keys(self, suffixes: DataFrame, reader: KeyReader) -> DataFrame:
+        """The distinct rows, which have a place and a ``depth``, with a ``key``. Each text is joined only once."""
+        others = [name for name in suffixes.columns if name not in _TEXT]
+
+        def read_keys(batches: Batches) -> Batches:
+            for texts in (batch[part] for batch in batches for part in text_slices(batch["bytes"])):
+                data, bounds = flat_bytes(texts["bytes"])
+                rows, read = pa.RecordBatch.from_struct_array(texts["rows"].flatten()), reader(data)
+                text_numbers = owners(bounds_of(texts["rows"].value_lengths().to_numpy()))
+                for first in range(0, len(rows), _EDGES_AT_ONCE):
+                    some, text_no = (column[first : first + _EDGES_AT_ONCE] for column in (rows, text_numbers))
+                    starts, depths = columns(some, "start", "depth")
+                    keys = read(bounds[text_no] + starts, depths, bounds[text_no + 1])
+                    names = texts.select(_TEXT).take(text_no)
+                    yield pa.record_batch([*names.columns, *some.columns, keys], [*_TEXT, *others, "key"])
+
+        in_buckets = suffixes.repartition(self._buckets, *_TEXT)
+        by_text = in_buckets.groupBy(_TEXT).agg(F.collect_set(F.struct(*others)).alias("rows"))
+        joined = by_text.withColumn("rows", F.sort_array("rows")).join(self._texts.hint("merge"), _TEXT)
+        return map_batches(joined, read_keys, f"{schema_of(suffixes.select(*_TEXT, *others))}, key binary")
 
 
 class RepeatTree:
-    """The maximal repeats of ``texts`` (``doc_id``, ``variant``, ``bytes``) that begin at some of the ``starts``.
+    """The maximal repeats of ``texts`` that begin at some of the ``starts``.
 
-    With any place, the starts must hold all others at which the same ``min_length`` bytes stand.
+    A start has a place, its text's ``size``, the byte to its ``left``, and a hash of its first ``min_length`` bytes as
+    its ``node``. With any place, the starts must hold all others of that node. One that is given twice counts once.
     """
 
-    def __init__(self, texts: DataFrame, starts: DataFrame, min_length: int):
-        self._texts = materialize(texts.join(starts.select(_TEXT).distinct(), _TEXT).dropDuplicates(_TEXT))
-        self._suffixes = materialize(
-            self._with_keys(starts.withColumn("depth", F.expr(f"{min_length}L")), _byte_before_and_prefix).selectExpr(
-                *_PLACE,
-                "1L AS copies",
-                f"if(start = 0, {DIVERSE}, bigint(conv(hex(substring(key, 1, 1)), 16, 10))) AS left",
-                "xxhash64(substring(key, 2)) AS node",
-                "depth",
-            )
-        )
+    def __init__(self, texts: StoredTexts, starts: DataFrame, min_length: int):
+        self._texts = texts
+        self._suffixes = materialize(starts.selectExpr("*", "1L AS copies", f"{min_length}L AS depth"))
 
     def repeats(self) -> DataFrame:
         """One row for each repeat: the place of its first occurrence, its ``length`` and its ``occurrences``."""
-        blocks, longest = [_FINEST_BLOCK, 1], self._texts.selectExpr("zeroifnull(max(length(bytes)))").first()[0]
+        blocks, longest = [_FINEST_BLOCK], self._suffixes.selectExpr("zeroifnull(max(size - start))").first()[0]
         while blocks[0] * _RADIX < longest:
             blocks.insert(0, blocks[0] * _RADIX)
-        edges, schema = self._suffixes, ", ".join(f"{name} long" for name in [*_EDGE, "node", "depth"])
+        edges = needed = self._suffixes
         for block in blocks:
-            branching = Lookup(materialize(_left_diverse_nodes(edges).select("node")), "node")
-            keyed = self._with_keys(enrich(edges, branching, how="left_semi"), partial(_blocks, size=block))
-            # Only edges that agree in their first block can get a new node, so the others need not meet.
-            digit = 8 if block > 1 else 1
-            spread = F.expr(f"if(length(key) = 0, xxhash64(doc_id, start), xxhash64(substring(key, 1, {digit})))")
-            in_order = keyed.repartition("node", spread).sortWithinPartitions("node", "key")
-            scanned = map_batches(in_order, partial(_scan, block=block, digit=digit), f"{schema}, prefix binary")
-            named = {"node": F.xxhash64("node", "depth", "prefix"), "variant": F.col("variant").cast("int")}
-            edges = materialize(scanned.withColumns(named).drop("prefix"))
-        return _left_diverse_nodes(edges).selectExpr("first.*", "depth AS length", "occurrences")
+            # An edge with less than a block of its text left stays where it is.
+            has_block = F.expr(f"size - start - depth >= {block}")
+            edges = stack([edges.where(~has_block), materialize(self._refined(needed.where(has_block), block))])
+            needed = possible_matches(edges, materialize(_left_diverse_nodes(edges).select("node")), ["node"])
+        return _left_diverse_nodes(self._refined(needed, 1)).selectExpr("first.*", "depth AS length", "occurrences")
 
     def occurrences(self) -> DataFrame:
         """The place of every occurrence of each repeat, beside its ``length`` and the ``first`` one."""
@@ -81,28 +102,21 @@ class RepeatTree:
         suffixes = self._suffixes.select(*_PLACE, "node")
         depths = materialize(repeats.join(suffixes, _PLACE).select("node", "depth").distinct())
         candidates = enrich(suffixes, Lookup(depths, "node"), how="inner")
-        prefixes = materialize(self._with_keys(candidates, _digests).dropna())
+        prefixes = materialize(self._texts.with_keys(candidates, _digests).dropna())
         firsts = materialize(prefixes.join(repeats, [*_PLACE, "depth"]).select("key", F.struct(*_PLACE).alias("first")))
         return enrich(prefixes, Lookup(firsts, "key"), how="inner").selectExpr("first", "depth AS length", *_PLACE)
 
-    def _with_keys(self, suffixes: DataFrame, reader: KeyReader) -> DataFrame:
-        """Add a ``key`` to rows with a place and a ``depth``. A text is joined once, however many lie in it."""
-        others = [name for name in suffixes.columns if name not in _TEXT]
-
-        def read_keys(batches: Batches) -> Batches:
-            for texts in (batch[part] for batch in batches for part in text_slices(batch["bytes"])):
-                data, bounds = flat_bytes(texts["bytes"])
-                rows, read = pa.RecordBatch.from_struct_array(texts["rows"].flatten()), reader(data)
-                text_numbers = owners(bounds_of(texts["rows"].value_lengths().to_numpy()))
-                for first in range(0, len(rows), _EDGES_AT_ONCE):
-                    some, text_no = (column[first : first + _EDGES_AT_ONCE] for column in (rows, text_numbers))
-                    starts, depths = columns(some, "start", "depth")
-                    keys = read(bounds[text_no] + starts, depths, bounds[text_no + 1])
-                    names = texts.select(_TEXT).take(text_no)
-                    yield pa.record_batch([*names.columns, *some.columns, keys], [*_TEXT, *others, "key"])
-
-        by_text = suffixes.groupBy(_TEXT).agg(F.collect_list(F.struct(*others)).alias("rows")).join(self._texts, _TEXT)
-        return map_batches(by_text, read_keys, f"{schema_of(suffixes.select(*_TEXT, *others))}, key binary")
+    def _refined(self, edges: DataFrame, block: int) -> DataFrame:
+        """One pass: the edges, with new nodes wherever those of a node share whole blocks."""
+        keyed = self._texts.with_keys(edges.select("node", "depth", *_EDGE), partial(_blocks, size=block))
+        # Only edges that agree in their first block can get a new node, so the others need not meet.
+        digit = 8 if block > 1 else 1
+        spread = F.expr(f"if(length(key) = 0, xxhash64(doc_id, start), xxhash64(substring(key, 1, {digit})))")
+        in_order = keyed.repartition("node", spread).sortWithinPartitions("node", "key")
+        schema = ", ".join(f"{name} long" for name in [*_EDGE, "node", "depth"])
+        scanned = map_batches(in_order, partial(_scan, block=block, digit=digit), f"{schema}, prefix binary")
+        node = F.expr("if(length(prefix) = 0, node, xxhash64(node, depth, prefix))")
+        return scanned.withColumns({"node": node, "variant": F.col("variant").cast("int")}).drop("prefix")
 
 
 def _left_diverse_nodes(edges: DataFrame) -> DataFrame:
@@ -118,7 +132,8 @@ def _left_diverse_nodes(edges: DataFrame) -> DataFrame:
     )
 
 
-def _byte_before_and_prefix(data: np.ndarray) -> Callable:
+def byte_before_and_prefix(data: np.ndarray) -> Callable:
+    """Reads ``depth`` bytes and the one before them, which means nothing at the start of a text."""
     return lambda starts, depths, _: binary_array(data[ranges(starts - 1, depths + 1)], bounds_of(depths + 1))
 
 

@@ -45,7 +45,7 @@ def maximal_repeats(strings: pa.Array, copies: np.ndarray, min_length: int) -> I
     position = bounds[string] + offset
     left = np.where(offset == 0, np.int16(DIVERSE), data[position - 1])
 
-    kept = _possible_starts(window_hashes(data, min_length)[position], left, copies[string])
+    kept = possible_starts(window_hashes(data, min_length)[position], left, copies[string])
     text = data.tobytes()
     suffixes = [text[start:end] for start, end in zip(position[kept].tolist(), bounds[string[kept] + 1].tolist())]
     order = sorted(range(len(suffixes)), key=suffixes.__getitem__)
@@ -86,7 +86,7 @@ def left_diverse_intervals(
             stack[-1] = (depth, opened, DIVERSE)
 
 
-def _possible_starts(prefixes: np.ndarray, left: np.ndarray, copies: np.ndarray) -> np.ndarray:
+def possible_starts(prefixes: np.ndarray, left: np.ndarray, copies: np.ndarray) -> np.ndarray:
     """The suffixes worth sorting: those whose prefix recurs, and not always after the same byte.
 
     A clash of prefix hashes can only let more of them through.

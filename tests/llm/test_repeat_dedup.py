@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from fleetlens.llm.queries import repeat_groups, repeated_passages
 from fleetlens.llm.repeat_dedup import RepeatDedup
 from fleetlens.llm.suffix_array import maximal_repeats
+from fleetlens.storage import scratch
 from tests.llm.support import documents, edited, prose
 from tests.support import in_order, rows_of
 
@@ -143,3 +144,18 @@ def test_long_and_periodic_texts_have_no_more_repeats_than_bytes(spark):
     long = prose(1, 30_000)
     repeats = RepeatDedup().repeats(documents(spark, [(1, "b" * 20_000), (2, long), (3, f"<{long}>")]))
     assert rows_of(repeats) == [*((1, 0, n, 20_001 - n) for n in range(100, 20_000)), (2, 0, len(long.encode()), 2)]
+
+
+def test_the_inside_of_a_copied_text_is_never_stored_as_fragments(spark, monkeypatch):
+    stored, store = [], scratch._store
+
+    def counting(*arguments):
+        table = store(*arguments)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(scratch, "_store", counting)
+    text = prose(5, 20_000)
+    repeats = RepeatDedup().repeats(documents(spark, [(doc_id, text) for doc_id in (1, 2, 3, 3)]))
+    assert rows_of(repeats) == [(1, 0, len(text.encode()), 3)]
+    assert max(stored) < 20

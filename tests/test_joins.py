@@ -7,7 +7,17 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators.bloom import MAX_BITS_SETTING, possible_matches
 from fleetlens.operators.frames import literal_frame
-from fleetlens.operators.joins import BucketedLookup, BulkyLookup, Lookup, combined, enrich, fits_broadcast, narrowed
+from fleetlens.operators.joins import (
+    BucketedLookup,
+    BulkyLookup,
+    Lookup,
+    NullSafeLookup,
+    combined,
+    enrich,
+    enrich_nested,
+    fits_broadcast,
+    narrowed,
+)
 from fleetlens.storage.scratch import materialize_in_buckets, scratch_scope
 from tests.support import executed_nodes, plan_of, rows_of, session_settings
 
@@ -97,6 +107,21 @@ def test_combined_lookups_add_what_each_would(without_broadcasts, facts, labels)
     assert rows_of(enrich(facts, both), *columns) == rows_of(enrich(facts, *lookups), *columns)
 
 
+def test_nested_lookups_take_one_shuffle_and_spread_a_key_that_is_hot_at_every_level(spark, facts, labels):
+    facts = facts.selectExpr("*", "if(id % 2 = 0, 1, nullif(id % 50, 3)) AS other", "nullif(id % 4, 3) AS third")
+    pairs = facts.groupBy("key", "other").agg(F.min("id").alias("first")).where("first % 7 != 5")
+    triples = facts.groupBy("key", "other", "third").count()
+    lookups = Lookup(labels, "key"), NullSafeLookup(pairs, "key", "other"), Lookup(triples, "key", "other", "third")
+    plain = facts
+    for lookup in lookups:
+        plain = lookup.join(plain, lookup.frame, "left")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        joined = enrich_nested(facts, *lookups, like=facts)
+        assert len(re.findall("Exchange .*_part", plan_of(joined))) == plan_of(joined).count(" Sort [") == 4
+        assert largest_share(joined) < 0.06
+        assert rows_of(joined, *plain.columns) == rows_of(plain)
+
+
 def test_a_narrowed_lookup_adds_the_same_and_may_then_be_broadcast(spark, facts, labels):
     facts, lookup = facts.selectExpr("id", "key % 10 AS key"), Lookup(labels, "key")
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):

@@ -71,6 +71,19 @@ def test_the_details_of_an_event_take_five_joins(spark, small_fleet, without_bro
     assert plan.count("Exchange hashpartitioning") <= 12 and plan.count("SortMergeJoin") <= 6
 
 
+def shuffled_columns(frame):
+    """The names of the columns in each shuffle of a frame's final plan."""
+    return [set(node.schema().fieldNames()) for node in executed_nodes(frame) if node.nodeName() == "Exchange"]
+
+
+def test_events_are_not_shuffled_with_the_names_of_their_files(spark, rough_fleet, without_broadcasts):
+    details = QUERIES["event_details"](spark, rough_fleet)
+    of_events = [columns for columns in shuffled_columns(details) if "event_id" in columns]
+    # They go by host, by origin and by file.
+    assert len(of_events) == 3 and not any({"path", "name", "file_hash"} & columns for columns in of_events)
+    assert_as_expected(details, rough_fleet, "event_details")
+
+
 def test_reports_share_one_store_of_profiles_and_no_role_shuffles_it(spark, fleet):
     names, snapshot = ("approval_events", "unapproved_files", "block_analysis"), Snapshot(spark, fleet)
     with session_settings(spark, {BROADCAST_LIMIT: "4k"}):

@@ -128,6 +128,12 @@ def test_rule_matches_are_regrouped_by_event_id_alone(spark, small_fleet, name):
     assert groupings and all(re.fullmatch(r"event_id#\d+L", keys) for keys in groupings)
 
 
+def test_the_parameters_of_unapproved_files_are_shuffled_once(spark, rough_fleet, without_broadcasts):
+    report = QUERIES["unapproved_files"](spark, rough_fleet)
+    assert sum("param1" in columns for columns in shuffled_columns(report)) == 1
+    assert_as_expected(report, rough_fleet, "unapproved_files")
+
+
 def test_delivery_lag_reads_the_log_once_and_is_the_same_for_hosts_in_pieces(spark, rough_fleet):
     lags = QUERIES["host_delivery_lag"](spark, rough_fleet, piece_rows=50)
     assert not any("agent_events" in file for file in lags.inputFiles())
